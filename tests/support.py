@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -22,16 +23,22 @@ def frame(spark: SparkSession, schema: str | TableSchema, rows: Iterable[Sequenc
 
 
 def write_input(folder: Path, schema: TableSchema, rows: Iterable[Mapping]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, as a running stream needs it to."""
     table = folder / f"{schema.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(schema.struct, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(schema.struct, rows), table / "_draft")
+    (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def read_input(data_dir: str | Path, schema: TableSchema) -> list[dict]:
     return pq.read_table(f"{data_dir}/{schema.name}.parquet").to_pylist()
 
 
+def insert(day: int, **values) -> dict:
+    """A change-log row that inserts `values` on a day of January 2025."""
+    return {"change_seq": day, "change_action": "INSERT", "batch_ts": datetime(2025, 1, day), **values}
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -50,9 +57,9 @@ class Sql:
             files = path / "*.parquet" if path.is_dir() else path
             self._db.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
 
-    def bind(self, result: DataFrame) -> "Sql":
+    def bind(self, result: DataFrame | pa.Table) -> "Sql":
         """Make a Spark result available as the table `result`."""
-        self._db.register("result", result.toArrow())
+        self._db.register("result", result if isinstance(result, pa.Table) else result.toArrow())
         return self
 
     def rows(self, statement: str) -> list[tuple]:
@@ -66,7 +73,7 @@ class Sql:
         [value] = self.row(statement)
         return value
 
-    def assert_equal(self, result: DataFrame, statement: str) -> None:
+    def assert_equal(self, result: DataFrame | pa.Table, statement: str) -> None:
         """The same columns and types, and the same rows equally often. Doubles may differ by rounding."""
         self.bind(result).rows(f"CREATE OR REPLACE TABLE expected AS {statement}")
         actual, expected = ([column[:2] for column in self.rows(f"DESCRIBE {name}")] for name in ("result", "expected"))

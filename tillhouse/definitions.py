@@ -9,16 +9,22 @@ from pathlib import Path
 from string import Template
 
 
+def defined_names() -> list[str]:
+    return sorted(_files())
+
+
 @cache
 def sql_definition(name: str) -> str:
     """The statement called `name`, with every `${other}` in it replaced by that definition as a subquery."""
-    paths = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
-    if not paths:
-        raise KeyError(f"There is no SQL definition of {name}.")
-    return expand(paths[0].read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
 
 
 def expand(statement: str) -> str:
     """Fill in the definitions that `statement` builds on."""
     template = Template(statement)
     return template.safe_substitute({name: f"({sql_definition(name)})" for name in template.get_identifiers()})
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -52,16 +52,18 @@ class TableSchema:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of `rows`, in the declared order and types."""
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.struct))
+        return rows.selectExpr(*self._casts(given=self.columns))
 
     def pad(self, rows: DataFrame) -> DataFrame:
-        """`rows` with a null in each declared column that they lack."""
-        given = set(rows.columns)
-        missing = (f for f in self.struct if f.name not in given)
-        return rows.selectExpr("*", *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in missing))
+        """Like `conform`, but a declared column that `rows` lacks is null."""
+        return rows.selectExpr(*self._casts(given=rows.columns))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.pad(spark.range(1).limit(0)).drop("id")
+        return spark.range(0, numPartitions=1).selectExpr(*self._casts(given=[])).limit(0)
+
+    def _casts(self, given: list[str]) -> list[str]:
+        types = {field.name: field.dataType.simpleString() for field in self.struct}
+        return [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items()]
 
 
 def declare(name: str, /, **fields: DataType) -> TableSchema:

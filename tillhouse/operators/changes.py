@@ -10,7 +10,7 @@ from tillhouse.session import checkpoint
 
 # Arrival order. An update sent as a DELETE and an INSERT shares one position, and the INSERT sorts last.
 ARRIVAL = ("batch_ts", "change_seq", "change_action")
-_POSITION = f"struct({', '.join(ARRIVAL)})"
+POSITION = f"struct({', '.join(ARRIVAL)})"
 # Rows that agree in these columns are deliveries of the same change.
 CHANGE_ID = ["change_seq", "change_action"]
 UPSERTS = ("INSERT", "UPDATE")
@@ -36,14 +36,14 @@ def last_change(changes: DataFrame, per: list[str], *measures: Column) -> DataFr
     This is an aggregate, not a window, so a key that changes very often is reduced before the shuffle.
     """
     row = ", ".join(column for column in changes.columns if column not in per)
-    last = changes.groupBy(*per).agg(F.expr(f"max_by(struct({row}), {_POSITION}) AS _last"), *measures)
+    last = changes.groupBy(*per).agg(F.expr(f"max_by(struct({row}), {POSITION}) AS _last"), *measures)
     return last.selectExpr("* EXCEPT (_last)", "_last.*")
 
 
 def newer_than(changes: DataFrame, applied: DataFrame, key: list[str]) -> DataFrame:
     """The changes that arrive after everything `applied` holds for their key, which rules out redeliveries."""
-    reached = applied.groupBy(*key).agg(F.expr(f"max({_POSITION}) AS _reached"))
-    return lookup(changes, reached, key).where(f"_reached IS NULL OR {_POSITION} > _reached").drop("_reached")
+    reached = applied.groupBy(*key).agg(F.expr(f"max({POSITION}) AS _reached"))
+    return lookup(changes, reached, key).where(f"_reached IS NULL OR {POSITION} > _reached").drop("_reached")
 
 
 def mirror_changes(table: DataFrame, log: DataFrame, key: list[str]) -> DataFrame:

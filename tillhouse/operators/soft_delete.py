@@ -1,14 +1,14 @@
 """Merging into tables that flag deleted rows instead of removing them.
 
-The operators here take *steps*: rows shaped like the table, `is_deleted` included, at most one per
-key and `effective_ts`. Any number of batches is applied in one pass, with the result of applying
-them one after another.
+The operators here take *steps*: changes that carry the table's columns, `is_deleted` included, at
+most one per key and `effective_ts`. Any number of batches is applied in one pass, with the result of
+applying them one after another.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import last_change
+from tillhouse.operators.changes import POSITION, last_change
 from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import Insert, Update, from_source, merge_rows
 
@@ -37,8 +37,8 @@ def merge_soft_delete(table: DataFrame, steps: DataFrame, key: list[str], *, ins
     """
     columns = [column for column in _value_columns(table, key) if column in steps.columns]
     outcome = steps.groupBy(*key).agg(
-        F.expr(f"max_by(struct({', '.join(columns)}), effective_ts) FILTER (WHERE NOT is_deleted) AS last_values"),
-        F.expr("max_by(is_deleted, effective_ts) AS is_deleted"),
+        F.expr(f"max_by(struct({', '.join(columns)}), {POSITION}) FILTER (WHERE NOT is_deleted) AS last_values"),
+        F.expr(f"max_by(is_deleted, {POSITION}) AS is_deleted"),
     )
     upserted = "source.last_values IS NOT NULL"
     flag = from_source(["is_deleted"])

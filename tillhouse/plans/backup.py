@@ -9,6 +9,6 @@ def copy_table(origin: Table, destination: Table) -> None:
     This makes a backup and, the other way around, restores one. The consumed positions travel with
     the rows, so a restored table catches up on what it has missed.
     """
-    if origin.version == 0:
+    if not origin.exists():
         raise FileNotFoundError(f"There is no table at {origin.path}.")
     destination.replace(origin.read(), origin.marks, size=origin.planned_size, clustered=True)

@@ -4,7 +4,7 @@ The jobs at the end take an input folder and an optional warehouse root. Without
 to a new folder in shared scratch storage.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,14 +69,15 @@ def create_warehouse(warehouse: Warehouse) -> None:
         concurrently(warehouse.spark, (table.clear for table in tables))
 
 
-def load_silver(warehouse: Warehouse, loaded: Loaded, entities: Sequence[Entity]) -> None:
-    """Start a warehouse that holds only some silver tables, straight from the extracts."""
-
-    def load(entity: Entity) -> None:
+def ensure_silver(warehouse: Warehouse, loaded: Loaded, entity: Entity) -> None:
+    """Load one silver table straight from the extracts, unless the warehouse has it already."""
+    if not warehouse.silver(entity).exists():
         warehouse.silver(entity).replace(loaded.silver(entity), size=loaded.inputs.size(entity.source))
 
-    with warehouse.loading():
-        concurrently(warehouse.spark, (partial(load, entity) for entity in entities))
+
+def ensure_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
+    if not warehouse.bronze(entity).exists():
+        load_bronze(warehouse, inputs, entity)
 
 
 def load_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity, sample: Sample | None = None) -> None:
@@ -114,10 +115,10 @@ def load_fact(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, writes)
 
 
-def full_load(spark: SparkSession, data_dir: str, root: str | None = None, sample: Sample | None = None) -> DataFrame:
+def full_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole warehouse from the six extracts and count its twelve tables."""
     warehouse = Warehouse(spark, root)
-    load_warehouse(warehouse, Inputs(spark, data_dir), sample)
+    load_warehouse(warehouse, Inputs(spark, data_dir))
     return row_counts(warehouse)
 
 
@@ -130,7 +131,13 @@ def full_load_sampled(
     seed: int = Sample.seed,
 ) -> DataFrame:
     """Build a small but consistent warehouse from a cohort of customers and a share of their sales."""
-    return full_load(spark, data_dir, root, Sample(customer_percent, sales_percent, seed))
+    warehouse = Warehouse(spark, root)
+    load_warehouse(warehouse, Inputs(spark, data_dir), Sample(customer_percent, sales_percent, seed))
+    return row_counts(warehouse)
+
+
+# Each job below builds one table straight from the extracts. A warehouse that is being refreshed
+# should be reloaded whole instead, so that its tables and journals stay in step.
 
 
 def bronze_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

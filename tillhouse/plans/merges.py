@@ -18,7 +18,7 @@ from tillhouse.operators.joins import matching, not_matching, union_all
 from tillhouse.operators.soft_delete import apply_classified, classify_steps, effective, live, to_steps
 from tillhouse.operators.versions import merge_versions
 from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
-from tillhouse.plans.load import load_bronze, load_dimension, load_fact, load_silver
+from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import is_behind, unread
@@ -119,13 +119,14 @@ def _silver_rows(warehouse: Warehouse, entity: Entity, keys: DataFrame) -> DataF
     return matching(silver.read(silver.parts_touched(keys)), keys, entity.key)
 
 
-# Each job below loads just the tables it needs, merges a whole change log into them and returns what is stored.
+# Each job below loads the tables it needs if the warehouse lacks them, merges whole change logs into
+# them and returns what is stored. Running one again on the same root alters nothing.
 
 
 def merge_bronze_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Mirror the customer changes into bronze: update, remove and insert raw rows."""
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
-    load_bronze(warehouse, inputs, CUSTOMER)
+    ensure_bronze(warehouse, inputs, CUSTOMER)
     merge_bronze(warehouse, CUSTOMER, inputs.read(CUSTOMER.log))
     return warehouse.bronze(CUSTOMER).read()
 
@@ -168,8 +169,9 @@ def scd1_dim_item(spark: SparkSession, data_dir: str, root: str | None = None) -
 def merge_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the fact current: upsert changed lines, remove cancelled ones and admit those with late parents."""
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    load_silver(warehouse, loaded, ENTITIES)
-    load_fact(warehouse)
+    concurrently(spark, (partial(ensure_silver, warehouse, loaded, entity) for entity in ENTITIES))
+    if not warehouse.gold(SALES).exists():
+        load_fact(warehouse)
     concurrently(spark, (partial(_merge_log, warehouse, loaded.inputs, entity) for entity in ENTITIES))
     merge_fact(warehouse)
     return warehouse.gold(SALES).read()
@@ -184,15 +186,16 @@ def cascade_silver_changes(spark: SparkSession, data_dir: str, root: str | None
 
 def _replay_to_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> Warehouse:
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    load_silver(warehouse, loaded, [entity])
+    ensure_silver(warehouse, loaded, entity)
     _merge_log(warehouse, loaded.inputs, entity)
     return warehouse
 
 
 def _replay_to_dimension(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    load_silver(warehouse, loaded, [entity])
-    load_dimension(warehouse, entity)
+    ensure_silver(warehouse, loaded, entity)
+    if not warehouse.gold(entity).exists():
+        load_dimension(warehouse, entity)
     _merge_log(warehouse, loaded.inputs, entity)
     merge_dimension(warehouse, entity)
     return warehouse.gold(entity).read()

@@ -17,7 +17,7 @@ from tillhouse.model.schemas import BIGINT, FLAG, SALE_REQUESTS, STRING, TIMESTA
 from tillhouse.operators.joins import flag_matching, not_matching, union_all
 from tillhouse.operators.numbering import repeat_rows, running_totals
 from tillhouse.operators.sampling import KeyPool
-from tillhouse.plans.load import load_bronze
+from tillhouse.plans.load import ensure_bronze
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table, is_behind, unread
@@ -85,11 +85,11 @@ def check_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def placeholder_customers(rows: DataFrame, key: Column) -> DataFrame:
-    """One bronze customer per row, created on the day of `requested_at`, with names made from the key."""
+    """Per row, the six filled columns of a customer who is created at `requested_at` and named after the key."""
     created = F.col("requested_at").cast("date")
     names = [F.concat(F.lit(prefix), key.cast("string")).alias(name) for name, prefix in PLACEHOLDER_PREFIXES.items()]
     dates = [created.alias("c_created_date"), date_number(created).alias("c_first_sales_date_sk")]
-    return CUSTOMER.bronze.pad(rows.select("requested_at", key.alias("c_customer_sk"), *names, *dates))
+    return rows.select("requested_at", key.alias("c_customer_sk"), *names, *dates)
 
 
 def next_key(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> int:
@@ -112,7 +112,7 @@ def serve_requests(warehouse: Warehouse, inputs: Inputs, seed: int = 0, *, real_
     _post_issued_sales(warehouse)
     requests = waiting_requests(inputs.read(SALE_REQUESTS))
     for answered in (issued, rejected):
-        if answered.version:
+        if answered.exists():
             requests = not_matching(requests, answered.read(), ["request_id"])
 
     picked = {"any_customer": CUSTOMER, "ss_item_sk": ITEM} | ({"ss_store_sk": STORE} if real_stores else {})
@@ -171,15 +171,16 @@ def _post_issued_sales(warehouse: Warehouse) -> None:
         if entity is CUSTOMER:
             rows = placeholder_customers(rows.where("create_new_customer"), F.col("ss_customer_sk"))
         header = (f"{entity.bronze_key[0]} AS change_seq", "'INSERT' AS change_action", "requested_at AS batch_ts")
+        changes = entity.log.pad(rows.selectExpr(*header, "*"))
         # The log goes first: if the run stops here it is delivered again, which the refresh ignores.
-        warehouse.own_logs().deliver(entity.log, rows.selectExpr(*header, "*"))
-        bronze.append(rows, marks)
+        warehouse.own_logs().deliver(entity.log, changes)
+        bronze.append(changes, marks)
 
     concurrently(warehouse.spark, (partial(post, entity) for entity in (CUSTOMER, SALES)))
 
 
 def append_sales_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Serve all waiting sale requests against freshly loaded bronze tables, and report the tickets."""
+    """Serve all waiting sale requests, loading bronze first if need be, and report the tickets."""
     return tickets(_load_and_serve(spark, data_dir, root))
 
 
@@ -191,14 +192,15 @@ def generate_store_sales(spark: SparkSession, data_dir: str, root: str | None =
 def register_new_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append to bronze the placeholder customers that the waiting requests ask for, without any sales."""
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
-    load_bronze(warehouse, inputs, CUSTOMER)
+    ensure_bronze(warehouse, inputs, CUSTOMER)
     requests = waiting_requests(inputs.read(SALE_REQUESTS)).where("create_new_customer")
     numbered, _ = running_totals(requests, ["request_id"], {"earlier": F.col("no_of_records")})
     key = F.col("earlier") + F.col("customer") + next_key(warehouse, inputs, CUSTOMER)
 
     customers = warehouse.bronze(CUSTOMER)
     version_before = customers.version
-    customers.append(placeholder_customers(repeat_rows(numbered, F.col("no_of_records"), "customer"), key))
+    wanted = repeat_rows(numbered, F.col("no_of_records"), "customer")
+    customers.append(CUSTOMER.bronze.pad(placeholder_customers(wanted, key)))
     return customers.changes_since(version_before)[1]
 
 
@@ -211,7 +213,6 @@ def tickets(issued: DataFrame) -> DataFrame:
 
 def _load_and_serve(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
-    with warehouse.loading():
-        load_bronze(warehouse, inputs, CUSTOMER)
-        concurrently(spark, (partial(load_bronze, warehouse, inputs, entity) for entity in (ITEM, SALES)))
+    ensure_bronze(warehouse, inputs, CUSTOMER)
+    concurrently(spark, (partial(ensure_bronze, warehouse, inputs, entity) for entity in (ITEM, SALES)))
     return serve_requests(warehouse, inputs)

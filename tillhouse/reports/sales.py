@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.totals import money_total, total
 from tillhouse.model.entities import ITEM, SALES
 from tillhouse.model.schemas import MONEY_TOTAL
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.layers import Loaded
 from tillhouse.session import checkpoint
 
@@ -24,22 +24,23 @@ def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
 def calendar_rollup(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Sales per category and month, per month, per year and in all."""
     levels = ("sale_year", "sale_month", "category")
+    sums = (F.sum(name).alias(name) for name in ("quantity", "paid_amount", "coupon_amt"))
     # Reducing to tickets first keeps the rollup from quadrupling every line.
-    tickets = (
-        with_category(fact, items)
-        .groupBy(*levels, "ticket_number")
-        .agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("quantity", "paid_amount", "coupon_amt")))
-    )
+    tickets = with_category(fact, items).groupBy(*levels, "ticket_number").agg(F.count("*").alias("lines"), *sums)
+    # A ticket of no lines makes sure of a grand total even without sales.
+    nothing = fact.sparkSession.sql("SELECT 0 AS lines")
+
     level = F.get(F.lit(["category", "month", "year", "total"]), F.bit_count(F.grouping_id()))
-    measures = {
-        "line_count": F.sum("lines"),
-        "ticket_count": F.count_distinct("ticket_number"),
-        "units": total("quantity"),
-        "paid_total": money_total("paid_amount"),
-        "coupon_total": money_total("coupon_amt"),
-    }
-    rolled = tickets.rollup(*levels).agg(level.alias("rollup_level"), *(m.alias(name) for name, m in measures.items()))
-    return rolled.select("rollup_level", *levels, *measures)
+    rolled = union_all([tickets, nothing], pad=True).rollup(*levels)
+    report = rolled.agg(
+        level.alias("rollup_level"),
+        F.sum("lines").alias("line_count"),
+        _ticket_count(),
+        total("quantity").alias("units"),
+        _paid_total(),
+        money_total("coupon_amt").alias("coupon_total"),
+    )
+    return report.where("line_count > 0 OR rollup_level = 'total'").selectExpr("rollup_level", "* EXCEPT (rollup_level)")
 
 
 def daily_trend(fact: DataFrame) -> DataFrame:

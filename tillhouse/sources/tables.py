@@ -75,6 +75,9 @@ class Table:
     def parts(self) -> set[int]:
         return {_part_of(folder) for folder in self._latest().folders}
 
+    def exists(self) -> bool:
+        return self.version > 0
+
     def read(self, parts: set[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
         return self._scan(folder for folder in self._latest().folders if parts is None or _part_of(folder) in parts)
@@ -141,6 +144,15 @@ class Table:
         if version != self.version:
             self._publish(replace(self._commit(version), version=self.version + 1))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The paths that only versions before the last `keep_versions` use, for the storage's own cleanup."""
+        first_kept = max(self.version - keep_versions + 1, 1)
+        old, kept = (
+            {folder for version in versions for folder in self._commit(version).folders}
+            for versions in (range(1, first_kept), range(first_kept, self.version + 1))
+        )
+        return [f"{self.path}/{folder}" for folder in sorted(old - kept - set(self._latest().folders))]
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(self.schema.struct).parquet(*paths) if paths else self.schema.empty(self.spark)

@@ -74,6 +74,11 @@ class Warehouse:
     def run_log(self) -> Table:
         return self.table("ops", TASK_RUNS, time_ranges("scheduled_time", days=28))
 
+    def growing_tables(self) -> list[Table]:
+        """The tables that refreshes add folders to, which need compacting now and then."""
+        layered = [table for layer in self.layers().values() for table in layer]
+        return [*layered, *map(self.journal, ENTITIES), self.run_log()]
+
     def own_logs(self) -> Inputs:
         """The change logs that the warehouse's own appends to bronze are recorded in."""
         return Inputs(self.spark, self._folder.make_subfolder(f"{self.state_area()}/changes"))

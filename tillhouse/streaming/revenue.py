@@ -10,7 +10,7 @@ from tillhouse.model.schemas import BIGINT, DATE, MONEY_TOTAL, declare
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.soft_delete import live
 from tillhouse.plans.layers import Loaded, to_silver_changes
-from tillhouse.plans.load import load_silver
+from tillhouse.plans.load import ensure_silver
 from tillhouse.plans.merges import merge_silver
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table, is_behind
@@ -57,7 +57,6 @@ def follow_daily_revenue(warehouse: Warehouse, logs: Inputs, every: str | None =
         merge_silver(warehouse, SALES, changes)
         update_daily_revenue(warehouse)
 
-    warehouse.require_loaded()
     update_daily_revenue(warehouse)
     position = warehouse.stream_position(warehouse.state_area(), DAILY_REVENUE.name, logs)
     return follow(to_silver_changes(SALES, logs.stream(SALES.log)), position, handle, every)
@@ -66,7 +65,6 @@ def follow_daily_revenue(warehouse: Warehouse, logs: Inputs, every: str | None =
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep daily takings per store current from the sales change stream, and return them."""
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    if not warehouse.is_loaded():
-        load_silver(warehouse, loaded, [SALES])
+    ensure_silver(warehouse, loaded, SALES)
     follow_daily_revenue(warehouse, loaded.inputs)
     return daily_revenue(warehouse).read()
