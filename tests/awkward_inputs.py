@@ -15,8 +15,12 @@ from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE, Ent
 from tillhouse.model.schemas import TableSchema
 
 # 2024-03-10 02:30 does not exist in New York, the zone of the test session.
-DAYS = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 3, 12), date(2023, 6, 30), date(2023, 11, 30), date(2023, 12, 5)]
-DAYS += [date(2023, 12, 30), date(2024, 2, 14), date(2024, 2, 15), date(2024, 3, 9), date(2024, 3, 10), date(2030, 1, 1)]
+DAYS = [
+    date(2022, 12, 31),
+    *(date(2023, month, day) for month, day in ((1, 1), (3, 12), (6, 30), (11, 30), (12, 5), (12, 30))),
+    *(date(2024, month, day) for month, day in ((2, 14), (2, 15), (3, 9), (3, 10))),
+    date(2030, 1, 1),
+]
 TIMES = [(0, 0, 0), (2, 30, 0), (9, 5, 7), (12, 0, 0), (18, 0, 1), (21, 15, 0), (23, 59, 59), (25, 0, 0)]
 TIME_TEXTS = ["00:00:00", "2:30:0", "09:05:07", "9:5:7", "12:00:00", "23:59:59"] * 3
 TIME_TEXTS += ["24:00:00", "1:2:60", "", "n/a", "9:5", " 9:5:7", "9:5:7\n", "9:5:7.5", "009:5:7", None]
@@ -32,9 +36,13 @@ def awkward_tables(seed: int) -> dict[TableSchema, list[dict]]:
     chance = random.Random(seed)
     tables = {
         schemas.DATE_DIM: [{"d_date_sk": key, "d_date": day} for key, day in enumerate(DAYS)],
-        schemas.TIME_DIM: [dict(zip(schemas.TIME_DIM.columns, (key, *time), strict=True)) for key, time in enumerate(TIMES)],
+        schemas.TIME_DIM: [
+            dict(zip(schemas.TIME_DIM.columns, (key, *time), strict=True)) for key, time in enumerate(TIMES)
+        ],
         schemas.TASK_RUNS: [_run(chance, run_id) for run_id in chance.sample(range(1000), 400)],
-        schemas.SALE_REQUESTS: _with_copies(chance, [_request(chance, number) for number in chance.sample(range(999), 80)]),
+        schemas.SALE_REQUESTS: _with_copies(
+            chance, [_request(chance, number) for number in chance.sample(range(999), 80)]
+        ),
     }
     for entity in ENTITIES:
         loaded = _with_copies(chance, [_row(chance, entity, keys=8) for _ in range(400 if entity is SALES else 18)])
@@ -76,7 +84,9 @@ def _row(chance: random.Random, entity: Entity, keys: int) -> dict:
         row |= {"ss_ticket_number": key(8 * keys), "ss_sold_time": chance.choice(TIME_TEXTS)}
         return row | {"ss_sold_time_sk": chance.randrange(len(TIMES) + 1)}
     if entity is CUSTOMER:
-        row |= {"c_email_address": _or_null(chance, chance.choice(EMAILS)), "c_login": chance.choice([*TEXTS, *[None] * 20])}
+        row |= {
+            "c_email_address": _or_null(chance, chance.choice(EMAILS)), "c_login": chance.choice([*TEXTS, *[None] * 20])
+        }
         row["c_created_date"] = dict(enumerate(DAYS)).get(row["c_first_sales_date_sk"])
     return row | {entity.bronze_key[0]: key(keys)}
 
@@ -100,13 +110,16 @@ def _changes(chance: random.Random, entity: Entity, loaded: list[dict]) -> list[
 
 
 def _run(chance: random.Random, run_id: int) -> dict:
-    scheduled = chance.choice(BATCHES) + timedelta(minutes=chance.choice([0, 0, 10, 59]), days=chance.choice([0, 0, -120]))
+    batch = chance.choice(BATCHES)
+    scheduled = batch + timedelta(minutes=chance.choice([0, 0, 10, 59]), days=chance.choice([0, 0, -120]))
     return {
         "run_id": run_id,
         "cycle_id": chance.randrange(30),
         "deployment": chance.choice(["north", "North"]),
         "task_name": chance.choice(TASKS),
-        "predecessors": _or_null(chance, [_or_null(chance, name.upper()) for name in chance.sample(TASKS, chance.randrange(3))]),
+        "predecessors": _or_null(
+            chance, [_or_null(chance, name.upper()) for name in chance.sample(TASKS, chance.randrange(3))]
+        ),
         "task_state": chance.choice(["FAILED", "SKIPPED"] * 4 + ["SUCCEEDED"] * 2 + ["CANCELLED", "failed"]),
         "scheduled_time": scheduled,
         "started_time": _or_null(chance, scheduled + timedelta(seconds=1)),

@@ -50,7 +50,9 @@ def old_sales_merges(silver: list[dict], fact: list[dict], log: list[dict]) -> N
         for ticket in {change["ss_ticket_number"] for change in changes}:
             own = [change for change in changes if change["ss_ticket_number"] == ticket]
             rows = [row for row in silver if row["ticket_number"] == ticket]
-            altered = [_merge_into_silver(silver, rows, change, _line(change)) for change in (own[-1:] if rows else own)]
+            altered = [
+                _merge_into_silver(silver, rows, change, _line(change)) for change in (own[-1:] if rows else own)
+            ]
             if not any(altered):
                 continue
             lines = [row for row in silver if row["ticket_number"] == ticket and not row["is_deleted"]]
@@ -86,7 +88,9 @@ def _line(change: dict) -> dict:
     clock = re.fullmatch(r"(\d\d?):(\d\d?):(\d\d?)", change["ss_sold_time"] or "")
     hour, minute, second = map(int, clock.groups()) if clock else (99, 99, 99)
     readable = change["ss_sold_date"] and hour < 24 and minute < 60 and second < 60
-    return line | {"sold_at": datetime.combine(change["ss_sold_date"], time(hour, minute, second)) if readable else None}
+    return line | {
+        "sold_at": datetime.combine(change["ss_sold_date"], time(hour, minute, second)) if readable else None
+    }
 
 
 def _fact_row(line: dict) -> dict:

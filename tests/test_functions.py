@@ -51,8 +51,12 @@ def test_timestamp_at_accepts_only_times_of_day(spark):
 
 
 def test_clock_ignores_the_daylight_saving_gap_of_the_session_zone(spark):
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2024, 3, 10, 2, 30, 5), datetime(2024, 3, 10, 3, 30))])
-    computed = rows.select(clock.hour_start("a"), clock.padded_time("a"), clock.date_number("a"), clock.seconds_between("a", "b"))
+    rows = frame(
+        spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2024, 3, 10, 2, 30, 5), datetime(2024, 3, 10, 3, 30))]
+    )
+    computed = rows.select(
+        clock.hour_start("a"), clock.padded_time("a"), clock.date_number("a"), clock.seconds_between("a", "b")
+    )
     assert computed.first() == (datetime(2024, 3, 10, 2), "02:30:05", 20240310, Decimal(3595))
 
 

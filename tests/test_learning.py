@@ -70,7 +70,10 @@ def test_recommendations_beat_offering_the_best_sellers(spark, folder):
     """)
     chart = [item for (item,) in sql.rows("SELECT item_id FROM known GROUP BY ALL ORDER BY count(*) DESC, item_id")]
     known, later = (
-        {customer: set(items) for customer, items in sql.rows(f"SELECT customer_id, list(item_id) {source} GROUP BY ALL")}
+        {
+            customer: set(items)
+            for customer, items in sql.rows(f"SELECT customer_id, list(item_id) {source} GROUP BY ALL")
+        }
         for source in ("FROM known", "FROM bought WHERE NOT in_training")
     )
     offers = dict(sql.rows("SELECT customer_id, list(item_id) FROM result GROUP BY ALL"))
@@ -89,7 +92,10 @@ def test_recommendations_beat_offering_the_best_sellers(spark, folder):
 def test_recommendations_equal_scoring_every_pair(spark):
     chance = np.random.default_rng(2)
     categories = {item: [None, "a", "b", "c"][item % 4] for item in range(40)}
-    bought = {(int(customer), int(item) % 40) for customer, item in zip(chance.zipf(1.3, 600) % 30, chance.zipf(1.2, 600), strict=True)}
+    bought = {
+        (int(customer), int(item) % 40)
+        for customer, item in zip(chance.zipf(1.3, 600) % 30, chance.zipf(1.2, 600), strict=True)
+    }
     bought |= {(99, item) for item in range(38)}
     buyers, in_all = Counter(item for _, item in bought), Counter(customer for customer, _ in bought)
     sizes = Counter(categories[item] for _, item in bought)
@@ -136,7 +142,9 @@ def test_later_sales_influence_neither_scores_nor_forecasts(spark, data_dir):
     outputs = []
     for lines in (fact, fact.where(fact.sold_at.cast("date") < cutoff)):
         scores = score_customers(lines, cutoff, 180).select("customer_id", "score")
-        forecasts = forecast_demand(lines, loaded.gold(ITEM), cutoff, 28).selectExpr("(category, sale_date)", "forecast_units")
+        forecasts = forecast_demand(lines, loaded.gold(ITEM), cutoff, 28).selectExpr(
+            "(category, sale_date)", "forecast_units"
+        )
         outputs.append(dict(scores.collect() + forecasts.collect()))
     assert outputs[0] == pytest.approx(outputs[1])
 

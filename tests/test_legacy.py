@@ -4,9 +4,9 @@ import pytest
 
 from tests.replay import old_dimension_merges, old_sales_merges
 from tests.support import Sql, bag, read_input, records
-from tillhouse.model.entities import CUSTOMER, ITEM, SALES, STORE
-from tillhouse.plans.layers import Loaded
-from tillhouse.plans.legacy import refresh_as_written
+from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE
+from tillhouse.plans.layers import Loaded, Refreshed
+from tillhouse.plans.legacy import migration_differences, refresh_as_written
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -37,3 +37,11 @@ def test_one_pass_equals_running_the_old_merges_batch_by_batch(spark, folder, ol
 
 def test_deleted_items_stay_in_the_old_dimension(folder, old_warehouse):
     Sql(folder).assert_equal(old_warehouse.gold(ITEM).read(), "SELECT * EXCLUDE (is_deleted) FROM ${merge_silver_item}")
+
+
+def test_migration_differences_compare_the_two_warehouses_row_by_row(spark, folder, old_warehouse):
+    reported = {name: tuple(counts) for name, *counts in migration_differences(spark, folder).collect()}
+    for entity in ENTITIES:
+        tables = (old_warehouse.gold(entity).read(), Refreshed(spark, folder).gold(entity))
+        old, new = (bag(rows.drop("attribute_hash")) for rows in tables)
+        assert reported[entity.gold.name] == ((old & new).total(), (old - new).total(), (new - old).total())

@@ -28,7 +28,7 @@ def test_a_sampled_load_is_consistent(spark, data_root):
     sql = Sql(folder)
     sql.assert_equal(warehouse.bronze(CUSTOMER).read(), "FROM ${sample_customer_cohort}")
 
-    cohort_lines = "FROM ${bronze_store_sales} WHERE ss_customer_sk IN (SELECT c_customer_sk FROM ${sample_customer_cohort})"
+    cohort_lines = "FROM ${bronze_store_sales} SEMI JOIN ${sample_customer_cohort} ON c_customer_sk = ss_customer_sk"
     assert sql.bind(warehouse.bronze(SALES).read()).rows(f"FROM result EXCEPT ALL {cohort_lines}") == []
     expected = sql.value(f"SELECT count(*) / 100 {cohort_lines}")
     assert abs(counts["bronze", "store_sales"] - expected) <= 5 * math.sqrt(expected) + 1

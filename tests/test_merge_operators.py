@@ -24,11 +24,15 @@ def changes(spark, *rows: tuple):
 
 
 def test_merge_applies_the_first_true_clause_to_every_row_of_a_key(spark):
-    target = frame(spark, "id int, n int, note string", [(1, 1, "a"), (1, 9, "b"), (2, 2, "c"), (3, 3, "d"), (None, 4, "e")])
+    target = frame(
+        spark, "id int, n int, note string", [(1, 1, "a"), (1, 9, "b"), (2, 2, "c"), (3, 3, "d"), (None, 4, "e")]
+    )
     source = frame(spark, "id int, n int", [(1, 5), (2, None), (4, 6), (5, -1), (None, 7)])
     clauses = [Delete(when="n > source.n"), Update({"n": "n + source.n"}, when="source.n > 0")]
     merged = merge_rows(target, source, KEY, clauses, Insert({"n": "source.n"}, when="source.n > 0"))
-    assert bag(merged) == Counter([(1, 6, "a"), (2, 2, "c"), (3, 3, "d"), (None, 4, "e"), (4, 6, None), (None, 7, None)])
+    assert bag(merged) == Counter(
+        [(1, 6, "a"), (2, 2, "c"), (3, 3, "d"), (None, 4, "e"), (4, 6, None), (None, 7, None)]
+    )
 
 
 def test_soft_delete_merge_and_its_change_kinds(spark):
@@ -48,13 +52,16 @@ def test_soft_delete_merge_and_its_change_kinds(spark):
         (3, 10, "DELETE", 6, "ignored"),
     )
     steps = to_steps(log, KEY)
-    expected = Counter([(1, "a", True), (2, "a", False), (2, "a", False), (3, "a", False), (4, "a", False), (6, None, True)])
+    expected = Counter(
+        [(1, "a", True), (2, "a", False), (2, "a", False), (3, "a", False), (4, "a", False), (6, None, True)]
+    )
     assert bag(merge_soft_delete(table, steps, KEY)) == expected
 
     classified = classify_steps(table, steps, KEY)
     assert bag(apply_classified(table, classified, KEY)) == expected
     kinds = dict(classified.select("change_seq", "change_kind").collect())
-    assert kinds == {1: "delete", 2: None, 3: "update", 4: "revive", 5: None, 7: None, 9: "insert", 8: "update", 10: "delete"}
+    altering = {1: "delete", 3: "update", 4: "revive", 9: "insert", 8: "update", 10: "delete"}
+    assert kinds == altering | dict.fromkeys([2, 5, 7])
 
 
 def test_versions_close_and_open_across_batches(spark):
@@ -83,13 +90,15 @@ def test_newer_than_drops_redelivered_and_overtaken_changes(spark):
     applied = changes(spark, (2, 5, "INSERT", 1, "a"))
     stale = [(2, 5, "INSERT", 1, "a"), (2, 5, "DELETE", 1, "a"), (1, 9, "UPDATE", 1, "a")]
     fresh = [(2, 6, "UPDATE", 1, "a"), (3, 1, "UPDATE", 1, "a"), (1, 2, "UPDATE", 2, "a")]
-    assert bag(newer_than(changes(spark, *stale, *fresh), applied, KEY).select("change_seq")) == Counter([(6,), (1,), (2,)])
+    assert bag(newer_than(changes(spark, *stale, *fresh), applied, KEY)) == bag(changes(spark, *fresh))
 
 
 def test_snapshot_changes_lead_from_the_old_rows_to_the_new(spark):
     old = [(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "same"), (None, "x"), (None, "kept")]
     new = [(1, "a"), (2, ""), (3, "same"), (4, "n"), (4, "n"), (None, "y"), (None, "kept")]
     captured = snapshot_changes(*(frame(spark, "id int, text string", rows) for rows in (old, new)), KEY).collect()
-    deleted, inserted = (Counter(row[2:] for row in captured if row.change_action == action) for action in ("DELETE", "INSERT"))
+    deleted, inserted = (
+        Counter(row[2:] for row in captured if row.change_action == action) for action in ("DELETE", "INSERT")
+    )
     assert (deleted, inserted) == (Counter(old) - Counter(new), Counter(new) - Counter(old))
     assert {row.id for row in captured if row.is_update} == {2}

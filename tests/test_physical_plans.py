@@ -31,7 +31,9 @@ def plan(capsys):
         matching,
         not_matching,
         lambda rows, keys, on: flag_matching(rows, keys, on, "found"),
-        lambda rows, keys, on: merge_rows(rows, keys.groupBy(*on).count(), on, [Update({"noise": "noise + source.count"})]),
+        lambda rows, keys, on: merge_rows(
+            rows, keys.groupBy(*on).count(), on, [Update({"noise": "noise + source.count"})]
+        ),
     ],
     ids=["matching", "not_matching", "flag_matching", "merge_rows"],
 )
@@ -46,9 +48,10 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(spark, configure,
         }
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) + 0L AS noise")
-    joined = join(rows, spark.range(0, 30_000, 2).select(F.col("id").alias("key")).repartition(3), ["key"])
-    joined.collect()
-    assert "skew=true" in plan(joined)
+    keys = spark.range(0, 30_000, 2).select(F.col("id").alias("key"))
+    summed = join(rows, keys, ["key"]).groupBy("key").agg(F.sum(F.hash("*")))
+    summed.collect()
+    assert "skew=true" in plan(summed)
 
 
 def test_reports_read_only_their_columns_and_push_the_quality_rule_into_the_scan(spark, data_dir, plan):
@@ -71,4 +74,5 @@ def test_the_fact_needs_no_python_no_cross_join_and_no_forced_broadcast(spark, d
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, plan):
     loaded = Loaded(spark, data_dir)
     assert "TakeOrderedAndProject" in plan(newest_customers(spark, data_dir))
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan(best_sellers(loaded.gold(SALES), loaded.gold(ITEM), 10), "simple"))
+    ranking = best_sellers(loaded.gold(SALES), loaded.gold(ITEM), 10)
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan(ranking, "simple"))

@@ -21,7 +21,9 @@ from tillhouse.streaming.refresh import GOLD_STEPS, Refresh, continuous_refresh
 
 # Splits even the tiny test tables into several partitions.
 FINE = KeyRanges(width=2, partition_bytes=1, max_partitions=3)
-GOLD_SQL = {CUSTOMER: "scd2_dim_customer", ITEM: "scd1_dim_item", STORE: "scd2_dim_store", SALES: "merge_fact_store_sales"}
+GOLD_SQL = {
+    CUSTOMER: "scd2_dim_customer", ITEM: "scd1_dim_item", STORE: "scd2_dim_store", SALES: "merge_fact_store_sales"
+}
 
 
 @pytest.fixture
@@ -66,7 +68,9 @@ def sale(day: int, ticket: int, store: int = 1) -> dict:
 
 def test_the_result_does_not_depend_on_how_the_logs_are_cut(warehouse, awkward_dir, tmp_path):
     # Sales run ahead of their parents, and each delivery repeats some earlier rows.
-    cuts = [(BATCHES[0], BATCHES[0]), (BATCHES[30], BATCHES[8]), (datetime.max, BATCHES[25]), (datetime.max, datetime.max)]
+    cuts = [
+        (BATCHES[0], BATCHES[0]), (BATCHES[30], BATCHES[8]), (datetime.max, BATCHES[25]), (datetime.max, datetime.max)
+    ]
     for done, reach in pairwise(cuts):
 
         def wanted(entity, row, done=done, reach=reach):
@@ -102,7 +106,8 @@ def test_a_stop_and_its_retry_are_in_the_run_log(blank, tmp_path):
     log = blank.run_log().read()
     unsuccessful = log.where("task_state <> 'SUCCEEDED'").select("cycle_id", "task_name", "task_state")
     assert sorted(unsuccessful.collect()) == [(1, GOLD_STEPS[STORE], "FAILED"), (1, GOLD_STEPS[SALES], "SKIPPED")]
-    assert sorted(cycle_latency(log).select("cycle_id", "run_count", "all_succeeded").collect()) == [(1, 9, False), (2, 9, True)]
+    cycles = cycle_latency(log).select("cycle_id", "run_count", "all_succeeded")
+    assert sorted(cycles.collect()) == [(1, 9, False), (2, 9, True)]
     assert skip_causes(log).select("cause_task", "hops").collect() == [(GOLD_STEPS[STORE], 1)]
 
 
@@ -145,7 +150,9 @@ def test_the_processing_clock_makes_the_backlog_one_batch_stamped_now(spark, war
     [(tick,)] = warehouse.run_log().read().select("scheduled_time").distinct().collect()
     as_one_batch = f"""
         WITH customer_changes AS (
-            SELECT * REPLACE (dense_rank() OVER (ORDER BY batch_ts, change_seq) AS change_seq, TIMESTAMP '{tick}' AS batch_ts)
+            SELECT * REPLACE (
+                dense_rank() OVER (ORDER BY batch_ts, change_seq) AS change_seq, TIMESTAMP '{tick}' AS batch_ts
+            )
             FROM main.customer_changes
         )
         FROM ${{scd2_dim_customer}}

@@ -7,7 +7,15 @@ import pytest
 from tests.support import Sql, bag, write_input
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import SALE_REQUESTS
-from tillhouse.plans.sale_requests import DRAWN_RANGES, append_sales_batch, generate_store_sales, rejected_requests
+from tillhouse.plans.sale_requests import (
+    DRAWN_RANGES,
+    append_sales_batch,
+    generate_store_sales,
+    issued_sales,
+    rejected_requests,
+    tickets,
+)
+from tillhouse.reports.receipts import TICKETS_PER_PAGE, issue_receipts, receipt_entries, receipt_pages
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -19,22 +27,25 @@ def asking(request_id: int, **values) -> dict:
 def test_tickets_are_numbered_in_request_order_and_stored(spark, request, inputs):
     folder, warehouse = request.getfixturevalue(inputs), Warehouse(spark)
     sql = Sql(folder)
-    tickets = append_sales_batch(spark, folder, warehouse.root)
+    served = append_sales_batch(spark, folder, warehouse.root)
     sql.assert_equal(
-        tickets,
+        served,
         """
         SELECT ticket_id, request_id, create_new_customer, coalesce(customer_id, picked) AS customer_id
         FROM ${requested_sales}
-        LEFT JOIN (SELECT ticket_id, customer_id AS picked FROM result SEMI JOIN src_customer ON c_customer_sk = customer_id)
-            USING (ticket_id)
+        LEFT JOIN (
+            SELECT ticket_id, customer_id AS picked FROM result SEMI JOIN src_customer ON c_customer_sk = customer_id
+        ) USING (ticket_id)
         """,
     )
 
     logged = warehouse.own_logs().read(SALES.log)
-    assert bag(logged.select("ss_ticket_number", "ss_customer_sk")) == bag(tickets.select("ticket_id", "customer_id"))
+    assert bag(logged.select("ss_ticket_number", "ss_customer_sk")) == bag(served.select("ticket_id", "customer_id"))
     sql.bind(logged.select(*SALES.bronze.columns)).rows("CREATE TABLE logged AS FROM result")
     sql.assert_equal(warehouse.bronze(SALES).read(), "FROM ${bronze_store_sales} UNION ALL FROM logged")
-    sql.assert_equal(warehouse.bronze(CUSTOMER).read(), "FROM ${bronze_customer} UNION ALL FROM ${register_new_customers}")
+    sql.assert_equal(
+        warehouse.bronze(CUSTOMER).read(), "FROM ${bronze_customer} UNION ALL FROM ${register_new_customers}"
+    )
 
 
 def test_generated_lines_are_uniform_and_dated_by_their_request(spark, data_root):
@@ -49,11 +60,30 @@ def test_generated_lines_are_uniform_and_dated_by_their_request(spark, data_root
     assert sql.value(sound) == count
     assert sql.value("SELECT count(DISTINCT ss_item_sk) FROM result") > count / 3
     for name, (low, high) in DRAWN_RANGES.items():
-        whole, mean = sql.row(f"SELECT count(*), avg({name}) FROM result WHERE {name} IN (FROM range({low}, {high + 1}))")
+        whole, mean = sql.row(
+            f"SELECT count(*), avg({name}) FROM result WHERE {name} IN (FROM range({low}, {high + 1}))"
+        )
         assert whole == count
         assert abs(mean - (low + high) / 2) < 5 * (high - low + 1) / math.sqrt(12 * count)
 
 
+def test_receipts_read_back_as_the_issued_tickets(spark, awkward_dir):
+    warehouse = Warehouse(spark)
+    entries = receipt_entries(issue_receipts(spark, awkward_dir, warehouse.root))
+    issued = tickets(issued_sales(warehouse).read())
+    assert bag(entries.select(*issued.columns)) == bag(issued) and not issued.isEmpty()
+
+
+def test_the_receipt_of_a_large_request_comes_in_pages(spark):
+    columns = (
+        "id AS ticket_id", "1L AS request_id", "false AS create_new_customer", "nullif(id % 7, 0) AS customer_id"
+    )
+    issued = spark.range(5, 2 * TICKETS_PER_PAGE + 1).selectExpr(*columns)
+    pages = receipt_pages(issued)
+    assert sorted(page.first_ticket for page in pages.collect()) == [5, TICKETS_PER_PAGE, 2 * TICKETS_PER_PAGE]
+    assert bag(receipt_entries(pages).select(*issued.columns)) == bag(issued)
+
+
 def test_requests_are_answered_once_even_after_a_crash(spark, empty_dir, tmp_path, crash_before_commit):
     folder, warehouse = tmp_path / "inputs", Warehouse(spark)
     shutil.copytree(empty_dir, folder)

@@ -86,8 +86,8 @@ def test_ticket_quantiles_are_within_half_a_percent_of_their_rank(spark, folder)
 def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, folder):
     sql = Sql(folder)
     lines = sql.value("SELECT count(*) FROM src_store_sales")
-    used = "SELECT (name, value), count(*) FROM (UNPIVOT src_store_sales ON ss_customer_sk, ss_item_sk, ss_store_sk) GROUP BY ALL"
-    exact = dict(sql.rows(used))
+    used = "UNPIVOT src_store_sales ON ss_customer_sk, ss_item_sk, ss_store_sk"
+    exact = dict(sql.rows(f"SELECT (name, value), count(*) FROM ({used}) GROUP BY ALL"))
     reported = {(column, key): count for column, key, count in approx_hot_keys(spark, folder).collect()}
     assert {key for key, count in exact.items() if count >= 0.01 * lines} <= set(reported)
     for key, estimate in reported.items():
@@ -99,7 +99,6 @@ def test_the_column_profile_is_exact_but_for_distinct_counts(spark, folder):
     profile = {name: tuple(measures) for name, *measures in approx_sales_column_profile(spark, folder).collect()}
     assert set(profile) == set(SRC_STORE_SALES.columns)
     for name, measures in profile.items():
-        *exact, distinct = sql.row(
-            f"SELECT count(*), count(*) - count({name}), min({name}), max({name}), count(DISTINCT {name}) FROM src_store_sales"
-        )
+        counted = f"count(*), count(*) - count({name}), min({name}), max({name}), count(DISTINCT {name})"
+        *exact, distinct = sql.row(f"SELECT {counted} FROM src_store_sales")
         assert measures == (*exact, pytest.approx(distinct, rel=0.05))

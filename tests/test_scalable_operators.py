@@ -102,7 +102,9 @@ def test_streaks_are_stitched_across_chunks(spark, chance):
 def test_components_follow_long_chains_and_hubs(spark, chance, links_in_memory):
     nodes = chance.sample(range(-5000, 5000), 420)
     chain, hub, ring = nodes[:200], nodes[200:400], nodes[400:]
-    edges = [*pairwise(chain), *((hub[0], node) for node in hub), *pairwise([*ring, ring[0]]), (9000, 9000), (9001, None)]
+    edges = [
+        *pairwise(chain), *((hub[0], node) for node in hub), *pairwise([*ring, ring[0]]), (9000, 9000), (9001, None)
+    ]
     expected = Counter((node, min(group)) for group in (chain, hub, ring) for node in group if node != min(group))
     assert bag(connected_components(frame(spark, "a bigint, b bigint", edges), links_in_memory)) == expected
 
@@ -117,9 +119,14 @@ def test_distances_take_the_shortest_way_and_survive_loops(spark):
 def test_frequent_sets_are_exact_beside_a_basket_of_everything(spark, chance, baskets_in_memory):
     baskets = [set(chance.choices(range(9), weights=range(9, 0, -1), k=chance.randrange(1, 8))) for _ in range(80)]
     baskets += [{item} for item in range(100, 700) for _ in range(3)] + [set(range(700))]
-    candidates = [*((item,) for item in range(9, 700)), *(c for size in range(1, 10) for c in combinations(range(9), size))]
+    candidates = [
+        *((item,) for item in range(9, 700)), *(c for size in range(1, 10) for c in combinations(range(9), size))
+    ]
     counts = {items: sum(basket.issuperset(items) for basket in baskets) for items in candidates}
 
-    contents = frame(spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
+    contents = frame(
+        spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items]
+    )
     found = frequent_sets(contents, 4, baskets_in_memory).collect()
-    assert sorted((tuple(sorted(items)), count) for items, count in found) == sorted(e for e in counts.items() if e[1] >= 4)
+    expected = [(items, count) for items, count in counts.items() if count >= 4]
+    assert sorted((tuple(sorted(items)), count) for items, count in found) == sorted(expected)

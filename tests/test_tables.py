@@ -48,7 +48,9 @@ def test_a_failed_write_changes_nothing(spark, open_table):
     table = open_table()
     table.replace(spark.range(3), {"feed": 1})
     with pytest.raises(PySparkException, match="disk full"):
-        table.rewrite(table.parts, table.read().selectExpr("IF(id < 2, id, raise_error('disk full')) AS id"), {"feed": 2})
+        table.rewrite(
+            table.parts, table.read().selectExpr("IF(id < 2, id, raise_error('disk full')) AS id"), {"feed": 2}
+        )
     assert (ids(open_table().read()), open_table().marks) == ([0, 1, 2], {"feed": 1})
 
 

@@ -21,7 +21,8 @@ def feed_health(changes: DataFrame) -> DataFrame:
 
     # The window sees one row per key and batch. Only the rare batches with an overtaken row are joined back.
     batch = ["entity", "key", "batch_ts"]
-    spans = changes.where(is_usable).groupBy(*batch).agg(F.min("change_seq").alias("low"), F.max("change_seq").alias("high"))
+    positions = (F.min("change_seq").alias("low"), F.max("change_seq").alias("high"))
+    spans = changes.where(is_usable).groupBy(*batch).agg(*positions)
     earlier = Window.partitionBy("entity", "key").orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1)
     behind = spans.withColumn("reached", F.max("high").over(earlier)).where("reached > low").select(*batch, "reached")
 
@@ -55,7 +56,8 @@ def net_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [column for column in SALES.renamed.values() if column not in SALES.bronze_key]
     changes = usable(Inputs(spark, data_dir).read(SALES.log), SALES.bronze_key)
     changes = changes.select(*SALES.bronze_key, *CHANGE_ID, "batch_ts", *values, "ss_sold_time").distinct()
-    return last_change(changes, SALES.bronze_key, F.count("*").alias("change_count")).select(*changes.columns, "change_count")
+    net = last_change(changes, SALES.bronze_key, F.count("*").alias("change_count"))
+    return net.select(*changes.columns, "change_count")
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +69,15 @@ def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_text(field: str) -> Column:
         return F.md5(field) if field == "c_email_address" else F.col(field).cast("string")
 
-    image = F.struct("batch_ts", CUSTOMER.attribute_hash().alias("hash"), F.array(*map(as_text, AUDITED_FIELDS)).alias("texts"))
+    texts = F.array(*map(as_text, AUDITED_FIELDS))
+    image = F.struct("batch_ts", CUSTOMER.attribute_hash().alias("hash"), texts.alias("texts"))
+
+    def half(action: str) -> Column:
+        return F.first(F.when(F.col("change_action") == action, image), ignorenulls=True)
+
     log = Inputs(spark, data_dir).read(CUSTOMER.log)
     halves = log.where("c_customer_sk IS NOT NULL AND change_action IN ('DELETE', 'INSERT')")
-    old, new = (F.first(F.when(F.col("change_action") == half, image), ignorenulls=True) for half in ("DELETE", "INSERT"))
-    pairs = halves.groupBy("change_seq", "c_customer_sk").agg(old.alias("old"), new.alias("new"))
+    pairs = halves.groupBy("change_seq", "c_customer_sk").agg(half("DELETE").alias("old"), half("INSERT").alias("new"))
     fields = pairs.where("old IS NOT NULL AND new IS NOT NULL").select(
         "*", F.posexplode(F.lit(list(AUDITED_FIELDS))).alias("field", "field_name")
     )
@@ -117,10 +123,11 @@ def ticket_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = Loaded(spark, data_dir)
     changed = to_silver_changes(SALES, loaded.inputs.read(SALES.log)).select(*SALES.key)
     lines = matching(loaded.silver(SALES).select(*SALES.key, "paid_amount"), changed, ["ticket_number"])
-    per_item = (
-        union_all([lines.withColumn("is_line", F.lit(True)), changed.withColumn("is_line", F.lit(False))], pad=True)
-        .groupBy(*SALES.key)
-        .agg(F.count_if("is_line").alias("lines"), F.sum("paid_amount").alias("paid"), F.bool_and("is_line").alias("bystander"))
+    rows = union_all([lines.withColumn("is_line", F.lit(True)), changed.withColumn("is_line", F.lit(False))], pad=True)
+    per_item = rows.groupBy(*SALES.key).agg(
+        F.count_if("is_line").alias("lines"),
+        F.sum("paid_amount").alias("paid"),
+        F.bool_and("is_line").alias("bystander"),
     )
     tickets = per_item.groupBy("ticket_number").agg(
         F.sum("lines").alias("loaded_lines"),
@@ -148,7 +155,8 @@ def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     announced = union_all(tagged(upserts(entity), entity, entity.bronze_key, "batch_ts") for entity in DIMENSIONS)
     arrivals = announced.groupBy(*parent).agg(F.min("batch_ts").alias("parent_ts"))
 
-    waiting = lookup(not_matching(needs, known, parent), arrivals, parent).where("parent_ts IS NULL OR parent_ts > batch_ts")
+    unloaded = not_matching(needs, known, parent)
+    waiting = lookup(unloaded, arrivals, parent).where("parent_ts IS NULL OR parent_ts > batch_ts")
     waits = waiting.groupBy(*parent).agg(
         F.count_distinct(*CHANGE_ID).alias("waiting_changes"),
         F.min("batch_ts").alias("first_sale_ts"),

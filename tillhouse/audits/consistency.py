@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import money_total
-from tillhouse.model.entities import CUSTOMER, DIMENSIONS, SALES, STORE
+from tillhouse.model.entities import CUSTOMER, SALES, STORE
 from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.operators.changes import CHANGE_ID
-from tillhouse.operators.joins import lookup, matching, union_all
+from tillhouse.operators.joins import lookup, matching, not_matching, union_all
 from tillhouse.operators.soft_delete import live
 from tillhouse.operators.timelines import timeline_faults
 from tillhouse.plans.layers import Parents, Refreshed, flag_parents, to_fact
@@ -31,10 +31,26 @@ def reload_drift(lines: DataFrame, parents: Parents) -> DataFrame:
     return months.where("kept_lines <> rebuilt_lines")
 
 
+def missing_parents(lines: DataFrame, parents: Parents) -> DataFrame:
+    """Each parent key that live silver `lines` lack, with the lines and takings that it keeps out of the fact."""
+    parent = ["entity", "parent_id"]
+    foreign_keys = [f"{entity.key[0]} AS {entity.name}" for entity in parents]
+    used = (
+        live(lines)
+        .selectExpr("paid_amount", *foreign_keys)
+        .unpivot("paid_amount", None, *parent)
+        .groupBy(*parent)
+        .agg(F.count("*").alias("line_count"), money_total("paid_amount").alias("paid_total"))
+    )
+    known = union_all(rows.select(F.lit(entity.name), *entity.key).toDF(*parent) for entity, rows in parents.items())
+    return not_matching(used, known, parent)
+
+
 def trace_tickets(tickets: DataFrame, log: DataFrame, lines: DataFrame, parents: Parents) -> DataFrame:
     """For each `ticket_id`, its rows in the change log, in silver and in the fact, and the last stage it reached."""
     wanted = checkpoint(tickets.select(F.col("ticket_id").alias("ticket_number")).dropna().distinct())
-    logged = matching(log.selectExpr("ss_ticket_number AS ticket_number", *CHANGE_ID), wanted, wanted.columns).distinct()
+    changes = log.selectExpr("ss_ticket_number AS ticket_number", *CHANGE_ID)
+    logged = matching(changes, wanted, wanted.columns).distinct()
     stored = flag_parents(matching(live(lines), wanted, wanted.columns), parents).select("ticket_number", "has_parents")
     counts = (
         union_all([wanted, logged, stored], pad=True)
@@ -63,18 +79,25 @@ def scd2_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for entity in (CUSTOMER, STORE)
     )
-    return timeline_faults(versions, ["entity", "entity_id"]).where("current_count <> 1 OR overlap_pairs > 0 OR gap_count > 0")
+    faults = timeline_faults(versions, ["entity", "entity_id"])
+    return faults.where("current_count <> 1 OR overlap_pairs > 0 OR gap_count > 0")
 
 
 def refresh_reload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the incrementally kept fact with a rebuild from live silver, by store and month."""
     refreshed = Refreshed(spark, data_dir)
-    return reload_drift(refreshed.silver(SALES), {entity: refreshed.keys(entity) for entity in DIMENSIONS})
+    return reload_drift(refreshed.silver(SALES), refreshed.parents())
+
+
+def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which missing parents still keep valid lines out of the fact after all changes. A null key is one too."""
+    refreshed = Refreshed(spark, data_dir)
+    return missing_parents(refreshed.silver(SALES), refreshed.parents())
 
 
 def trace_receipts_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every ticket that a served request reported, and show how far through the layers it got."""
     refreshed = Refreshed(spark, data_dir)
     inputs = refreshed.loaded.inputs
-    parents = {entity: refreshed.keys(entity) for entity in DIMENSIONS}
-    return trace_tickets(receipt_entries(inputs.read(SALE_REQUESTS)), inputs.read(SALES.log), refreshed.silver(SALES), parents)
+    tickets = receipt_entries(inputs.read(SALE_REQUESTS))
+    return trace_tickets(tickets, inputs.read(SALES.log), refreshed.silver(SALES), refreshed.parents())

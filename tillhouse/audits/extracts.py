@@ -33,9 +33,7 @@ def split_by_length(rows: DataFrame, schema: TableSchema) -> tuple[DataFrame, Da
     """The rows whose text fits its declared length, and the others with their `violations`."""
     limits = schema.max_lengths.items()
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in limits) or "false"
-    measured = ", ".join(
-        f"struct('{name}' AS column_name, {limit} AS max_length, length({name}) AS actual_length)" for name, limit in limits
-    )
+    measured = ", ".join(f"struct('{name}', {limit}, length({name}))" for name, limit in limits)
     violations = F.filter(F.expr(f"array({measured})").cast(_VIOLATIONS), lambda v: v.actual_length > v.max_length)
     return rows.where(f"({too_long}) IS NOT TRUE"), rows.where(too_long).withColumn("violations", violations)
 
@@ -50,7 +48,7 @@ def missing_keys(lines: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
         F.count("*").alias("line_count"), F.min("ss_ticket_number").alias("first_ticket")
     )
     known = union_all(
-        parent.select(F.lit(column).alias("column_name"), parent[0].alias("missing_key")) for column, parent in parents.items()
+        parent.select(F.lit(column), parent[0]).toDF("column_name", "missing_key") for column, parent in parents.items()
     )
     return not_matching(counted, known, known.columns)
 
@@ -68,7 +66,8 @@ def conform_declared_schema(spark: SparkSession, data_dir: str, root: str | None
     inputs.check(*(entity.source for entity in DIMENSIONS))
 
     def quarantine(entity: Entity) -> Table:
-        return warehouse.table("quarantine", declare(entity.source.name, **entity.source.fields, violations=_VIOLATIONS))
+        schema = declare(entity.source.name, **entity.source.fields, violations=_VIOLATIONS)
+        return warehouse.table("quarantine", schema)
 
     writes = []
     for entity in DIMENSIONS:
@@ -100,7 +99,11 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def audit(entity: Entity) -> DataFrame:
         key, item = (*entity.bronze_key, "bigint(NULL)")[:2]
         return repeated_keys(inputs.read(entity.source), entity.bronze_key).selectExpr(
-            f"'{entity.source.name}' AS table_name", f"{key} AS key_value", f"{item} AS item_key", "row_count", "distinct_rows"
+            f"'{entity.source.name}' AS table_name",
+            f"{key} AS key_value",
+            f"{item} AS item_key",
+            "row_count",
+            "distinct_rows",
         )
 
     return union_all(map(audit, ENTITIES))

@@ -34,15 +34,8 @@ def heavy_hitters(rows: DataFrame, columns: list[str], share: float) -> DataFram
 
 def profile_numbers(rows: DataFrame) -> DataFrame:
     """One row per column of an all-numeric table: exact null count and range, and estimated distinct values."""
-    measures = (
-        F.expr(
-            f"struct('{name}' AS column_name, count(*) AS row_count, count({name}) AS filled,"
-            f" CAST(min({name}) AS decimal(21,2)) AS low, CAST(max({name}) AS decimal(21,2)) AS high,"
-            f" hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {HLL_PRECISION}) AS sketch)"
-        )
-        for name in rows.columns
-    )
-    lanes = rows.groupBy(_lane()).agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+    measures = F.array(*(_column_measures(name, kind) for name, kind in rows.dtypes))
+    lanes = rows.groupBy(_lane()).agg(measures.alias("columns")).select(F.inline("columns"))
     # A line per column that counts nothing, so that a table without rows is profiled too.
     blanks = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("row_count"), F.lit(0).alias("filled")
@@ -60,6 +53,18 @@ def profile_numbers(rows: DataFrame) -> DataFrame:
     )
 
 
+def _column_measures(name: str, kind: str) -> Column:
+    as_integer = name if kind in ("int", "bigint") else f"IF({name} IS NULL, NULL, xxhash64({name}))"
+    return F.expr(f"""struct(
+        '{name}' AS column_name,
+        count(*) AS row_count,
+        count({name}) AS filled,
+        CAST(min({name}) AS decimal(21,2)) AS low,
+        CAST(max({name}) AS decimal(21,2)) AS high,
+        hll_sketch_agg({as_integer}, {HLL_PRECISION}) AS sketch
+    )""")
+
+
 def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 

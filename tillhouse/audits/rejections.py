@@ -47,7 +47,8 @@ def quarantine_rejected_sales(spark: SparkSession, data_dir: str, root: str | No
 def sales_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines and takings of each month that survive from the extract to bronze, silver and the fact."""
     loaded = Loaded(spark, data_dir)
-    months = loaded.inputs.read(DATE_DIM).selectExpr("d_date_sk AS ss_sold_date_sk", "trunc(d_date, 'month') AS sale_month")
+    dates = loaded.inputs.read(DATE_DIM)
+    months = dates.selectExpr("d_date_sk AS ss_sold_date_sk", "trunc(d_date, 'month') AS sale_month")
     rejected_in = F.coalesce("layer", F.lit("nowhere"))
     stages = {
         "source": F.lit(True),

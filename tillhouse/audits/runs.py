@@ -80,7 +80,8 @@ def skip_causes(runs: DataFrame) -> DataFrame:
     def task(name: str) -> Column:
         return F.struct("cycle_id", F.lower(name).alias("name"))
 
-    causes = runs.where(_in_state("FAILED", "CANCELLED")).select(task("task_name").alias("origin"), F.col("run_id").alias("cause_run_id"))
+    stopped = runs.where(_in_state("FAILED", "CANCELLED"))
+    causes = stopped.select(task("task_name").alias("origin"), F.col("run_id").alias("cause_run_id"))
     waits = (
         runs.where(_in_state("SKIPPED"))
         .withColumn("predecessor", F.explode(F.array_compact("predecessors")))
@@ -123,7 +124,9 @@ def gold_runs_succeeded(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_runs(Inputs(spark, data_dir).read(TASK_RUNS), GOLD_TASKS, "SUCCEEDED")
 
 
-def recent_runs(spark: SparkSession, data_dir: str, task: str = ROOT_STEP, hours: float = 4, limit: int = 5) -> DataFrame:
+def recent_runs(
+    spark: SparkSession, data_dir: str, task: str = ROOT_STEP, hours: float = 4, limit: int = 5
+) -> DataFrame:
     """Show the latest runs of one task, by default five of the refresh's root within four hours."""
     return latest_runs(Inputs(spark, data_dir).read(TASK_RUNS), task, timedelta(hours=hours), limit)
 

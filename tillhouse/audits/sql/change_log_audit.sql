@@ -1,9 +1,11 @@
 WITH deliveries AS (
-    SELECT 'customer' AS entity, c_customer_sk::VARCHAR AS row_key, change_seq, change_action, batch_ts FROM customer_changes
+    SELECT 'customer' AS entity, c_customer_sk::VARCHAR AS row_key, change_seq, change_action, batch_ts
+        FROM customer_changes
     UNION ALL SELECT 'item', i_item_sk::VARCHAR, change_seq, change_action, batch_ts FROM item_changes
     UNION ALL SELECT 'store', s_store_sk::VARCHAR, change_seq, change_action, batch_ts FROM store_changes
     UNION ALL
-    SELECT 'store_sales', ss_ticket_number || '/' || ss_item_sk, change_seq, change_action, batch_ts FROM store_sales_changes
+    SELECT 'store_sales', ss_ticket_number || '/' || ss_item_sk, change_seq, change_action, batch_ts
+        FROM store_sales_changes
 ),
 changes AS (
     SELECT *, change_action NOT IN ('DELETE', 'INSERT', 'UPDATE') AS is_stray, count(*) AS copies

@@ -1,7 +1,8 @@
 WITH limits (max_length, column_names) AS (VALUES
     (1, ['c_preferred_cust_flag']),
     (2, ['s_state']),
-    (10, ['c_salutation', 'c_last_review_date', 'i_units', 'i_container', 's_street_number', 's_suite_number', 's_zip']),
+    (10, ['c_salutation', 'c_last_review_date', 'i_units', 'i_container', 's_street_number', 's_suite_number',
+        's_zip']),
     (13, ['c_login']),
     (15, ['s_street_type']),
     (16, ['c_customer_id', 'i_item_id', 's_store_id']),

@@ -16,6 +16,7 @@ fields AS (
 )
 SELECT
     change_seq, field_name, c_customer_sk AS customer_id, inserted.batch_ts,
-    deleted.content AS old_value, inserted.content AS new_value, deleted.fingerprint <> inserted.fingerprint AS hash_changed
+    deleted.content AS old_value, inserted.content AS new_value,
+    deleted.fingerprint <> inserted.fingerprint AS hash_changed
 FROM fields deleted JOIN fields inserted USING (change_seq, c_customer_sk, field_name)
 WHERE deleted.change_action = 'DELETE' AND inserted.change_action = 'INSERT' AND old_value IS DISTINCT FROM new_value

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT 'src_store_sales' AS table_name, ss_ticket_number AS key_value, ss_item_sk AS item_key, to_json(line) AS record
+    SELECT 'src_store_sales' AS table_name, ss_ticket_number AS key_value, ss_item_sk AS item_key,
+        to_json(line) AS record
     FROM src_store_sales line
     WHERE ss_item_sk IS NOT NULL
     UNION ALL SELECT 'src_customer', c_customer_sk, NULL, to_json(src_customer) FROM src_customer

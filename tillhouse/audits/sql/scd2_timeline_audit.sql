@@ -1,5 +1,6 @@
 WITH versions AS MATERIALIZED (
-    SELECT *, coalesce(from_dt, '-infinity') AS since, coalesce(to_dt, 'infinity') AS till, row_number() OVER () AS number
+    SELECT *, coalesce(from_dt, '-infinity') AS since, coalesce(to_dt, 'infinity') AS till,
+        row_number() OVER () AS number
     FROM (
         SELECT 'customer' AS entity, customer_id AS entity_id, from_dt, to_dt, current_flag FROM ${scd2_dim_customer}
         UNION ALL SELECT 'store', store_id, from_dt, to_dt, current_flag FROM ${scd2_dim_store}

@@ -1,14 +1,13 @@
-WITH counted AS (
+WITH logged AS (SELECT DISTINCT * FROM store_sales_changes),
+silver AS MATERIALIZED (FROM ${merge_silver_store_sales} WHERE NOT is_deleted),
+fact AS MATERIALIZED (FROM ${merge_fact_store_sales}),
+counted AS (
     SELECT
         ticket_id,
-        (SELECT count(*) FROM (SELECT DISTINCT * FROM store_sales_changes) WHERE ss_ticket_number = ticket_id) AS log_changes,
-        coalesce(silver.lines, 0) AS silver_lines,
-        coalesce(fact.lines, 0) AS fact_lines
+        (SELECT count(*) FROM logged WHERE ss_ticket_number = ticket_id) AS log_changes,
+        (SELECT count(*) FROM silver WHERE ticket_number = ticket_id) AS silver_lines,
+        (SELECT count(*) FROM fact WHERE ticket_number = ticket_id) AS fact_lines
     FROM (SELECT DISTINCT ticket_id FROM ${flatten_receipts} WHERE ticket_id IS NOT NULL)
-    LEFT JOIN (SELECT ticket_number, count(*) AS lines FROM ${merge_silver_store_sales} WHERE NOT is_deleted GROUP BY ALL) silver
-        ON silver.ticket_number = ticket_id
-    LEFT JOIN (SELECT ticket_number, count(*) AS lines FROM ${merge_fact_store_sales} GROUP BY ALL) fact
-        ON fact.ticket_number = ticket_id
 )
 SELECT *, CASE
     WHEN fact_lines > 0 THEN 'fact'

@@ -27,7 +27,11 @@ _SHOWN_ROWS = 50
 
 
 def load(
-    warehouse: Warehouse, extracts: str, customer_percent: float = 100, sales_percent: float = 100, seed: int = Sample.seed
+    warehouse: Warehouse,
+    extracts: str,
+    customer_percent: float = 100,
+    sales_percent: float = 100,
+    seed: int = Sample.seed,
 ) -> DataFrame:
     """Build all twelve tables from a folder of extracts, whole or sampled."""
     sample = None if customer_percent == sales_percent == 100 else Sample(customer_percent, sales_percent, seed)
@@ -97,9 +101,10 @@ COMMANDS = (load, create, refresh, serve, status, runs, backup, restore, compact
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    function, output, first = arguments.pop("function"), arguments.pop("output"), arguments.pop("first")
+    function, output, folder = (arguments.pop(name) for name in ("function", "output", "folder"))
     spark = spark or build_session()
-    result = function(Warehouse(spark, first), **arguments) if function in COMMANDS else function(spark, first, **arguments)
+    leading = [Warehouse(spark, folder)] if function in COMMANDS else [spark, folder]
+    result = function(*leading, **arguments)
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
@@ -112,18 +117,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = groups.add_parser("warehouse", help="operate a stored warehouse").add_subparsers(required=True)
     for command in COMMANDS:
         _describe(commands, command, "ROOT")
-    named_jobs = groups.add_parser("job", help="run a job on an input folder").add_subparsers(required=True, metavar="NAME")
+    job_group = groups.add_parser("job", help="run a job on an input folder")
+    named_jobs = job_group.add_subparsers(required=True, metavar="NAME")
     for job in jobs().values():
         _describe(named_jobs, job, "DATA_DIR")
     return parser
 
 
-def _describe(group: argparse.Action, function: Callable, first: str) -> None:
+def _describe(group: argparse.Action, function: Callable, folder: str) -> None:
     text = inspect.getdoc(function)
     parser = group.add_parser(function.__name__, help=text.splitlines()[0], description=text)
     parser.set_defaults(function=function)
-    parser.add_argument("first", metavar=first)
-    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    parser.add_argument("folder", metavar=folder)
+    parser.add_argument("--output", help="write the result to this new Parquet folder instead of previewing it")
     for name, parameter in inspect.signature(function).parameters.items():
         kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
         option = f"--{name.replace('_', '-')}"

@@ -29,8 +29,8 @@ def forecast_demand(fact: DataFrame, items: DataFrame, start: date, days: int) -
     """Forecast `days` days from `start` from earlier sales alone, beside the actual units and a flat baseline."""
     day = F.col("day")
     lines = with_category(dated(fact), items).where("category IS NOT NULL")
-    daily = lines.groupBy("category", F.datediff("sale_date", F.lit(start)).alias("day")).agg(total("quantity").alias("units"))
-    daily = checkpoint(daily.where(day < days))
+    lines = lines.withColumn("day", F.datediff("sale_date", F.lit(start))).where(day < days)
+    daily = checkpoint(lines.groupBy("category", "day").agg(total("quantity").alias("units")))
 
     history_days = max(-(daily.agg(F.min(day)).first()[0] or 0), 1)
     level_days = min(LEVEL_DAYS, history_days)
@@ -67,7 +67,9 @@ def _units(when: Column) -> Column:
     return total(F.when(when, F.col("units")))
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2023-12-04", days: int = 28) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, start: str = "2023-12-04", days: int = 28
+) -> DataFrame:
     """Forecast daily units per item category from the start date on, beside what was really sold."""
     loaded = Loaded(spark, data_dir)
     return forecast_demand(loaded.gold(SALES), loaded.gold(ITEM), date.fromisoformat(start), days)

@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows, repeat_rows
 from tillhouse.plans.layers import Loaded
 from tillhouse.reports.sales import with_category
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import checkpoint, stage
 
 # Everybody's taste weighs as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 4.0
@@ -34,41 +34,50 @@ def recommend(lines: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """
     bought = with_category(lines.select("customer_id", "item_id").distinct(), items)
     # A struct is never null, so items without a category join as one category of their own.
-    bought = checkpoint(bought.withColumn("category", F.struct("category")))
-    popularity = checkpoint(bought.groupBy("category", "item_id").agg(F.count("*").alias("buyers")))
-    tastes = checkpoint(bought.groupBy("customer_id", "category").agg(F.count("*").alias("in_category")))
-    customers = tastes.groupBy("customer_id").agg(F.sum("in_category").alias("in_all"))
-    categories = popularity.groupBy("category").agg(F.sum("buyers").alias("category_purchases"))
-
-    offers = _candidates(popularity, tastes, customers, count).join(bought, ["customer_id", "item_id"], "left_anti")
-    offers = lookup(offers.join(tastes, ["customer_id", "category"], "left"), categories, ["category"])
-    purchases = popularity.agg(F.sum("buyers")).scalar()
-    affinity = F.coalesce("in_category", F.lit(0)) / F.col("category_purchases") + PRIOR_PURCHASES / purchases
-    score = F.col("buyers") * affinity / (F.col("in_all") + PRIOR_PURCHASES)
-    scored = lookup(offers, customers, ["customer_id"]).withColumn("score", score)
-
+    bought = stage(bought.withColumn("category", F.struct("category")))
+    charts, catalogue_size = _charts(bought)
+    readings = _readings(bought, charts, catalogue_size, count)
+    places = repeat_rows(readings, F.col("depth"), "offset").withColumn("place", F.col("top") + F.col("offset"))
+    offers = places.join(charts.drop("category"), "place", "left").join(bought, ["customer_id", "item_id"], "left_anti")
+
+    # An item that was reached through both charts has its true score from its category's.
+    score = F.max(F.col("buyers") * F.col("affinity") / (F.col("in_all") + PRIOR_PURCHASES))
+    scored = offers.groupBy("customer_id", "item_id").agg(score.alias("score"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id"))
     return scored.select("customer_id", rank.alias("item_rank"), "item_id", "score").where(F.col("item_rank") <= count)
 
 
-def _candidates(popularity: DataFrame, tastes: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """The top of each chart that concerns a customer, read far enough down to get past all they have bought."""
-    most_bought = [F.desc("buyers"), "item_id"]
-    (overall, size), (by_category, _) = concurrently(
-        popularity.sparkSession,
-        (lambda: number_rows(popularity, most_bought, "place"), lambda: number_rows(popularity, ["category", *most_bought], "place")),
+def _charts(bought: DataFrame) -> tuple[DataFrame, int]:
+    """Items by popularity under one running `place`: first the whole catalogue, then each category in turn."""
+    popularity = checkpoint(bought.groupBy("category", "item_id").agg(F.count("*").alias("buyers")))
+    entries = popularity.unionByName(popularity.drop("category"), allowMissingColumns=True)
+    charts, places = number_rows(entries, [F.asc_nulls_first("category"), F.desc("buyers"), "item_id"], "place")
+    return stage(charts), places // 2
+
+
+def _readings(bought: DataFrame, charts: DataFrame, catalogue_size: int, count: int) -> DataFrame:
+    """For each customer and chart that concerns them: its `top`, their `affinity` for it, and the `depth` to read.
+
+    The depth gets past everything that they have bought from the chart.
+    """
+    categories = (
+        charts.where("category IS NOT NULL")
+        .groupBy("category")
+        .agg(F.min("place").alias("top"), F.count("*").alias("size"), F.sum("buyers").alias("purchases"))
     )
-    # All charts share one numbering: first the whole catalogue's, then each category's.
-    charts = checkpoint(overall.unionByName(by_category.withColumn("place", F.col("place") + size)))
-    spans = charts.where(F.col("place") >= size).groupBy("category").agg(F.min("place").alias("top"), F.count("*").alias("size"))
-
-    reads = (
-        lookup(tastes, spans, ["category"])
-        .select("customer_id", "top", F.least(F.col("in_category") + count, "size").alias("depth"))
-        .union(customers.select("customer_id", F.lit(0), F.least(F.col("in_all") + count, F.lit(size))))
+    prior = PRIOR_PURCHASES / (categories.agg(F.sum("purchases")).first()[0] or 1)
+    tastes = bought.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
+    customers = tastes.groupBy("customer_id").agg(F.sum("in_category").alias("in_all"))
+
+    by_category = lookup(lookup(tastes, customers, ["customer_id"]), categories, ["category"]).select(
+        "customer_id",
+        "in_all",
+        "top",
+        (F.col("in_category") / F.col("purchases") + prior).alias("affinity"),
+        F.least(F.col("in_category") + count, "size").alias("depth"),
     )
-    places = repeat_rows(reads, F.col("depth"), "offset").selectExpr("customer_id", "top + offset AS place")
-    return places.join(charts, "place", "left").drop("place").distinct()
+    depth = F.least(F.col("in_all") + count, F.lit(catalogue_size))
+    return by_category.union(customers.select("customer_id", "in_all", F.lit(0), F.lit(prior), depth))
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", count: int = 10) -> DataFrame:

@@ -1,7 +1,8 @@
 """How likely each customer is to buy again.
 
-The model is a logistic regression, trained on the same question asked one horizon earlier: who,
-judging by their visits until then, came back before the cutoff? Later sales only grade the scores.
+The model is a logistic regression, trained on the same question asked at two earlier dates: one
+horizon before the cutoff, which is the freshest that can be answered, and a year before it, which
+has the same season. Later sales only grade the scores.
 """
 
 from datetime import date
@@ -17,32 +18,38 @@ from tillhouse.reports.sales import dated
 from tillhouse.session import checkpoint
 
 # Visits are counted over these numbers of days.
-LOOK_BACKS = (90, 180, 360, 720)
+LOOK_BACKS = (90, 180, 360, 540)
+YEAR_DAYS = 364
 
 
 def score_customers(fact: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """For each customer with a sale before `cutoff`: their `score`, and whether they really `bought_again`."""
     day = F.col("day")
     visits = dated(fact).select("customer_id", F.datediff("sale_date", F.lit(cutoff)).alias("day")).distinct()
-    customers = visits.groupBy("customer_id").agg(
-        _habits(before=-horizon_days).alias("habits_then"),
-        F.bool_or(day.between(-horizon_days, -1)).cast("double").alias("label"),
-        _habits(before=0).alias("habits_now"),
-        F.bool_or(day.between(0, horizon_days - 1)).alias("bought_again"),
-    )
-    customers = checkpoint(customers.where("habits_now IS NOT NULL"))
-
-    examples = customers.where("habits_then IS NOT NULL").select("label", array_to_vector("habits_then").alias("features"))
-    count, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+
+    def example(asked_on: int) -> Column:
+        came_back = F.bool_or(day.between(asked_on, asked_on + horizon_days - 1))
+        return F.struct(_habits(before=asked_on).alias("habits"), came_back.alias("bought_again"))
+
+    earlier = F.array(*map(example, sorted({-horizon_days, -max(horizon_days, YEAR_DAYS)})))
+    customers = checkpoint(visits.groupBy("customer_id").agg(example(0).alias("now"), earlier.alias("earlier")))
+    examples = _with_features(customers.select(F.inline("earlier"))).withColumn("label", F.expr("double(bought_again)"))
+    present = _with_features(customers.select("customer_id", "now.*"))
+
+    count, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < count:
         regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="score")
-        scored = regression.fit(examples).transform(customers.withColumn("features", array_to_vector("habits_now")))
+        scored = regression.fit(examples).transform(present)
     else:
         # With one outcome or none there is nothing to tell apart, only a smoothed rate.
-        scored = customers.withColumn("score", F.lit((returned + 1) / (count + 2)))
+        scored = present.withColumn("score", F.lit((returned + 1) / (count + 2)))
     return scored.select("customer_id", "bought_again", "score")
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.where("habits IS NOT NULL").withColumn("features", array_to_vector("habits"))
+
+
 def _habits(before: int) -> Column:
     """Aggregate a customer's visit days before day `before` into features; null if there are none."""
     age = F.when(F.col("day") < before, before - F.col("day"))
@@ -52,6 +59,8 @@ def _habits(before: int) -> Column:
     return F.when(visits > 0, F.array(*map(F.log1p, (recency, tenure, missed_visits, *recent_visits))))
 
 
-def repeat_purchase_scores(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", horizon_days: int = 180) -> DataFrame:
+def repeat_purchase_scores(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", horizon_days: int = 180
+) -> DataFrame:
     """Learn how likely each customer is to buy again after the cutoff, beside what they really did."""
     return score_customers(Loaded(spark, data_dir).gold(SALES), date.fromisoformat(cutoff), horizon_days)

@@ -43,8 +43,8 @@ class TableSchema:
     @property
     def struct(self) -> StructType:
         """The Spark schema. Text is stored unbounded: over-long values are reported, never cut."""
-        limited = self.max_lengths
-        return StructType([StructField(name, STRING if name in limited else kind) for name, kind in self.fields.items()])
+        stored = self.fields | dict.fromkeys(self.max_lengths, STRING)
+        return StructType([StructField(name, kind) for name, kind in stored.items()])
 
     @property
     def max_lengths(self) -> dict[str, int]:

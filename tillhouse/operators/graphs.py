@@ -48,9 +48,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """`(node, origin, hops)`: the fewest `edges` `(node, next)` from each of `origins` `(node)` to every node it reaches.
+    """`(node, origin, hops)`: the fewest hops from each origin to every node that it reaches, itself included.
 
-    An origin reaches itself in 0 hops. Only newly reached nodes are followed, so loops end.
+    `origins` has the column `node`, and `edges` lead from `node` to `next`. Only newly reached nodes
+    are followed, so loops end.
     """
     edges = checkpoint(edges.distinct())
     frontier = checkpoint(origins.distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")))

@@ -10,24 +10,24 @@ from pyspark.sql import DataFrame
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
-    """Join `rows`, where one key may be very common, to a `table` that was aggregated by `on`.
+    """Join `rows`, where one key may be very common, to a `table` that has one row per key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregated
-    side normally does not: it is already partitioned by the key. Passing its key through an
-    expression hides that, at the price of shuffling the small side once more.
+    Spark splits a skewed join only if the join shares its partitioning with nothing before or after
+    it, and an aggregation by the same key on either end does share it. Passing the key through an
+    expression hides that, at the price of shuffling the aggregated rows once more.
     """
-    columns = (f"greatest({name}, {name}) AS {name}" if name in on else name for name in table.columns)
-    return rows.join(table.selectExpr(*columns), on, how)
+    joined = rows.join(_with_opaque_key(table, on, table.columns), on, how)
+    return _with_opaque_key(joined, on, dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key occurs in `other`. Repeats in `other` are folded before they are shuffled."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_semi").selectExpr(*rows.columns)
+    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_semi")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key is null or does not occur in `other`."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_anti").selectExpr(*rows.columns)
+    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_anti")
 
 
 def flag_matching(rows: DataFrame, other: DataFrame, on: list[str], flag: str) -> DataFrame:
@@ -39,3 +39,7 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: list[str], flag: str) -
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """Stack frames by column name. With `pad`, a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)
+
+
+def _with_opaque_key(rows: DataFrame, key: list[str], columns: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(*(f"greatest({name}, NULL) AS {name}" if name in key else name for name in columns))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup, not_matching
+from tillhouse.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,18 @@ def merge_rows(
     """The target after merging in `source`, which must hold at most one row per key.
 
     The first clause whose condition holds applies, to every target row of the key. Null keys match
-    nothing. Whole target rows are only ever the streamed side of a join, so they are not shuffled
-    while the source is small, and a key that the target repeats very often is split like any skewed key.
+    nothing. The target is only ever the streamed side of a join, so it is not shuffled while the
+    source is small, and a key that the target repeats very often is split like any skewed key.
     """
     source = source.selectExpr(*on, "struct(*) AS source")
-    merged = _apply_matched(target, source, on, matched) if matched else target
     if not_matched is None:
-        return merged
+        return _apply_matched(target, source, on, matched)
+    source = checkpoint(source)
+    found = lookup(target.selectExpr(*on), source.selectExpr(*on), on, "left_semi")
     values = {**from_source(on), **not_matched.values}
-    new = not_matching(source, target, on).where(not_matched.when)
+    new = not_matching(source, found, on).where(not_matched.when)
     inserted = new.selectExpr(*(f"{value} AS {column}" for column, value in values.items()))
-    return merged.unionByName(inserted, allowMissingColumns=True)
+    return _apply_matched(target, source, on, matched).unionByName(inserted, allowMissingColumns=True)
 
 
 def _apply_matched(

@@ -14,12 +14,10 @@ def failure_streaks(events: DataFrame, key: list[str], position: Column, chunk:
     """
     events = events.select(*key, position.alias("position"), chunk.alias("chunk"), failed.alias("failed"))
     failure, success = (F.when(F.col("failed") == outcome, F.col("position")) for outcome in (True, False))
-    backwards = Window.partitionBy(*key, "chunk").orderBy(F.desc("position"))
+    in_chunk = Window.partitionBy(*key, "chunk")
+    backwards = in_chunk.orderBy(F.desc("position"))
     marked = events.withColumns(
-        {
-            "recovered": F.min(success).over(backwards),
-            "first_success": F.min(success).over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+        {"recovered": F.min(success).over(backwards), "first_success": F.min(success).over(in_chunk)}
     )
     inner_piece = F.when(F.col("recovered") > F.col("first_success"), F.col("recovered"))
     pieces = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import timestamp_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import stage
 
 # About how many periods a row is compared with in a point-in-time join.
 PERIODS_PER_SLOT = 16
@@ -23,7 +23,7 @@ def attach_as_of(rows: DataFrame, versions: DataFrame, key: list[str], moment: s
     Joining on the key alone would pair every row of a busy key with every version of it. Instead a
     key with many versions has its history cut into time slots, and the slot joins as part of the key.
     """
-    periods = checkpoint(_disjoint_periods(versions, key, value))
+    periods = stage(_disjoint_periods(versions, key, value))
     span = (F.max("_since") - F.min("_since")).cast("bigint")
     slot_seconds = F.floor(span * PERIODS_PER_SLOT / F.count("*")) + 1
     grid = F.struct(F.min("_since").alias("start"), F.max("_since").alias("end"), slot_seconds.alias("step"))

@@ -4,7 +4,6 @@
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,9 @@ from tillhouse.sources.inputs import Inputs
 
 type Parents = Mapping[Entity, DataFrame]
 
+# Bronze takes only the lines of known customers, so a fresh load need not join them again.
+UNCHECKED_IN_BRONZE = (ITEM, STORE)
+
 # The date key that bronze resolves for an entity, and the column that takes the date.
 _DATE_KEYS = {
     CUSTOMER: ("c_first_sales_date_sk", "c_created_date"),
@@ -74,14 +76,18 @@ def to_fact(lines: DataFrame) -> DataFrame:
 
 def with_parents(lines: DataFrame, parents: Parents) -> DataFrame:
     """The silver lines whose keys all occur in the given silver tables."""
-    return reduce(lambda rows, entity: matching(rows, parents[entity], entity.key), parents, lines)
+    for entity, table in parents.items():
+        lines = matching(lines, table, entity.key)
+    return lines
 
 
 def flag_parents(lines: DataFrame, parents: Parents) -> DataFrame:
     """All silver lines, with `has_parents` telling whether `with_parents` would keep them."""
-    flags = {entity: f"has_{entity.name}" for entity in parents}
-    flagged = reduce(lambda rows, entity: flag_matching(rows, parents[entity], entity.key, flags[entity]), parents, lines)
-    return flagged.selectExpr(*lines.columns, f"{' AND '.join(flags.values())} AS has_parents")
+    flagged = lines
+    for entity, table in parents.items():
+        flagged = flag_matching(flagged, table, entity.key, f"has_{entity.name}")
+    has_all = " AND ".join(f"has_{entity.name}" for entity in parents)
+    return flagged.selectExpr(*lines.columns, f"{has_all} AS has_parents")
 
 
 class Loaded:
@@ -107,8 +113,7 @@ class Loaded:
     def gold(self, entity: Entity) -> DataFrame:
         if entity is not SALES:
             return to_dimension(entity, self.silver(entity))
-        # Bronze has already dropped the lines of unknown customers.
-        return to_fact(with_parents(self.silver(SALES), {entity: self.keys(entity) for entity in (ITEM, STORE)}))
+        return to_fact(with_parents(self.silver(SALES), {parent: self.keys(parent) for parent in UNCHECKED_IN_BRONZE}))
 
 
 class Refreshed:
@@ -117,14 +122,21 @@ class Refreshed:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.loaded = Loaded(spark, data_dir)
 
-    def steps(self, entity: Entity) -> DataFrame:
-        return to_steps(self._changes(entity), entity.key)
-
     def silver(self, entity: Entity) -> DataFrame:
-        return merge_soft_delete(self.loaded.silver(entity), self.steps(entity), entity.key)
+        return merge_soft_delete(self.loaded.silver(entity), to_steps(self._changes(entity), entity.key), entity.key)
 
-    def keys(self, dimension: Entity) -> DataFrame:
-        """Each key of a dimension's silver table with its `is_deleted`, found without merging any values."""
+    def gold(self, entity: Entity) -> DataFrame:
+        if entity is SALES:
+            return to_fact(with_parents(self.silver(SALES), self.parents()))
+        if entity.valid_from:
+            return merge_versions(self.loaded.gold(entity), to_steps(self._changes(entity), entity.key), entity.key)
+        return to_dimension(entity, self.silver(entity))
+
+    def parents(self) -> Parents:
+        """The key and `is_deleted` columns of the silver dimensions, found without merging any values."""
+        return {entity: self._status(entity) for entity in DIMENSIONS}
+
+    def _status(self, dimension: Entity) -> DataFrame:
         key = dimension.key
         steps = to_steps(self._changes(dimension).selectExpr(*key, *ARRIVAL, "effective_ts", "is_deleted"), key)
         history = steps.unionByName(self.loaded.keys(dimension), allowMissingColumns=True)
@@ -134,12 +146,5 @@ class Refreshed:
         )
         return status.where("entered").drop("entered")
 
-    def gold(self, entity: Entity) -> DataFrame:
-        if entity is SALES:
-            return to_fact(with_parents(self.silver(SALES), {parent: self.keys(parent) for parent in DIMENSIONS}))
-        if entity.valid_from:
-            return merge_versions(self.loaded.gold(entity), self.steps(entity), entity.key)
-        return to_dimension(entity, self.silver(entity))
-
     def _changes(self, entity: Entity) -> DataFrame:
         return to_silver_changes(entity, self.loaded.inputs.read(entity.log))

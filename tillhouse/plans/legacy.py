@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.totals import total
 from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE, Entity
 from tillhouse.operators.changes import ARRIVAL, last_change
 from tillhouse.operators.joins import flag_matching, lookup, matching, not_matching, union_all
@@ -31,7 +32,7 @@ from tillhouse.operators.soft_delete import (
     to_steps,
 )
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.layers import Loaded, to_dimension, to_fact, to_silver_changes, with_parents
+from tillhouse.plans.layers import Loaded, Refreshed, to_dimension, to_fact, to_silver_changes, with_parents
 from tillhouse.plans.summaries import live_totals
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -119,8 +120,9 @@ def _sales_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
     fact = to_fact(with_parents(lines, {entity: loaded.keys(entity) for entity in (ITEM, STORE)}))
     entering = (inserted, feed.where("is_deleted"), not_matching(feed, fact, _TICKET))
     entering = checkpoint(union_all(rows.select(*_TICKET) for rows in entering))
+    latest = to_fact(last_change(feed, _TICKET))
     overwrite = Update(from_source(SALES.gold.columns))
-    staying = merge_rows(not_matching(fact, entering, _TICKET), to_fact(last_change(feed, _TICKET)), _TICKET, [overwrite])
+    staying = merge_rows(not_matching(fact, entering, _TICKET), latest, _TICKET, [overwrite])
     return silver, staying.unionByName(to_fact(matching(silver, entering, _TICKET)))
 
 
@@ -137,13 +139,37 @@ def refresh_as_written(spark: SparkSession, data_dir: str, root: str | None = No
     return live_totals(warehouse)
 
 
+def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per gold table, the rows on which the old merges and ours agree and those that only one side has.
+
+    Fingerprints are left out of the comparison, as they differ by design.
+    """
+    refreshed = Refreshed(spark, data_dir)
+
+    def compare(entity: Entity) -> DataFrame:
+        _, old = legacy_tables(refreshed.loaded, entity)
+        columns = [column for column in entity.gold.columns if column != "attribute_hash"]
+        sides = old.selectExpr(*columns, "true AS is_old").union(refreshed.gold(entity).selectExpr(*columns, "false"))
+        copies = sides.groupBy(*columns).agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
+        common = F.least("old", "new")
+        return copies.select(
+            F.lit(entity.gold.name).alias("table_name"),
+            total(common).alias("equal_rows"),
+            total(F.col("old") - common).alias("only_old"),
+            total(F.col("new") - common).alias("only_new"),
+        )
+
+    return union_all(concurrently(spark, (partial(compare, entity) for entity in ENTITIES)))
+
+
 def legacy_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three fingerprints that an old warehouse may hold for each customer and store row."""
     loaded = Loaded(spark, data_dir)
-    return union_all(
-        loaded.bronze(entity)
-        .where(entity.quality_rule)
-        .select(F.lit(entity.name), *entity.bronze_key, *(recipe.attribute_hash() for recipe in (entity, *_recipes(entity))))
-        .toDF("entity", "entity_id", "load_hash", "insert_hash", "update_hash")
-        for entity in FINGERPRINT_SWAPS
-    )
+
+    def fingerprints(entity: Entity) -> DataFrame:
+        rows = loaded.bronze(entity).where(entity.quality_rule)
+        hashes = (recipe.attribute_hash() for recipe in (entity, *_recipes(entity)))
+        names = ("entity", "entity_id", "load_hash", "insert_hash", "update_hash")
+        return rows.select(F.lit(entity.name), *entity.bronze_key, *hashes).toDF(*names)
+
+    return union_all(map(fingerprints, FINGERPRINT_SWAPS))

@@ -4,7 +4,7 @@ The jobs at the end take an input folder and an optional warehouse root. Without
 to a new folder in shared scratch storage.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from tillhouse.model.schemas import EXTRACTS
 from tillhouse.operators.sampling import sample_by_key, sample_percent
 from tillhouse.operators.soft_delete import live
 from tillhouse.plans.layers import (
+    UNCHECKED_IN_BRONZE,
     Loaded,
     flag_parents,
     sales_of,
@@ -59,7 +60,7 @@ def load_warehouse(warehouse: Warehouse, inputs: Inputs, sample: Sample | None =
         # The stored customers decide which sales are extracted, so they go first.
         load_bronze(warehouse, inputs, CUSTOMER, sample)
         concurrently(warehouse.spark, (partial(load, entity) for entity in ENTITIES))
-        load_fact(warehouse)
+        load_fact(warehouse, UNCHECKED_IN_BRONZE)
 
 
 def create_warehouse(warehouse: Warehouse) -> None:
@@ -101,10 +102,10 @@ def load_dimension(warehouse: Warehouse, entity: Entity) -> None:
     warehouse.gold(entity).replace(rows, silver.marks, size=silver.planned_size, clustered=True)
 
 
-def load_fact(warehouse: Warehouse) -> None:
-    """Build the fact from stored silver, and note the lines that have to wait for a parent."""
+def load_fact(warehouse: Warehouse, check: Sequence[Entity] = DIMENSIONS) -> None:
+    """Build the fact from stored silver, and note the lines that have to wait for one of the parents to `check`."""
     lines, size = live(warehouse.silver(SALES).read()), warehouse.silver(SALES).planned_size
-    parents = {entity: warehouse.silver(entity).read() for entity in DIMENSIONS}
+    parents = {entity: warehouse.silver(entity).read() for entity in check}
     waiting = warehouse.waiting_lines()
     marks = {name: mark for entity in ENTITIES for name, mark in warehouse.silver(entity).marks.items()}
     marks[waiting.schema.name] = waiting.version + 1

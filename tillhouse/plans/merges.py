@@ -6,6 +6,7 @@ rows. Any step can therefore fail or be repeated without losing a change or appl
 Only the partitions that hold a changed key are read and rewritten.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from tillhouse.operators.changes import mirror_changes, newer_than
 from tillhouse.operators.joins import matching, not_matching, union_all
 from tillhouse.operators.soft_delete import apply_classified, classify_steps, effective, live, to_steps
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
+from tillhouse.plans.layers import Loaded, Parents, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import is_behind, unread
+from tillhouse.sources.tables import Table, is_behind, unread
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> No
     stored = silver.read(silver.parts_touched(changes))
     reached = journal.marks.get("batch_ts", "")
     if earliest.isoformat() <= reached:
-        changes = newer_than(changes, journal.read().where(F.col("batch_ts") >= timestamp_literal(earliest)), entity.key)
+        overlap = journal.read().where(F.col("batch_ts") >= timestamp_literal(earliest))
+        changes = newer_than(changes, overlap, entity.key)
     entries = classify_steps(stored, to_steps(changes, entity.key), entity.key)
     journal.append(entries, {"batch_ts": max(reached, latest.isoformat())}, clustered=True)
     _catch_up_silver(warehouse, entity)
@@ -82,25 +84,42 @@ def merge_fact(warehouse: Warehouse) -> None:
 
     # The fact's commit names the version of the waiting list that goes with it. A later one is a failed attempt.
     waiting.roll_back(fact.marks.get(waiting.schema.name, 0))
-    changed = steps[SALES].select(*SALES.key)
-    woken = [matching(waiting.read(), steps[e].where("change_kind = 'insert'"), e.key) for e in DIMENSIONS]
-    revisited = union_all(lines.select("ticket_number") for lines in (changed, *woken))
+    changed = steps[SALES]
     fact_parts, waiting_parts, changed_lines = concurrently(
         warehouse.spark,
         (
-            partial(fact.parts_touched, _altering_stored_rows(steps[SALES])),
-            partial(waiting.parts_touched, revisited),
+            partial(fact.parts_touched, _altering_stored_rows(changed)),
+            partial(_waiting_parts_affected, waiting, steps),
             partial(_silver_rows, warehouse, SALES, changed),
         ),
     )
+    revisited = waiting.read(waiting_parts)
+    parents = _parents_of(warehouse, union_all([changed, revisited], pad=True))
+    lines = live(changed_lines).unionByName(not_matching(revisited, changed, SALES.key))
+    lines = checkpoint(flag_parents(lines, parents))
 
-    lines = live(changed_lines).unionByName(not_matching(waiting.read(waiting_parts), changed, SALES.key))
-    lines = checkpoint(flag_parents(lines, {entity: warehouse.silver(entity).read() for entity in DIMENSIONS}))
     waiting.rewrite(waiting_parts, lines.where("NOT has_parents"))
     rows = not_matching(fact.read(fact_parts), changed, SALES.key).unionByName(to_fact(lines.where("has_parents")))
     fact.rewrite(fact_parts, rows, marks | {waiting.schema.name: waiting.version})
 
 
+def _waiting_parts_affected(waiting: Table, steps: Mapping[Entity, DataFrame]) -> set[int]:
+    """The partitions of the waiting list with a line that has changed or whose parent has just arrived."""
+    arrivals = {entity: steps[entity].where("change_kind = 'insert'") for entity in DIMENSIONS}
+    woken = (matching(waiting.read(), new, entity.key) for entity, new in arrivals.items())
+    return waiting.parts_touched(union_all(lines.select("ticket_number") for lines in (steps[SALES], *woken)))
+
+
+def _parents_of(warehouse: Warehouse, lines: DataFrame) -> Parents:
+    """Enough of each silver dimension to check `lines` against. A large one is narrowed before it is shuffled."""
+
+    def rows(entity: Entity) -> DataFrame:
+        silver = warehouse.silver(entity)
+        return _silver_rows(warehouse, entity, lines) if len(silver.parts) > 1 else silver.read()
+
+    return {entity: rows(entity) for entity in DIMENSIONS}
+
+
 def _catch_up_silver(warehouse: Warehouse, entity: Entity) -> None:
     silver, journal = warehouse.silver(entity), warehouse.journal(entity)
     if is_behind(silver, journal):
@@ -180,8 +199,8 @@ def merge_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None
 def cascade_silver_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish what the silver customer merge really altered, which is the feed that gold consumes."""
     feed = effective(_replay_to_silver(spark, data_dir, root, CUSTOMER).journal(CUSTOMER).read())
-    new_values = (F.when(~F.col("is_deleted"), F.col(name)).alias(name) for name in ("customer_ext_id", "attribute_hash"))
-    return feed.select("customer_id", "batch_ts", "change_kind", *new_values)
+    new_values = (f"IF(is_deleted, NULL, {name}) AS {name}" for name in ("customer_ext_id", "attribute_hash"))
+    return feed.selectExpr("customer_id", "batch_ts", "change_kind", *new_values)
 
 
 def _replay_to_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> Warehouse:

@@ -179,6 +179,16 @@ def _post_issued_sales(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, (partial(post, entity) for entity in (CUSTOMER, SALES)))
 
 
+def sale_request_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the waiting sale requests: whose sales each would be, or why it would be rejected."""
+    inputs = Inputs(spark, data_dir)
+    checked = check_requests(waiting_requests(inputs.read(SALE_REQUESTS)), inputs.read(CUSTOMER.source))
+    buyer = "IF(create_new_customer, 'new_customers', IF(customer_id IS NULL, 'any_customers', 'given_customer'))"
+    return checked.selectExpr(
+        "request_id", "no_of_records AS sales", "reason IS NULL AS accepted", f"coalesce(reason, {buyer}) AS outcome"
+    )
+
+
 def append_sales_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Serve all waiting sale requests, loading bronze first if need be, and report the tickets."""
     return tickets(_load_and_serve(spark, data_dir, root))

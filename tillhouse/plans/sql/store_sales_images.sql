@@ -15,7 +15,8 @@ lines AS (
     FROM (FROM ${bronze_store_sales} UNION ALL BY NAME FROM changes)
 )
 SELECT
-    batch_ts, ss_ticket_number AS ticket_number, ss_customer_sk AS customer_id, ss_store_sk AS store_id, ss_item_sk AS item_id,
+    batch_ts, ss_ticket_number AS ticket_number, ss_customer_sk AS customer_id, ss_store_sk AS store_id,
+    ss_item_sk AS item_id,
     COLUMNS('^ss_(quantity|sales_price|ext_sales_price|coupon_amt)') AS '\1',
     ss_net_paid AS paid_amount,
     ss_sold_date,

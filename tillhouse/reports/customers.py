@@ -34,7 +34,8 @@ def customer_values(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """For each month of first sale, the share of those customers who buy in each month from then on."""
-    cohorts = customers.groupBy("customer_id").agg(F.trunc(F.min("created_date"), "month").alias("cohort_month")).dropna()
+    first_month = F.trunc(F.min("created_date"), "month")
+    cohorts = customers.groupBy("customer_id").agg(first_month.alias("cohort_month")).dropna()
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     months = fact.select("customer_id", "sale_year", "sale_month").distinct()
     months_since = F.expr("12 * (sale_year - year(cohort_month)) + sale_month - month(cohort_month)")
@@ -59,14 +60,14 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     traits = F.array(F.when(email.contains("@"), email), F.when(login != "", login))
     accounts = customers.where("c_customer_sk IS NOT NULL").withColumnRenamed("c_customer_sk", "customer_id")
     held = accounts.select("customer_id", F.posexplode(traits).alias("kind", "trait")).dropna()
-    first_holders = held.groupBy("kind", "trait").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
-    links = lookup(held, first_holders.where("first < last"), ["kind", "trait"], "inner").select("customer_id", "first")
+    holders = held.groupBy("kind", "trait").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
+    links = lookup(held, holders.where("first < last"), ["kind", "trait"], "inner").select("customer_id", "first")
 
     members = connected_components(links).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = accounts.select("customer_id").distinct().join(members, "customer_id", "left")
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    return lookup(grouped, sizes, ["group_id"]).select("customer_id", "group_id", "group_size").fillna({"group_size": 1})
+    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
 
 
 def _normalized(column: str) -> Column:

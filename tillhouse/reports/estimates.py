@@ -34,7 +34,8 @@ def ticket_value_quantiles(fact: DataFrame) -> DataFrame:
     tickets = lines.groupBy("store_id", "ticket_number").agg(money_total("paid_amount").alias("value"))
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     stores = tickets.groupBy("store_id").agg(F.count("*").alias("ticket_count"), estimates.alias("estimates"))
-    return stores.selectExpr("store_id", "ticket_count", *(f"estimates[{n}] AS {name}" for n, name in enumerate(QUANTILES)))
+    quantiles = (f"estimates[{position}] AS {name}" for position, name in enumerate(QUANTILES))
+    return stores.selectExpr("store_id", "ticket_count", *quantiles)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,9 @@ def restate_by_state(fact: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum("paid_amount").alias("paid"))
     )
     now = stores.where("current_flag").groupBy("store_id").agg(F.min("store_state").alias("state_now"))
-    return (
-        lookup(then, now, STORE.key)
-        .groupBy("state_then", "state_now")
-        .agg(F.sum("lines").alias("line_count"), F.count("*").alias("store_count"), money_total("paid").alias("paid_total"))
+    moves = lookup(then, now, STORE.key).groupBy("state_then", "state_now")
+    return moves.agg(
+        F.sum("lines").alias("line_count"), F.count("*").alias("store_count"), money_total("paid").alias("paid_total")
     )
 
 

@@ -1,4 +1,4 @@
-"""Receipts: folding sale lines into nested records, and unpacking the JSON that callers were given."""
+"""Receipts: folding sale lines into nested records, and writing and reading the JSON that callers are given."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,33 +6,40 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json import boolean_field, integer_field, json_elements
 from tillhouse.functions.totals import money_total
 from tillhouse.model.schemas import SALE_REQUESTS, SRC_STORE_SALES
+from tillhouse.plans.sale_requests import append_sales_batch
 from tillhouse.sources.inputs import Inputs
 
+TICKETS_PER_PAGE = 10_000
 
-def nest_lines(lines: DataFrame) -> DataFrame:
-    """One row per ticket of the raw `lines`, holding all of them in order.
 
-    A ticket has to fit into its one row. Identical lines cross the shuffle once, with their count.
-    """
+def nest_lines(lines: DataFrame) -> DataFrame:
+    """One row per ticket of the raw `lines`, holding all of them in order. A ticket has to fit into its one row."""
     record = F.expr("struct(ss_item_sk AS item_id, ss_quantity AS quantity, ss_net_paid AS paid_amount)")
-    distinct = (
-        lines.where("ss_ticket_number IS NOT NULL")
-        .groupBy(F.col("ss_ticket_number").alias("ticket_id"), "ss_item_sk", "ss_quantity", "ss_net_paid")
-        .agg(F.count("*").alias("copies"), F.min("ss_customer_sk").alias("customer_id"), F.sum("ss_net_paid").alias("paid"))
-    )
-    copies = F.array_repeat(record, F.col("copies").cast("int"))
-    return distinct.groupBy("ticket_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.sum("copies").alias("line_count"),
-        money_total("paid").alias("paid_total"),
-        F.sort_array(F.flatten(F.collect_list(copies))).alias("ticket_lines"),
+    tickets = lines.where("ss_ticket_number IS NOT NULL").groupBy(F.col("ss_ticket_number").alias("ticket_id"))
+    return tickets.agg(
+        F.min("ss_customer_sk").alias("customer_id"),
+        F.count("*").alias("line_count"),
+        money_total("ss_net_paid").alias("paid_total"),
+        F.sort_array(F.collect_list(record)).alias("ticket_lines"),
     )
 
 
+def receipt_pages(issued: DataFrame) -> DataFrame:
+    """The JSON that tells each caller of their `issued` tickets; the inverse of `receipt_entries`.
+
+    A request can ask for any number of sales, so its receipt is cut into pages wherever the ticket
+    number passes a multiple of `TICKETS_PER_PAGE`.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("ticket_id", "customer_id", "create_new_customer")))
+    pages = issued.groupBy("request_id", F.expr(f"ticket_id div {TICKETS_PER_PAGE} AS page"))
+    return pages.agg(F.min("ticket_id").alias("first_ticket"), F.to_json(entries).alias("receipt_json")).drop("page")
+
+
 def receipt_entries(requests: DataFrame) -> DataFrame:
     """One typed row per element of each request's receipt. A broken receipt gives no rows, a broken field null."""
     receipts = requests.select("request_id", "receipt_json").dropna().distinct()
-    entries = receipts.select("request_id", F.posexplode(json_elements("receipt_json")).alias("entry_position", "entry"))
+    elements = F.posexplode(json_elements("receipt_json")).alias("entry_position", "entry")
+    entries = receipts.select("request_id", elements)
     return entries.select(
         "request_id",
         "entry_position",
@@ -47,6 +54,11 @@ def nest_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_lines(Inputs(spark, data_dir).read(SRC_STORE_SALES))
 
 
+def issue_receipts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Serve the waiting sale requests and answer each with a JSON receipt."""
+    return receipt_pages(append_sales_batch(spark, data_dir, root))
+
+
 def flatten_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the JSON receipts of served requests into one row per reported sale."""
     return receipt_entries(Inputs(spark, data_dir).read(SALE_REQUESTS))

@@ -23,24 +23,35 @@ def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
 
 def calendar_rollup(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Sales per category and month, per month, per year and in all."""
-    levels = ("sale_year", "sale_month", "category")
-    sums = (F.sum(name).alias(name) for name in ("quantity", "paid_amount", "coupon_amt"))
-    # Reducing to tickets first keeps the rollup from quadrupling every line.
-    tickets = with_category(fact, items).groupBy(*levels, "ticket_number").agg(F.count("*").alias("lines"), *sums)
-    # A ticket of no lines makes sure of a grand total even without sales.
-    nothing = fact.sparkSession.sql("SELECT 0 AS lines")
-
-    level = F.get(F.lit(["category", "month", "year", "total"]), F.bit_count(F.grouping_id()))
-    rolled = union_all([tickets, nothing], pad=True).rollup(*levels)
+    groups = ("sale_year", "sale_month", "category")
+    sums = [F.sum(name).alias(name) for name in ("lines", "quantity", "paid_amount", "coupon_amt")]
+    tickets = with_category(fact, items).withColumn("lines", F.lit(1)).groupBy("ticket_number", *groups).agg(*sums)
+
+    # A distinct count under a rollup would shuffle every ticket once per level. Marking its first row
+    # at each level makes the counts plain sums. A ticket has at most one row per month and category.
+    previous = F.lag(F.struct("sale_year", "sale_month")).over(Window.partitionBy("ticket_number").orderBy(*groups))
+    is_first = {
+        "category": "true",
+        "month": "previous IS DISTINCT FROM struct(sale_year, sale_month)",
+        "year": "previous IS NULL OR previous.sale_year IS DISTINCT FROM sale_year",
+        "total": "previous IS NULL",
+    }
+    counts = [F.expr(f"count(IF({test}, ticket_number, NULL)) AS {level}_tickets") for level, test in is_first.items()]
+    cells = tickets.withColumn("previous", previous).groupBy(*groups).agg(*sums, *counts)
+
+    # A cell without lines makes sure of a grand total even if there are no sales.
+    rolled = union_all([cells, fact.sparkSession.sql("SELECT 0 AS lines")], pad=True).rollup(*groups)
+    depth = F.bit_count(F.grouping_id())
     report = rolled.agg(
-        level.alias("rollup_level"),
+        F.get(F.lit(list(is_first)), depth).alias("rollup_level"),
         F.sum("lines").alias("line_count"),
-        _ticket_count(),
+        F.get(F.array(*(total(f"{level}_tickets") for level in is_first)), depth).alias("ticket_count"),
         total("quantity").alias("units"),
         _paid_total(),
         money_total("coupon_amt").alias("coupon_total"),
     )
-    return report.where("line_count > 0 OR rollup_level = 'total'").selectExpr("rollup_level", "* EXCEPT (rollup_level)")
+    report = report.where("line_count > 0 OR rollup_level = 'total'")
+    return report.selectExpr("rollup_level", "* EXCEPT (rollup_level)")
 
 
 def daily_trend(fact: DataFrame) -> DataFrame:
@@ -58,8 +69,10 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 def hourly_traffic(fact: DataFrame) -> DataFrame:
     """Tickets, lines and takings per store, weekday (Monday is 1) and hour, with their share of the store's lines."""
     weekday = (F.weekday("sale_date") + 1).alias("sale_weekday")
-    hours = dated(fact).groupBy("store_id", weekday, "sale_hour").agg(_ticket_count(), F.count("*").alias("line_count"), _paid_total())
-    return hours.withColumn("line_share", F.col("line_count") / F.sum("line_count").over(Window.partitionBy("store_id")))
+    measures = (_ticket_count(), F.count("*").alias("line_count"), _paid_total())
+    hours = dated(fact).groupBy("store_id", weekday, "sale_hour").agg(*measures)
+    store_lines = F.sum("line_count").over(Window.partitionBy("store_id"))
+    return hours.withColumn("line_share", F.col("line_count") / store_lines)
 
 
 def best_sellers(fact: DataFrame, items: DataFrame, count: int) -> DataFrame:

@@ -28,7 +28,9 @@ def sample_sales_lines(
     return to_bronze(SALES, sales_of(inputs.read(CUSTOMER.source), drawn), inputs)
 
 
-def sample_n_customers(spark: SparkSession, data_dir: str, count: int | None = None, seed: int | None = None) -> DataFrame:
+def sample_n_customers(
+    spark: SparkSession, data_dir: str, count: int | None = None, seed: int | None = None
+) -> DataFrame:
     """Draw an exact number of random customer rows, by default 3 percent of them, rounded up."""
     customers = Inputs(spark, data_dir).read(CUSTOMER.source)
     population = customers.count()

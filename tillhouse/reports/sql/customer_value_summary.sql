@@ -1,4 +1,6 @@
-SELECT *, (10 * (row_number() OVER (ORDER BY paid_total DESC, customer_id) - 1) // count(*) OVER () + 1)::INTEGER AS value_decile
+SELECT
+    *,
+    (10 * (rank() OVER (ORDER BY paid_total DESC, customer_id) - 1) // count(*) OVER () + 1)::INTEGER AS value_decile
 FROM (
     SELECT
         customer_id, min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at,

@@ -14,5 +14,6 @@ SELECT
     CASE WHEN regexp_full_match(entry -> 'ticket_id', '-?\d+|"\d+"')
         THEN TRY_CAST(entry ->> 'ticket_id' AS BIGINT)
     END AS ticket_id,
-    CASE (entry -> 'create_new_customer')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS create_new_customer
+    CASE (entry -> 'create_new_customer')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
+        AS create_new_customer
 FROM entries

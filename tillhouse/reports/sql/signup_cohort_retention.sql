@@ -1,6 +1,7 @@
 WITH cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT customer_id, date_trunc('month', min(created_date))::DATE AS cohort_month FROM ${silver_customer} GROUP BY ALL)
+    FROM (SELECT customer_id, date_trunc('month', min(created_date))::DATE AS cohort_month
+        FROM ${silver_customer} GROUP BY ALL)
 )
 SELECT
     cohort_month, date_diff('month', cohort_month, sold_at)::INTEGER AS months_since, cohort_size,

@@ -5,7 +5,8 @@ WITH lines AS (
             coalesce(from_dt, '-infinity') <= sold_at AND sold_at < coalesce(to_dt, 'infinity')
         ) AS state_then,
         min(store_state) FILTER (current_flag) AS state_now
-    FROM (SELECT *, row_number() OVER () AS line FROM ${merge_fact_store_sales}) LEFT JOIN ${scd2_dim_store} USING (store_id)
+    FROM (SELECT *, row_number() OVER () AS line FROM ${merge_fact_store_sales})
+        LEFT JOIN ${scd2_dim_store} USING (store_id)
     GROUP BY line, store_id, paid_amount
 )
 SELECT

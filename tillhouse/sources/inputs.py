@@ -47,7 +47,8 @@ class Inputs:
             raise SchemaMismatch("; ".join(problems))
 
     def _mismatches(self, table: TableSchema) -> list[str]:
-        stored = dict(self.spark.read.parquet(self.path(table), mergeSchema=True).dtypes)
+        files = self.spark.read.parquet(self.path(table), mergeSchema=True)
+        stored = {name.lower(): kind for name, kind in files.dtypes}
         declared = {field.name: field.dataType.simpleString() for field in table.struct}
         return [
             f"{table.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"

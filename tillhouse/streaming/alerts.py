@@ -18,7 +18,9 @@ from tillhouse.streaming.landing import land
 ALERT_AFTER_FAILURES = 3
 
 _TASK = ["deployment", "task_name"]
-OUTCOMES = declare("run_outcomes", run_id=BIGINT, deployment=STRING, task_name=STRING, scheduled_time=TIMESTAMP, failed=FLAG)
+OUTCOMES = declare(
+    "run_outcomes", run_id=BIGINT, deployment=STRING, task_name=STRING, scheduled_time=TIMESTAMP, failed=FLAG
+)
 ALERTS = declare(
     "failure_alerts",
     first_run_id=BIGINT,
@@ -77,8 +79,8 @@ def _update_streaks(streaks: Table, outcomes: Table) -> None:
         "recovered.time AS recovered_at",
         "recovered.run AS recovered_run_id",
     )
-    kept = lookup(stored, restarts, _TASK).where(F.isnull("restart") | (first_failure < F.col("restart"))).drop("restart")
-    streaks.rewrite(parts, kept.unionByName(found), marks)
+    kept = lookup(stored, restarts, _TASK).where(F.isnull("restart") | (first_failure < F.col("restart")))
+    streaks.rewrite(parts, kept.drop("restart").unionByName(found), marks)
 
 
 def _publish_alerts(alerts: Table, streaks: Table) -> None:

@@ -33,8 +33,14 @@ def follow(stream: DataFrame, position: str, handle: Callable[[DataFrame], None]
 
 
 def suspend(query: StreamingQuery) -> None:
-    """Stop a running query between two triggers, after at least one. Starting it again resumes it."""
-    while query.isActive and (query.lastProgress is None or query.status["isTriggerActive"]):
+    """Let a running query finish the batch in hand, then stop it. Starting it again resumes it."""
+    finished = _last_finished(query)
+    while query.isActive and _last_finished(query) == finished and not query.status["message"].startswith("Waiting"):
         time.sleep(_POLL_SECONDS)
     query.stop()
     query.awaitTermination()
+
+
+def _last_finished(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

@@ -1,6 +1,6 @@
 """The incremental refresh: one stream carries the four change logs through silver into gold.
 
-In each cycle the four silver merges run side by side, then the three dimensions, then the fact.
+In each cycle the four entities go through silver and into their dimensions side by side. The fact comes last.
 """
 
 from collections.abc import Callable
@@ -34,8 +34,8 @@ GOLD_STEPS = {entity: f"task_process_{entity.gold.name}" for entity in ENTITIES}
 _PREDECESSORS = {
     ROOT_STEP: [],
     **{SILVER_STEPS[entity]: [ROOT_STEP] for entity in ENTITIES},
-    **{GOLD_STEPS[entity]: list(SILVER_STEPS.values()) for entity in DIMENSIONS},
-    GOLD_STEPS[SALES]: [GOLD_STEPS[entity] for entity in DIMENSIONS],
+    **{GOLD_STEPS[entity]: [SILVER_STEPS[entity]] for entity in DIMENSIONS},
+    GOLD_STEPS[SALES]: [SILVER_STEPS[SALES], *(GOLD_STEPS[entity] for entity in DIMENSIONS)],
 }
 
 
@@ -78,25 +78,24 @@ class Refresh:
         return to_silver_changes(entity, log).select(F.struct("*").alias(entity.name))
 
     def _cycle(self, batch: DataFrame) -> None:
-        warehouse = self.warehouse
-        with Cycle(warehouse, _PREDECESSORS) as cycle:
-
-            def step(name: str, action: Callable[..., None], *arguments) -> None:
-                with cycle.step(name):
-                    if self.should_stop and self.should_stop(name):
-                        raise RefreshStopped(f"Stopped before {name}.")
-                    action(*arguments)
-
-            def into_silver(entity: Entity) -> None:
-                changes = batch.where(F.isnotnull(entity.name)).select(f"{entity.name}.*")
-                if self.processing_clock:
-                    changes = changes.withColumn("effective_ts", timestamp_literal(cycle.scheduled_time))
-                merge_silver(warehouse, entity, changes)
-
-            step(ROOT_STEP, warehouse.require_loaded)
-            concurrently(warehouse.spark, (partial(step, SILVER_STEPS[e], into_silver, e) for e in ENTITIES))
-            concurrently(warehouse.spark, (partial(step, GOLD_STEPS[e], merge_dimension, warehouse, e) for e in DIMENSIONS))
-            step(GOLD_STEPS[SALES], merge_fact, warehouse)
+        with Cycle(self.warehouse, _PREDECESSORS) as cycle:
+            self._step(cycle, ROOT_STEP, Warehouse.require_loaded)
+            concurrently(self.warehouse.spark, (partial(self._branch, cycle, batch, entity) for entity in ENTITIES))
+            self._step(cycle, GOLD_STEPS[SALES], merge_fact)
+
+    def _branch(self, cycle: Cycle, batch: DataFrame, entity: Entity) -> None:
+        changes = batch.where(F.isnotnull(entity.name)).select(f"{entity.name}.*")
+        if self.processing_clock:
+            changes = changes.withColumn("effective_ts", timestamp_literal(cycle.scheduled_time))
+        self._step(cycle, SILVER_STEPS[entity], merge_silver, entity, changes)
+        if entity in DIMENSIONS:
+            self._step(cycle, GOLD_STEPS[entity], merge_dimension, entity)
+
+    def _step(self, cycle: Cycle, name: str, action: Callable[..., None], *arguments) -> None:
+        with cycle.step(name):
+            if self.should_stop and self.should_stop(name):
+                raise RefreshStopped(f"Stopped before {name}.")
+            action(self.warehouse, *arguments)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -116,7 +115,9 @@ def clean_start_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     return live_totals(warehouse)
 
 
-def continuous_refresh(spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 0) -> DataFrame:
+def continuous_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 0
+) -> DataFrame:
     """Refresh every minute on the processing clock, suspend after `run_seconds`, and summarize the tables.
 
     At least one cycle is completed. Calling this again with the same root resumes the refresh.

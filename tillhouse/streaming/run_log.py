@@ -20,7 +20,10 @@ class Cycle:
     def __init__(self, warehouse: Warehouse, predecessors: Mapping[str, Sequence[str]]):
         self.scheduled_time = utc_now()
         self._warehouse = warehouse
-        self._runs = {name: {"predecessors": list(names), "task_state": "SKIPPED"} for name, names in predecessors.items()}
+        self._runs = {
+            name: {"task_name": name, "predecessors": list(awaited), "task_state": "SKIPPED"}
+            for name, awaited in predecessors.items()
+        }
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
@@ -40,11 +43,9 @@ class Cycle:
 
     def __exit__(self, *_error) -> None:
         log = self._warehouse.run_log()
-        shared = {"cycle_id": log.version + 1, "deployment": self._warehouse.root, "scheduled_time": self.scheduled_time}
-        rows = [
-            {"run_id": run_id, "task_name": name, **shared, **run}
-            for run_id, (name, run) in enumerate(self._runs.items(), start=log.marks.get("run_id", 0) + 1)
-        ]
+        cycle = {"cycle_id": log.version + 1, "deployment": self._warehouse.root, "scheduled_time": self.scheduled_time}
+        numbered = enumerate(self._runs.values(), start=log.marks.get("run_id", 0) + 1)
+        rows = [{"run_id": run_id, **cycle, **run} for run_id, run in numbered]
         runs = pa.Table.from_pylist(rows, to_arrow_schema(log.schema.struct))
         frame = log.spark.createDataFrame(runs, log.schema.struct).coalesce(1)
         log.append(frame, {"run_id": rows[-1]["run_id"]}, clustered=True)

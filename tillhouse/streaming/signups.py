@@ -25,7 +25,13 @@ _SALE = {"ticket_number": BIGINT, "item_id": BIGINT, "paid_amount": MONEY}
 _EVENT_ID = ["is_signup", "change_seq"]
 EVENTS = declare("signup_events", is_signup=FLAG, change_seq=BIGINT, batch_ts=TIMESTAMP, customer_id=BIGINT, **_SALE)
 SIGNUP_SALES = declare(
-    "signup_sales", signup_seq=BIGINT, sale_seq=BIGINT, customer_id=BIGINT, signup_ts=TIMESTAMP, sale_ts=TIMESTAMP, **_SALE
+    "signup_sales",
+    signup_seq=BIGINT,
+    sale_seq=BIGINT,
+    customer_id=BIGINT,
+    signup_ts=TIMESTAMP,
+    sale_ts=TIMESTAMP,
+    **_SALE,
 )
 
 
@@ -36,7 +42,7 @@ def signup_sales(warehouse: Warehouse) -> Table:
 def pair_up(signups: DataFrame, sales: DataFrame) -> DataFrame:
     """Join sign-up and sale events by customer and day, so a busy account is compared only within days."""
     signups = signups.where("is_signup").selectExpr("customer_id", "change_seq AS signup_seq", "batch_ts AS signup_ts")
-    sales = sales.where("NOT is_signup").selectExpr("customer_id", "change_seq AS sale_seq", "batch_ts AS sale_ts", *_SALE)
+    sales = sales.where("NOT is_signup").withColumnsRenamed({"change_seq": "sale_seq", "batch_ts": "sale_ts"})
     opens, closes = F.col("signup_ts") - interval(BEFORE), F.col("signup_ts") + interval(AFTER)
     signup_days = signups.withColumn("day", F.explode(F.sequence(opens.cast("date"), closes.cast("date"))))
     pairs = sales.withColumn("day", F.col("sale_ts").cast("date")).join(signup_days, ["customer_id", "day"])

@@ -1,5 +1,6 @@
 SELECT
-    'silver' AS layer, 'store_sales' AS table_name, count(*) AS row_count, count(*) FILTER (NOT is_deleted) AS live_count,
+    'silver' AS layer, 'store_sales' AS table_name, count(*) AS row_count,
+    count(*) FILTER (NOT is_deleted) AS live_count,
     coalesce(sum(paid_amount) FILTER (NOT is_deleted), 0)::DECIMAL(17, 2) AS paid_total
 FROM ${merge_silver_store_sales}
 UNION ALL SELECT 'silver', 'customer', count(*), count(*) FILTER (NOT is_deleted), NULL FROM ${merge_silver_customer}
