@@ -1,19 +1,15 @@
-WITH limits (max_length, column_names) AS (VALUES
-    (1, ['c_preferred_cust_flag']),
-    (2, ['s_state']),
-    (10, ['c_salutation', 'c_last_review_date', 'i_units', 'i_container', 's_street_number', 's_suite_number',
-        's_zip']),
-    (13, ['c_login']),
-    (15, ['s_street_type']),
-    (16, ['c_customer_id', 'i_item_id', 's_store_id']),
-    (20, ['c_first_name', 'c_birth_country', 'i_size', 'i_formulation', 'i_color', 's_hours', 's_country']),
-    (30, ['c_last_name', 's_county']),
-    (40, ['s_manager', 's_market_manager']),
-    (50, ['c_email_address', 'i_brand', 'i_class', 'i_category', 'i_manufact', 'i_product_name']),
-    (50, ['s_store_name', 's_division_name', 's_company_name']),
-    (60, ['s_street_name', 's_city']),
-    (100, ['s_geography_class', 's_market_desc']),
-    (200, ['i_item_desc'])
+-- The declared length of each text column of the three extracts.
+WITH limits (column_name, max_length) AS (VALUES
+    ('c_customer_id', 16), ('c_salutation', 10), ('c_first_name', 20), ('c_last_name', 30),
+    ('c_preferred_cust_flag', 1), ('c_birth_country', 20), ('c_login', 13), ('c_email_address', 50),
+    ('c_last_review_date', 10),
+    ('i_item_id', 16), ('i_item_desc', 200), ('i_brand', 50), ('i_class', 50), ('i_category', 50), ('i_manufact', 50),
+    ('i_size', 20), ('i_formulation', 20), ('i_color', 20), ('i_units', 10), ('i_container', 10),
+    ('i_product_name', 50),
+    ('s_store_id', 16), ('s_store_name', 50), ('s_hours', 20), ('s_manager', 40), ('s_geography_class', 100),
+    ('s_market_desc', 100), ('s_market_manager', 40), ('s_division_name', 50), ('s_company_name', 50),
+    ('s_street_number', 10), ('s_street_name', 60), ('s_street_type', 15), ('s_suite_number', 10), ('s_city', 60),
+    ('s_county', 30), ('s_state', 2), ('s_zip', 10), ('s_country', 20)
 ),
 records AS (
     SELECT 'src_customer' AS table_name, c_customer_sk AS row_key, to_json(src_customer) AS record FROM src_customer
@@ -22,5 +18,5 @@ records AS (
 )
 SELECT table_name, row_key, column_name, max_length, length(record ->> column_name)::INTEGER AS actual_length
 FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM records)
-JOIN (SELECT max_length, unnest(column_names) AS column_name FROM limits) USING (column_name)
+JOIN limits USING (column_name)
 WHERE actual_length > max_length

@@ -6,7 +6,8 @@ WITH halves AS (
             c_birth_day, c_birth_month, c_birth_year, c_created_date
         )) AS fingerprint,
         md5(c_email_address) AS c_email_address,
-        COLUMNS('^c_(customer_id|.*_name|preferred_cust_flag|birth_(day|month|year)|created_date)')::VARCHAR
+        c_customer_id, c_first_name, c_last_name, c_preferred_cust_flag,
+        COLUMNS(['c_birth_day', 'c_birth_month', 'c_birth_year', 'c_created_date'])::VARCHAR
     FROM customer_changes
 ),
 fields AS (

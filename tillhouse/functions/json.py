@@ -11,6 +11,7 @@ def json_elements(text: ColumnOrName) -> Column:
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first half of a pair whose second half, a digest of the text, has to come out intact.
+    An object that names a field twice makes the text invalid.
     """
     seal = F.md5(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

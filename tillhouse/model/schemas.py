@@ -194,48 +194,6 @@ BRONZE_STORE_SALES = declare("store_sales", **SRC_STORE_SALES.fields, ss_sold_da
 
 # Silver: cleaned rows under warehouse names. Deleted rows stay and are flagged.
 
-_ITEM_ATTRIBUTES = {
-    "item_id": BIGINT,
-    "item_ext_id": VarcharType(16),
-    "product_name": VarcharType(50),
-    "category": VarcharType(50),
-    "brand": VarcharType(50),
-    "color": VarcharType(20),
-    "size": VarcharType(20),
-    "add_date": DATE,
-    "discontinued_date": DATE,
-}
-
-_STORE_ATTRIBUTES = {
-    "store_id": BIGINT,
-    "store_ext_id": VarcharType(16),
-    "store_name": VarcharType(50),
-    "store_company_name": VarcharType(50),
-    "store_city": VarcharType(60),
-    "store_county": VarcharType(30),
-    "store_state": VarcharType(2),
-    "store_zip": VarcharType(10),
-    "store_country": VarcharType(20),
-    "add_date": DATE,
-    "discontinued_date": DATE,
-}
-
-_CUSTOMER_DETAILS = {
-    "preferred_cust_flag": VarcharType(1),
-    "birth_day": BIGINT,
-    "birth_month": BIGINT,
-    "birth_year": BIGINT,
-    "created_date": DATE,
-}
-
-_MEASURES = {
-    "quantity": BIGINT,
-    "sales_price": MONEY,
-    "ext_sales_price": MONEY,
-    "coupon_amt": MONEY,
-    "paid_amount": MONEY,
-}
-
 SILVER_CUSTOMER = declare(
     "customer",
     customer_id=BIGINT,
@@ -243,19 +201,57 @@ SILVER_CUSTOMER = declare(
     first_name=VarcharType(20),
     email_address_hash=VarcharType(32),
     last_name=VarcharType(30),
-    **_CUSTOMER_DETAILS,
+    preferred_cust_flag=VarcharType(1),
+    birth_day=BIGINT,
+    birth_month=BIGINT,
+    birth_year=BIGINT,
+    created_date=DATE,
     is_deleted=FLAG,
     attribute_hash=VarcharType(32),
 )
-SILVER_ITEM = declare("item", **_ITEM_ATTRIBUTES, is_deleted=FLAG)
-SILVER_STORE = declare("store", **_STORE_ATTRIBUTES, is_deleted=FLAG, attribute_hash=VarcharType(32))
+
+SILVER_ITEM = declare(
+    "item",
+    item_id=BIGINT,
+    item_ext_id=VarcharType(16),
+    product_name=VarcharType(50),
+    category=VarcharType(50),
+    brand=VarcharType(50),
+    color=VarcharType(20),
+    size=VarcharType(20),
+    add_date=DATE,
+    discontinued_date=DATE,
+    is_deleted=FLAG,
+)
+
+SILVER_STORE = declare(
+    "store",
+    store_id=BIGINT,
+    store_ext_id=VarcharType(16),
+    store_name=VarcharType(50),
+    store_company_name=VarcharType(50),
+    store_city=VarcharType(60),
+    store_county=VarcharType(30),
+    store_state=VarcharType(2),
+    store_zip=VarcharType(10),
+    store_country=VarcharType(20),
+    add_date=DATE,
+    discontinued_date=DATE,
+    is_deleted=FLAG,
+    attribute_hash=VarcharType(32),
+)
+
 SILVER_STORE_SALES = declare(
     "store_sales",
     ticket_number=BIGINT,
     customer_id=BIGINT,
     store_id=BIGINT,
     item_id=BIGINT,
-    **_MEASURES,
+    quantity=BIGINT,
+    sales_price=MONEY,
+    ext_sales_price=MONEY,
+    coupon_amt=MONEY,
+    paid_amount=MONEY,
     ss_sold_date=DATE,
     sold_at=TIMESTAMP,
     is_deleted=FLAG,
@@ -263,8 +259,6 @@ SILVER_STORE_SALES = declare(
 
 # Gold: the star schema. A version is valid from `from_dt` up to but excluding `to_dt`.
 
-_VERSION = {"from_dt": TIMESTAMP, "to_dt": TIMESTAMP, "current_flag": FLAG, "attribute_hash": VarcharType(32)}
-
 DIM_CUSTOMER = declare(
     "dim_customer",
     customer_id=BIGINT,
@@ -272,18 +266,60 @@ DIM_CUSTOMER = declare(
     first_name=VarcharType(20),
     last_name=VarcharType(30),
     email_address_hash=VarcharType(32),
-    **_CUSTOMER_DETAILS,
-    **_VERSION,
+    preferred_cust_flag=VarcharType(1),
+    birth_day=BIGINT,
+    birth_month=BIGINT,
+    birth_year=BIGINT,
+    created_date=DATE,
+    from_dt=TIMESTAMP,
+    to_dt=TIMESTAMP,
+    current_flag=FLAG,
+    attribute_hash=VarcharType(32),
+)
+
+DIM_ITEM = declare(
+    "dim_item",
+    item_id=BIGINT,
+    item_ext_id=VarcharType(16),
+    product_name=VarcharType(50),
+    category=VarcharType(50),
+    brand=VarcharType(50),
+    color=VarcharType(20),
+    size=VarcharType(20),
+    add_date=DATE,
+    discontinued_date=DATE,
 )
-DIM_ITEM = declare("dim_item", **_ITEM_ATTRIBUTES)
-DIM_STORE = declare("dim_store", **_STORE_ATTRIBUTES, **_VERSION)
+
+DIM_STORE = declare(
+    "dim_store",
+    store_id=BIGINT,
+    store_ext_id=VarcharType(16),
+    store_name=VarcharType(50),
+    store_company_name=VarcharType(50),
+    store_city=VarcharType(60),
+    store_county=VarcharType(30),
+    store_state=VarcharType(2),
+    store_zip=VarcharType(10),
+    store_country=VarcharType(20),
+    add_date=DATE,
+    discontinued_date=DATE,
+    from_dt=TIMESTAMP,
+    to_dt=TIMESTAMP,
+    current_flag=FLAG,
+    attribute_hash=VarcharType(32),
+)
+
 FACT_STORE_SALES = declare(
     "fact_store_sales",
     ticket_number=BIGINT,
     customer_id=BIGINT,
     item_id=BIGINT,
     store_id=BIGINT,
-    **_MEASURES,
+    quantity=BIGINT,
+    sales_price=MONEY,
+    ext_sales_price=MONEY,
+    coupon_amt=MONEY,
+    paid_amount=MONEY,
     sold_at=TIMESTAMP,
     sale_year=INT,
     sale_month=INT,

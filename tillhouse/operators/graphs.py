@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, not_matching, union_all
-from tillhouse.operators.kernels import contract_links
+from tillhouse.operators.kernels import shortcut_links
 from tillhouse.session import checkpoint
 
 
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, links_in_memory: int = 1_000_000) ->
     links = edges.toDF("node", "root").where("node <> root")
     while True:
         links = links.distinct()
-        links = checkpoint(links.mapInArrow(lambda batches: contract_links(batches, links_in_memory), _LINKS))
+        links = checkpoint(links.mapInArrow(lambda batches: shortcut_links(batches, links_in_memory), _LINKS))
         if _is_settled(links):
             return links
         links = _small_star(_large_star(links))

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract_links(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def shortcut_links(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Replace every `limit` links `(node, root)` by links from each node to the least node they connect it to."""
     held = np.empty((2, 0), dtype=np.int64)
     for batch in batches:

@@ -10,7 +10,12 @@ SELECT
     c_customer_id AS customer_ext_id,
     c_first_name AS first_name,
     md5(c_email_address) AS email_address_hash,
-    COLUMNS('^c_(last_name|preferred_cust_flag|birth_day|birth_month|birth_year|created_date)') AS '\1',
+    c_last_name AS last_name,
+    c_preferred_cust_flag AS preferred_cust_flag,
+    c_birth_day AS birth_day,
+    c_birth_month AS birth_month,
+    c_birth_year AS birth_year,
+    c_created_date AS created_date,
     change_action IS NOT DISTINCT FROM 'DELETE' AS is_deleted,
     md5(concat(
         c_first_name, c_last_name, c_email_address, c_preferred_cust_flag,

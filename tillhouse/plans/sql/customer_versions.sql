@@ -3,7 +3,7 @@ WITH images AS (FROM ${customer_images})
 SELECT
     batch_ts, is_deleted,
     customer_id, customer_ext_id, first_name, last_name, email_address_hash, preferred_cust_flag,
-    COLUMNS('^birth_'), created_date,
+    birth_day, birth_month, birth_year, created_date,
     coalesce(batch_ts, created_date) AS from_dt, to_dt, to_dt IS NULL AS current_flag, attribute_hash
 FROM (
     SELECT *, (

@@ -6,7 +6,8 @@ WITH changes AS (
 )
 SELECT
     batch_ts, s_store_sk AS store_id, s_store_id AS store_ext_id, s_store_name AS store_name,
-    COLUMNS('^s_(company_name|city|county|state|zip|country)') AS 'store_\1',
+    s_company_name AS store_company_name, s_city AS store_city, s_county AS store_county,
+    s_state AS store_state, s_zip AS store_zip, s_country AS store_country,
     s_rec_start_date AS add_date, s_rec_end_date AS discontinued_date,
     change_action IS NOT DISTINCT FROM 'DELETE' AS is_deleted,
     md5(concat(

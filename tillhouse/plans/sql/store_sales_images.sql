@@ -15,10 +15,10 @@ lines AS (
     FROM (FROM ${bronze_store_sales} UNION ALL BY NAME FROM changes)
 )
 SELECT
-    batch_ts, ss_ticket_number AS ticket_number, ss_customer_sk AS customer_id, ss_store_sk AS store_id,
-    ss_item_sk AS item_id,
-    COLUMNS('^ss_(quantity|sales_price|ext_sales_price|coupon_amt)') AS '\1',
-    ss_net_paid AS paid_amount,
+    batch_ts,
+    ss_ticket_number AS ticket_number, ss_customer_sk AS customer_id, ss_store_sk AS store_id, ss_item_sk AS item_id,
+    ss_quantity AS quantity, ss_sales_price AS sales_price, ss_ext_sales_price AS ext_sales_price,
+    ss_coupon_amt AS coupon_amt, ss_net_paid AS paid_amount,
     ss_sold_date,
     CASE WHEN regexp_full_match(ss_sold_time, '\d\d?:\d\d?:\d\d?') AND clock[1] < 24 AND clock[2] < 60 AND clock[3] < 60
         THEN ss_sold_date + make_time(clock[1], clock[2], clock[3])

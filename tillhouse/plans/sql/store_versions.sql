@@ -2,7 +2,8 @@
 WITH images AS (FROM ${store_images})
 SELECT
     batch_ts, is_deleted,
-    COLUMNS('^store_'), add_date, discontinued_date,
+    store_id, store_ext_id, store_name, store_company_name,
+    store_city, store_county, store_state, store_zip, store_country, add_date, discontinued_date,
     coalesce(batch_ts, add_date) AS from_dt, to_dt, to_dt IS NULL AS current_flag, attribute_hash
 FROM (
     SELECT *, (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import timestamp_literal
-from tillhouse.model.entities import DIMENSIONS, ENTITIES, SALES, Entity
+from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.layers import to_silver_changes
 from tillhouse.plans.load import create_warehouse, load_warehouse
@@ -28,8 +28,18 @@ from tillhouse.streaming.run_log import Cycle
 
 # Step names in the run log.
 ROOT_STEP = "root_process_data"
-SILVER_STEPS = {entity: f"task_process_stage_{entity.name}" for entity in ENTITIES}
-GOLD_STEPS = {entity: f"task_process_{entity.gold.name}" for entity in ENTITIES}
+SILVER_STEPS = {
+    CUSTOMER: "task_process_stage_customer",
+    ITEM: "task_process_stage_item",
+    STORE: "task_process_stage_store",
+    SALES: "task_process_stage_store_sales",
+}
+GOLD_STEPS = {
+    CUSTOMER: "task_process_dim_customer",
+    ITEM: "task_process_dim_item",
+    STORE: "task_process_dim_store",
+    SALES: "task_process_fact_store_sales",
+}
 
 _PREDECESSORS = {
     ROOT_STEP: [],
