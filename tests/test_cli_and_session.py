@@ -33,7 +33,7 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     Warehouse(spark, root).gold(ITEM).clear()
     run("restore", backup, "--table", "gold/dim_item")
     run("compact")
-    assert Warehouse(spark, root).gold(ITEM).read().select("item_id").collect() == [(2,)]
+    assert "[2]" in run("sql", "SELECT collect_list(item_id) FROM gold_dim_item")
     assert "dim_item" in run("unused", "--keep-versions", "1")
 
 

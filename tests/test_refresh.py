@@ -1,3 +1,4 @@
+import shutil
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -11,8 +12,10 @@ from tests.awkward_inputs import BATCHES
 from tests.support import Sql, insert, read_input, records, write_input
 from tillhouse.audits.runs import cycle_latency, skip_causes
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE
+from tillhouse.plans.capture import sync_bronze
+from tillhouse.plans.layers import Loaded
 from tillhouse.plans.load import create_warehouse, load_warehouse
-from tillhouse.plans.merges import scd2_dim_store
+from tillhouse.plans.merges import merge_bronze, scd2_dim_store
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import KeyRanges
 from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
@@ -26,18 +29,23 @@ GOLD_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def templates(spark, awkward_dir, tmp_path_factory) -> Path:
+    """A loaded and a blank warehouse, of which each test gets its own copy."""
+    folder = tmp_path_factory.mktemp("templates")
+    load_warehouse(Warehouse(spark, str(folder / "loaded"), FINE), Inputs(spark, awkward_dir))
+    create_warehouse(Warehouse(spark, str(folder / "blank")))
+    return folder
+
+
 @pytest.fixture
-def warehouse(spark, awkward_dir) -> Warehouse:
-    loaded = Warehouse(spark, key_ranges=FINE)
-    load_warehouse(loaded, Inputs(spark, awkward_dir))
-    return loaded
+def warehouse(spark, templates, tmp_path) -> Warehouse:
+    return Warehouse(spark, shutil.copytree(templates / "loaded", str(tmp_path / "warehouse")))
 
 
 @pytest.fixture
-def blank(spark) -> Warehouse:
-    created = Warehouse(spark)
-    create_warehouse(created)
-    return created
+def blank(spark, templates, tmp_path) -> Warehouse:
+    return Warehouse(spark, shutil.copytree(templates / "blank", str(tmp_path / "warehouse")))
 
 
 def deliver(origin: str, logs: Path, wanted) -> None:
@@ -160,6 +168,24 @@ def test_the_processing_clock_makes_the_backlog_one_batch_stamped_now(spark, war
     Sql(awkward_dir).assert_equal(warehouse.gold(CUSTOMER).read(), as_one_batch)
 
 
+def test_snapshots_can_feed_the_refresh(spark, blank, tmp_path):
+    snapshots = {1: [(1, "red"), (2, "red"), (3, "red"), (3, "red")], 2: [(2, "blue"), (3, "red"), (4, None)]}
+    for day, items in snapshots.items():
+        folder = tmp_path / f"day_{day}"
+        write_input(folder, ITEM.source, [{"i_item_sk": key, "i_color": color} for key, color in items])
+        sync_bronze(blank, Loaded(spark, str(folder)), ITEM, datetime(2025, 1, day))
+    refresh(blank, blank.own_logs().folder)
+    assert sorted(blank.bronze(ITEM).read().select("i_item_sk", "i_color").collect()) == snapshots[2]
+    assert sorted(blank.gold(ITEM).read().select("item_id", "color").collect()) == snapshots[2]
+    assert blank.silver(ITEM).read().where("is_deleted").select("item_id").collect() == [(1,)]
+
+
+def test_a_partitioned_bronze_mirror_is_the_same_after_a_second_merge(spark, warehouse, awkward_dir):
+    for _ in range(2):
+        merge_bronze(warehouse, CUSTOMER, Inputs(spark, awkward_dir).read(CUSTOMER.log))
+        Sql(awkward_dir).assert_equal(warehouse.bronze(CUSTOMER).read(), "FROM ${merge_bronze_customer}")
+
+
 def test_a_new_load_forgets_the_progress_of_the_old_one(blank, tmp_path):
     write_input(tmp_path, ITEM.log, [insert(1, i_item_sk=1)])
     refresh(blank, tmp_path)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -34,6 +35,14 @@ def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(spark, open
     assert ids(before) == list(range(50))
 
 
+def test_files_are_sorted_by_the_layout_column(spark, open_table):
+    table = open_table()
+    table.replace(spark.range(200).selectExpr("id * 37 % 200 AS id"), size=LARGE)
+    for file in table.read().inputFiles():
+        stored = pq.read_table(file)["id"].to_pylist()
+        assert stored == sorted(stored)
+
+
 def test_emptied_partitions_disappear_and_empty_tables_keep_their_schema(spark, open_table):
     table = open_table()
     assert not table.exists() and table.read().isEmpty()
@@ -65,6 +74,17 @@ def test_a_consumer_gets_each_row_once_even_across_a_compaction(spark, open_tabl
     assert ids(consumer.read()) == [0, 0, 0, 1, 1, 2]
 
 
+def test_a_consumer_that_is_up_to_date_does_not_reread_compacted_rows(spark, open_table):
+    feed, consumer = open_table("feed"), open_table("consumer")
+    for _ in range(2):
+        feed.append(spark.range(3))
+    consumer.append(*unread(consumer, feed))
+    feed.compact()
+    feed.append(spark.range(7, 8))
+    rows, _ = unread(consumer, feed)
+    assert ids(rows) == ids(spark.read.parquet(*rows.inputFiles())) == [7]
+
+
 def test_compaction_partitions_a_table_that_has_outgrown_its_plan(spark, open_table):
     table = open_table()
     table.clear()

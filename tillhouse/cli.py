@@ -7,98 +7,17 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillhouse.audits.runs import REFRESH_TASKS, list_runs
 from tillhouse.catalog import jobs
-from tillhouse.plans.backup import copy_table
-from tillhouse.plans.load import Sample, create_warehouse, load_warehouse
-from tillhouse.plans.sale_requests import serve_requests, tickets
-from tillhouse.plans.summaries import live_totals, row_counts
-from tillhouse.session import build_session, concurrently
-from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import Table
+from tillhouse.commands import COMMANDS
+from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.refresh import Refresh
 
 _SHOWN_ROWS = 50
 
 
-def load(
-    warehouse: Warehouse,
-    extracts: str,
-    customer_percent: float = 100,
-    sales_percent: float = 100,
-    seed: int = Sample.seed,
-) -> DataFrame:
-    """Build all twelve tables from a folder of extracts, whole or sampled."""
-    sample = None if customer_percent == sales_percent == 100 else Sample(customer_percent, sales_percent, seed)
-    load_warehouse(warehouse, Inputs(warehouse.spark, extracts), sample)
-    return row_counts(warehouse)
-
-
-def create(warehouse: Warehouse) -> DataFrame:
-    """Start with twelve empty tables."""
-    create_warehouse(warehouse)
-    return row_counts(warehouse)
-
-
-def refresh(
-    warehouse: Warehouse,
-    logs: str | None = None,
-    every: str | None = None,
-    since: str | None = None,
-    processing_clock: bool = False,
-) -> DataFrame:
-    """Apply pending changes from a folder of logs (default: the warehouse's own), once or at an interval."""
-    folder = Inputs(warehouse.spark, logs) if logs else warehouse.own_logs()
-    start = datetime.fromisoformat(since) if since else None
-    Refresh(warehouse, folder, start, processing_clock).run(every).awaitTermination()
-    return live_totals(warehouse)
-
-
-def serve(warehouse: Warehouse, requests: str, seed: int = 0, real_stores: bool = False) -> DataFrame:
-    """Append made-up sales for the waiting requests in an input folder."""
-    return tickets(serve_requests(warehouse, Inputs(warehouse.spark, requests), seed, real_stores=real_stores))
-
-
-def status(warehouse: Warehouse) -> DataFrame:
-    """Count the rows of the twelve tables."""
-    return row_counts(warehouse)
-
-
-def runs(warehouse: Warehouse, state: str | None = None) -> DataFrame:
-    """List the steps of past refreshes, newest first."""
-    return list_runs(warehouse.run_log().read(), REFRESH_TASKS, state)
-
-
-def backup(warehouse: Warehouse, backup_root: str, table: str = "bronze/store_sales") -> None:
-    """Copy a table to another root."""
-    copy_table(_named(warehouse, table), _named(Warehouse(warehouse.spark, backup_root), table))
-
-
-def restore(warehouse: Warehouse, backup_root: str, table: str = "bronze/store_sales") -> None:
-    """Replace a table by its copy under another root."""
-    copy_table(_named(Warehouse(warehouse.spark, backup_root), table), _named(warehouse, table))
-
-
-def compact(warehouse: Warehouse) -> None:
-    """Gather the small files that refreshes leave. Run it while the refresh is suspended."""
-    concurrently(warehouse.spark, (table.compact for table in warehouse.growing_tables()))
-
-
-def unused(warehouse: Warehouse, keep_versions: int = 1440) -> None:
-    """Print the folders that no recent version of a table uses. Nothing is deleted."""
-    for table in (*warehouse.growing_tables(), warehouse.waiting_lines()):
-        for folder in table.unused_folders(keep_versions):
-            print(folder)
-
-
-COMMANDS = (load, create, refresh, serve, status, runs, backup, restore, compact, unused)
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     function, output, folder = (arguments.pop(name) for name in ("function", "output", "folder"))
@@ -143,10 +62,3 @@ def _describe(group: argparse.Action, function: Callable, folder: str) -> None:
             parser.add_argument(option, nargs="+", type=typing.get_args(kind)[0])
         else:
             parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
-
-
-def _named(warehouse: Warehouse, name: str) -> Table:
-    tables = {f"{layer}/{table.schema.name}": table for layer, found in warehouse.layers().items() for table in found}
-    if name not in tables:
-        raise SystemExit(f"There is no table {name}. Choose from: {', '.join(tables)}")
-    return tables[name]

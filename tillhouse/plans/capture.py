@@ -1,16 +1,49 @@
-"""Change capture for sources that deliver full snapshots instead of a change log."""
+"""Change capture for writes to bronze that come without a change log, such as full snapshots."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import Entity
 from tillhouse.model.schemas import FLAG, STRING, declare
 from tillhouse.operators.changes import snapshot_changes
+from tillhouse.operators.joins import flag_matching
+from tillhouse.operators.numbering import number_rows
+from tillhouse.plans.layers import Loaded
 from tillhouse.sources.warehouse import Warehouse
 
+# Each version of a bronze table has this many values of `change_seq` to itself.
+_CHANGES_PER_COMMIT = 2**40
+
 
 def capture_changes(warehouse: Warehouse, entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Store and return the change log that leads from one extract of `entity` to the next."""
+    """Store and return the row changes that lead from one extract of `entity` to the next."""
     schema = declare(f"{entity.name}_captured", change_action=STRING, is_update=FLAG, **entity.source.fields)
     log = warehouse.table("ops", schema)
     log.replace(snapshot_changes(entity.source.conform(before), entity.source.conform(after), entity.bronze_key))
     return log.read()
+
+
+def sync_bronze(warehouse: Warehouse, newer: Loaded, entity: Entity, as_of: datetime) -> None:
+    """Replace a bronze table by a newer extract, and record the difference as one batch for the refresh.
+
+    The refresh works by key, so a key that merely loses one of several rows is not reported as deleted.
+    """
+    bronze, key, rows = warehouse.bronze(entity), entity.bronze_key, newer.bronze(entity)
+    changes = flag_matching(snapshot_changes(bronze.read(), rows, key), rows, key, "key_remains")
+    changes = changes.where("change_action = 'INSERT' OR is_update OR NOT key_remains").distinct()
+    numbered, _ = number_rows(changes, ["change_action", *key, F.xxhash64(*entity.bronze.columns)], "position")
+    record_changes(warehouse, entity, numbered.withColumn("batch_ts", timestamp_literal(as_of)))
+    bronze.replace(rows, bronze.marks, size=newer.inputs.size(entity.source))
+
+
+def record_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
+    """Add `changes` to the warehouse's own log, in the order of their `position`, just before bronze commits them.
+
+    The log goes first because a run that stops in between then only repeats changes, which alters nothing.
+    """
+    first = warehouse.bronze(entity).version * _CHANGES_PER_COMMIT
+    numbered = changes.withColumn("change_seq", F.pmod("position", F.lit(_CHANGES_PER_COMMIT)) + first)
+    warehouse.own_logs().deliver(entity.log, entity.log.pad(numbered))

@@ -189,7 +189,7 @@ def merge_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None
     """Keep the fact current: upsert changed lines, remove cancelled ones and admit those with late parents."""
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
     concurrently(spark, (partial(ensure_silver, warehouse, loaded, entity) for entity in ENTITIES))
-    if not warehouse.gold(SALES).exists():
+    if not (warehouse.gold(SALES).exists() and warehouse.waiting_lines().exists()):
         load_fact(warehouse)
     concurrently(spark, (partial(_merge_log, warehouse, loaded.inputs, entity) for entity in ENTITIES))
     merge_fact(warehouse)

@@ -17,6 +17,7 @@ from tillhouse.model.schemas import BIGINT, FLAG, SALE_REQUESTS, STRING, TIMESTA
 from tillhouse.operators.joins import flag_matching, not_matching, union_all
 from tillhouse.operators.numbering import repeat_rows, running_totals
 from tillhouse.operators.sampling import KeyPool
+from tillhouse.plans.capture import record_changes
 from tillhouse.plans.load import ensure_bronze
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
@@ -170,11 +171,9 @@ def _post_issued_sales(warehouse: Warehouse) -> None:
         rows, marks = unread(bronze, issued)
         if entity is CUSTOMER:
             rows = placeholder_customers(rows.where("create_new_customer"), F.col("ss_customer_sk"))
-        header = (f"{entity.bronze_key[0]} AS change_seq", "'INSERT' AS change_action", "requested_at AS batch_ts")
-        changes = entity.log.pad(rows.selectExpr(*header, "*"))
-        # The log goes first: if the run stops here it is delivered again, which the refresh ignores.
-        warehouse.own_logs().deliver(entity.log, changes)
-        bronze.append(changes, marks)
+        header = (f"{entity.bronze_key[0]} AS position", "'INSERT' AS change_action", "requested_at AS batch_ts")
+        record_changes(warehouse, entity, rows.selectExpr(*header, "*"))
+        bronze.append(entity.bronze.pad(rows), marks)
 
     concurrently(warehouse.spark, (partial(post, entity) for entity in (CUSTOMER, SALES)))
 

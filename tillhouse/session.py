@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per store and year fit in a hash table; beyond this many groups Spark sorts its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A refresh runs the same few hundred generated classes every minute; they should be compiled once.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

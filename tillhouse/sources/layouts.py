@@ -1,28 +1,34 @@
-"""Ways to partition a table.
-
-A layout takes the size that a table is expected to have, in bytes, and gives the SQL expression
-for a row's partition number.
-"""
+"""Ways to partition a table."""
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-type Layout = Callable[[int], str]
-
 SINGLE_PART = "0"
 
 # Rows whose layout column is null share one partition, which comes after all the others.
 _NULL_PART = 2**31 - 1
 
 
-def unpartitioned(_size: int) -> str:
-    return SINGLE_PART
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged.
+
+    Attributes:
+        column: Decides a row's partition. Files are sorted by it, so filters on it skip row groups.
+        part_expression: Given the table's expected size in bytes, the SQL for a row's partition number.
+    """
+
+    column: str | None
+    part_expression: Callable[[int], str]
+
+
+UNPARTITIONED = Layout(None, lambda _size: SINGLE_PART)
 
 
 def time_ranges(column: str, days: int) -> Layout:
     """Periods of `days` days, numbered in time order."""
-    return lambda _size: f"coalesce(int(unix_date(date({column})) div {days}), {_NULL_PART})"
+    return Layout(column, lambda _size: f"coalesce(int(unix_date(date({column})) div {days}), {_NULL_PART})")
 
 
 @dataclass(frozen=True)
@@ -44,4 +50,4 @@ class KeyRanges:
                 return SINGLE_PART
             return f"coalesce(int(pmod({column} div {self.width}, {partitions})), {_NULL_PART})"
 
-        return expression
+        return Layout(column, expression)

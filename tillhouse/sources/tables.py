@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.schemas import TableSchema
 from tillhouse.sources.files import Folder
-from tillhouse.sources.layouts import SINGLE_PART, Layout, unpartitioned
+from tillhouse.sources.layouts import SINGLE_PART, UNPARTITIONED, Layout
 
 type Marks = Mapping[str, int | str]
 
@@ -36,6 +36,7 @@ class Commit:
         folders: The folders that hold the rows, as `<write id>/part=<n>`.
         marks: How far the table has consumed its inputs. Progress moves together with the rows,
             which is what lets an interrupted job be run again.
+        is_compaction: The rows are those of the version before, in other files.
     """
 
     version: int
@@ -43,12 +44,13 @@ class Commit:
     planned_size: int = 0
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    is_compaction: bool = False
 
 
 class Table:
     """A stored table. One that was never written reads as empty and has version 0."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout = unpartitioned):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout = UNPARTITIONED):
         self.spark = spark
         self.schema = schema
         self._layout = layout
@@ -101,6 +103,8 @@ class Table:
 
         Rows that a rewrite merely carried over are on both sides.
         """
+        while version < self.version and self._commit(version + 1).is_compaction:
+            version += 1
         before, after = set(self._commit(version).folders), set(self._latest().folders)
         return self._scan(before - after) if before - after else None, self._scan(after - before)
 
@@ -109,40 +113,41 @@ class Table:
 
         Set `clustered` to save the shuffle when each task already holds rows of only a few partitions.
         """
-        version, expression = self.version, self._layout(size)
+        version, expression = self.version, self._layout.part_expression(size)
         folders = self._write(rows, expression, clustered) or [self._write_empty()]
         self._publish(Commit(version + 1, expression, size, folders, marks or {}))
 
     def clear(self) -> None:
         """Make the table exist and be empty."""
-        self._publish(Commit(self.version + 1, self._layout(0), folders=[self._write_empty()]))
+        self._publish(Commit(self.version + 1, self._layout.part_expression(0), folders=[self._write_empty()]))
 
     def rewrite(self, parts: set[int], rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
         """Swap the partitions `parts` for `rows`. Rows that belong to other partitions are added to those."""
         base = self._latest()
-        folders = [folder for folder in base.folders if _part_of(folder) not in parts]
-        folders += self._write(rows, base.part_expression, clustered)
-        commit = replace(base, folders=folders, marks={**base.marks, **(marks or {})})
-        if commit != base:
-            self._publish(replace(commit, version=base.version + 1))
+        folders = _outside(base.folders, parts) + self._write(rows, base.part_expression, clustered)
+        marks = {**base.marks, **(marks or {})}
+        if (folders, marks) != (base.folders, base.marks):
+            self._publish(Commit(base.version + 1, base.part_expression, base.planned_size, folders, marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
         self.rewrite(set(), rows, marks, clustered=clustered)
 
     def compact(self) -> None:
         """Gather the partitions that appends have scattered, or partition anew a table that has outgrown its plan."""
-        commit = self._latest()
-        size = sum(map(self._folder.size, commit.folders))
-        folders_per_part = Counter(map(_part_of, commit.folders))
-        if size > 2 * commit.planned_size and self._layout(size) != commit.part_expression:
-            self.replace(self.read(), commit.marks, size=size)
-        elif scattered := {part for part, folders in folders_per_part.items() if folders > 1}:
-            self.rewrite(scattered, self.read(scattered))
+        base = self._latest()
+        size = sum(map(self._folder.size, base.folders))
+        expression, parts = self._layout.part_expression(size), self.parts
+        if size <= 2 * base.planned_size or expression == base.part_expression:
+            expression, size = base.part_expression, base.planned_size
+            parts = {part for part, folders in Counter(map(_part_of, base.folders)).items() if folders > 1}
+        if parts:
+            folders = _outside(base.folders, parts) + self._write(self.read(parts), expression, clustered=False)
+            self._publish(Commit(base.version + 1, expression, size, folders, base.marks, is_compaction=True))
 
     def roll_back(self, version: int) -> None:
         """Make an earlier version current again, without copying any rows."""
         if version != self.version:
-            self._publish(replace(self._commit(version), version=self.version + 1))
+            self._publish(replace(self._commit(version), version=self.version + 1, is_compaction=False))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The paths that only versions before the last `keep_versions` use, for the storage's own cleanup."""
@@ -165,7 +170,7 @@ class Table:
         rows = self.schema.conform(rows).selectExpr("*", f"{part_expression} AS {_PART}")
         if not clustered and part_expression != SINGLE_PART:
             # Unlike a repartition, a rebalance spreads an oversized partition over several tasks.
-            rows = rows.hint("rebalance", _PART)
+            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self._layout.column)
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{write_id}")
         return [f"{write_id}/{name}" for name in self._folder.names(write_id) if name.startswith(f"{_PART}=")]
 
@@ -180,7 +185,9 @@ class Table:
         self._last_seen = commit
 
     def _commit(self, version: int) -> Commit:
-        return Commit(**self._folder.read_json(_commit_file(version))) if version else Commit(0, self._layout(0))
+        if version == 0:
+            return Commit(0, self._layout.part_expression(0))
+        return Commit(**self._folder.read_json(_commit_file(version)))
 
     def _latest(self) -> Commit:
         """Versions have no gaps, so a doubling search finds the last one without listing them all."""
@@ -212,3 +219,7 @@ def _commit_file(version: int) -> str:
 
 def _part_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _outside(folders: list[str], parts: set[int]) -> list[str]:
+    return [folder for folder in folders if _part_of(folder) not in parts]

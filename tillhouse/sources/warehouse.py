@@ -18,7 +18,7 @@ from tillhouse.model.schemas import TASK_RUNS, TableSchema, declare
 from tillhouse.session import scratch_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import KeyRanges, Layout, time_ranges, unpartitioned
+from tillhouse.sources.layouts import UNPARTITIONED, KeyRanges, Layout, time_ranges
 from tillhouse.sources.tables import Table
 
 WAITING_LINES = declare("waiting_lines", **SALES.silver.fields)
@@ -44,7 +44,7 @@ class Warehouse:
     def root(self) -> str:
         return self._folder.path
 
-    def table(self, area: str, schema: TableSchema, layout: Layout = unpartitioned) -> Table:
+    def table(self, area: str, schema: TableSchema, layout: Layout = UNPARTITIONED) -> Table:
         path = f"{self.root}/{area}/{schema.name}"
         if path not in self._tables:
             self._tables[path] = Table(self.spark, path, schema, layout)
@@ -74,10 +74,12 @@ class Warehouse:
     def run_log(self) -> Table:
         return self.table("ops", TASK_RUNS, time_ranges("scheduled_time", days=28))
 
-    def growing_tables(self) -> list[Table]:
-        """The tables that refreshes add folders to, which need compacting now and then."""
-        layered = [table for layer in self.layers().values() for table in layer]
-        return [*layered, *map(self.journal, ENTITIES), self.run_log()]
+    def register_views(self) -> None:
+        """Let SQL read the tables as they stand now: as `<layer>_<table>`, and the run log as `task_runs`."""
+        for layer, tables in self.layers().items():
+            for table in tables:
+                table.read().createOrReplaceTempView(f"{layer}_{table.schema.name}")
+        self.run_log().read().createOrReplaceTempView(TASK_RUNS.name)
 
     def own_logs(self) -> Inputs:
         """The change logs that the warehouse's own appends to bronze are recorded in."""

@@ -36,14 +36,21 @@ STREAKS = declare("failure_streaks", **ALERTS.fields, recovered_run_id=BIGINT)
 _BY_RECOVERY = time_ranges("recovered_at", days=91)
 
 
+def run_outcomes(warehouse: Warehouse) -> Table:
+    return warehouse.table("ops", OUTCOMES, time_ranges("scheduled_time", days=28))
+
+
+def stored_streaks(warehouse: Warehouse) -> Table:
+    return warehouse.table("ops", STREAKS, _BY_RECOVERY)
+
+
 def failure_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("marts", ALERTS, _BY_RECOVERY)
 
 
 def follow_failures(warehouse: Warehouse, history: Inputs, every: str | None = None) -> StreamingQuery:
     """Keep `failure_alerts` current. A run that is logged late takes its place, and may split or end an alert."""
-    outcomes = warehouse.table("ops", OUTCOMES, time_ranges("scheduled_time", days=28))
-    streaks = warehouse.table("ops", STREAKS, _BY_RECOVERY)
+    outcomes, streaks = run_outcomes(warehouse), stored_streaks(warehouse)
 
     def handle(batch: DataFrame) -> None:
         land(outcomes, batch, ["run_id"])

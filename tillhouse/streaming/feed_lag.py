@@ -22,14 +22,17 @@ SALE_ARRIVALS = declare("sale_arrivals", **CHANGE_HEADER, **_GROUP, lag_seconds=
 HOURLY_LAG = declare("hourly_feed_lag", **_GROUP, change_count=BIGINT, late_count=BIGINT, max_lag_seconds=BIGINT)
 
 
+def sale_arrivals(warehouse: Warehouse) -> Table:
+    return warehouse.table("ops", SALE_ARRIVALS, time_ranges("batch_ts", days=14))
+
+
 def hourly_lag(warehouse: Warehouse) -> Table:
     return warehouse.table("marts", HOURLY_LAG, time_ranges("sale_hour_start", days=364))
 
 
 def follow_feed_lag(warehouse: Warehouse, logs: Inputs, every: str | None = None) -> StreamingQuery:
     """Add each sale change to `hourly_lag` once, however late or often it arrives."""
-    arrivals = warehouse.table("ops", SALE_ARRIVALS, time_ranges("batch_ts", days=14))
-    hours = hourly_lag(warehouse)
+    arrivals, hours = sale_arrivals(warehouse), hourly_lag(warehouse)
 
     def handle(batch: DataFrame) -> None:
         land(arrivals, batch, CHANGE_ID)

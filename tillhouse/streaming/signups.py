@@ -35,6 +35,10 @@ SIGNUP_SALES = declare(
 )
 
 
+def signup_events(warehouse: Warehouse) -> Table:
+    return warehouse.table("ops", EVENTS, time_ranges("batch_ts", days=14))
+
+
 def signup_sales(warehouse: Warehouse) -> Table:
     return warehouse.table("marts", SIGNUP_SALES, time_ranges("sale_ts", days=91))
 
@@ -51,8 +55,7 @@ def pair_up(signups: DataFrame, sales: DataFrame) -> DataFrame:
 
 def follow_signup_sales(warehouse: Warehouse, logs: Inputs, every: str | None = None) -> StreamingQuery:
     """Append each pair to `signup_sales` when its second half arrives, whichever log runs ahead."""
-    events = warehouse.table("ops", EVENTS, time_ranges("batch_ts", days=14))
-    pairs = signup_sales(warehouse)
+    events, pairs = signup_events(warehouse), signup_sales(warehouse)
 
     def handle(batch: DataFrame) -> None:
         land(events, batch, _EVENT_ID)
