@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.kernels import grow_item_sets
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, stage
 
 _ITEM_SETS = "items array<bigint>, basket_count bigint"
 
@@ -25,24 +25,31 @@ def frequent_sets(contents: DataFrame, min_count: int, baskets_in_memory: int =
     found = []
     while True:
         counts = contents.groupBy("items", "item").agg(F.count("*").alias("basket_count"))
-        frequent = checkpoint(counts.where(F.col("basket_count") >= min_count))
-        branches = _branches(lookup(contents, frequent, ["items", "item"], "inner"))
-        finished = branches.where(~is_common).groupBy("items")
-        found.append(frequent.select(F.array_append("items", F.col("item")).alias("items"), "basket_count"))
-        found.append(finished.applyInArrow(lambda baskets: grow_item_sets(baskets, min_count), _ITEM_SETS))
-        if frequent.where(is_common).isEmpty():
+        frequent = stage(counts.where(F.col("basket_count") >= min_count))
+        found.append(frequent.selectExpr("array_append(items, item) AS items", "basket_count"))
+        is_last_pass = frequent.where(is_common).isEmpty()
+
+        baskets = _gather(lookup(contents, frequent, ["items", "item"], "inner"))
+        branches = _branches(baskets if is_last_pass else checkpoint(baskets))
+        small = branches.where(~is_common).groupBy("items")
+        found.append(small.applyInArrow(lambda holders: grow_item_sets(holders, min_count), _ITEM_SETS))
+        if is_last_pass:
             return union_all(found)
-        contents = checkpoint(branches.where(is_common).select("items", "basket", F.explode("rest").alias("item")))
+        # These rows are not stored: they stream from the baskets into a partial count and a filtering join.
+        contents = branches.where(is_common).select("items", "basket", F.explode("rest").alias("item"))
 
 
-def _branches(contents: DataFrame) -> DataFrame:
-    """Extend `items` by each frequent item of a basket, keeping the commoner items as the `rest` to try next.
+def _gather(contents: DataFrame) -> DataFrame:
+    """Each basket's remaining items, rarest first, so that the most popular ones have the least left to explore.
 
-    Rare items come first, so the most popular items are left with the least to explore. A basket is
-    gathered only after infrequent items are gone, which bounds even one that holds the whole catalogue.
+    Infrequent items are gone by now, which bounds even a basket that holds the whole catalogue.
     """
     ranked = F.sort_array(F.collect_list(F.struct("basket_count", "item")))
-    baskets = contents.groupBy("items", "basket").agg(ranked.alias("ranked")).where(F.size("ranked") > 1)
+    return contents.groupBy("items", "basket").agg(ranked.alias("ranked")).where(F.size("ranked") > 1)
+
+
+def _branches(baskets: DataFrame) -> DataFrame:
+    """Extend `items` by each item of a basket in turn, keeping those after it as the `rest` to try next."""
     heads = baskets.selectExpr(
         "items", "basket", "ranked.item AS held", "posexplode(slice(ranked, 1, size(ranked) - 1)) AS (position, head)"
     )

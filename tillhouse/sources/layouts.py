@@ -36,18 +36,20 @@ class KeyRanges:
     """Runs of `width` consecutive keys, dealt out in turn over as many partitions as the size calls for.
 
     New tickets and customers take the next keys, so most of a refresh lands in a few partitions.
-    Dealing the runs out keeps the partitions few and even when keys are sparse.
+    Dealing the runs out keeps the partitions few and even when keys are sparse. A table too small for
+    `min_partitions` stays in one: a refresh would touch all of them anyway.
     """
 
     width: int = 100_000
     partition_bytes: int = 256 * 2**20
+    min_partitions: int = 8
     max_partitions: int = 16_384
 
     def of(self, column: str) -> Layout:
         def expression(size: int) -> str:
-            partitions = min(math.ceil(size / self.partition_bytes), self.max_partitions)
-            if partitions <= 1:
+            wanted = math.ceil(size / self.partition_bytes)
+            if wanted < self.min_partitions:
                 return SINGLE_PART
-            return f"coalesce(int(pmod({column} div {self.width}, {partitions})), {_NULL_PART})"
+            return f"coalesce(int(pmod({column} div {self.width}, {min(wanted, self.max_partitions)})), {_NULL_PART})"
 
         return Layout(column, expression)

@@ -24,6 +24,8 @@ from tillhouse.sources.layouts import SINGLE_PART, UNPARTITIONED, Layout
 type Marks = Mapping[str, int | str]
 
 _PART = "part"
+# Rewriting this little takes less time than finding out whether it is necessary.
+_TRIVIAL_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,9 @@ class Table:
     def parts_touched(self, rows: DataFrame) -> set[int]:
         """The stored partitions that could hold one of `rows`, which need only the layout's column."""
         stored = self.parts
-        return stored & self._parts_of(rows) if len(stored) > 1 else stored
+        if len(stored) <= 1 and self.planned_size < _TRIVIAL_BYTES:
+            return stored
+        return stored & self._parts_of(rows)
 
     def parts_onward(self, rows: DataFrame) -> set[int]:
         """In a table laid out by time, the stored partitions from the earliest of `rows` on."""
