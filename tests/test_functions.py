@@ -42,12 +42,13 @@ def test_uniform_int_covers_both_ends_evenly_and_independently(spark):
     assert all(abs(count - 10_000) < 500 for count in counts.values())
 
 
-def test_timestamp_at_accepts_only_times_of_day(spark):
+def test_only_exact_times_of_day_give_a_timestamp(spark):
     valid = {"9:5:7": (9, 5, 7), "09:05:07": (9, 5, 7), "2:30:0": (2, 30, 0), "23:59:59": (23, 59, 59)}
     invalid = ["24:00:00", "1:60:0", "1:1:60", "9:5", "9:5:7.1", " 9:5:7", "9:5:7\n", "9:5:7Z", "", None]
     rows = frame(spark, "day date, text string", [(date(2024, 3, 10), text) for text in (*valid, *invalid)])
     expected = {text: datetime(2024, 3, 10, *parts) for text, parts in valid.items()} | dict.fromkeys(invalid)
-    assert dict(rows.select("text", clock.timestamp_at("day", "text")).collect()) == expected
+    moment = clock.timestamp_at("day", clock.time_of_day("text"))
+    assert dict(rows.select("text", moment).collect()) == expected
 
 
 def test_clock_ignores_the_daylight_saving_gap_of_the_session_zone(spark):
@@ -69,6 +70,7 @@ def test_json_elements_needs_the_whole_text_to_be_one_array(spark):
 
 
 def test_receipt_fields_are_not_coerced(spark):
+    # A receipt with deliberately mistyped fields, made up for the test.
     receipt = """[
         {"customer_id": -7, "ticket_id": "0042", "create_new_customer": true, "extra": {}},
         {"customer_id": 7.0, "ticket_id": "9223372036854775808", "create_new_customer": "true"},

@@ -26,11 +26,21 @@ def interval(duration: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(duration.total_seconds()))
 
 
-def timestamp_at(day: ColumnOrName, time_text: ColumnOrName) -> Column:
-    """`day` at a time such as '9:5:7' or '09:05:07'; null for any text that is no time of day."""
+def time_of_day(time_text: ColumnOrName) -> Column:
+    """The interval since midnight for text such as '9:5:7' or '09:05:07'; null for any other text."""
     text = as_column(time_text)
-    moment = F.concat(as_column(day).cast("string"), F.lit(" "), text).try_cast("timestamp_ntz")
-    return F.when(text.rlike(_TIME_OF_DAY), moment)
+    on_first_day = F.concat(F.lit("1970-01-01 "), text).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_TIME_OF_DAY), on_first_day - timestamp_literal(datetime(1970, 1, 1)))
+
+
+def time_from_parts(hour: str, minute: str, second: str) -> Column:
+    """The interval since midnight for three integer columns; null unless they make a time of day."""
+    is_valid = f"{hour} BETWEEN 0 AND 23 AND {minute} BETWEEN 0 AND 59 AND {second} BETWEEN 0 AND 59"
+    return F.expr(f"IF({is_valid}, CAST(3600 * {hour} + 60 * {minute} + {second} AS INTERVAL SECOND), NULL)")
+
+
+def timestamp_at(day: ColumnOrName, since_midnight: ColumnOrName) -> Column:
+    return as_column(day).cast("timestamp_ntz") + as_column(since_midnight)
 
 
 def unpadded_time(hour: ColumnOrName, minute: ColumnOrName, second: ColumnOrName) -> Column:
@@ -51,7 +61,7 @@ def date_number(day: ColumnOrName) -> Column:
 
 
 def hour_start(moment: ColumnOrName) -> Column:
-    return as_column(moment).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    return timestamp_at(as_column(moment).cast("date"), F.make_dt_interval(hours=F.hour(moment)))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -27,6 +27,8 @@ PRIOR_UNITS = 20_000.0
 
 def forecast_demand(fact: DataFrame, items: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast `days` days from `start` from earlier sales alone, beside the actual units and a flat baseline."""
+    if not 0 < days <= YEAR_DAYS - LEVEL_DAYS:
+        raise ValueError(f"The model reaches 1 to {YEAR_DAYS - LEVEL_DAYS} days ahead, not {days}.")
     day = F.col("day")
     lines = with_category(dated(fact), items).where("category IS NOT NULL")
     lines = lines.withColumn("day", F.datediff("sale_date", F.lit(start))).where(day < days)
@@ -34,17 +36,8 @@ def forecast_demand(fact: DataFrame, items: DataFrame, start: date, days: int) -
 
     history_days = max(-(daily.agg(F.min(day)).first()[0] or 0), 1)
     level_days = min(LEVEL_DAYS, history_days)
-    whole_weeks = day.between(-(history_days // 7 * 7), -1)
-    year_starts = range(-YEAR_DAYS, level_days - history_days - 1, -YEAR_DAYS)
-    sums = {
-        "level": _units(day.between(-level_days, -1)),
-        "baseline": _units(day.between(-BASELINE_DAYS, -1)),
-        "past_season": sum((_units(day.between(first, min(first + days, 0) - 1)) for first in year_starts), F.lit(0)),
-        "past_level": sum((_units(day.between(first - level_days, first - 1)) for first in year_starts), F.lit(0)),
-        "all_weekdays": _units(whole_weeks),
-        **{f"weekday_{n}": _units(whole_weeks & (F.pmod(day, F.lit(7)) == n)) for n in range(7)},
-    }
-    pooled = daily.agg(*(value.alias(name) for name, value in sums.items())).first()
+    sums = _history_sums(history_days, level_days, days)
+    pooled = daily.agg(*sums).first()
 
     def ratio(part: str, whole: str, default: float) -> Column:
         prior = pooled[part] / pooled[whole] if pooled[whole] else default
@@ -52,7 +45,7 @@ def forecast_demand(fact: DataFrame, items: DataFrame, start: date, days: int) -
 
     season = ratio("past_season", "past_level", days / level_days) * level_days / days
     weekday = F.get(F.array(*(7 * ratio(f"weekday_{n}", "all_weekdays", 1 / 7) for n in range(7))), day % 7)
-    categories = daily.where(day < 0).groupBy("category").agg(*(value.alias(name) for name, value in sums.items()))
+    categories = daily.where(day < 0).groupBy("category").agg(*sums)
     horizon = categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return horizon.join(daily.where(day >= 0), ["category", "day"], "left").select(
         "category",
@@ -63,8 +56,23 @@ def forecast_demand(fact: DataFrame, items: DataFrame, start: date, days: int) -
     )
 
 
-def _units(when: Column) -> Column:
-    return total(F.when(when, F.col("units")))
+def _history_sums(history_days: int, level_days: int, season_days: int) -> list[Column]:
+    """The sums of `units` that the model is made of. `day` counts from the start, so history is negative."""
+    day = F.col("day")
+    # Only years whose level window lies wholly within the history say anything about the season.
+    years = (history_days - level_days) // YEAR_DAYS
+    in_past_years = day.between(-years * YEAR_DAYS - level_days, -level_days - 1)
+    day_of_year = F.pmod(day, F.lit(YEAR_DAYS))
+    whole_weeks = day.between(-(history_days // 7 * 7), -1)
+    windows = {
+        "level": day.between(-level_days, -1),
+        "baseline": day.between(-BASELINE_DAYS, -1),
+        "past_season": in_past_years & (day_of_year < season_days),
+        "past_level": in_past_years & (day_of_year >= YEAR_DAYS - level_days),
+        "all_weekdays": whole_weeks,
+        **{f"weekday_{n}": whole_weeks & (day_of_year % 7 == n) for n in range(7)},
+    }
+    return [total(F.when(inside, F.col("units"))).alias(name) for name, inside in windows.items()]
 
 
 def category_demand_forecast(

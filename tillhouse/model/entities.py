@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import timestamp_at
+from tillhouse.functions.clock import time_of_day, timestamp_at
 from tillhouse.functions.hashing import fingerprint
 from tillhouse.model import schemas
 from tillhouse.model.schemas import TableSchema, declare
@@ -36,7 +36,7 @@ class Entity:
     key: list[str]
     renamed: dict[str, str]
     quality_rule: str
-    derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
+    derived: dict[str, Callable[[DataFrame], Column]] = field(default_factory=dict)
     tracked: tuple[str, ...] = ()
     valid_from: str | None = None
 
@@ -70,7 +70,7 @@ class Entity:
 
     def project(self, bronze: DataFrame, is_deleted: str, *kept: str) -> DataFrame:
         """Project bronze rows to the silver columns, after the SQL expressions in `kept`."""
-        computed = {name: build() for name, build in self.derived.items()}
+        computed = {name: build(bronze) for name, build in self.derived.items()}
         if self.tracked:
             computed["attribute_hash"] = self.attribute_hash()
         origins = {**self.renamed, "is_deleted": is_deleted}
@@ -78,6 +78,12 @@ class Entity:
         return bronze.withColumns(computed).selectExpr(*kept, *columns)
 
 
+def _sold_at(bronze: DataFrame) -> Column:
+    """Parsing the time costs more than reading a line, so lines may bring it along as `time_of_day`."""
+    is_parsed = "time_of_day" in bronze.columns
+    return timestamp_at("ss_sold_date", "time_of_day" if is_parsed else time_of_day("ss_sold_time"))
+
+
 CUSTOMER = Entity(
     source=schemas.SRC_CUSTOMER,
     bronze=schemas.BRONZE_CUSTOMER,
@@ -96,7 +102,7 @@ CUSTOMER = Entity(
         "created_date": "c_created_date",
     },
     quality_rule="c_customer_sk IS NOT NULL",
-    derived={"email_address_hash": lambda: F.md5("c_email_address")},
+    derived={"email_address_hash": lambda bronze: F.md5(bronze["c_email_address"])},
     tracked=(
         "c_first_name",
         "c_last_name",
@@ -186,7 +192,7 @@ SALES = Entity(
     quality_rule=(
         "ss_customer_sk IS NOT NULL AND ss_item_sk IS NOT NULL AND ss_sales_price IS NOT NULL AND ss_quantity > 0"
     ),
-    derived={"sold_at": lambda: timestamp_at("ss_sold_date", "ss_sold_time")},
+    derived={"sold_at": _sold_at},
 )
 
 DIMENSIONS = (CUSTOMER, ITEM, STORE)

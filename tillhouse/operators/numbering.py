@@ -43,7 +43,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tu
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` rows, led by `row_position` from 1. Each task passes on only its own best rows."""
-    position = F.row_number().over(Window.orderBy(*order))
+    # A sorted limit leaves one ordered partition, in which the row ids count from 0.
+    position = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(count).select(position.alias("row_position"), "*")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import unpadded_time
+from tillhouse.functions.clock import time_from_parts, unpadded_time
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ITEM, SALES, STORE, Entity
 from tillhouse.model.schemas import DATE_DIM, TIME_DIM
 from tillhouse.operators.changes import ARRIVAL, usable
@@ -35,16 +35,20 @@ def sales_of(customers: DataFrame, sales: DataFrame) -> DataFrame:
     return matching(sales, customers.selectExpr("c_customer_sk AS ss_customer_sk"), ["ss_customer_sk"])
 
 
-def to_bronze(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Resolve the date and time keys of extracted rows. An unknown key gives null, and the row stays."""
+def resolve_calendar(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the dates and times that extracted rows hold as keys. An unknown key gives null, and the row stays."""
     if entity in _DATE_KEYS:
         key, name = _DATE_KEYS[entity]
         rows = rows.join(inputs.read(DATE_DIM).toDF(key, name), key, "left")
     if entity is SALES:
-        time_text = unpadded_time("t_hour", "t_minute", "t_second")
-        times = inputs.read(TIME_DIM).select("t_time_sk", time_text).toDF("ss_sold_time_sk", "ss_sold_time")
-        rows = rows.join(times, "ss_sold_time_sk", "left")
-    return rows.selectExpr(*entity.bronze.columns)
+        parts = ("t_hour", "t_minute", "t_second")
+        times = inputs.read(TIME_DIM).select("t_time_sk", unpadded_time(*parts), time_from_parts(*parts))
+        rows = rows.join(times.toDF("ss_sold_time_sk", "ss_sold_time", "time_of_day"), "ss_sold_time_sk", "left")
+    return rows
+
+
+def to_bronze(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
+    return resolve_calendar(entity, rows, inputs).selectExpr(*entity.bronze.columns)
 
 
 def to_silver(entity: Entity, bronze: DataFrame) -> DataFrame:
@@ -97,13 +101,10 @@ class Loaded:
         self.inputs = Inputs(spark, data_dir)
 
     def bronze(self, entity: Entity) -> DataFrame:
-        rows = self.inputs.read(entity.source)
-        if entity is SALES:
-            rows = sales_of(self.inputs.read(CUSTOMER.source), rows)
-        return to_bronze(entity, rows, self.inputs)
+        return to_bronze(entity, self._extracted(entity), self.inputs)
 
     def silver(self, entity: Entity) -> DataFrame:
-        return to_silver(entity, self.bronze(entity))
+        return to_silver(entity, resolve_calendar(entity, self._extracted(entity), self.inputs))
 
     def keys(self, dimension: Entity) -> DataFrame:
         """The key column of a dimension's silver table."""
@@ -115,6 +116,10 @@ class Loaded:
             return to_dimension(entity, self.silver(entity))
         return to_fact(with_parents(self.silver(SALES), {parent: self.keys(parent) for parent in UNCHECKED_IN_BRONZE}))
 
+    def _extracted(self, entity: Entity) -> DataFrame:
+        rows = self.inputs.read(entity.source)
+        return sales_of(self.inputs.read(CUSTOMER.source), rows) if entity is SALES else rows
+
 
 class Refreshed:
     """The tables after that load and all of the folder's change logs. No warehouse is stored."""

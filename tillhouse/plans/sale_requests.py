@@ -5,6 +5,7 @@ waiting requests are served together. The issued sales are committed first; bron
 logs are filled from that record, so an interrupted run neither loses a ticket nor issues one twice.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,18 +128,7 @@ def serve_requests(warehouse: Warehouse, inputs: Inputs, seed: int = 0, *, real_
         ),
     )
     sales = _number_sales(checked.where("reason IS NULL"), first_ticket, first_customer)
-    sales = sales.withColumns(
-        {name: uniform_int(low, high, "ss_ticket_number", seed, name) for name, (low, high) in DRAWN_RANGES.items()}
-    )
-    for name, pool in zip(picked, pools, strict=True):
-        sales = pool.pick(sales, name, "ss_ticket_number", seed)
-    sales = sales.withColumns(
-        {
-            "ss_customer_sk": F.coalesce("new_customer", "customer_id", "any_customer"),
-            "ss_sold_date": F.col("requested_at").cast("date"),
-            "ss_sold_time": padded_time("requested_at"),
-        }
-    )
+    sales = _draw_lines(sales, dict(zip(picked, pools, strict=True)), seed)
 
     version_before = issued.version
     writes = (partial(issued.append, sales), partial(rejected.append, checked.where("reason IS NOT NULL")))
@@ -160,6 +150,21 @@ def _number_sales(requests: DataFrame, first_ticket: int, first_customer: int) -
     )
 
 
+def _draw_lines(sales: DataFrame, pools: Mapping[str, KeyPool], seed: int) -> DataFrame:
+    """Complete numbered sales to bronze lines. Every draw depends on seed and ticket alone, so retries agree."""
+    for name, pool in pools.items():
+        sales = pool.pick(sales, name, "ss_ticket_number", seed)
+    columns = {
+        name: uniform_int(low, high, "ss_ticket_number", seed, name)
+        for name, (low, high) in DRAWN_RANGES.items()
+        if name not in pools
+    }
+    columns["ss_customer_sk"] = F.coalesce("new_customer", "customer_id", "any_customer")
+    columns["ss_sold_date"] = F.col("requested_at").cast("date")
+    columns["ss_sold_time"] = padded_time("requested_at")
+    return sales.withColumns(columns)
+
+
 def _post_issued_sales(warehouse: Warehouse) -> None:
     """Append the issued customers and lines that bronze lacks, and record them for the refresh."""
     issued = issued_sales(warehouse)

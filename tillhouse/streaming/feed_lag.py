@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.clock import hour_start, seconds_between, timestamp_at
+from tillhouse.functions.clock import hour_start, seconds_between, time_of_day, timestamp_at
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, CHANGE_HEADER, TIMESTAMP, declare
 from tillhouse.operators.changes import CHANGE_ID
@@ -43,7 +43,7 @@ def follow_feed_lag(warehouse: Warehouse, logs: Inputs, every: str | None = None
         summed = counted.groupBy(*_GROUP).agg(F.sum("change_count"), F.sum("late_count"), F.max("max_lag_seconds"))
         hours.rewrite(parts, summed.toDF(*HOURLY_LAG.columns), marks)
 
-    changes = logs.stream(SALES.log).withColumn("sold_at", timestamp_at("ss_sold_date", "ss_sold_time"))
+    changes = logs.stream(SALES.log).withColumn("sold_at", timestamp_at("ss_sold_date", time_of_day("ss_sold_time")))
     stream = changes.where("sold_at IS NOT NULL").select(
         *CHANGE_HEADER,
         F.col("ss_store_sk").alias("store_id"),
