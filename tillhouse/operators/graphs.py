@@ -7,6 +7,10 @@ from tillhouse.operators.joins import lookup, not_matching, union_all
 from tillhouse.operators.kernels import shortcut_links
 from tillhouse.session import checkpoint
 
+_LINKS = "node bigint, root bigint"
+# A search merges its levels once there are this many, so that its plan does not grow with its depth.
+_MAX_LEVELS = 8
+
 
 def connected_components(edges: DataFrame, links_in_memory: int = 1_000_000) -> DataFrame:
     """`(node, root)` for every node that `edges`, two bigint columns, connect to a lesser node.
@@ -24,9 +28,6 @@ def connected_components(edges: DataFrame, links_in_memory: int = 1_000_000) ->
         links = _small_star(_large_star(links))
 
 
-_LINKS = "node bigint, root bigint"
-
-
 def _is_settled(links: DataFrame) -> bool:
     """Whether no node has two roots, or both has a root and is one."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
@@ -54,13 +55,12 @@ def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     are followed, so loops end.
     """
     edges = checkpoint(edges.distinct())
-    frontier = checkpoint(origins.distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")))
+    frontier = checkpoint(origins.distinct().selectExpr("node", "node AS origin", "0 AS hops"))
     levels = [frontier]
     while not frontier.isEmpty():
-        onward = edges.join(frontier, "node").select(F.col("next").alias("node"), "origin", F.col("hops") + 1)
-        onward = onward.toDF(*frontier.columns).distinct()
+        onward = edges.join(frontier, "node").selectExpr("next AS node", "origin", "hops + 1 AS hops").distinct()
         frontier = checkpoint(not_matching(onward, union_all(levels), ["node", "origin"]))
         levels.append(frontier)
-        if len(levels) > 8:
+        if len(levels) > _MAX_LEVELS:
             levels = [checkpoint(union_all(levels).hint("rebalance"))]
     return union_all(levels)

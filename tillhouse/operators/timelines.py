@@ -82,30 +82,37 @@ def _bounds() -> tuple[Column, Column]:
 
 def _disjoint_periods(versions: DataFrame, key: list[str], value: str) -> DataFrame:
     """Cut each key's versions into numbered periods `[_since, _until)` that each have one winning value."""
+    per_key = Window.partitionBy(*key)
+    # Period n starts at the key's n-th distinct edge. A piece spans the periods `_first` up to but excluding `_last`.
+    edges = _undominated_pieces(versions, key, value).withColumn("_edge", F.explode(F.array("_since", "_end")))
+    edges = edges.withColumn("_first", F.dense_rank().over(per_key.orderBy("_edge")))
+    edges = edges.withColumn("_last", F.max("_first").over(Window.partitionBy(*key, "_end")))
+
+    spanned = edges.withColumn("_number", F.explode(F.sequence("_first", "_last")))
+    periods = spanned.groupBy(*key, "_number").agg(
+        F.max("_edge").alias("_since"),
+        F.min(F.when(F.col("_number") < F.col("_last"), F.col(value))).alias(value),
+    )
+    return periods.withColumn("_until", F.lead("_since").over(per_key.orderBy("_number"))).where(F.isnotnull(value))
+
+
+def _undominated_pieces(versions: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Resolve the versions that end together into pieces `[_since, _end)` that do not overlap.
+
+    Such versions are nested, so one counts only if it beats all that started before it. The copies of
+    a repeatedly loaded key are closed together, so only a few pieces are left to cover any one moment.
+    """
     since, until = _bounds()
     spans = (
-        versions.where(since < until)
+        versions.where((since < until) & F.isnotnull(value))
         .groupBy(*key, since.alias("_since"), until.alias("_until"))
         .agg(F.min(value).alias(value))
         .repartition(*key)
     )
-
-    # Spans that end together are nested, so a running minimum resolves them. Repeatedly loaded keys
-    # are closed together, which leaves only a few pieces covering any one moment.
     nested = Window.partitionBy(*key, "_until").orderBy("_since")
-    piece_end = F.coalesce(F.lead("_since").over(nested), "_until")
-    pieces = spans.select(*key, "_since", piece_end.alias("_end"), F.min(value).over(nested).alias(value))
-
-    edges = pieces.withColumn("_edge", F.explode(F.array("_since", "_end")))
-    edges = edges.withColumn("_first", F.dense_rank().over(Window.partitionBy(*key).orderBy("_edge")))
-    edges = edges.withColumn("_last", F.max("_first").over(Window.partitionBy(*key, "_end")))
-    covered = edges.withColumn("_number", F.explode(F.sequence("_first", "_last")))
-    periods = covered.groupBy(*key, "_number").agg(
-        F.max("_edge").alias("_since"),
-        F.min(F.when(F.col("_number") < F.col("_last"), F.col(value))).alias(value),
-    )
-    periods = periods.withColumn("_until", F.lead("_since").over(Window.partitionBy(*key).orderBy("_number")))
-    return periods.where(F.isnotnull(value))
+    best_before = F.min(value).over(nested.rowsBetween(Window.unboundedPreceding, -1))
+    winners = spans.withColumn("_best", best_before).where(f"_best IS NULL OR {value} < _best")
+    return winners.select(*key, "_since", F.coalesce(F.lead("_since").over(nested), "_until").alias("_end"), value)
 
 
 def _slot(moment: str) -> Column:

@@ -48,11 +48,13 @@ def resolve_calendar(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFra
 
 
 def to_bronze(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Bronze rows for extracted rows: the same values, with their calendar keys resolved."""
     return resolve_calendar(entity, rows, inputs).selectExpr(*entity.bronze.columns)
 
 
 def to_silver(entity: Entity, bronze: DataFrame) -> DataFrame:
-    return entity.project(bronze.where(entity.quality_rule), "false")
+    """Live silver rows for the bronze rows that meet the entity's quality rule."""
+    return entity.project(bronze.where(entity.quality_rule), is_deleted="false")
 
 
 def to_silver_changes(entity: Entity, log: DataFrame, *kept: str) -> DataFrame:
@@ -114,7 +116,11 @@ class Loaded:
     def gold(self, entity: Entity) -> DataFrame:
         if entity is not SALES:
             return to_dimension(entity, self.silver(entity))
-        return to_fact(with_parents(self.silver(SALES), {parent: self.keys(parent) for parent in UNCHECKED_IN_BRONZE}))
+        return to_fact(with_parents(self.silver(SALES), self.parents()))
+
+    def parents(self) -> Parents:
+        """The keys that the silver sales still have to be checked against."""
+        return {entity: self.keys(entity) for entity in UNCHECKED_IN_BRONZE}
 
     def _extracted(self, entity: Entity) -> DataFrame:
         rows = self.inputs.read(entity.source)

@@ -34,7 +34,7 @@ from tillhouse.operators.soft_delete import (
 from tillhouse.operators.versions import merge_versions
 from tillhouse.plans.layers import Loaded, Refreshed, to_dimension, to_fact, to_silver_changes, with_parents
 from tillhouse.plans.summaries import live_totals
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import checkpoint, concurrently, stage
 from tillhouse.sources.warehouse import Warehouse
 
 # The fingerprint inputs that the old merges exchange: first when inserting, then when updating.
@@ -105,19 +105,19 @@ def _item_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
 def _sales_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
     changes = to_silver_changes(replace(SALES, quality_rule="true"), loaded.inputs.read(SALES.log))
     line_steps = checkpoint(to_steps(changes.drop("ss_sold_date"), SALES.key))
-    lines = checkpoint(loaded.silver(SALES))
+    lines = stage(loaded.silver(SALES))
 
     # The batch that first brings a ticket inserts all its lines. From then on the ticket changes as a whole.
     new_lines = not_matching(live(line_steps), lines, _TICKET)
     line_steps = lookup(line_steps, new_lines.groupBy(*_TICKET).agg(F.min("effective_ts").alias("new_at")), _TICKET)
     inserted = live(line_steps).where("effective_ts = new_at")
-    start = lines.unionByName(checkpoint(SALES.silver.conform(SALES.silver.pad(inserted))))
+    start = lines.unionByName(checkpoint(SALES.silver.pad(inserted)))
     steps = checkpoint(to_steps(line_steps.where("new_at IS NULL OR effective_ts > new_at").drop("new_at"), _TICKET))
     feed = checkpoint(effective(classify_steps(start.drop("ss_sold_date"), steps, _TICKET)))
-    silver = checkpoint(merge_soft_delete(start, feed, _TICKET, insert=False))
+    silver = stage(merge_soft_delete(start, feed, _TICKET, insert=False))
 
     # A ticket that stays in the fact keeps its number of rows. One that enters it brings all its silver lines.
-    fact = to_fact(with_parents(lines, {entity: loaded.keys(entity) for entity in (ITEM, STORE)}))
+    fact = to_fact(with_parents(lines, loaded.parents()))
     entering = (inserted, feed.where("is_deleted"), not_matching(feed, fact, _TICKET))
     entering = checkpoint(union_all(rows.select(*_TICKET) for rows in entering))
     latest = to_fact(last_change(feed, _TICKET))

@@ -48,18 +48,19 @@ def load_warehouse(warehouse: Warehouse, inputs: Inputs, sample: Sample | None =
     """Build all twelve tables, replacing earlier ones. Nothing is written if an extract has the wrong schema."""
     inputs.check(*EXTRACTS)
 
-    def load(entity: Entity) -> None:
-        if entity is not CUSTOMER:
-            load_bronze(warehouse, inputs, entity, sample)
-        bronze = warehouse.bronze(entity)
-        warehouse.silver(entity).replace(to_silver(entity, bronze.read()), size=bronze.planned_size, clustered=True)
-        if entity is not SALES:
-            load_dimension(warehouse, entity)
+    def refine_sales() -> None:
+        load_bronze(warehouse, inputs, SALES, sample)
+        load_silver(warehouse, SALES)
 
+    def refine_dimension(entity: Entity) -> None:
+        load_silver(warehouse, entity)
+        load_dimension(warehouse, entity)
+
+    spark = warehouse.spark
     with warehouse.loading():
-        # The stored customers decide which sales are extracted, so they go first.
-        load_bronze(warehouse, inputs, CUSTOMER, sample)
-        concurrently(warehouse.spark, (partial(load, entity) for entity in ENTITIES))
+        # The stored customers decide which sales are extracted, so the dimensions go first.
+        concurrently(spark, (partial(load_bronze, warehouse, inputs, entity, sample) for entity in DIMENSIONS))
+        concurrently(spark, (refine_sales, *(partial(refine_dimension, entity) for entity in DIMENSIONS)))
         load_fact(warehouse, UNCHECKED_IN_BRONZE)
 
 
@@ -77,11 +78,13 @@ def ensure_silver(warehouse: Warehouse, loaded: Loaded, entity: Entity) -> None:
 
 
 def ensure_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
+    """Load one bronze table, unless the warehouse has it already."""
     if not warehouse.bronze(entity).exists():
         load_bronze(warehouse, inputs, entity)
 
 
 def load_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity, sample: Sample | None = None) -> None:
+    """Build a bronze table from its extract. Of the sales, only those of the stored customers are taken."""
     rows, size = inputs.read(entity.source), inputs.size(entity.source)
     if sample and entity is CUSTOMER:
         rows = sample_by_key(rows, "c_customer_sk", sample.customer_percent, sample.seed)
@@ -95,6 +98,12 @@ def load_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity, sample: Sa
     warehouse.bronze(entity).replace(to_bronze(entity, rows, inputs), size=int(size))
 
 
+def load_silver(warehouse: Warehouse, entity: Entity) -> None:
+    """Build a silver table from stored bronze. Rows keep their partition, so nothing is shuffled."""
+    bronze = warehouse.bronze(entity)
+    warehouse.silver(entity).replace(to_silver(entity, bronze.read()), size=bronze.planned_size, clustered=True)
+
+
 def load_dimension(warehouse: Warehouse, entity: Entity) -> None:
     """Build a dimension from stored silver. It inherits silver's place in the journal."""
     silver = warehouse.silver(entity)
