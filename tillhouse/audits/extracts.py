@@ -12,7 +12,7 @@ from tillhouse.model.entities import DIMENSIONS, ENTITIES, SALES, Entity
 from tillhouse.model.schemas import INT, STRING, TableSchema, declare
 from tillhouse.operators.changes import has_key
 from tillhouse.operators.joins import matching, not_matching, union_all
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, stage
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -55,7 +55,8 @@ def missing_keys(lines: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that have several rows: `row_count`, and how many `distinct_rows` those are."""
-    repeated = rows.where(has_key(key)).groupBy(*key).count().where("count > 1")
+    # Knowing how few keys repeat, Spark can pick out their rows without shuffling the whole table.
+    repeated = stage(rows.where(has_key(key)).groupBy(*key).count().where("count > 1").drop("count"))
     variants = matching(rows, repeated, key).groupBy(*rows.columns).count()
     return variants.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
 
@@ -106,4 +107,4 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "distinct_rows",
         )
 
-    return union_all(map(audit, ENTITIES))
+    return union_all(concurrently(spark, (partial(audit, entity) for entity in ENTITIES)))

@@ -32,7 +32,7 @@ from tillhouse.operators.soft_delete import (
     to_steps,
 )
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.layers import Loaded, Refreshed, to_dimension, to_fact, to_silver_changes, with_parents
+from tillhouse.plans.layers import Loaded, Parents, Refreshed, to_dimension, to_fact, to_silver_changes, with_parents
 from tillhouse.plans.summaries import live_totals
 from tillhouse.session import checkpoint, concurrently, stage
 from tillhouse.sources.warehouse import Warehouse
@@ -105,8 +105,14 @@ def _item_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
 def _sales_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
     changes = to_silver_changes(replace(SALES, quality_rule="true"), loaded.inputs.read(SALES.log))
     line_steps = checkpoint(to_steps(changes.drop("ss_sold_date"), SALES.key))
-    lines = stage(loaded.silver(SALES))
+    lines = stage(flag_matching(loaded.silver(SALES), line_steps, _TICKET, "is_touched"))
+    touched, untouched = (lines.where(side).drop("is_touched") for side in ("is_touched", "NOT is_touched"))
+    silver, fact = _merge_by_ticket(checkpoint(touched), line_steps, loaded.parents())
+    return untouched.unionByName(silver), to_fact(with_parents(untouched, loaded.parents())).unionByName(fact)
 
+
+def _merge_by_ticket(lines: DataFrame, line_steps: DataFrame, parents: Parents) -> tuple[DataFrame, DataFrame]:
+    """What becomes of the loaded silver `lines` and of their fact rows when changes are matched by ticket."""
     # The batch that first brings a ticket inserts all its lines. From then on the ticket changes as a whole.
     new_lines = not_matching(live(line_steps), lines, _TICKET)
     line_steps = lookup(line_steps, new_lines.groupBy(*_TICKET).agg(F.min("effective_ts").alias("new_at")), _TICKET)
@@ -114,10 +120,10 @@ def _sales_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
     start = lines.unionByName(checkpoint(SALES.silver.pad(inserted)))
     steps = checkpoint(to_steps(line_steps.where("new_at IS NULL OR effective_ts > new_at").drop("new_at"), _TICKET))
     feed = checkpoint(effective(classify_steps(start.drop("ss_sold_date"), steps, _TICKET)))
-    silver = stage(merge_soft_delete(start, feed, _TICKET, insert=False))
+    silver = checkpoint(merge_soft_delete(start, feed, _TICKET, insert=False))
 
     # A ticket that stays in the fact keeps its number of rows. One that enters it brings all its silver lines.
-    fact = to_fact(with_parents(lines, loaded.parents()))
+    fact = to_fact(with_parents(lines, parents))
     entering = (inserted, feed.where("is_deleted"), not_matching(feed, fact, _TICKET))
     entering = checkpoint(union_all(rows.select(*_TICKET) for rows in entering))
     latest = to_fact(last_change(feed, _TICKET))
