@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import Sql, insert, write_input
 from tillhouse.cli import main
-from tillhouse.model.entities import ITEM
+from tillhouse.model.entities import CUSTOMER, ITEM, SALES
 from tillhouse.session import concurrently, shared_folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,6 +37,19 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     assert "dim_item" in run("unused", "--keep-versions", "1")
 
 
+def test_sales_by_hand_need_a_known_customer(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    main(["warehouse", "add_customers", warehouse.root], spark)
+    with pytest.raises(SystemExit, match="unknown_customer"):
+        main(["warehouse", "add_sales", warehouse.root, "--customer-id", "-1"], spark)
+    assert not warehouse.bronze(SALES).exists()
+
+    main(["warehouse", "add_sales", warehouse.root, "--count", "2", "--customer-id", "1"], spark)
+    assert warehouse.bronze(CUSTOMER).read().select("c_customer_id").collect() == [("NC_1",)]
+    lines = warehouse.bronze(SALES).read().select("ss_ticket_number", "ss_customer_sk")
+    assert sorted(lines.collect()) == [(1, 1), (2, 1)]
+
+
 def cluster_session(setting: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = setting

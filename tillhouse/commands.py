@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame
 
 from tillhouse.audits.runs import REFRESH_TASKS, list_runs
 from tillhouse.functions.clock import utc_now
-from tillhouse.model.entities import ENTITIES
+from tillhouse.model.entities import CUSTOMER, ENTITIES
+from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.plans.backup import copy_table
 from tillhouse.plans.capture import sync_bronze
 from tillhouse.plans.layers import Loaded
 from tillhouse.plans.load import Sample, create_warehouse, load_warehouse
 from tillhouse.plans.merges import merge_bronze
-from tillhouse.plans.sale_requests import serve_requests, tickets
+from tillhouse.plans.sale_requests import (
+    DEFAULT_SALES_PER_REQUEST,
+    check_requests,
+    register_customers,
+    serve_requests,
+    single_request,
+    tickets,
+)
 from tillhouse.plans.summaries import live_totals, row_counts
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
@@ -70,7 +78,27 @@ def refresh(
 
 def serve(warehouse: Warehouse, requests: str, seed: int = 0, real_stores: bool = False) -> DataFrame:
     """Append made-up sales for the waiting requests in an input folder."""
-    return tickets(serve_requests(warehouse, Inputs(warehouse.spark, requests), seed, real_stores=real_stores))
+    inputs = Inputs(warehouse.spark, requests)
+    return tickets(serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs, seed, real_stores))
+
+
+def add_sales(
+    warehouse: Warehouse,
+    count: int = DEFAULT_SALES_PER_REQUEST,
+    new_customers: bool = False,
+    customer_id: int | None = None,
+    real_stores: bool = False,
+) -> DataFrame:
+    """Append made-up sales: each for a new customer, all for one customer, or for random customers."""
+    request = single_request(warehouse.spark, count, new_customers, customer_id)
+    if reason := check_requests(request, warehouse.bronze(CUSTOMER).read()).first().reason:
+        raise SystemExit(f"No sales were added: {reason}")
+    return tickets(serve_requests(warehouse, request, real_stores=real_stores))
+
+
+def add_customers(warehouse: Warehouse, count: int = 1) -> DataFrame:
+    """Append placeholder customers with the next free keys."""
+    return register_customers(warehouse, single_request(warehouse.spark, count, new_customers=True))
 
 
 def sync(warehouse: Warehouse, extracts: str) -> DataFrame:
@@ -126,7 +154,23 @@ def unused(warehouse: Warehouse, keep_versions: int = 1440) -> None:
             print(folder)
 
 
-COMMANDS = (load, create, refresh, serve, sync, mirror, sql, status, runs, backup, restore, compact, unused)
+COMMANDS = (
+    load,
+    create,
+    refresh,
+    serve,
+    add_sales,
+    add_customers,
+    sync,
+    mirror,
+    sql,
+    status,
+    runs,
+    backup,
+    restore,
+    compact,
+    unused,
+)
 
 
 def _growing_tables(warehouse: Warehouse) -> list[Table]:

@@ -5,13 +5,14 @@ waiting requests are served together. The issued sales are committed first; bron
 logs are filled from that record, so an interrupted run neither loses a ticket nor issues one twice.
 """
 
+import time
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import date_number, padded_time
+from tillhouse.functions.clock import date_number, padded_time, timestamp_literal, utc_now
 from tillhouse.functions.hashing import uniform_int
 from tillhouse.model.entities import CUSTOMER, ITEM, SALES, STORE, Entity
 from tillhouse.model.schemas import BIGINT, FLAG, SALE_REQUESTS, STRING, TIMESTAMP, declare
@@ -22,7 +23,7 @@ from tillhouse.plans.capture import record_changes
 from tillhouse.plans.load import ensure_bronze
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import Table, is_behind, unread
+from tillhouse.sources.tables import Marks, Table, is_behind, unread
 from tillhouse.sources.warehouse import Warehouse
 
 DEFAULT_SALES_PER_REQUEST = 10
@@ -68,6 +69,18 @@ def rejected_requests(warehouse: Warehouse) -> Table:
     return warehouse.table(warehouse.state_area(), REJECTED_REQUESTS)
 
 
+def single_request(spark: SparkSession, count: int, new_customers: bool, customer_id: int | None = None) -> DataFrame:
+    """A request made now and by hand. Its id is negative, to stay clear of those of a request queue."""
+    values = {
+        "request_id": F.lit(-time.time_ns()),
+        "requested_at": timestamp_literal(utc_now()),
+        "no_of_records": F.lit(count),
+        "create_new_customer": F.lit(new_customers),
+        "customer_id": F.lit(customer_id),
+    }
+    return SALE_REQUESTS.pad(spark.range(1, numPartitions=1).withColumns(values))
+
+
 def waiting_requests(requests: DataFrame) -> DataFrame:
     """The unserved requests that ask for at least one sale, once each and with their defaults filled in."""
     waiting = requests.where("receipt_json IS NULL").dropDuplicates(["request_id"])
@@ -94,25 +107,39 @@ def placeholder_customers(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select("requested_at", key.alias("c_customer_sk"), *names, *dates)
 
 
-def next_key(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> int:
-    """The first key (for sales: ticket) above all that the extract, bronze or silver has used."""
+def next_key(warehouse: Warehouse, extracts: Inputs | None, entity: Entity) -> int:
+    """The first key (for sales: ticket) above all that bronze, silver or the extracts have used."""
     raw_key = entity.bronze_key[0]
-    used = (
-        inputs.read(entity.source).select(raw_key),
-        warehouse.bronze(entity).read().select(raw_key),
-        warehouse.silver(entity).read().select(entity.key[0]).toDF(raw_key),
-    )
-    return (union_all(used).agg(F.max(raw_key)).first()[0] or 0) + 1
+    used = [warehouse.bronze(entity).read(), warehouse.silver(entity).read().withColumnRenamed(entity.key[0], raw_key)]
+    if extracts:
+        used.append(extracts.read(entity.source))
+    return (union_all(rows.select(raw_key) for rows in used).agg(F.max(raw_key)).first()[0] or 0) + 1
 
 
-def serve_requests(warehouse: Warehouse, inputs: Inputs, seed: int = 0, *, real_stores: bool = False) -> DataFrame:
+def register_customers(warehouse: Warehouse, requests: DataFrame, extracts: Inputs | None = None) -> DataFrame:
+    """Append the placeholder customers that the waiting requests ask for, without any sales, and return them."""
+    _post_issued_sales(warehouse)
+    requests = waiting_requests(requests).where("create_new_customer")
+    numbered, _ = running_totals(requests, ["request_id"], {"earlier": F.col("no_of_records")})
+    key = F.col("earlier") + F.col("customer") + next_key(warehouse, extracts, CUSTOMER)
+    customers = placeholder_customers(repeat_rows(numbered, F.col("no_of_records"), "customer"), key)
+
+    version_before = warehouse.bronze(CUSTOMER).version
+    _insert(warehouse, CUSTOMER, customers)
+    return warehouse.bronze(CUSTOMER).changes_since(version_before).added
+
+
+def serve_requests(
+    warehouse: Warehouse, requests: DataFrame, extracts: Inputs | None = None, seed: int = 0, real_stores: bool = False
+) -> DataFrame:
     """Serve the waiting requests that this warehouse has not answered yet, and return the sales issued.
 
-    Store keys are drawn blindly, so most lines will wait for their store, unless `real_stores` is set.
+    Pass the `extracts` to keep new keys clear of rows that the load left out. Store keys are drawn
+    blindly, so most lines will wait for their store, unless `real_stores` is set.
     """
     issued, rejected = issued_sales(warehouse), rejected_requests(warehouse)
     _post_issued_sales(warehouse)
-    requests = waiting_requests(inputs.read(SALE_REQUESTS))
+    requests = waiting_requests(requests)
     for answered in (issued, rejected):
         if answered.exists():
             requests = not_matching(requests, answered.read(), ["request_id"])
@@ -122,8 +149,8 @@ def serve_requests(warehouse: Warehouse, inputs: Inputs, seed: int = 0, *, real_
         warehouse.spark,
         (
             lambda: checkpoint(check_requests(requests, warehouse.bronze(CUSTOMER).read())),
-            partial(next_key, warehouse, inputs, SALES),
-            partial(next_key, warehouse, inputs, CUSTOMER),
+            partial(next_key, warehouse, extracts, SALES),
+            partial(next_key, warehouse, extracts, CUSTOMER),
             *(partial(KeyPool, warehouse.bronze(entity).read(), entity.bronze_key[0]) for entity in picked.values()),
         ),
     )
@@ -134,7 +161,7 @@ def serve_requests(warehouse: Warehouse, inputs: Inputs, seed: int = 0, *, real_
     writes = (partial(issued.append, sales), partial(rejected.append, checked.where("reason IS NOT NULL")))
     concurrently(warehouse.spark, writes)
     _post_issued_sales(warehouse)
-    return issued.changes_since(version_before)[1]
+    return issued.changes_since(version_before).added
 
 
 def _number_sales(requests: DataFrame, first_ticket: int, first_customer: int) -> DataFrame:
@@ -166,7 +193,7 @@ def _draw_lines(sales: DataFrame, pools: Mapping[str, KeyPool], seed: int) -> Da
 
 
 def _post_issued_sales(warehouse: Warehouse) -> None:
-    """Append the issued customers and lines that bronze lacks, and record them for the refresh."""
+    """Append the issued customers and lines that bronze still lacks."""
     issued = issued_sales(warehouse)
 
     def post(entity: Entity) -> None:
@@ -176,13 +203,18 @@ def _post_issued_sales(warehouse: Warehouse) -> None:
         rows, marks = unread(bronze, issued)
         if entity is CUSTOMER:
             rows = placeholder_customers(rows.where("create_new_customer"), F.col("ss_customer_sk"))
-        header = (f"{entity.bronze_key[0]} AS position", "'INSERT' AS change_action", "requested_at AS batch_ts")
-        record_changes(warehouse, entity, rows.selectExpr(*header, "*"))
-        bronze.append(entity.bronze.pad(rows), marks)
+        _insert(warehouse, entity, rows, marks)
 
     concurrently(warehouse.spark, (partial(post, entity) for entity in (CUSTOMER, SALES)))
 
 
+def _insert(warehouse: Warehouse, entity: Entity, rows: DataFrame, marks: Marks | None = None) -> None:
+    """Append rows to bronze, and record them for the refresh as inserted at their `requested_at`."""
+    header = (f"{entity.bronze_key[0]} AS position", "'INSERT' AS change_action", "requested_at AS batch_ts")
+    record_changes(warehouse, entity, rows.selectExpr(*header, "*"))
+    warehouse.bronze(entity).append(entity.bronze.pad(rows), marks)
+
+
 def sale_request_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the waiting sale requests: whose sales each would be, or why it would be rejected."""
     inputs = Inputs(spark, data_dir)
@@ -207,15 +239,7 @@ def register_new_customers(spark: SparkSession, data_dir: str, root: str | None
     """Append to bronze the placeholder customers that the waiting requests ask for, without any sales."""
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
     ensure_bronze(warehouse, inputs, CUSTOMER)
-    requests = waiting_requests(inputs.read(SALE_REQUESTS)).where("create_new_customer")
-    numbered, _ = running_totals(requests, ["request_id"], {"earlier": F.col("no_of_records")})
-    key = F.col("earlier") + F.col("customer") + next_key(warehouse, inputs, CUSTOMER)
-
-    customers = warehouse.bronze(CUSTOMER)
-    version_before = customers.version
-    wanted = repeat_rows(numbered, F.col("no_of_records"), "customer")
-    customers.append(CUSTOMER.bronze.pad(placeholder_customers(wanted, key)))
-    return customers.changes_since(version_before)[1]
+    return register_customers(warehouse, inputs.read(SALE_REQUESTS), inputs)
 
 
 def tickets(issued: DataFrame) -> DataFrame:
@@ -229,4 +253,4 @@ def _load_and_serve(spark: SparkSession, data_dir: str, root: str | None) -> Dat
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
     ensure_bronze(warehouse, inputs, CUSTOMER)
     concurrently(spark, (partial(ensure_bronze, warehouse, inputs, entity) for entity in (ITEM, SALES)))
-    return serve_requests(warehouse, inputs)
+    return serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs)

@@ -1,5 +1,6 @@
 """Reports that read the versioned dimensions as they stood at some time."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import timestamp_literal
 from tillhouse.functions.totals import money_total
-from tillhouse.model.entities import CUSTOMER, SALES, STORE
+from tillhouse.model.entities import CUSTOMER, SALES, STORE, Entity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import attach_as_of
 from tillhouse.operators.versions import valid_at
@@ -23,6 +24,15 @@ def with_customer_version(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def with_version_counts(fact: DataFrame, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Each sale with the number of versions, closed ones included, that the given dimensions hold of its parents."""
+    lines = fact.select("ticket_number", "item_id", "customer_id", "store_id", "quantity", "paid_amount", "sold_at")
+    for entity, versions in dimensions.items():
+        counts = versions.groupBy(*entity.key).agg(F.count("*").alias(f"{entity.name}_versions"))
+        lines = lookup(lines, counts, entity.key)
+    return lines
+
+
 def restate_by_state(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Takings by the state that the store was in at the time of sale and the state that it is in now."""
     then = (

@@ -14,6 +14,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,13 @@ class Commit:
     is_compaction: bool = False
 
 
+class Difference(NamedTuple):
+    """The rows taken out of a table (None if it was only appended to) and those put in."""
+
+    removed: DataFrame | None
+    added: DataFrame
+
+
 class Table:
     """A stored table. One that was never written reads as empty and has version 0."""
 
@@ -102,15 +110,12 @@ class Table:
     def parts_changed_since(self, version: int) -> set[int]:
         return {_part_of(folder) for folder in set(self._commit(version).folders) ^ set(self._latest().folders)}
 
-    def changes_since(self, version: int) -> tuple[DataFrame | None, DataFrame]:
-        """The rows taken out (None if only appends happened) and put in after `version`.
-
-        Rows that a rewrite merely carried over are on both sides.
-        """
+    def changes_since(self, version: int) -> Difference:
+        """What happened after `version`. Rows that a rewrite merely carried over are on both sides."""
         while version < self.version and self._commit(version + 1).is_compaction:
             version += 1
         before, after = set(self._commit(version).folders), set(self._latest().folders)
-        return self._scan(before - after) if before - after else None, self._scan(after - before)
+        return Difference(self._scan(before - after) if before - after else None, self._scan(after - before))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, *, size: int = 0, clustered: bool = False) -> None:
         """Make `rows` the whole table, partitioned for about `size` bytes.

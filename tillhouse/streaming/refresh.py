@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
+from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.layers import to_silver_changes
 from tillhouse.plans.load import create_warehouse, load_warehouse
@@ -146,7 +147,8 @@ def append_and_refresh(spark: SparkSession, data_dir: str, root: str | None = No
     """Check the warehouse end to end: load, serve the sale requests, refresh, and count every table twice."""
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
     load_warehouse(warehouse, inputs)
+    # These counts stay those of the loaded versions, whenever they are computed.
     before = row_counts(warehouse).withColumnRenamed("row_count", "rows_before")
-    serve_requests(warehouse, inputs, real_stores=True)
+    serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs, real_stores=True)
     Refresh(warehouse, warehouse.own_logs()).run()
     return before.join(row_counts(warehouse).withColumnRenamed("row_count", "rows_after"), ["layer", "table_name"])
