@@ -22,12 +22,12 @@ def frame(spark: SparkSession, schema: str | TableSchema, rows: Iterable[Sequenc
     return spark.createDataFrame(_arrow_table(struct, rows), struct)
 
 
-def write_input(folder: Path, schema: TableSchema, rows: Iterable[Mapping]) -> None:
+def write_input(folder: Path, schema: TableSchema, rows: Iterable[Mapping]) -> Path:
     """Add one file to an input table. It appears whole, as a running stream needs it to."""
     table = folder / f"{schema.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(schema.struct, rows), table / "_draft")
-    (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
+    return (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def read_input(data_dir: str | Path, schema: TableSchema) -> list[dict]:

@@ -20,7 +20,8 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import KeyRanges
 from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 from tillhouse.streaming.follow import suspend
-from tillhouse.streaming.refresh import GOLD_STEPS, Refresh, continuous_refresh
+from tillhouse.streaming.refresh import Refresh, continuous_refresh
+from tillhouse.streaming.run_log import GOLD_STEPS
 
 # Splits even the tiny test tables into several partitions.
 FINE = KeyRanges(width=2, partition_bytes=1, max_partitions=3)

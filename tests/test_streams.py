@@ -1,5 +1,6 @@
 """The streams give the same result however their input is cut, repeated or interrupted."""
 
+import os
 import random
 import shutil
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_inputs import BATCHES
-from tests.support import Sql, read_input, write_input
+from tests.support import Sql, insert, read_input, write_input
 from tillhouse.definitions import sql_definition
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import TASK_RUNS
@@ -67,6 +68,16 @@ def test_landing_keeps_each_whole_change_once_and_reads_only_new_files(spark, aw
     Sql(awkward_dir).assert_equal(landed_changes(warehouse, SALES).read(), "SELECT DISTINCT * FROM store_sales_changes")
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    for day in (1, 2):
+        file = write_input(tmp_path, SALES.log, [insert(day)])
+        if day == 2:
+            os.utime(file, (1, 1))
+        land_changes(warehouse, Inputs(spark, str(tmp_path)), SALES)
+    assert landed_changes(warehouse, SALES).read().count() == 2
+
+
 def test_revenue_takes_back_corrected_lines_across_restarts(spark, awkward_dir, tmp_path, crash_before_commit):
     folder = tmp_path / "inputs"
     shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("*_changes.parquet"))

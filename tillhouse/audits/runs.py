@@ -10,7 +10,7 @@ from tillhouse.model.schemas import TASK_RUNS
 from tillhouse.operators.graphs import distances
 from tillhouse.operators.numbering import top_rows
 from tillhouse.sources.inputs import Inputs
-from tillhouse.streaming.refresh import ROOT_STEP
+from tillhouse.streaming.run_log import ROOT_STEP
 
 # LIKE patterns for task names; an underscore stands for any one character.
 REFRESH_TASKS = ("%process%",)

@@ -1,5 +1,7 @@
 """Customer segments: k-means over recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,11 @@ from tillhouse.functions.totals import money_total
 from tillhouse.model.entities import SALES
 from tillhouse.plans.layers import Loaded
 from tillhouse.reports.sales import dated
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, concurrently
 
 _MEASURES = ("recency_days", "ticket_count", "paid_total")
+# The best of these starts is kept. The spread-out start alone can spend a segment on one walk-in account.
+_STARTS = ("k-means||", "random", "random")
 
 
 def recency_frequency_spend(fact: DataFrame) -> DataFrame:
@@ -35,8 +39,12 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 7) ->
         return customers.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / spread for log, mean, spread in zip(logs, means, spreads, strict=True) if spread]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = (
+        KMeans(k=segments, initMode=mode, seed=seed + number, maxIter=100, tol=0.01, predictionCol="segment")
+        for number, mode in enumerate(_STARTS)
+    )
+    models = concurrently(customers.sparkSession, (partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

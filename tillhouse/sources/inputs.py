@@ -33,8 +33,10 @@ class Inputs:
         """Follow a table as files are added to it. A table that does not exist yet is merely empty."""
         if not Folder(self.spark, self.folder).exists():
             raise FileNotFoundError(f"There is no input folder {self.folder}.")
+        # By default Spark skips a file that is dated a week before the newest one, as a copied file may be.
+        reader = self.spark.readStream.schema(table.struct).option("maxFileAge", "36500d")
         # A file stream accepts a single file, or a path that appears later, only in the form of a glob.
-        return self.spark.readStream.schema(table.struct).parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     def deliver(self, table: TableSchema, rows: DataFrame) -> None:
         """Add rows to a table as new files, for the streams that follow it."""

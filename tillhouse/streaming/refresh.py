@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import timestamp_literal
-from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
+from tillhouse.model.entities import DIMENSIONS, ENTITIES, SALES, Entity
 from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.layers import to_silver_changes
@@ -25,29 +25,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow, suspend
-from tillhouse.streaming.run_log import Cycle
-
-# Step names in the run log.
-ROOT_STEP = "root_process_data"
-SILVER_STEPS = {
-    CUSTOMER: "task_process_stage_customer",
-    ITEM: "task_process_stage_item",
-    STORE: "task_process_stage_store",
-    SALES: "task_process_stage_store_sales",
-}
-GOLD_STEPS = {
-    CUSTOMER: "task_process_dim_customer",
-    ITEM: "task_process_dim_item",
-    STORE: "task_process_dim_store",
-    SALES: "task_process_fact_store_sales",
-}
-
-_PREDECESSORS = {
-    ROOT_STEP: [],
-    **{SILVER_STEPS[entity]: [ROOT_STEP] for entity in ENTITIES},
-    **{GOLD_STEPS[entity]: [SILVER_STEPS[entity]] for entity in DIMENSIONS},
-    GOLD_STEPS[SALES]: [SILVER_STEPS[SALES], *(GOLD_STEPS[entity] for entity in DIMENSIONS)],
-}
+from tillhouse.streaming.run_log import GOLD_STEPS, ROOT_STEP, SILVER_STEPS, Cycle
 
 
 class RefreshStopped(RuntimeError):
@@ -89,7 +67,7 @@ class Refresh:
         return to_silver_changes(entity, log).select(F.struct("*").alias(entity.name))
 
     def _cycle(self, batch: DataFrame) -> None:
-        with Cycle(self.warehouse, _PREDECESSORS) as cycle:
+        with Cycle(self.warehouse) as cycle:
             self._step(cycle, ROOT_STEP, Warehouse.require_loaded)
             concurrently(self.warehouse.spark, (partial(self._branch, cycle, batch, entity) for entity in ENTITIES))
             self._step(cycle, GOLD_STEPS[SALES], merge_fact)

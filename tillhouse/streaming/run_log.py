@@ -1,6 +1,6 @@
 """Recording the steps of a refresh in the same shape as the run history that `audits.runs` reads."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -8,21 +8,44 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.functions.clock import utc_now
+from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE
 from tillhouse.sources.warehouse import Warehouse
 
+# The names of the nine steps of a refresh.
+ROOT_STEP = "root_process_data"
+SILVER_STEPS = {
+    CUSTOMER: "task_process_stage_customer",
+    ITEM: "task_process_stage_item",
+    STORE: "task_process_stage_store",
+    SALES: "task_process_stage_store_sales",
+}
+GOLD_STEPS = {
+    CUSTOMER: "task_process_dim_customer",
+    ITEM: "task_process_dim_item",
+    STORE: "task_process_dim_store",
+    SALES: "task_process_fact_store_sales",
+}
+
+_PREDECESSORS = {
+    ROOT_STEP: [],
+    **{SILVER_STEPS[entity]: [ROOT_STEP] for entity in ENTITIES},
+    **{GOLD_STEPS[entity]: [SILVER_STEPS[entity]] for entity in DIMENSIONS},
+    GOLD_STEPS[SALES]: [SILVER_STEPS[SALES], *(GOLD_STEPS[entity] for entity in DIMENSIONS)],
+}
+
 
 class Cycle:
     """One refresh. On leaving the `with` block its steps are appended to the run log, whatever happened.
 
-    `predecessors` names every step and those it waits for. A step that never started is SKIPPED.
+    A step that never started is SKIPPED.
     """
 
-    def __init__(self, warehouse: Warehouse, predecessors: Mapping[str, Sequence[str]]):
+    def __init__(self, warehouse: Warehouse):
         self.scheduled_time = utc_now()
         self._warehouse = warehouse
         self._runs = {
             name: {"task_name": name, "predecessors": list(awaited), "task_state": "SKIPPED"}
-            for name, awaited in predecessors.items()
+            for name, awaited in _PREDECESSORS.items()
         }
 
     @contextmanager
