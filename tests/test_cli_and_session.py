@@ -28,6 +28,9 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     assert "dim_item" in run("create")
     run("refresh", "--logs", logs, "--since", "2025-01-02")
     assert run("runs", "--state", "SUCCEEDED").count("SUCCEEDED") == 9
+    assert "latency_seconds" in run("report", "refresh_cycle_latency")
+    with pytest.raises(SystemExit, match="Choose from: .*orphan_sales"):
+        run("report", "misspelt")
 
     run("backup", backup, "--table", "gold/dim_item")
     Warehouse(spark, root).gold(ITEM).clear()

@@ -27,6 +27,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.stored_reports import stored_reports
 from tillhouse.streaming import alerts, feed_lag, revenue, signups
 from tillhouse.streaming.landing import landed_changes
 from tillhouse.streaming.refresh import Refresh
@@ -122,6 +123,11 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
+def report(warehouse: Warehouse, name: str, count: int = 10) -> DataFrame:
+    """Run a report or audit on the stored tables. An unknown name lists them all."""
+    return _choose(stored_reports(warehouse, count), name)()
+
+
 def status(warehouse: Warehouse) -> DataFrame:
     """Count the rows of the twelve tables."""
     return row_counts(warehouse)
@@ -164,6 +170,7 @@ COMMANDS = (
     sync,
     mirror,
     sql,
+    report,
     status,
     runs,
     backup,
@@ -182,6 +189,10 @@ def _growing_tables(warehouse: Warehouse) -> list[Table]:
 
 def _named(warehouse: Warehouse, name: str) -> Table:
     tables = {f"{layer}/{table.schema.name}": table for layer, found in warehouse.layers().items() for table in found}
-    if name not in tables:
-        raise SystemExit(f"There is no table {name}. Choose from: {', '.join(tables)}")
-    return tables[name]
+    return _choose(tables, name)
+
+
+def _choose[T](options: dict[str, T], name: str) -> T:
+    if name not in options:
+        raise SystemExit(f"There is no {name}. Choose from: {', '.join(options)}")
+    return options[name]
