@@ -61,6 +61,7 @@ class Entity:
             **schemas.CHANGE_HEADER,
             effective_ts=schemas.TIMESTAMP,
             change_kind=schemas.STRING,
+            row_count=schemas.BIGINT,
             **self.silver.fields,
         )
 

@@ -69,7 +69,7 @@ def _versioned_tables(loaded: Loaded, entity: Entity) -> tuple[DataFrame, DataFr
     changes = to_silver_changes(on_update, log, "insert_hash")
     steps = classify_steps(silver, to_steps(changes, entity.key), entity.key)
     stored_hash = F.when(F.col("change_kind") == "insert", F.col("insert_hash")).otherwise(F.col("attribute_hash"))
-    steps = checkpoint(steps.withColumn("attribute_hash", stored_hash).drop("change_kind"))
+    steps = checkpoint(steps.withColumn("attribute_hash", stored_hash).drop("change_kind", "row_count"))
     feed = checkpoint(effective(classify_steps(silver, steps, entity.key)))
 
     dimension = to_dimension(entity, silver)

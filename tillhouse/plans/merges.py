@@ -16,7 +16,7 @@ from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
 from tillhouse.operators.changes import mirror_changes, newer_than
 from tillhouse.operators.joins import matching, not_matching, union_all
-from tillhouse.operators.soft_delete import apply_classified, classify_steps, effective, live, to_steps
+from tillhouse.operators.soft_delete import apply_classified, classify_steps, effective, surviving_rows, to_steps
 from tillhouse.operators.versions import merge_versions
 from tillhouse.plans.layers import Loaded, Parents, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
@@ -62,7 +62,7 @@ def merge_dimension(warehouse: Warehouse, entity: Entity) -> None:
     if entity.valid_from:
         rows = merge_versions(dimension.read(parts), steps, entity.key)
     else:
-        changed = to_dimension(entity, _silver_rows(warehouse, entity, steps))
+        changed = to_dimension(entity, surviving_rows(steps, entity.key))
         rows = not_matching(dimension.read(parts), steps, entity.key).unionByName(changed)
     dimension.rewrite(parts, rows, marks)
 
@@ -85,17 +85,11 @@ def merge_fact(warehouse: Warehouse) -> None:
     # The fact's commit names the version of the waiting list that goes with it. A later one is a failed attempt.
     waiting.roll_back(fact.marks.get(waiting.schema.name, 0))
     changed = steps[SALES]
-    fact_parts, waiting_parts, changed_lines = concurrently(
-        warehouse.spark,
-        (
-            partial(fact.parts_touched, _altering_stored_rows(changed)),
-            partial(_waiting_parts_affected, waiting, steps),
-            partial(_silver_rows, warehouse, SALES, changed),
-        ),
-    )
+    fact_parts = fact.parts_touched(_altering_stored_rows(changed))
+    waiting_parts = _waiting_parts_affected(waiting, steps)
     revisited = waiting.read(waiting_parts)
     parents = _parents_of(warehouse, union_all([changed, revisited], pad=True))
-    lines = live(changed_lines).unionByName(not_matching(revisited, changed, SALES.key))
+    lines = SALES.silver.conform(surviving_rows(changed, SALES.key)).union(not_matching(revisited, changed, SALES.key))
     lines = checkpoint(flag_parents(lines, parents))
 
     waiting.rewrite(waiting_parts, lines.where("NOT has_parents"))
@@ -115,7 +109,9 @@ def _parents_of(warehouse: Warehouse, lines: DataFrame) -> Parents:
 
     def rows(entity: Entity) -> DataFrame:
         silver = warehouse.silver(entity)
-        return _silver_rows(warehouse, entity, lines) if len(silver.parts) > 1 else silver.read()
+        if len(silver.parts) <= 1:
+            return silver.read()
+        return matching(silver.read(silver.parts_touched(lines)), lines, entity.key)
 
     return {entity: rows(entity) for entity in DIMENSIONS}
 
@@ -133,11 +129,6 @@ def _altering_stored_rows(entries: DataFrame) -> DataFrame:
     return entries.where("change_kind <> 'insert'")
 
 
-def _silver_rows(warehouse: Warehouse, entity: Entity, keys: DataFrame) -> DataFrame:
-    silver = warehouse.silver(entity)
-    return matching(silver.read(silver.parts_touched(keys)), keys, entity.key)
-
-
 # Each job below loads the tables it needs if the warehouse lacks them, merges whole change logs into
 # them and returns what is stored. Running one again on the same root alters nothing.
 
