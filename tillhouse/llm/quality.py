@@ -14,7 +14,9 @@ from tillhouse.llm.corpus import let, whole_text
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = rf"{_SYMBOL}|[!?](?=[!?])|(?<=[!?])[!?]"
+_NOISE = r"[#*$%&|<>!?]"
+# A short exclamation or a price is no noise, whatever share of its line it takes.
+_HARMLESS_NOISE = 2
 # Full stops, question marks and the like, in Latin, Chinese, Arabic and Devanagari writing.
 _SENTENCE_MARK = "[.!?:…。！？؟।]"
 _MENU_SEPARATORS = ("|", ">", "»", "›", "·", "•", "/", "::")
@@ -54,7 +56,7 @@ class QualityRules:
     """The limits for lines and documents.
 
     Attributes:
-        max_noise_share: The share of a line's characters that may be symbols or doubled "!" and "?".
+        max_noise_share: The share of a line's characters that may be symbols, "!" or "?".
         max_menu_item_words: A line with separators is a menu if its items average no more words than this.
         max_notice_length: A longer line is prose, even if it mentions a boilerplate phrase.
         max_lost_share: The share of a document's characters that may lie in failing lines.
@@ -107,7 +109,8 @@ def line_fault(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
     is_label = is_short & line.rlike(rf"(?i)^\W*(?:{_any_of(rules.navigation_labels)})\W*$")
     phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
     is_notice = is_short & let(F.lower(line), lambda lower: F.exists(phrases, lambda phrase: lower.contains(phrase)))
-    is_noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_share * F.length(line)
+    most_noise = F.greatest(rules.max_noise_share * F.length(line), F.lit(_HARMLESS_NOISE))
+    is_noisy = F.regexp_count(line, F.lit(_NOISE)) > most_noise
     return (
         F.when(~line.rlike(_WORD), None)
         .when(is_label | _is_menu(line, rules), "navigation")
@@ -165,9 +168,9 @@ def _repeated_words(words: Column, width: int) -> Column:
         placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
         return F.when(_surplus(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.size(words) > width, let(windows, count_in)).otherwise(0)
+    # Each match steps over one word and captures the window that begins with it.
+    window_ahead = rf"\G(?=((?:[^ ]++ ){{{width - 1}}}[^ ]++))[^ ]++ ?"
+    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(window_ahead), 1), count_in)
 
 
 def _words(text: Column) -> Column:
