@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import lists_of, raw_bytes, string_slices, text_slices
+from tillhouse.llm.arrays import SLICE_BYTES, lists_of, raw_bytes, string_slices, text_slices
 from tillhouse.llm.corpus import whole_text
 
 # The letters that a digit or symbol commonly stands for.
@@ -42,7 +42,8 @@ SPACERS = " ._*-"
 _SUBSTITUTION_COST = 2.0
 _REPETITION_COST = 2.0
 _SPACER_COST = 0.5
-_LITERAL_SYMBOL_COST = 4.0
+# The model sees a symbol as a mere gap, so the channel has to say how rare one is in a word: about 1 in 1000.
+_LITERAL_SYMBOL_COST = 7.0
 
 # The model predicts a symbol from the three before it within a word. Symbols are a word's edge, a to z, and
 # one for all characters beyond ASCII.
@@ -134,7 +135,7 @@ def fit_restorer(documents: DataFrame) -> Restorer:
 
 
 def restore_texts(documents: DataFrame, restorer: Restorer) -> DataFrame:
-    """Add `restored_text` to every row."""
+    """Add `restored_text` to every row, replacing a column of that name. A null text gives an empty one."""
 
     @F.arrow_udf("string")
     def restore(texts: pa.Array) -> pa.Array:
@@ -147,16 +148,23 @@ def count_ngrams(texts: pa.Array) -> np.ndarray:
     data, offsets = raw_bytes(texts)
     data = np.insert(data, offsets[1:], ord(" "))
     symbols = np.concatenate([np.zeros(_ORDER - 1, np.uint8), _SYMBOL_OF_BYTE[data[data & 0xC0 != 0x80]]])
+    counts = np.zeros(_CELLS, np.int64)
+    for start in range(0, len(symbols) - _ORDER + 1, SLICE_BYTES):
+        counts += np.bincount(_cells(symbols[start : start + SLICE_BYTES + _ORDER - 1]), minlength=_CELLS)
+    # An edge after an edge is the same gap between two words.
+    counts[_EDGE] = 0
+    return counts
+
+
+def _cells(symbols: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each symbol with a full context, as a number. What precedes the word counts as edges."""
     cells = symbols[_ORDER - 1 :].astype(np.int32)
     in_word = np.ones(len(cells), bool)
     for distance in range(1, _ORDER):
         earlier = symbols[_ORDER - 1 - distance : -distance]
         in_word &= earlier != _EDGE
         cells += (earlier * in_word) * np.int32(_SYMBOLS**distance)
-    counts = np.bincount(cells, minlength=_CELLS)
-    # An edge after an edge is the same gap between two words.
-    counts[_EDGE] = 0
-    return counts
+    return cells
 
 
 def _smoothed_costs(counts: np.ndarray) -> np.ndarray:

@@ -26,6 +26,8 @@ from tillhouse.session import stage
 
 _FOLDS = 5
 _PREFIX_LENGTHS = range(3, 9)
+# A beginning is a cue only if toxic documents have this many different words with it, as they would for a stem.
+_WORDS_PER_STEM = 3
 # Ends a cue that is a whole word.
 _WORD_END = " "
 # The log-likelihood ratio at which a cue gets half its weight, and the ratio below which it is not considered.
@@ -92,6 +94,7 @@ def fit_toxicity(
     The character model covers all `documents`. The classifier is fitted on at most `max_examples` labelled ids,
     chosen by hash, and keeps its `max_cues` best supported cues. Null labels and ids are ignored, an id with
     several labels is toxic if any says so, and of several texts under one id only one is learned from.
+    Without documents or labels, the model finds everything clean.
     """
     restorer = fit_restorer(documents)
     examples = restore_texts(_choose_examples(documents, labels, max_examples), restorer)
@@ -109,7 +112,10 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
-    """The chance, from 0 to 1, that a row's `text` is toxic. An empty text scores as one without cues."""
+    """The chance, from 0 to 1, that a row's whole `text` is toxic.
+
+    No other column is read, so equal texts score alike. A null or empty text scores as one without cues.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -162,11 +168,12 @@ def _count_cues(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray,
     whole = F.concat("word", F.lit(_WORD_END))
     forms = F.array_distinct(F.array(whole, *(F.substring(whole, 1, length) for length in _PREFIX_LENGTHS)))
     cues = words.where("word <> ''").select(F.explode(forms).alias("cue"), *cells)
-    cues = cues.groupBy("cue").agg(*(F.sum(name).alias(name) for name in cells))
+    clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
+    cues = cues.groupBy("cue").agg(F.count_if(toxic > clean).alias("words"), *(F.sum(n).alias(n) for n in cells))
+    cues = cues.where(F.col("cue").endswith(_WORD_END) | (F.col("words") >= _WORDS_PER_STEM))
 
     # A cue's evidence is at most its toxic uses times the surprise of each, so rarer cues cannot convince.
     share = _toxic_share(all_uses.sum(axis=0))
-    clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
     promising = cues.where((toxic * -np.log(share) >= _LEAST_EVIDENCE) & (toxic > share * (clean + toxic)))
     excess = (toxic - share * (clean + toxic)) / F.sqrt(clean + toxic)
     best = promising.orderBy(excess.desc(), "cue").limit(limit).toArrow()
