@@ -41,6 +41,8 @@ PAGE_ID, REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BUFFER_BYTES = 2**20
+_LEAST_RANGE_BYTES, _MOST_RANGE_BYTES = 2**16, 128 * 2**20
+_RANGES_PER_TASK = 4
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -63,6 +65,7 @@ def write_warc(
     The payload is the html in UTF-8, and empty if that is null. Of equal payloads of at least
     `min_revisit_bytes`, only the rows with the largest `page_id` are stored as a `response`. The others,
     null ids among them, become a `revisit` of it. URLs are percent-encoded, and a null one is "about:blank".
+    A repeated row is written again, other columns are ignored, and an empty table gives an empty folder.
 
     Each task writes one file and names it only when it is whole, so a repeated task leaves no second copy.
     """
@@ -72,7 +75,8 @@ def write_warc(
     target.make_subfolder("")
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
+    url = F.make_valid_utf8(F.col("url").cast("string"))
+    rows = pages.select(F.col("page_id").cast("bigint"), url.alias("url"), payload.alias("payload"))
     # SHA-1, which the format asks for, has known collisions. So it is not what decides that payloads are equal.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("content")
@@ -87,17 +91,17 @@ def write_warc(
 def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None) -> DataFrame:
     """The records of all `*.warc.gz` files in `folder`, read in ranges of `range_bytes`.
 
-    By default a range is as large as a task's share of any other file. Damage raises an error. The columns are
+    By default the ranges are sized to keep all cores busy, up to 128 MiB. Damage raises an error. The columns are
     `path`, `offset`, `record_type`, `url`, `headers` (with names in lower case), `payload` (what follows the HTTP
     headers, if there are any), `payload_bytes` and `payload_digest` (SHA-1 in base 32). The last two are
     computed from the payload. A revisit has none, so there they are what its headers say of the original.
     """
-    range_bytes = range_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).where("length > 0")
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total_bytes // (_RANGES_PER_TASK * _MOST_RANGE_BYTES) + 1, spark.sparkContext.defaultParallelism)
+    range_bytes = range_bytes or max(total_bytes // (_RANGES_PER_TASK * tasks), _LEAST_RANGE_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(total_bytes // max(range_bytes, _BUFFER_BYTES), spark.sparkContext.defaultParallelism)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owned = (_read_range(path, size, start, start + range_bytes) for path, size, start in tuples_of(batches))
