@@ -83,7 +83,11 @@ class Decoder:
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`(doc_id, token_ids)` for every row, repeated ones included. An empty text has no ids. Nothing is shuffled."""
+    """`(doc_id, token_ids)` for every row, repeated ones and null ids included. Nothing is shuffled.
+
+    A null or empty text has no ids, and a long one is never cut. Other columns are ignored, and an empty table
+    gives no rows.
+    """
     encoder = Encoder(vocabulary)
     texts = texts_of(documents).select("doc_id", "text")
     return texts.mapInArrow(lambda batches: encode_batches(batches, encoder), "doc_id bigint, token_ids binary")

@@ -45,6 +45,8 @@ def group_equal_texts(
 
     Texts are equal if they are identical after `normalise`; `text_sha256` is the digest of that form.
     Exactly one row of each group is `kept`, even if several have its id. Repeated rows count in `group_size`.
+    A null text equals an empty one, and a null id stays only where there is no other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     content = normalise(F.col("text")).cast("binary")
     rows = texts_of(documents).select(content.alias("content"), "doc_id", "text_hash")

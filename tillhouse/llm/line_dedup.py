@@ -64,7 +64,8 @@ def drop_shared_lines(
     ends and with A to Z in lower case. A key of at least `min_length` code points that `min_documents` or
     more documents hold loses all its lines, except in the document that `keep` chooses.
 
-    Rows that share a `doc_id`, or have none, count as one document, and each gets its own result.
+    Rows that share a `doc_id`, or have none, count as one document, and each gets its own result. A null id is
+    never chosen, a null text is empty, other columns are ignored, and an empty table gives no rows.
     """
     if min_documents < 2:
         raise ValueError("A line is shared only if at least two documents hold it.")

@@ -146,8 +146,10 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, packing: Packin
     """`(doc_id, start, length, doc_tokens, sequence_id, offset, token_ids)` for every piece of every row.
 
     Each id of a row lies in exactly one piece, and the pieces of a sequence follow each other from offset 0.
-    An empty text is just the end id, and a repeated row is packed again. Sequence ids are unique but not
-    consecutive. Nothing is shuffled; tasks sort their rows, so that a repeated task packs the same sequences.
+    A null or empty text is just the end id, and repeated rows and null ids are packed like any others. Other
+    columns are ignored, and an empty table gives no pieces. Sequence ids are unique but not consecutive.
+
+    Nothing is shuffled. Tasks sort their rows, so that a repeated task packs the same sequences.
     """
     encoder = Encoder(vocabulary)
 

@@ -84,8 +84,10 @@ def judge_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 
     - `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` describe the text as it came.
     - `clean_text` lacks the `n_failed_lines` lines that `line_fault` objects to, `lost_share` of all characters.
-    - `base_failed` says that the text is too short or too repetitive, as an empty one is.
+    - `base_failed` says that the text is too short or too repetitive, as a null or empty one is.
     - `kept` says that it is neither, and has not lost too much.
+
+    Only `text` is read. Columns with one of these names are replaced, and an empty table stays empty.
     """
     measures = let(whole_text(), lambda text: let(_words(text), lambda words: _measures(text, words, rules)))
     added = documents.select(measures.alias("measures")).select("measures.*").columns

@@ -61,6 +61,7 @@ def assign_shards(documents: DataFrame, plan: ShardPlan) -> DataFrame:
 
     `size` is the text's UTF-8 bytes plus one, and `slot` numbers a shard's rows from 0 without gaps. Rows that
     are equal in both id and text share a shard and take neighbouring slots. With few rows, shards stay empty.
+    A null text counts as empty and a null id like any other. Columns with one of the three names are replaced.
     """
     key, place = unused_name(documents, "key"), unused_name(documents, "place")
 

@@ -79,7 +79,8 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance
     """`(doc_id, text_hash, fingerprint, root, component_id)` for every row, repeated ones included.
 
     A group is everything that links reach. `component_id` is its smallest `doc_id`, and `root` its smallest
-    fingerprint, which tells groups apart even where ids repeat or are null.
+    fingerprint, which tells groups apart even where ids repeat or are null. Null, empty and blank texts share
+    the fingerprint zero, and so one group. Other columns are ignored, and an empty table gives no rows.
     """
     prints = stage(fingerprint_texts(documents, shingle_words))
     distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

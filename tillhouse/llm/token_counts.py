@@ -47,9 +47,10 @@ class TokenCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`(doc_id, n_bytes, n_tokens)` for every row, repeated ones included. Nothing is shuffled.
+    """`(doc_id, n_bytes, n_tokens)` for every row, repeated ones and null ids included. Nothing is shuffled.
 
-    An empty text has no tokens. No special token is added; one that is written out in a text counts as one.
+    No special token is added; one that is written out in a text counts as one. A null or empty text has no
+    tokens, and a long one is never cut. Other columns are ignored, and an empty table gives no rows.
     """
     counter = TokenCounter(vocabulary)
 
