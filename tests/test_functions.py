@@ -84,3 +84,14 @@ def test_receipt_fields_are_not_coerced(spark):
         (1, 2, None, 2**63 - 1, None),
         (1, 3, None, None, None),
     ]
+
+
+def test_extra_fields_beyond_the_limits_of_the_parser_do_not_lose_a_receipt(spark):
+    # Deliberately extreme but valid fields, made up for the test.
+    extras = ['"note": 1, "note": 2', f'"deep": {"[" * 50_000}{"]" * 50_000}', f'"long": {"9" * 5000}']
+    entries = '[7, {"customer_id": -3, "ticket_id": "0004", "create_new_customer": false, %s}, {"ticket_id": 1.0}]'
+    receipts = [entries % extra for extra in extras]
+    requests = [{"request_id": n, "receipt_json": text} for n, text in enumerate([*receipts, receipts[1][:-1]])]
+    rows = [(0, None, None, None), (1, -3, 4, False), (2, None, None, None)]
+    found = receipt_entries(frame(spark, SALE_REQUESTS, requests)).collect()
+    assert sorted(found) == [(n, *row) for n in range(len(extras)) for row in rows]

@@ -1,17 +1,38 @@
 """Strict reading of untrusted JSON, where a value of the wrong type is null instead of coerced."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
+from tillhouse.functions.json_outline import outline_elements
+
+
+def with_json_elements(rows: DataFrame, text: str, fields: Collection[str], name: str) -> DataFrame:
+    """Add the column `name`: the elements of the JSON array in `text` as variants, or null unless it is one.
+
+    Spark's parser goes first. Only the texts that it turns down are scanned again in Python, to tell broken
+    ones from those beyond its limits. The elements of those keep just their integer and boolean `fields`.
+    """
+
+    @F.arrow_udf("array<string>")
+    def outline(texts: pa.Array) -> pa.Array:
+        outlines = [outline_elements(value, fields) if value else None for value in texts.to_pylist()]
+        return pa.array(outlines, pa.list_(pa.string()))
+
+    # A generator keeps later filters from being pushed below it, where they would parse the text again.
+    parsed = rows.withColumn(name, F.explode(F.array(json_elements(text))))
+    turned_down = F.when(F.isnull(name), F.make_valid_utf8(text))
+    return parsed.withColumn(name, F.coalesce(name, F.transform(outline(turned_down), lambda one: F.parse_json(one))))
 
 
 def json_elements(text: ColumnOrName) -> Column:
-    """The elements of a JSON array, as variants; null unless the whole text is one valid array.
+    """The elements of a JSON array, as variants; null unless the whole text is one array that Spark can parse.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first half of a pair whose second half, a digest of the text, has to come out intact.
-    An object that names a field twice makes the text invalid.
     """
     seal = F.md5(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

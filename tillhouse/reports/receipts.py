@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json import boolean_field, integer_field, json_elements
+from tillhouse.functions.json import boolean_field, integer_field, with_json_elements
 from tillhouse.functions.totals import money_total
 from tillhouse.model.schemas import SALE_REQUESTS, SRC_STORE_SALES
 from tillhouse.plans.sale_requests import append_sales_batch
@@ -11,6 +11,8 @@ from tillhouse.sources.inputs import Inputs
 
 TICKETS_PER_PAGE = 10_000
 
+_ENTRY_FIELDS = {"customer_id": integer_field, "ticket_id": integer_field, "create_new_customer": boolean_field}
+
 
 def nest_lines(lines: DataFrame) -> DataFrame:
     """One row per ticket of the raw `lines`, holding all of them in order. A ticket has to fit into its one row."""
@@ -38,15 +40,10 @@ def receipt_pages(issued: DataFrame) -> DataFrame:
 def receipt_entries(requests: DataFrame) -> DataFrame:
     """One typed row per element of each request's receipt. A broken receipt gives no rows, a broken field null."""
     receipts = requests.select("request_id", "receipt_json").dropna().distinct()
-    elements = F.posexplode(json_elements("receipt_json")).alias("entry_position", "entry")
-    entries = receipts.select("request_id", elements)
-    return entries.select(
-        "request_id",
-        "entry_position",
-        integer_field("entry", "customer_id").alias("customer_id"),
-        integer_field("entry", "ticket_id").alias("ticket_id"),
-        boolean_field("entry", "create_new_customer").alias("create_new_customer"),
-    )
+    parsed = with_json_elements(receipts, "receipt_json", list(_ENTRY_FIELDS), "entries")
+    entries = parsed.select("request_id", F.posexplode("entries").alias("entry_position", "entry"))
+    fields = (read("entry", name).alias(name) for name, read in _ENTRY_FIELDS.items())
+    return entries.select("request_id", "entry_position", *fields)
 
 
 def nest_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
