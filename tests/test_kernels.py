@@ -1,16 +1,20 @@
 """Properties of the steps that run inside tasks, on arbitrary small inputs."""
 
-from collections import Counter
-from itertools import combinations
+import json
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillhouse.operators.kernels import grow_item_sets, shortcut_links
+from tillhouse.functions.json_outline import outline_elements
+from tillhouse.operators.kernels import shortcut_links
 
 quick = settings(deadline=None, database=None, derandomize=True)
 nodes = st.one_of(st.integers(-6, 6), st.sampled_from([-(2**63), 2**63 - 1]))
+json_values = st.recursive(
+    st.sampled_from([None, True, -3, 2.5, "7", 'x"]']),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("ab"), inner),
+)
 
 
 def components(links: list[tuple[int, int]]) -> set[frozenset[int]]:
@@ -35,11 +39,16 @@ def test_shortcuts_keep_the_components_and_point_downwards(links, limit):
 
 
 @quick
-@given(st.lists(st.lists(st.integers(0, 6), unique=True), min_size=1, max_size=20), st.integers(1, 4))
-def test_grown_sets_are_exactly_the_frequent_extensions(baskets, min_count):
-    subsets = Counter(subset for rest in baskets for size in range(1, 8) for subset in combinations(sorted(rest), size))
-    expected = [([*subset, 99], count) for subset, count in subsets.items() if count >= min_count]
-
-    table = pa.table({"items": [[99]] * len(baskets), "rest": pa.array(baskets, pa.list_(pa.int64()))})
-    grown = grow_item_sets(pa.Table.from_batches(table.to_batches(max_chunksize=3)), min_count).to_pylist()
-    assert sorted((sorted(row["items"]), row["basket_count"]) for row in grown) == sorted(expected)
+@given(st.lists(json_values, max_size=3), st.integers(0, 60), st.sampled_from(["", *'[]{},:"0- x']))
+def test_the_json_scanner_agrees_with_the_standard_parser(array, place, damage):
+    text = json.dumps(array)
+    for candidate in (text, text[:place] + damage + text[place + 1 :]):
+        outlines = outline_elements(candidate, ["a"])
+        try:
+            parsed = json.loads(candidate)
+        except ValueError:
+            parsed = None
+        assert (outlines is None) == (not isinstance(parsed, list))
+        for outline, element in zip(outlines or [], parsed if outlines else [], strict=True):
+            value = element.get("a") if isinstance(element, dict) else None
+            assert json.loads(outline).get("a") == (value if isinstance(value, int) or value == "7" else None)

@@ -1,42 +1,33 @@
 """Exact frequent item sets by pattern growth.
 
-MLlib's FPGrowth ships whole prefix trees between tasks and overflows the stack on a basket of a few
-hundred items. Here Spark grows the sets one item at a time for as long as many baskets hold them,
-and hands a set to a single task only once its baskets are few.
+MLlib's FPGrowth ships whole prefix trees between tasks and overflows the stack on a basket of a few hundred
+items. Here the sets grow one item per pass: count the extensions, keep the frequent ones, and regroup the
+baskets under them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.kernels import grow_item_sets
 from tillhouse.session import checkpoint, stage
 
-_ITEM_SETS = "items array<bigint>, basket_count bigint"
 
-
-def frequent_sets(contents: DataFrame, min_count: int, baskets_in_memory: int = 200_000) -> DataFrame:
+def frequent_sets(contents: DataFrame, min_count: int) -> DataFrame:
     """`(items, basket_count)` for every set of items that at least `min_count` baskets hold.
 
     `contents` has one row per distinct `(basket, item)`. The items of a set come in no fixed order.
     """
     contents = contents.select(F.array().cast("array<bigint>").alias("items"), "basket", "item")
-    is_common = F.col("basket_count") > baskets_in_memory
     found = []
     while True:
         counts = contents.groupBy("items", "item").agg(F.count("*").alias("basket_count"))
         frequent = stage(counts.where(F.col("basket_count") >= min_count))
         found.append(frequent.selectExpr("array_append(items, item) AS items", "basket_count"))
-        is_last_pass = frequent.where(is_common).isEmpty()
-
-        baskets = _gather(lookup(contents, frequent, ["items", "item"], "inner"))
-        branches = _branches(baskets if is_last_pass else checkpoint(baskets))
-        small = branches.where(~is_common).groupBy("items")
-        found.append(small.applyInArrow(lambda holders: grow_item_sets(holders, min_count), _ITEM_SETS))
-        if is_last_pass:
+        baskets = checkpoint(_gather(lookup(contents, frequent, ["items", "item"], "inner")))
+        if baskets.isEmpty():
             return union_all(found)
         # These rows are not stored: they stream from the baskets into a partial count and a filtering join.
-        contents = branches.where(is_common).select("items", "basket", F.explode("rest").alias("item"))
+        contents = _branches(baskets)
 
 
 def _gather(contents: DataFrame) -> DataFrame:
@@ -45,17 +36,12 @@ def _gather(contents: DataFrame) -> DataFrame:
     Infrequent items are gone by now, which bounds even a basket that holds the whole catalogue.
     """
     ranked = F.sort_array(F.collect_list(F.struct("basket_count", "item")))
-    return contents.groupBy("items", "basket").agg(ranked.alias("ranked")).where(F.size("ranked") > 1)
+    return contents.groupBy("items", "basket").agg(ranked["item"].alias("held")).where(F.size("held") > 1)
 
 
 def _branches(baskets: DataFrame) -> DataFrame:
-    """Extend `items` by each item of a basket in turn, keeping those after it as the `rest` to try next."""
-    heads = baskets.selectExpr(
-        "items", "basket", "ranked.item AS held", "posexplode(slice(ranked, 1, size(ranked) - 1)) AS (position, head)"
-    )
+    """Extend `items` by each item of a basket in turn, with each of those after it as the `item` to try next."""
+    heads = baskets.selectExpr("*", "posexplode(held) AS (position, head)")
     return heads.selectExpr(
-        "array_append(items, head.item) AS items",
-        "head.basket_count",
-        "basket",
-        "slice(held, position + 2, size(held)) AS rest",
+        "array_append(items, head) AS items", "basket", "explode(slice(held, position + 2, size(held))) AS item"
     )

@@ -1,11 +1,10 @@
-"""The two steps that run inside tasks, each on a piece of data whose size Spark has bounded."""
+"""The step of the component search that runs inside tasks, on a bounded number of links at a time."""
 
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the job, so executors need no copy of the package.
@@ -34,27 +33,3 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
             root = root[root]
     is_leaf = nodes != nodes[root]
     return pa.record_batch({"node": nodes[is_leaf], "root": nodes[root][is_leaf]})
-
-
-def grow_item_sets(baskets: pa.Table, min_count: int) -> pa.Table:
-    """All frequent extensions of one `items` prefix, given the `rest` of every basket that holds it."""
-    rest = baskets["rest"].combine_chunks()
-    items, rows = rest.flatten().to_numpy(), pc.list_parent_indices(rest).to_numpy()
-    by_item = np.argsort(items, kind="stable")
-    holders = []
-    for item, start, count in zip(*np.unique(items[by_item], return_index=True, return_counts=True), strict=True):
-        if count >= min_count:
-            holds = np.zeros(len(rest), dtype=bool)
-            holds[rows[by_item[start : start + count]]] = True
-            holders.append((int(item), int.from_bytes(np.packbits(holds).tobytes())))
-
-    sets, counts = [], []
-    pending = [(baskets["items"][0].as_py(), sorted(holders, key=lambda holder: holder[1].bit_count()))]
-    while pending:
-        prefix, extensions = pending.pop()
-        for position, (item, bits) in enumerate(extensions):
-            sets.append([*prefix, item])
-            counts.append(bits.bit_count())
-            shared = ((other, bits & other_bits) for other, other_bits in extensions[position + 1 :])
-            pending.append((sets[-1], [(other, both) for other, both in shared if both.bit_count() >= min_count]))
-    return pa.table({"items": pa.array(sets, pa.list_(pa.int64())), "basket_count": pa.array(counts, pa.int64())})
