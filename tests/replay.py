@@ -15,28 +15,35 @@ def md5(*values) -> str:
 
 
 def batches(entity: Entity, log: list[dict]) -> Iterator[tuple[datetime, list[dict]]]:
-    """Each batch with its last usable change per key, in arrival order."""
+    """Each batch with its last change per key, and each change that has nothing to match on, in arrival order."""
     netted = defaultdict(dict)
     for change in sorted(log, key=lambda change: [change[name] for name in ARRIVAL]):
         key = tuple(change[name] for name in entity.bronze_key)
-        if None not in key and change["change_action"] in ("DELETE", "INSERT", "UPDATE"):
+        if key[0] is None:
+            key = tuple(change[name] for name in ARRIVAL)
+        if change["change_action"] in ("DELETE", "INSERT", "UPDATE"):
             netted[change["batch_ts"]].pop(key, None)
             netted[change["batch_ts"]][key] = change
     return ((moment, list(changes.values())) for moment, changes in netted.items())
 
 
+def with_key(rows: list[dict], column: str, value: int | None) -> list[dict]:
+    """The rows that SQL's `=` would match."""
+    return [row for row in rows if value is not None and row[column] == value]
+
+
 def old_dimension_merges(entity: Entity, silver: list[dict], gold: list[dict], log: list[dict]) -> None:
     """Apply a customer or store log to both tables in place, as the old warehouse does."""
     [key] = entity.key
     for moment, changes in batches(entity, log):
         for change in changes:
-            rows = [row for row in silver if row[key] == change[entity.bronze_key[0]]]
+            rows = with_key(silver, key, change[entity.bronze_key[0]])
             values = {name: change[origin] for name, origin in entity.renamed.items()}
             values |= _old_hashes(entity, change, inserting=not rows)
             if not _merge_into_silver(silver, rows, change, values):
                 continue
             deleted = change["change_action"] == "DELETE"
-            current = [row for row in gold if row[key] == values[key] and row["current_flag"]]
+            current = [row for row in with_key(gold, key, values[key]) if row["current_flag"]]
             for row in current:
                 if deleted or row["attribute_hash"] != values["attribute_hash"]:
                     row.update(to_dt=moment, current_flag=False)
@@ -47,7 +54,10 @@ def old_dimension_merges(entity: Entity, silver: list[dict], gold: list[dict], l
 def old_sales_merges(silver: list[dict], fact: list[dict], log: list[dict]) -> None:
     """Apply the sales log to both tables in place, matching by ticket as the old warehouse does."""
     for _, changes in batches(SALES, log):
-        for ticket in {change["ss_ticket_number"] for change in changes}:
+        for change in changes:
+            if change["ss_ticket_number"] is None and _merge_into_silver(silver, [], change, _line(change)):
+                fact.append(_fact_row(silver[-1]))
+        for ticket in {change["ss_ticket_number"] for change in changes} - {None}:
             own = [change for change in changes if change["ss_ticket_number"] == ticket]
             rows = [row for row in silver if row["ticket_number"] == ticket]
             altered = [

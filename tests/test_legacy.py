@@ -1,12 +1,14 @@
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.replay import old_dimension_merges, old_sales_merges
-from tests.support import Sql, bag, read_input, records
+from tests.support import Sql, bag, insert, read_input, records, write_input
 from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE
 from tillhouse.plans.layers import Loaded, Refreshed
-from tillhouse.plans.legacy import migration_differences, refresh_as_written
+from tillhouse.plans.legacy import legacy_tables, migration_differences, refresh_as_written
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -35,8 +37,31 @@ def test_one_pass_equals_running_the_old_merges_batch_by_batch(spark, folder, ol
         assert bag(table.read()) == Counter(tuple(map(row.get, table.schema.columns)) for row in rows)
 
 
-def test_deleted_items_stay_in_the_old_dimension(folder, old_warehouse):
-    Sql(folder).assert_equal(old_warehouse.gold(ITEM).read(), "SELECT * EXCLUDE (is_deleted) FROM ${merge_silver_item}")
+def test_deleted_and_keyless_items_are_in_the_old_dimension(folder, old_warehouse):
+    expected = """
+        SELECT * EXCLUDE (is_deleted) FROM ${merge_silver_item}
+        UNION ALL
+        SELECT
+            i_item_sk, i_item_id, i_product_name, i_category, i_brand, i_color, i_size, i_rec_start_date, i_rec_end_date
+        FROM (SELECT DISTINCT * FROM item_changes WHERE i_item_sk IS NULL AND change_action IN ('INSERT', 'UPDATE'))
+    """
+    Sql(folder).assert_equal(old_warehouse.gold(ITEM).read(), expected)
+
+
+def test_a_null_key_is_inserted_each_time_and_a_line_without_an_item_is_merged_on_its_ticket(
+    spark, empty_dir, tmp_path
+):
+    folder = Path(shutil.copytree(empty_dir, tmp_path / "inputs"))
+    keyless = [insert(day) | {"change_action": action} for day, action in enumerate(("INSERT", "UPDATE", "DELETE"), 1)]
+    write_input(folder, CUSTOMER.log, keyless * 2)
+    lines = [insert(4, ss_ticket_number=1, ss_item_sk=5, ss_quantity=1), insert(5, ss_ticket_number=1, ss_quantity=2)]
+    write_input(folder, SALES.log, keyless + lines)
+
+    silver, versions = legacy_tables(Loaded(spark, str(folder)), CUSTOMER)
+    assert bag(silver.select("customer_id", "is_deleted")) == {(None, False): 2}
+    assert bag(versions.selectExpr("day(from_dt)", "current_flag")) == {(1, True): 1, (2, True): 1}
+    for table in legacy_tables(Loaded(spark, str(folder)), SALES):
+        assert bag(table.select("ticket_number", "item_id", "quantity")) == {(None, None, None): 2, (1, None, 2): 1}
 
 
 def test_migration_differences_compare_the_two_warehouses_row_by_row(spark, folder, old_warehouse):

@@ -13,7 +13,7 @@ from tillhouse.operators.graphs import connected_components, distances
 from tillhouse.operators.item_sets import frequent_sets
 from tillhouse.operators.numbering import BLOCK_SIZE, repeat_rows, running_totals
 from tillhouse.operators.streaks import failure_streaks
-from tillhouse.operators.timelines import attach_as_of, timeline_faults
+from tillhouse.operators.timelines import PERIODS_PER_SLOT, attach_as_of, slotted_periods, timeline_faults
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -75,6 +75,13 @@ def test_as_of_join_picks_the_least_covering_value(spark, chance, versions):
     assert bag(joined) == Counter((key, moment, least(key, moment)) for key, moment in probes)
 
 
+def test_a_far_off_version_does_not_crowd_the_slots(spark):
+    starts = [datetime(1900, 1, 1), *map(hour, range(2000))]
+    versions = [(1, since, until, False, n) for n, (since, until) in enumerate(pairwise(starts))]
+    slots = bag(slotted_periods(frame(spark, VERSIONS, versions), ["id"], "value").select("_slot"))
+    assert slots.total() == len(versions) and max(slots.values()) == PERIODS_PER_SLOT
+
+
 def test_timeline_faults_count_overlaps_and_gaps(spark, versions):
     expected = Counter()
     for key in {version[0] for version in versions}:
@@ -115,8 +122,7 @@ def test_distances_take_the_shortest_way_and_survive_loops(spark):
     assert bag(found) == Counter([(n, 0, n if n < 3 else n - 1) for n in range(13)] + [(21, 21, 0)])
 
 
-@pytest.mark.parametrize("baskets_in_memory", [12, 1000])
-def test_frequent_sets_are_exact_beside_a_basket_of_everything(spark, chance, baskets_in_memory):
+def test_frequent_sets_are_exact_beside_a_basket_of_everything(spark, chance):
     baskets = [set(chance.choices(range(9), weights=range(9, 0, -1), k=chance.randrange(1, 8))) for _ in range(80)]
     baskets += [{item} for item in range(100, 700) for _ in range(3)] + [set(range(700))]
     candidates = [
@@ -127,6 +133,6 @@ def test_frequent_sets_are_exact_beside_a_basket_of_everything(spark, chance, ba
     contents = frame(
         spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items]
     )
-    found = frequent_sets(contents, 4, baskets_in_memory).collect()
+    found = frequent_sets(contents, 4).collect()
     expected = [(items, count) for items, count in counts.items() if count >= 4]
     assert sorted((tuple(sorted(items)), count) for items, count in found) == sorted(expected)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
@@ -22,12 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
 
 def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key occurs in `other`. Repeats in `other` are folded before they are shuffled."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_semi")
+    return _filter_by_keys(rows.where(" AND ".join(f"{name} IS NOT NULL" for name in on)), other, on, "=", "left_semi")
+
+
+def matching_nulls_too(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """Like `matching`, but null equals null."""
+    return _filter_by_keys(rows, other, on, "<=>", "left_semi")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key is null or does not occur in `other`."""
-    return lookup(rows, other.selectExpr(*on).distinct(), on, "left_anti")
+    return _filter_by_keys(rows, other, on, "=", "left_anti")
 
 
 def flag_matching(rows: DataFrame, other: DataFrame, on: list[str], flag: str) -> DataFrame:
@@ -41,5 +47,12 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)
 
 
+def _filter_by_keys(rows: DataFrame, other: DataFrame, on: list[str], equals: str, how: str) -> DataFrame:
+    """Hide the key as `lookup` does, but inside the condition, so that later filters on it still reach the scan."""
+    keys = other.selectExpr(*(f"{name} AS _other_{name}" for name in on)).distinct()
+    same_key = " AND ".join(f"least({name}, NULL) {equals} least(_other_{name}, NULL)" for name in on)
+    return rows.join(keys, F.expr(same_key), how)
+
+
 def _with_opaque_key(rows: DataFrame, key: list[str], columns: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*(f"greatest({name}, NULL) AS {name}" if name in key else name for name in columns))

@@ -13,28 +13,40 @@ from tillhouse.functions.clock import timestamp_literal
 from tillhouse.operators.joins import lookup
 from tillhouse.session import stage
 
-# About how many periods a row is compared with in a point-in-time join.
+# The most periods that a row is compared with in a point-in-time join.
 PERIODS_PER_SLOT = 16
 
 
-def attach_as_of(rows: DataFrame, versions: DataFrame, key: list[str], moment: str, value: str) -> DataFrame:
+def attach_as_of(
+    rows: DataFrame, versions: DataFrame, key: list[str], moment: str, value: str, *, known_keys_only: bool = False
+) -> DataFrame:
     """Give each row the least non-null `value` among its key's versions that cover `moment`, else null.
 
-    Joining on the key alone would pair every row of a busy key with every version of it. Instead a
-    key with many versions has its history cut into time slots, and the slot joins as part of the key.
+    Joining on the key alone would pair every row of a busy key with every version of it. Instead a key's
+    history is cut into slots of equally many periods. A row finds its slot by binary search, and the slot
+    joins as part of the key. With `known_keys_only`, rows whose key has no version at all are left out.
     """
-    periods = stage(_disjoint_periods(versions, key, value))
-    span = (F.max("_since") - F.min("_since")).cast("bigint")
-    slot_seconds = F.floor(span * PERIODS_PER_SLOT / F.count("*")) + 1
-    grid = F.struct(F.min("_since").alias("start"), F.max("_since").alias("end"), slot_seconds.alias("step"))
-    grids = periods.where(F.col("_number") > PERIODS_PER_SLOT).groupBy(*key).agg(grid.alias("_grid"))
-
-    slots = F.explode(F.sequence(_slot("_since"), _slot("_until")))
-    slotted = lookup(periods, grids, key).select(*key, slots.alias("_slot"), "_since", "_until", value).alias("period")
-    probes = lookup(rows, grids, key).withColumn("_slot", _slot(moment)).drop("_grid").alias("row")
+    periods = stage(slotted_periods(versions, key, value))
+    openings = periods.where("_opens_slot").select(*key, "_since")
+    if known_keys_only:
+        openings = openings.unionByName(versions.select(*key), allowMissingColumns=True)
+    grids = openings.groupBy(*key).agg(F.sort_array(F.collect_list("_since")).alias("_grid"))
+
+    probes = lookup(rows, grids, key, "inner" if known_keys_only else "left").withColumn("_slot", F.lit(0))
+    for power in reversed(range((periods.agg(F.max("_slot")).first()[0] or 0).bit_length())):
+        further = f"_slot + {2**power}"
+        probes = probes.withColumn("_slot", F.expr(f"IF(get(_grid, {further} - 1) <= {moment}, {further}, _slot)"))
     same_slot = [F.col(f"row.{column}") == F.col(f"period.{column}") for column in (*key, "_slot")]
     covers = [F.col("_since") <= F.col(moment), F.col(moment) < F.col("_until")]
-    return probes.join(slotted, same_slot + covers, "left").select(*(f"row.{name}" for name in rows.columns), value)
+    joined = probes.drop("_grid").alias("row").join(periods.alias("period"), same_slot + covers, "left")
+    return joined.select(*(f"row.{name}" for name in rows.columns), value)
+
+
+def slotted_periods(versions: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Each key's disjoint periods with their `_slot`, from 0. `_opens_slot` marks the first of every later slot."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("_number")) - 1
+    slots = {"_slot": (rank / PERIODS_PER_SLOT).cast("int"), "_opens_slot": (rank > 0) & (rank % PERIODS_PER_SLOT == 0)}
+    return _disjoint_periods(versions, key, value).withColumns(slots).drop("_number")
 
 
 def timeline_faults(versions: DataFrame, key: list[str]) -> DataFrame:

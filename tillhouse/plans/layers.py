@@ -57,13 +57,18 @@ def to_silver(entity: Entity, bronze: DataFrame) -> DataFrame:
     return entity.project(bronze.where(entity.quality_rule), is_deleted="false")
 
 
-def to_silver_changes(entity: Entity, log: DataFrame, *kept: str) -> DataFrame:
-    """Restate the usable rows of a bronze change log as silver rows that take effect at their `batch_ts`.
+def to_silver_changes(entity: Entity, log: DataFrame) -> DataFrame:
+    """The usable rows of a bronze change log, restated as by `restate_changes`."""
+    return restate_changes(entity, usable(log, entity.bronze_key))
+
+
+def restate_changes(entity: Entity, log: DataFrame, *kept: str) -> DataFrame:
+    """Restate the rows of a bronze change log as silver rows that take effect at their `batch_ts`.
 
     A row that no longer meets the quality rule counts as a delete, as a reload would drop it too.
     """
     is_deleted = f"change_action = 'DELETE' OR ({entity.quality_rule}) IS NOT TRUE"
-    return entity.project(usable(log, entity.bronze_key), is_deleted, *ARRIVAL, "batch_ts AS effective_ts", *kept)
+    return entity.project(log, is_deleted, *ARRIVAL, "batch_ts AS effective_ts", *kept)
 
 
 def to_dimension(entity: Entity, silver: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ class Loaded:
     def gold(self, entity: Entity) -> DataFrame:
         if entity is not SALES:
             return to_dimension(entity, self.silver(entity))
-        return to_fact(with_parents(self.silver(SALES), self.parents()))
+        return fact_of(self)
 
     def parents(self) -> Parents:
         """The keys that the silver sales still have to be checked against."""
@@ -138,7 +143,7 @@ class Refreshed:
 
     def gold(self, entity: Entity) -> DataFrame:
         if entity is SALES:
-            return to_fact(with_parents(self.silver(SALES), self.parents()))
+            return fact_of(self)
         if entity.valid_from:
             return merge_versions(self.loaded.gold(entity), to_steps(self._changes(entity), entity.key), entity.key)
         return to_dimension(entity, self.silver(entity))
@@ -159,3 +164,9 @@ class Refreshed:
 
     def _changes(self, entity: Entity) -> DataFrame:
         return to_silver_changes(entity, self.loaded.inputs.read(entity.log))
+
+
+def fact_of(tables: Loaded | Refreshed, unchecked: Entity | None = None) -> DataFrame:
+    """The fact. A caller that inner-joins a dimension anyway can leave the check for that parent to its join."""
+    parents = {entity: keys for entity, keys in tables.parents().items() if entity is not unchecked}
+    return to_fact(with_parents(tables.silver(SALES), parents))

@@ -7,9 +7,10 @@ Its merges differ from ours in these ways:
 - Deleted items stay in the item dimension.
 - Sales are matched by ticket alone, so a change overwrites or deletes every line of its ticket.
 - Changed sales are neither validated nor checked for parents, and their date is not stored.
+- A change without a key, or a sale without a ticket, matches nothing. Unless it is a delete, it is inserted.
 
-Where those merges are ambiguous or would abort, ours apply: the last change in a batch wins, changes
-without a key are ignored, and unreadable times are null.
+Where those merges are ambiguous or would abort, ours apply: the last change in a batch wins, a change that
+is delivered twice counts once, and unreadable times are null.
 """
 
 from dataclasses import replace
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import total
 from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE, Entity
-from tillhouse.operators.changes import ARRIVAL, last_change
+from tillhouse.operators.changes import ARRIVAL, has_known_action, last_change
 from tillhouse.operators.joins import flag_matching, lookup, matching, not_matching, union_all
 from tillhouse.operators.merge import Update, from_source, merge_rows
 from tillhouse.operators.soft_delete import (
@@ -32,9 +33,9 @@ from tillhouse.operators.soft_delete import (
     to_steps,
 )
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.layers import Loaded, Parents, Refreshed, to_dimension, to_fact, to_silver_changes, with_parents
+from tillhouse.plans.layers import Loaded, Parents, Refreshed, restate_changes, to_dimension, to_fact, with_parents
 from tillhouse.plans.summaries import live_totals
-from tillhouse.session import checkpoint, concurrently, stage
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 # The fingerprint inputs that the old merges exchange: first when inserting, then when updating.
@@ -49,9 +50,26 @@ _TICKET = ["ticket_number"]
 
 def legacy_tables(loaded: Loaded, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """An entity's silver and gold table after the old merges have run once per batch of its log."""
-    if entity is SALES:
-        return _sales_tables(loaded)
-    return _versioned_tables(loaded, entity) if entity.valid_from else _item_tables(loaded)
+    changes, matched_on = _changes(loaded, entity), F.col(entity.key[0])
+    merge = _sales_tables if entity is SALES else _versioned_tables if entity.valid_from else _item_tables
+    silver, gold = merge(loaded, entity, changes.where(matched_on.isNotNull()))
+
+    keyless = live(changes.where(matched_on.isNull())).distinct()
+    if entity.valid_from:
+        opened = {"attribute_hash": F.col("insert_hash"), "from_dt": F.col("effective_ts"), "current_flag": F.lit(True)}
+        keyless = keyless.withColumns(opened)
+    in_gold = to_fact(keyless) if entity is SALES else entity.gold.pad(keyless)
+    return silver.unionByName(entity.silver.pad(keyless)), gold.unionByName(in_gold)
+
+
+def _changes(loaded: Loaded, entity: Entity) -> DataFrame:
+    """An entity's log as the old merges read it: filtered by action alone."""
+    log = loaded.inputs.read(entity.log).where(has_known_action())
+    if entity not in FINGERPRINT_SWAPS:
+        return restate_changes(replace(entity, quality_rule="true"), log).drop("ss_sold_date")
+    on_insert, on_update = _recipes(entity)
+    log = log.withColumn("insert_hash", on_insert.attribute_hash())
+    return restate_changes(replace(on_update, quality_rule="true"), log, "insert_hash")
 
 
 def _recipes(entity: Entity) -> list[Entity]:
@@ -62,14 +80,11 @@ def _recipes(entity: Entity) -> list[Entity]:
     ]
 
 
-def _versioned_tables(loaded: Loaded, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    on_insert, on_update = _recipes(entity)
+def _versioned_tables(loaded: Loaded, entity: Entity, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     silver = checkpoint(loaded.silver(entity))
-    log = loaded.inputs.read(entity.log).withColumn("insert_hash", on_insert.attribute_hash())
-    changes = to_silver_changes(on_update, log, "insert_hash")
     steps = classify_steps(silver, to_steps(changes, entity.key), entity.key)
     stored_hash = F.when(F.col("change_kind") == "insert", F.col("insert_hash")).otherwise(F.col("attribute_hash"))
-    steps = checkpoint(steps.withColumn("attribute_hash", stored_hash).drop("change_kind", "row_count"))
+    steps = checkpoint(steps.withColumn("attribute_hash", stored_hash).drop("change_kind"))
     feed = checkpoint(effective(classify_steps(silver, steps, entity.key)))
 
     dimension = to_dimension(entity, silver)
@@ -96,17 +111,14 @@ def _close_without_reopening(dimension: DataFrame, feed: DataFrame, key: list[st
     return steps.withColumn("is_deleted", closed)
 
 
-def _item_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
-    steps = to_steps(to_silver_changes(ITEM, loaded.inputs.read(ITEM.log)), ITEM.key)
-    silver = checkpoint(merge_soft_delete(loaded.silver(ITEM), steps, ITEM.key))
+def _item_tables(loaded: Loaded, entity: Entity, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    silver = checkpoint(merge_soft_delete(loaded.silver(entity), to_steps(changes, entity.key), entity.key))
     return silver, silver.drop("is_deleted")
 
 
-def _sales_tables(loaded: Loaded) -> tuple[DataFrame, DataFrame]:
-    changes = to_silver_changes(replace(SALES, quality_rule="true"), loaded.inputs.read(SALES.log))
-    line_steps = checkpoint(to_steps(changes.drop("ss_sold_date"), SALES.key))
-    lines = stage(flag_matching(loaded.silver(SALES), line_steps, _TICKET, "is_touched"))
-    touched, untouched = (lines.where(side).drop("is_touched") for side in ("is_touched", "NOT is_touched"))
+def _sales_tables(loaded: Loaded, entity: Entity, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    line_steps = checkpoint(to_steps(changes, entity.key))
+    touched, untouched = (side(loaded.silver(entity), line_steps, _TICKET) for side in (matching, not_matching))
     silver, fact = _merge_by_ticket(checkpoint(touched), line_steps, loaded.parents())
     return untouched.unionByName(silver), to_fact(with_parents(untouched, loaded.parents())).unionByName(fact)
 
@@ -137,9 +149,8 @@ def refresh_as_written(spark: SparkSession, data_dir: str, root: str | None = No
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
 
     def store(entity: Entity) -> None:
-        size = loaded.inputs.size(entity.source)
         writes = zip((warehouse.silver(entity), warehouse.gold(entity)), legacy_tables(loaded, entity), strict=True)
-        concurrently(spark, (partial(table.replace, rows, size=size) for table, rows in writes))
+        concurrently(spark, (partial(table.replace, rows) for table, rows in writes))
 
     concurrently(spark, (partial(store, entity) for entity in ENTITIES))
     return live_totals(warehouse)

@@ -12,14 +12,14 @@ from tillhouse.model.entities import CUSTOMER, SALES, STORE, Entity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import attach_as_of
 from tillhouse.operators.versions import valid_at
-from tillhouse.plans.layers import Refreshed
+from tillhouse.plans.layers import Refreshed, fact_of
 
 
 def with_customer_version(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each sale with the customer version that was valid when it was sold. Of several, the least by hash wins."""
+    """Each known customer's sale with the version that was valid when it was sold. Of several, the least hash wins."""
     lines = fact.select("ticket_number", "item_id", "customer_id", "sold_at", "paid_amount")
     versions = customers.withColumn("version", F.struct("attribute_hash", "from_dt", "preferred_cust_flag"))
-    return attach_as_of(lines, versions, CUSTOMER.key, "sold_at", "version").select(
+    return attach_as_of(lines, versions, CUSTOMER.key, "sold_at", "version", known_keys_only=True).select(
         *lines.columns, "version.from_dt", "version.attribute_hash", "version.preferred_cust_flag"
     )
 
@@ -35,8 +35,9 @@ def with_version_counts(fact: DataFrame, dimensions: Mapping[Entity, DataFrame])
 
 def restate_by_state(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Takings by the state that the store was in at the time of sale and the state that it is in now."""
+    lines = fact.select("store_id", "sold_at", "paid_amount")
     then = (
-        attach_as_of(fact.select("store_id", "sold_at", "paid_amount"), stores, STORE.key, "sold_at", "store_state")
+        attach_as_of(lines, stores, STORE.key, "sold_at", "store_state", known_keys_only=True)
         .groupBy("store_id", F.col("store_state").alias("state_then"))
         .agg(F.count("*").alias("lines"), F.sum("paid_amount").alias("paid"))
     )
@@ -55,10 +56,10 @@ def dim_customer_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-0
 def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every sale the customer version that was valid when it was sold."""
     refreshed = Refreshed(spark, data_dir)
-    return with_customer_version(refreshed.gold(SALES), refreshed.gold(CUSTOMER))
+    return with_customer_version(fact_of(refreshed, unchecked=CUSTOMER), refreshed.gold(CUSTOMER))
 
 
 def state_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how takings move between states when stores are counted where they are now."""
     refreshed = Refreshed(spark, data_dir)
-    return restate_by_state(refreshed.gold(SALES), refreshed.gold(STORE))
+    return restate_by_state(fact_of(refreshed, unchecked=STORE), refreshed.gold(STORE))

@@ -7,7 +7,7 @@ from tillhouse.functions.totals import money_total, total
 from tillhouse.model.entities import ITEM, SALES
 from tillhouse.model.schemas import MONEY_TOTAL
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.plans.layers import Loaded
+from tillhouse.plans.layers import Loaded, fact_of
 from tillhouse.session import checkpoint
 
 
@@ -17,8 +17,8 @@ def dated(fact: DataFrame) -> DataFrame:
 
 
 def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each item's category. An item that was loaded with several gets the least."""
-    return lookup(rows, items.groupBy("item_id").agg(F.min("category").alias("category")), ["item_id"])
+    """The rows of known items, with their category. An item that was loaded with several gets the least."""
+    return lookup(rows, items.groupBy("item_id").agg(F.min("category").alias("category")), ["item_id"], "inner")
 
 
 def calendar_rollup(fact: DataFrame, items: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _paid_total() -> Column:
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by year, month and item category, with subtotals and a grand total."""
     loaded = Loaded(spark, data_dir)
-    return calendar_rollup(loaded.gold(SALES), loaded.gold(ITEM))
+    return calendar_rollup(fact_of(loaded, unchecked=ITEM), loaded.gold(ITEM))
 
 
 def store_daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
