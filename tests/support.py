@@ -1,5 +1,6 @@
 """Helpers for building small frames and for comparing Spark results with SQL."""
 
+import random
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from tillhouse.definitions import expand
 from tillhouse.model.schemas import TableSchema
 
+DELIVERIES = 4
+
 
 def frame(spark: SparkSession, schema: str | TableSchema, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A DataFrame from tuples or from dicts, in which a missing column is null."""
@@ -39,6 +42,13 @@ def insert(day: int, **values) -> dict:
     return {"change_seq": day, "change_action": "INSERT", "batch_ts": datetime(2025, 1, day), **values}
 
 
+def deliveries(rows: list[dict], time_column: str, in_order: bool) -> list[list[dict]]:
+    """The rows in `DELIVERIES` overlapping portions: by time, or in any order."""
+    rows = sorted(rows, key=lambda row: row[time_column]) if in_order else random.Random(3).sample(rows, len(rows))
+    size = len(rows) // DELIVERIES + 1
+    return [rows[max(start - 5, 0) : start + size] for start in range(0, DELIVERIES * size, size)]
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -6,7 +6,7 @@ import pytest
 from tests.support import Sql, insert, write_input
 from tillhouse.cli import main
 from tillhouse.model.entities import CUSTOMER, ITEM, SALES
-from tillhouse.session import concurrently, shared_folder
+from tillhouse.session import concurrently, shared_folder, staging
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -35,9 +35,9 @@ def test_operating_a_warehouse(spark, tmp_path, capsys):
     run("backup", backup, "--table", "gold/dim_item")
     Warehouse(spark, root).gold(ITEM).clear()
     run("restore", backup, "--table", "gold/dim_item")
-    run("compact")
+    assert "gold/dim_item" in run("compact")
     assert "[2]" in run("sql", "SELECT collect_list(item_id) FROM gold_dim_item")
-    assert "dim_item" in run("unused", "--keep-versions", "1")
+    assert "wide_sales" in run("publish")
 
 
 def test_sales_by_hand_need_a_known_customer(spark, tmp_path):
@@ -74,3 +74,10 @@ def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_rows_staged_for_a_step_are_released_after_it(spark):
+    with staging(spark) as stage:
+        [file] = stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path.from_uri(file).exists()
+    assert not Path.from_uri(file).parent.exists()

@@ -8,7 +8,6 @@ from tillhouse.operators.soft_delete import (
     apply_classified,
     classify_steps,
     merge_soft_delete,
-    surviving_rows,
     to_steps,
 )
 from tillhouse.operators.versions import merge_versions
@@ -65,7 +64,6 @@ def test_soft_delete_merge_and_its_change_kinds(spark):
 
     classified = classify_steps(table, steps, KEY)
     assert bag(apply_classified(table, classified, KEY)) == expected
-    assert sorted(surviving_rows(classified, KEY).select(*KEY).collect()) == [(2,), (2,), (3,)]
     kinds = dict(classified.select("change_seq", "change_kind").collect())
     altering = {1: "delete", 3: "update", 4: "revive", 9: "insert", 8: "update", 10: "delete"}
     assert kinds == altering | dict.fromkeys([2, 5, 7])

@@ -10,8 +10,12 @@ from tillhouse.model.entities import ITEM, SALES
 from tillhouse.operators.joins import flag_matching, matching, not_matching
 from tillhouse.operators.merge import Update, merge_rows
 from tillhouse.plans.layers import Loaded, Refreshed
+from tillhouse.plans.load import load_fact, load_warehouse
 from tillhouse.reports.lookups import newest_customers, ticket_lookup
-from tillhouse.reports.sales import best_sellers, store_hourly_traffic
+from tillhouse.reports.sales import best_sellers, sales_calendar_rollup, store_hourly_traffic
+from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +80,20 @@ def test_rankings_are_cut_before_the_shuffle(spark, data_dir, plan):
     assert "TakeOrderedAndProject" in plan(newest_customers(spark, data_dir))
     ranking = best_sellers(loaded.gold(SALES), loaded.gold(ITEM), 10)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan(ranking, "simple"))
+
+
+def test_a_filter_on_a_parent_key_is_pushed_through_the_star_joins(spark, data_dir, plan):
+    assert "EqualTo(ss_customer_sk,7)" in plan(Loaded(spark, data_dir).gold(SALES).where("customer_id = 7"))
+
+
+def test_the_rollup_joins_the_items_once(spark, data_dir, plan):
+    assert plan(sales_calendar_rollup(spark, data_dir)).count("ReadSchema: struct<i_item_sk") == 1
+
+
+def test_the_fact_and_its_waiting_list_come_from_one_scan_of_silver(spark, awkward_dir, monkeypatch, plan):
+    warehouse, written = Warehouse(spark), []
+    load_warehouse(warehouse, Inputs(spark, awkward_dir))
+    for method in ("replace", "replace_split", "append"):
+        monkeypatch.setattr(Table, method, lambda table, rows, *_: written.append(plan(rows)))
+    load_fact(warehouse)
+    assert [text.count("ReadSchema: struct<ticket_number") for text in written] == [1]

@@ -5,26 +5,26 @@ from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_inputs import BATCHES
-from tests.support import Sql, insert, read_input, records, write_input
+from tests.support import DELIVERIES, Sql, bag, deliveries, insert, read_input, records, write_input
+from tillhouse import commands
 from tillhouse.audits.runs import cycle_latency, skip_causes
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE
 from tillhouse.plans.capture import sync_bronze
 from tillhouse.plans.layers import Loaded
-from tillhouse.plans.load import create_warehouse, load_warehouse
-from tillhouse.plans.merges import merge_bronze, scd2_dim_store
+from tillhouse.plans.load import create_warehouse, load_warehouse, rebuild_warehouse
+from tillhouse.plans.merges import merge_bronze, merge_fact, scd2_dim_store
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import KeyRanges
 from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 from tillhouse.streaming.follow import suspend
 from tillhouse.streaming.refresh import Refresh, continuous_refresh
 from tillhouse.streaming.run_log import GOLD_STEPS
+from tillhouse.streaming.wide_sales import publish
 
-# Splits even the tiny test tables into several partitions.
-FINE = KeyRanges(width=2, partition_bytes=1, max_partitions=3)
 GOLD_SQL = {
     CUSTOMER: "scd2_dim_customer", ITEM: "scd1_dim_item", STORE: "scd2_dim_store", SALES: "merge_fact_store_sales"
 }
@@ -34,7 +34,7 @@ GOLD_SQL = {
 def templates(spark, awkward_dir, tmp_path_factory) -> Path:
     """A loaded and a blank warehouse, of which each test gets its own copy."""
     folder = tmp_path_factory.mktemp("templates")
-    load_warehouse(Warehouse(spark, str(folder / "loaded"), FINE), Inputs(spark, awkward_dir))
+    load_warehouse(Warehouse(spark, str(folder / "loaded")), Inputs(spark, awkward_dir))
     create_warehouse(Warehouse(spark, str(folder / "blank")))
     return folder
 
@@ -75,6 +75,15 @@ def sale(day: int, ticket: int, store: int = 1) -> dict:
     return insert(day, **keys, ss_quantity=1, ss_sales_price=Decimal(2))
 
 
+def deliver_parents(logs: Path) -> None:
+    for entity in DIMENSIONS:
+        write_input(logs, entity.log, [insert(1, **{entity.bronze_key[0]: 1})])
+
+
+def fact_tickets(warehouse: Warehouse) -> list[int]:
+    return sorted(row["ticket_number"] for row in records(warehouse.gold(SALES).read()))
+
+
 def test_the_result_does_not_depend_on_how_the_logs_are_cut(warehouse, awkward_dir, tmp_path):
     # Sales run ahead of their parents, and each delivery repeats some earlier rows.
     cuts = [
@@ -96,6 +105,28 @@ def test_the_result_does_not_depend_on_how_the_logs_are_cut(warehouse, awkward_d
     assert versions(warehouse) == before
 
 
+def test_logs_shuffled_row_by_row_give_the_same_tables(warehouse, awkward_dir, tmp_path):
+    portions = {entity: deliveries(read_input(awkward_dir, entity.log), "batch_ts", False) for entity in ENTITIES}
+    for number in range(DELIVERIES):
+        for entity in ENTITIES:
+            write_input(tmp_path, entity.log, portions[entity][number])
+        refresh(warehouse, tmp_path)
+        if number == 1:
+            commands.compact(warehouse)
+    assert_refreshed(warehouse, awkward_dir)
+
+
+def test_a_store_deleted_in_the_batch_of_its_insert_takes_its_sales_out_again(blank, tmp_path):
+    deliver_parents(tmp_path)
+    write_input(tmp_path, SALES.log, [sale(1, ticket=1)])
+    tables = (blank.silver(STORE), blank.gold(STORE), blank.gold(SALES))
+    same_batch = insert(1, s_store_sk=1) | {"change_seq": 2}
+    for action, rows in ((None, 1), ("DELETE", 0), ("INSERT", 1)):
+        write_input(tmp_path, STORE.log, [same_batch | {"change_action": action}] if action else [])
+        refresh(blank, tmp_path)
+        assert [table.read().count() for table in tables] == [rows] * 3
+
+
 def test_a_crash_before_any_commit_loses_and_repeats_nothing(warehouse, awkward_dir, crash_before_commit):
     for path in ("_journal", "/silver/", "/gold/dim_", "waiting_lines", "/gold/fact_", "task_runs"):
         with crash_before_commit(path), pytest.raises(StreamingQueryException, match="power cut"):
@@ -120,20 +151,82 @@ def test_a_stop_and_its_retry_are_in_the_run_log(blank, tmp_path):
     assert skip_causes(log).select("cause_task", "hops").collect() == [(GOLD_STEPS[STORE], 1)]
 
 
-def test_a_new_ticket_rewrites_nothing_and_a_correction_only_its_partition(warehouse, tmp_path):
-    tables = (warehouse.silver(SALES), warehouse.gold(SALES))
-    loaded = [table.version for table in tables]
-    write_input(tmp_path, SALES.log, [sale(1, ticket=600)])
-    refresh(warehouse, tmp_path)
-    for table, version in zip(tables, loaded, strict=True):
-        removed, added = table.changes_since(version)
-        assert removed is None and added.count() == 1
+def test_scattered_corrections_write_only_their_own_rows(spark, data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_warehouse(warehouse, Inputs(spark, data_dir))
+    lines = Sql(data_dir).rows("""
+        SELECT ticket_number, item_id, max(customer_id), max(store_id) FROM ${gold_fact_store_sales}
+        SEMI JOIN (SELECT ticket_number, item_id FROM ${silver_store_sales} GROUP BY ALL HAVING count(*) = 1)
+        USING (ticket_number, item_id) GROUP BY ALL ORDER BY ALL
+    """)
+    names = ("ss_ticket_number", "ss_item_sk", "ss_customer_sk", "ss_store_sk")
+    corrections = [sale(1, 0) | dict(zip(names, line, strict=True)) for line in lines[:: len(lines) // 20]]
+    write_input(tmp_path, SALES.log, [row | {"change_seq": n, "ss_quantity": 777} for n, row in enumerate(corrections)])
 
-    write_input(tmp_path, SALES.log, [sale(2, ticket=600) | {"ss_quantity": 5}])
+    loaded = set(Path(warehouse.root).rglob("part-*.parquet"))
     refresh(warehouse, tmp_path)
-    for table, version in zip(tables, loaded, strict=True):
-        assert table.parts_changed_since(version) == {0}
-        assert table.read().where("ticket_number = 600").select("quantity").collect() == [(5,)]
+    for table in (warehouse.journal(SALES), warehouse.silver(SALES), warehouse.gold(SALES)):
+        written = set(Path(table.path).rglob("part-*.parquet")) - loaded
+        assert sum(pq.read_metadata(file).num_rows for file in written) == 2 * len(corrections)
+        assert table.read().where("quantity = 777").count() == len(corrections)
+
+
+def test_a_new_version_does_not_write_the_settled_ones_again(blank, tmp_path):
+    write_input(tmp_path, STORE.log, [insert(day, s_store_sk=1, s_zip=str(day)) for day in range(1, 21)])
+    refresh(blank, tmp_path)
+    earlier = set(blank.gold(STORE).read().inputFiles())
+    write_input(tmp_path, STORE.log, [insert(21, s_store_sk=1, s_zip="21")])
+    refresh(blank, tmp_path)
+    written = blank.spark.read.parquet(*set(blank.gold(STORE).read().inputFiles()) - earlier)
+    assert sorted(written.select("store_zip").dropna().collect()) == [("20",), ("21",)]
+    assert blank.gold(STORE).read().count() == 21
+
+
+def test_appended_sales_reach_the_fact_beside_outside_changes(blank, tmp_path):
+    deliver_parents(tmp_path)
+    commands.mirror(blank, str(tmp_path))
+    # The delete names the very ticket that the append will take, and is dated far ahead.
+    stray = sale(2, ticket=8) | {"change_action": "DELETE", "batch_ts": datetime(2999, 1, 1)}
+    write_input(tmp_path, SALES.log, [sale(1, ticket=7), stray])
+    commands.add_sales(blank, count=2, real_stores=True, logs=str(tmp_path))
+    refresh(blank, tmp_path)
+    assert fact_tickets(blank) == [7, 8, 9]
+
+
+def test_after_a_rebuild_the_refresh_repeats_no_mirrored_change_and_loses_no_other(blank, tmp_path):
+    write_input(tmp_path, STORE.log, [insert(day, s_store_sk=1, s_zip=str(day)) for day in (1, 3)])
+    commands.mirror(blank, str(tmp_path))
+    rebuild_warehouse(Warehouse(blank.spark, blank.root))
+    late = [insert(2, s_store_sk=1, s_zip="2"), insert(2, s_store_sk=2) | {"change_seq": 9}]
+    write_input(tmp_path, STORE.log, [*late, insert(4, s_store_sk=1, s_zip="4")])
+    refresh(blank, tmp_path)
+    stored = blank.gold(STORE).read().select("store_id", "store_zip", "current_flag")
+    assert sorted(stored.collect()) == [(1, "3", False), (1, "4", True), (2, None, True)]
+
+
+def test_a_restored_fact_regains_the_lines_that_were_admitted_since_its_backup(blank, tmp_path):
+    logs, backup = tmp_path / "logs", str(tmp_path / "backup")
+    deliver_parents(logs)
+    write_input(logs, SALES.log, [sale(1, ticket=1), sale(2, ticket=2, store=2)])
+    refresh(blank, logs)
+    commands.backup(blank, backup, "gold/fact_store_sales")
+    write_input(logs, STORE.log, [insert(3, s_store_sk=2)])
+    refresh(blank, logs)
+    commands.restore(blank, backup, "gold/fact_store_sales")
+    merge_fact(blank)
+    assert fact_tickets(blank) == [1, 2]
+
+
+def test_the_flat_table_survives_a_failed_update_and_is_published_once(spark, blank, tmp_path, crash_before_commit):
+    first = publish(blank)
+    deliver_parents(tmp_path)
+    write_input(tmp_path, SALES.log, [sale(1, ticket=1)])
+    refresh(blank, tmp_path)
+    with crash_before_commit("wide_sales"), pytest.raises(OSError, match="power cut"):
+        publish(blank)
+    assert spark.read.parquet(first).isEmpty()
+    second = publish(blank)
+    assert publish(blank) == second and bag(spark.read.parquet(second).select("ticket_number")) == {(1,): 1}
 
 
 def test_a_running_refresh_admits_a_line_when_its_store_arrives_and_can_be_resumed(spark, blank, tmp_path):
@@ -142,7 +235,7 @@ def test_a_running_refresh_admits_a_line_when_its_store_arrives_and_can_be_resum
         write_input(tmp_path, entity.log, [insert(2, **{entity.bronze_key[0]: 1})])
     write_input(tmp_path, SALES.log, [sale(1, ticket=1), sale(2, ticket=2), sale(3, ticket=3, store=2)])
     suspend(running.run(every="1 second"))
-    assert [row["ticket_number"] for row in records(blank.gold(SALES).read())] == [2]
+    assert fact_tickets(blank) == [2]
 
     query, version = running.run(every="1 second"), blank.gold(SALES).version
     write_input(tmp_path, STORE.log, [insert(4, s_store_sk=2)])
@@ -150,7 +243,7 @@ def test_a_running_refresh_admits_a_line_when_its_store_arrives_and_can_be_resum
     while query.isActive and blank.gold(SALES).version == version and time.monotonic() < deadline:
         time.sleep(0.2)
     suspend(query)
-    assert sorted(row["ticket_number"] for row in records(blank.gold(SALES).read())) == [2, 3]
+    assert fact_tickets(blank) == [2, 3]
     assert blank.waiting_lines().read().isEmpty()
 
 
@@ -175,7 +268,7 @@ def test_snapshots_can_feed_the_refresh(spark, blank, tmp_path):
         folder = tmp_path / f"day_{day}"
         write_input(folder, ITEM.source, [{"i_item_sk": key, "i_color": color} for key, color in items])
         sync_bronze(blank, Loaded(spark, str(folder)), ITEM, datetime(2025, 1, day))
-    refresh(blank, blank.own_logs().folder)
+    Refresh(blank).run()
     assert sorted(blank.bronze(ITEM).read().select("i_item_sk", "i_color").collect()) == snapshots[2]
     assert sorted(blank.gold(ITEM).read().select("item_id", "color").collect()) == snapshots[2]
     assert blank.silver(ITEM).read().where("is_deleted").select("item_id").collect() == [(1,)]

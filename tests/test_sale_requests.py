@@ -5,19 +5,33 @@ from datetime import datetime
 import pytest
 
 from tests.support import Sql, bag, write_input
+from tillhouse import commands
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.plans.sale_requests import (
-    DRAWN_RANGES,
     append_sales_batch,
     generate_store_sales,
     issued_sales,
+    register_new_customers,
     rejected_requests,
     tickets,
 )
 from tillhouse.reports.receipts import TICKETS_PER_PAGE, issue_receipts, receipt_entries, receipt_pages
 from tillhouse.sources.warehouse import Warehouse
 
+# The columns of a made-up sale that are drawn at random, by their least and greatest value.
+EXPECTED_RANGES = {
+    (0, 10): ["ss_ext_discount_amt", "ss_coupon_amt"],
+    (0, 20): ["ss_ext_tax"],
+    (1, 10): ["ss_quantity"],
+    (1, 50): ["ss_wholesale_cost", "ss_ext_wholesale_cost"],
+    (1, 100): ["ss_list_price", "ss_sales_price"],
+    (1, 300): ["ss_ext_sales_price", "ss_ext_list_price", "ss_net_paid", "ss_net_profit"],
+    (1, 320): ["ss_net_paid_inc_tax"],
+    (1, 5000): ["ss_cdemo_sk", "ss_hdemo_sk", "ss_addr_sk", "ss_store_sk", "ss_promo_sk"],
+    (10_000, 99_999): ["ss_sold_date_sk", "ss_sold_time_sk"],
+}
+
 
 def asking(request_id: int, **values) -> dict:
     return {"request_id": request_id, "requested_at": datetime(2024, 3, 10, 2, 30), "no_of_records": 1, **values}
@@ -59,7 +73,7 @@ def test_generated_lines_are_uniform_and_dated_by_their_request(spark, data_root
     """
     assert sql.value(sound) == count
     assert sql.value("SELECT count(DISTINCT ss_item_sk) FROM result") > count / 3
-    for name, (low, high) in DRAWN_RANGES.items():
+    for name, low, high in ((name, *ends) for ends, names in EXPECTED_RANGES.items() for name in names):
         whole, mean = sql.row(
             f"SELECT count(*), avg({name}) FROM result WHERE {name} IN (FROM range({low}, {high + 1}))"
         )
@@ -102,3 +116,27 @@ def test_requests_are_answered_once_even_after_a_crash(spark, empty_dir, tmp_pat
     assert sorted(stored.collect()) == [(1, 1), (2, 2), (3, 2), (4, 3)]
     rejected = rejected_requests(warehouse).read().select("request_id", "reason")
     assert sorted(rejected.collect()) == [(1, "no_customers"), (2, "unknown_customer")]
+
+
+def test_registering_customers_again_adds_none(spark, awkward_dir):
+    warehouse = Warehouse(spark)
+    assert not register_new_customers(spark, awkward_dir, warehouse.root).isEmpty()
+    assert register_new_customers(spark, awkward_dir, warehouse.root).isEmpty()
+    expected = "FROM ${bronze_customer} UNION ALL FROM ${register_new_customers}"
+    Sql(awkward_dir).assert_equal(warehouse.bronze(CUSTOMER).read(), expected)
+
+
+def test_sales_served_after_a_restore_into_a_new_load_are_stored_once(spark):
+    warehouse, backup = Warehouse(spark), Warehouse(spark).root
+
+    def serve(count: int) -> list[int]:
+        return sorted(row.ticket_id for row in commands.add_sales(warehouse, count, new_customers=True).collect())
+
+    commands.create(warehouse)
+    returned = serve(3)
+    commands.backup(warehouse, backup)
+    commands.create(warehouse)
+    commands.restore(warehouse, backup)
+    returned += serve(2) + serve(1)
+    stored = sorted(row.ss_ticket_number for row in warehouse.bronze(SALES).read().collect())
+    assert returned == stored == [1, 2, 3, 4, 5, 6]

@@ -1,37 +1,26 @@
 """The streams give the same result however their input is cut, repeated or interrupted."""
 
 import os
-import random
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_inputs import BATCHES
-from tests.support import Sql, insert, read_input, write_input
+from tests.support import DELIVERIES, Sql, deliveries, insert, read_input, write_input
 from tillhouse.definitions import sql_definition
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import TASK_RUNS
 from tillhouse.plans.layers import Loaded
 from tillhouse.plans.load import ensure_silver
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import KeyRanges
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.alerts import stream_failure_alerts
 from tillhouse.streaming.feed_lag import stream_hourly_feed_lag
-from tillhouse.streaming.landing import land_changes, landed_changes
+from tillhouse.streaming.landing import land_changes, landed_between, landed_changes
 from tillhouse.streaming.revenue import stream_daily_store_revenue
 from tillhouse.streaming.signups import stream_signup_sales
 
-DELIVERIES = 4
-
-
-def deliveries(rows: list[dict], time_column: str, in_order: bool) -> list[list[dict]]:
-    """The rows in a few overlapping portions: by time, or in any order."""
-    rows = sorted(rows, key=lambda row: row[time_column]) if in_order else random.Random(3).sample(rows, len(rows))
-    size = len(rows) // DELIVERIES + 1
-    return [rows[max(start - 5, 0) : start + size] for start in range(0, DELIVERIES * size, size)]
-
 
 @pytest.mark.parametrize("in_order", [True, False], ids=["in_order", "shuffled"])
 @pytest.mark.parametrize(
@@ -78,18 +67,24 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
     assert landed_changes(warehouse, SALES).read().count() == 2
 
 
-def test_revenue_takes_back_corrected_lines_across_restarts(spark, awkward_dir, tmp_path, crash_before_commit):
-    folder = tmp_path / "inputs"
-    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("*_changes.parquet"))
-    warehouse = Warehouse(spark, key_ranges=KeyRanges(width=8, partition_bytes=1))
-    ensure_silver(warehouse, Loaded(spark, str(folder)), SALES)
-    changes = read_input(awkward_dir, SALES.log)
+def test_landing_searches_only_what_was_written_since_its_own_times(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    for day in (1, 2, 3):
+        write_input(tmp_path, SALES.log, [insert(day)])
+        land_changes(warehouse, Inputs(spark, str(tmp_path)), SALES)
+    searched = [landed_between(landed_changes(warehouse, SALES), datetime(2025, 1, day)) for day in (1, 3, 4)]
+    assert [(len(rows.inputFiles()), rows.count()) for rows in searched] == [(3, 3), (1, 1), (0, 0)]
 
-    def run(until):
-        write_input(folder, SALES.log, [row for row in changes if row["batch_ts"] <= until])
-        return stream_daily_store_revenue(spark, str(folder), warehouse.root)
 
-    run(BATCHES[0])
-    with crash_before_commit("/marts/"), pytest.raises(StreamingQueryException, match="power cut"):
-        run(BATCHES[30])
-    Sql(awkward_dir).assert_equal(run(BATCHES[-1]), sql_definition("stream_daily_store_revenue"))
+def test_revenue_takes_back_corrected_lines_in_any_order(spark, awkward_dir, tmp_path, crash_before_commit):
+    folder, warehouse = tmp_path / "inputs", Warehouse(spark)
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("*_changes.parquet"))
+    ensure_silver(warehouse, Loaded(spark, str(folder)), SALES)
+    for number, portion in enumerate(deliveries(read_input(awkward_dir, SALES.log), "batch_ts", in_order=False)):
+        write_input(folder, SALES.log, portion)
+        if number == 1:
+            with crash_before_commit("/marts/"), pytest.raises(StreamingQueryException, match="power cut"):
+                stream_daily_store_revenue(spark, str(folder), warehouse.root)
+        else:
+            totals = stream_daily_store_revenue(spark, str(folder), warehouse.root)
+    Sql(awkward_dir).assert_equal(totals, sql_definition("stream_daily_store_revenue"))

@@ -1,68 +1,82 @@
+from collections import Counter
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag
-from tillhouse.model.schemas import BIGINT, declare
+from tests.support import bag, frame
+from tillhouse.model.schemas import BIGINT, STRING, declare
 from tillhouse.plans.backup import copy_table
-from tillhouse.sources.layouts import KeyRanges
+from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table, is_behind, unread
 
 NUMBERS = declare("numbers", id=BIGINT)
-BY_TENS = KeyRanges(width=10, partition_bytes=100, max_partitions=4).of("id")
-LARGE = 10**9
+NAMES = declare("names", id=BIGINT, name=STRING)
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda name="table": Table(spark, str(tmp_path / name), NUMBERS, BY_TENS)
+    def opened(name="table", schema=NUMBERS, key=()):
+        return Table(spark, str(tmp_path / name), schema, key_runs("id"), key)
+
+    return opened
 
 
 def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
-def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(spark, open_table):
-    table = open_table()
-    table.replace(spark.range(50), size=LARGE)
+def test_an_upsert_replaces_whole_keys_and_leaves_files_and_earlier_readers_alone(spark, open_table):
+    table, loaded = open_table(schema=NAMES, key=["id"]), [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
+    table.replace(frame(spark, NAMES, loaded))
     before = table.read()
-    parts = table.parts_touched(spark.range(41, 43))
-    assert (table.parts, parts) == ({0, 1, 2, 3}, {0})
 
-    table.rewrite(parts, table.read(parts).where("id < 5").union(spark.range(15, 16)))
-    assert ids(open_table().read()) == sorted([*range(5), *range(10, 40), 15])
-    assert {file for file in before.inputFiles() if "part=0" not in file} < set(table.read().inputFiles())
-    assert ids(before) == list(range(50))
+    table.upsert(frame(spark, NAMES, [(1, "x"), (4, "y")]), frame(spark, NUMBERS, [(1,), (2,), (None,)]))
+    table.append(frame(spark, NAMES, [(2, "again"), (3, "twin")]))
+    table.upsert(frame(spark, NAMES, [(4, "z"), (4, "z")]), frame(spark, NUMBERS, [(4,), (4,)]))
+    expected = Counter([(1, "x"), (2, "again"), (3, "c"), (3, "twin"), (4, "z"), (4, "z")])
+    assert bag(open_table(schema=NAMES, key=["id"]).read()) == expected
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+
+    published = spark.read.parquet(table.compact())
+    assert published.schema == NAMES.struct and bag(published) == bag(table.read()) == expected
+    assert bag(before) == Counter(loaded)
 
 
 def test_files_are_sorted_by_the_layout_column(spark, open_table):
     table = open_table()
-    table.replace(spark.range(200).selectExpr("id * 37 % 200 AS id"), size=LARGE)
+    table.replace(spark.range(200).selectExpr("id * 37 % 200 * 1000 AS id"))
     for file in table.read().inputFiles():
         stored = pq.read_table(file)["id"].to_pylist()
         assert stored == sorted(stored)
 
 
-def test_emptied_partitions_disappear_and_empty_tables_keep_their_schema(spark, open_table):
+def test_empty_tables_keep_their_schema_and_empty_appends_leave_no_trace(spark, open_table):
     table = open_table()
     assert not table.exists() and table.read().isEmpty()
-    table.replace(spark.range(20), size=LARGE)
-    table.rewrite({0}, spark.range(0))
-    assert ids(table.read()) == list(range(10, 20))
     table.replace(spark.range(0))
-    assert spark.read.parquet(*table.read().inputFiles()).dtypes == [("id", "bigint")]
+    table.append(spark.range(0))
+    assert table.version == 1 and not any(Path(table.path, "_drafts").iterdir())
+    assert spark.read.parquet(table.compact()).dtypes == [("id", "bigint")]
 
 
 def test_a_failed_write_changes_nothing(spark, open_table):
-    table = open_table()
+    table = open_table(key=["id"])
     table.replace(spark.range(3), {"feed": 1})
+    failing = table.read().selectExpr("IF(id < 2, id, raise_error('disk full')) AS id")
     with pytest.raises(PySparkException, match="disk full"):
-        table.rewrite(
-            table.parts, table.read().selectExpr("IF(id < 2, id, raise_error('disk full')) AS id"), {"feed": 2}
-        )
+        table.upsert(failing, table.read(), {"feed": 2})
     assert (ids(open_table().read()), open_table().marks) == ([0, 1, 2], {"feed": 1})
 
 
+@pytest.mark.parametrize("limit", [0, 4, 10])
+def test_one_pass_can_fill_two_tables(spark, open_table, limit):
+    low, high = open_table("low"), open_table("high")
+    low.replace_split(spark.range(10).selectExpr("id", f"id < {limit} AS is_low"), "is_low", high, {"feed": 1})
+    assert (ids(low.read()), ids(high.read()), low.marks) == (list(range(limit)), list(range(limit, 10)), {"feed": 1})
+
+
 def test_a_consumer_gets_each_row_once_even_across_a_compaction(spark, open_table):
     feed, consumer = open_table("feed"), open_table("consumer")
     for number in range(3):
@@ -85,30 +99,20 @@ def test_a_consumer_that_is_up_to_date_does_not_reread_compacted_rows(spark, ope
     assert ids(rows) == ids(spark.read.parquet(*rows.inputFiles())) == [7]
 
 
-def test_compaction_partitions_a_table_that_has_outgrown_its_plan(spark, open_table):
-    table = open_table()
-    table.clear()
-    table.append(spark.range(40), {"feed": 7})
-    assert table.parts == {0}
-    table.compact()
-    assert (table.parts, table.marks, ids(table.read())) == ({0, 1, 2, 3}, {"feed": 7}, list(range(40)))
-
-
-def test_rolling_back_keeps_the_old_folders_in_use(spark, open_table):
+def test_folders_and_metadata_stay_bounded_over_many_appends(spark, open_table, monkeypatch):
+    monkeypatch.setattr(Table, "max_change_folders", 3)
     table = open_table()
-    table.replace(spark.range(1))
-    table.replace(spark.range(2))
-    [abandoned] = {file.rpartition("/")[0] for file in table.read().inputFiles()}
-    table.roll_back(1)
-    assert (open_table().version, ids(open_table().read())) == (3, [0])
-    assert [f"file://{folder}" for folder in table.unused_folders(keep_versions=1)] == [abandoned]
-    assert table.unused_folders(keep_versions=2) == []
+    for number in range(11):
+        table.append(spark.range(number, number + 1), {"feed": number})
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+    assert (ids(open_table().read()), open_table().version, open_table().marks) == (list(range(11)), 11, {"feed": 10})
+    assert max(file.stat().st_size for file in Path(table.path).rglob("*.json")) < 100
 
 
 def test_a_backup_stands_alone_and_can_be_restored_twice(spark, open_table):
     live, backup = open_table("live"), open_table("backup")
     rows = spark.range(30).selectExpr("nullif(id % 20, 3) AS id")
-    live.replace(rows, size=LARGE)
+    live.replace(rows)
     with pytest.raises(FileNotFoundError):
         copy_table(backup, live)
 

@@ -68,13 +68,13 @@ def conform_declared_schema(spark: SparkSession, data_dir: str, root: str | None
 
     def quarantine(entity: Entity) -> Table:
         schema = declare(entity.source.name, **entity.source.fields, violations=_VIOLATIONS)
-        return warehouse.table("quarantine", schema)
+        return warehouse.table("quarantine", schema, warehouse.bronze(entity).layout)
 
     writes = []
     for entity in DIMENSIONS:
         fitting, too_long = split_by_length(inputs.read(entity.source), entity.source)
         writes += [
-            partial(warehouse.table("conformed", entity.source).replace, fitting),
+            partial(warehouse.table("conformed", entity.source, warehouse.bronze(entity).layout).replace, fitting),
             partial(quarantine(entity).replace, too_long),
         ]
     concurrently(spark, writes)

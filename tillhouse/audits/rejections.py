@@ -8,6 +8,7 @@ from tillhouse.model.entities import DIMENSIONS, SALES
 from tillhouse.model.schemas import DATE_DIM, STRING, declare
 from tillhouse.operators.joins import flag_matching
 from tillhouse.plans.layers import Loaded
+from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.warehouse import Warehouse
 
 # Why a line drops out and in which layer, in the order in which the load checks.
@@ -38,7 +39,7 @@ def judge_sales(loaded: Loaded) -> DataFrame:
 
 def quarantine_rejected_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every raw line that does not reach the fact, whole, and list them with layer and reason."""
-    quarantine = Warehouse(spark, root).table("quarantine", REJECTED_SALES)
+    quarantine = Warehouse(spark, root).table("quarantine", REJECTED_SALES, key_runs("ss_ticket_number"))
     quarantine.replace(judge_sales(Loaded(spark, data_dir)).where("reason IS NOT NULL"))
     keys = ("ss_ticket_number", "ss_item_sk", "ss_customer_sk", "ss_store_sk")
     return quarantine.read().select("layer", "reason", *keys, "ss_quantity", "ss_sales_price", "ss_net_paid")

@@ -12,11 +12,12 @@ from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.plans.backup import copy_table
 from tillhouse.plans.capture import sync_bronze
 from tillhouse.plans.layers import Loaded
-from tillhouse.plans.load import Sample, create_warehouse, load_warehouse
+from tillhouse.plans.load import Sample, create_warehouse, load_warehouse, rebuild_warehouse
 from tillhouse.plans.merges import merge_bronze
 from tillhouse.plans.sale_requests import (
     DEFAULT_SALES_PER_REQUEST,
     check_requests,
+    existing_customers,
     register_customers,
     serve_requests,
     single_request,
@@ -28,11 +29,14 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.stored_reports import stored_reports
-from tillhouse.streaming import alerts, feed_lag, revenue, signups
+from tillhouse.streaming import alerts, feed_lag, revenue, signups, wide_sales
 from tillhouse.streaming.landing import landed_changes
 from tillhouse.streaming.refresh import Refresh
 
+_ENTITY_FEEDS = (Warehouse.journal, Warehouse.mirrored, landed_changes)
 _STREAM_TABLES = (
+    Warehouse.run_log,
+    Warehouse.waiting_lines,
     alerts.run_outcomes,
     alerts.stored_streaks,
     alerts.failure_alerts,
@@ -63,6 +67,12 @@ def create(warehouse: Warehouse) -> DataFrame:
     return row_counts(warehouse)
 
 
+def rebuild(warehouse: Warehouse) -> DataFrame:
+    """Replace silver and gold from stored bronze, for instance after restoring that."""
+    rebuild_warehouse(warehouse)
+    return row_counts(warehouse)
+
+
 def refresh(
     warehouse: Warehouse,
     logs: str | None = None,
@@ -70,17 +80,19 @@ def refresh(
     since: str | None = None,
     processing_clock: bool = False,
 ) -> DataFrame:
-    """Apply pending changes from a folder of logs (default: the warehouse's own), once or at an interval."""
-    folder = Inputs(warehouse.spark, logs) if logs else warehouse.own_logs()
+    """Apply the warehouse's own pending changes and those in a folder of logs, once or at an interval."""
     start = datetime.fromisoformat(since) if since else None
-    Refresh(warehouse, folder, start, processing_clock).run(every).awaitTermination()
+    Refresh(warehouse, _logs(warehouse, logs), start, processing_clock).run(every).awaitTermination()
     return live_totals(warehouse)
 
 
-def serve(warehouse: Warehouse, requests: str, seed: int = 0, real_stores: bool = False) -> DataFrame:
-    """Append made-up sales for the waiting requests in an input folder."""
+def serve(
+    warehouse: Warehouse, requests: str, seed: int = 0, real_stores: bool = False, logs: str | None = None
+) -> DataFrame:
+    """Append made-up sales for the waiting requests in an input folder, avoiding the keys used in `logs`."""
     inputs = Inputs(warehouse.spark, requests)
-    return tickets(serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs, seed, real_stores))
+    issued = serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs, seed, real_stores, _logs(warehouse, logs))
+    return tickets(issued)
 
 
 def add_sales(
@@ -89,17 +101,19 @@ def add_sales(
     new_customers: bool = False,
     customer_id: int | None = None,
     real_stores: bool = False,
+    logs: str | None = None,
 ) -> DataFrame:
     """Append made-up sales: each for a new customer, all for one customer, or for random customers."""
-    request = single_request(warehouse.spark, count, new_customers, customer_id)
-    if reason := check_requests(request, warehouse.bronze(CUSTOMER).read()).first().reason:
+    request, followed = single_request(warehouse.spark, count, new_customers, customer_id), _logs(warehouse, logs)
+    if reason := check_requests(request, existing_customers(warehouse, followed)).first().reason:
         raise SystemExit(f"No sales were added: {reason}")
-    return tickets(serve_requests(warehouse, request, real_stores=real_stores))
+    return tickets(serve_requests(warehouse, request, real_stores=real_stores, logs=followed))
 
 
-def add_customers(warehouse: Warehouse, count: int = 1) -> DataFrame:
+def add_customers(warehouse: Warehouse, count: int = 1, logs: str | None = None) -> DataFrame:
     """Append placeholder customers with the next free keys."""
-    return register_customers(warehouse, single_request(warehouse.spark, count, new_customers=True))
+    request = single_request(warehouse.spark, count, new_customers=True)
+    return register_customers(warehouse, request, logs=_logs(warehouse, logs))
 
 
 def sync(warehouse: Warehouse, extracts: str) -> DataFrame:
@@ -112,7 +126,7 @@ def sync(warehouse: Warehouse, extracts: str) -> DataFrame:
 def mirror(warehouse: Warehouse, logs: str) -> DataFrame:
     """Replay a folder of logs onto bronze, which the refresh leaves alone."""
     inputs = Inputs(warehouse.spark, logs)
-    merges = (partial(merge_bronze, warehouse, entity, inputs.read(entity.log)) for entity in ENTITIES)
+    merges = (partial(merge_bronze, warehouse, entity, inputs.read_if_present(entity.log)) for entity in ENTITIES)
     concurrently(warehouse.spark, merges)
     return row_counts(warehouse)
 
@@ -149,20 +163,20 @@ def restore(warehouse: Warehouse, backup_root: str, table: str = "bronze/store_s
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Gather the small files that refreshes leave. Run it while the refresh is suspended."""
-    concurrently(warehouse.spark, (table.compact for table in _growing_tables(warehouse)))
+    """Fold every table's changes into its base, and print the paths. Run it while the refresh is suspended."""
+    tables = [table for table in _growing_tables(warehouse) if table.exists()]
+    print(*concurrently(warehouse.spark, (table.compact for table in tables)), sep="\n")
 
 
-def unused(warehouse: Warehouse, keep_versions: int = 1440) -> None:
-    """Print the folders that no recent version of a table uses. Nothing is deleted."""
-    for table in (*_growing_tables(warehouse), warehouse.waiting_lines()):
-        for folder in table.unused_folders(keep_versions):
-            print(folder)
+def publish(warehouse: Warehouse) -> None:
+    """Bring the flat sales table for outside readers up to date, and print its path."""
+    print(wide_sales.publish(warehouse))
 
 
 COMMANDS = (
     load,
     create,
+    rebuild,
     refresh,
     serve,
     add_sales,
@@ -176,15 +190,19 @@ COMMANDS = (
     backup,
     restore,
     compact,
-    unused,
+    publish,
 )
 
 
 def _growing_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that the refresh and the other streams add folders to."""
     layers = [table for layer in warehouse.layers().values() for table in layer]
-    feeds = [table for entity in ENTITIES for table in (warehouse.journal(entity), landed_changes(warehouse, entity))]
-    return [*layers, *feeds, warehouse.run_log(), *(table_in(warehouse) for table_in in _STREAM_TABLES)]
+    feeds = [table_of(warehouse, entity) for entity in ENTITIES for table_of in _ENTITY_FEEDS]
+    return [*layers, *feeds, *(table_in(warehouse) for table_in in _STREAM_TABLES)]
+
+
+def _logs(warehouse: Warehouse, folder: str | None) -> Inputs | None:
+    return Inputs(warehouse.spark, folder) if folder else None
 
 
 def _named(warehouse: Warehouse, name: str) -> Table:

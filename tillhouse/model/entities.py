@@ -55,15 +55,9 @@ class Entity:
 
     @property
     def journal(self) -> TableSchema:
-        """The changes that silver has taken, as silver rows, with what each one did to the table."""
-        return declare(
-            f"{self.name}_journal",
-            **schemas.CHANGE_HEADER,
-            effective_ts=schemas.TIMESTAMP,
-            change_kind=schemas.STRING,
-            row_count=schemas.BIGINT,
-            **self.silver.fields,
-        )
+        """Changes as silver rows, with the time at which they take effect."""
+        header = {**schemas.CHANGE_HEADER, "effective_ts": schemas.TIMESTAMP}
+        return declare(f"{self.name}_journal", **header, **self.silver.fields)
 
     def attribute_hash(self) -> Column:
         """The fingerprint of a bronze row."""

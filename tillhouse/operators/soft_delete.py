@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import POSITION, last_change
 from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import Insert, Update, from_source, merge_rows
-from tillhouse.operators.numbering import repeat_rows
 
 _CHANGE_KIND = """CASE
     WHEN is_deleted THEN IF(_was_live, 'delete', NULL)
@@ -49,10 +48,9 @@ def merge_soft_delete(table: DataFrame, steps: DataFrame, key: list[str], *, ins
 
 
 def classify_steps(table: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
-    """Add what each step does to `table`, and to how many rows.
+    """Add what each step does to `table`.
 
     `change_kind` is 'insert', 'update', 'delete', 'revive', or null for a step that alters nothing.
-    `row_count` is the number of rows that the key has or gets.
 
     A key's stored rows are folded into one row that precedes its steps. The window therefore holds
     at most one row per batch, however often the key is stored or changed.
@@ -61,21 +59,20 @@ def classify_steps(table: DataFrame, steps: DataFrame, key: list[str]) -> DataFr
     # Stored rows that disagree have no common values, so any upsert alters at least one of them.
     common = F.expr(f"IF(min({values}) = max({values}), min({values}), NULL) AS _values")
     stored = matching(table, steps, key).groupBy(*key)
-    start = stored.agg(common, F.expr("bool_and(is_deleted) AS is_deleted"), F.expr("count(*) AS _stored"))
+    start = stored.agg(common, F.expr("bool_and(is_deleted) AS is_deleted"))
     history = steps.selectExpr("*", f"{values} AS _values").unionByName(start, allowMissingColumns=True)
 
     in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("effective_ts"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     compared = history.withColumns(
         {
-            "row_count": F.coalesce(F.max("_stored").over(earlier), F.lit(1)),
             "_previous": F.lag("_values").over(in_order),
             "_was_live": F.expr("lag(NOT is_deleted)").over(in_order),
             "_existed": F.expr("bool_or(effective_ts IS NULL OR NOT is_deleted)").over(earlier),
         }
     )
     classified = compared.where("effective_ts IS NOT NULL")
-    return classified.selectExpr(*steps.columns, f"{_CHANGE_KIND} AS change_kind", "row_count")
+    return classified.selectExpr(*steps.columns, f"{_CHANGE_KIND} AS change_kind")
 
 
 def effective(classified: DataFrame) -> DataFrame:
@@ -83,11 +80,6 @@ def effective(classified: DataFrame) -> DataFrame:
     return classified.where("change_kind IS NOT NULL")
 
 
-def surviving_rows(classified: DataFrame, key: list[str]) -> DataFrame:
-    """The live rows that the altered keys end up with, worked out without reading the table again."""
-    return repeat_rows(live(last_change(effective(classified), key)), F.col("row_count"), "_copy").drop("_copy")
-
-
 def apply_classified(table: DataFrame, classified: DataFrame, key: list[str]) -> DataFrame:
     """`merge_soft_delete` for steps that were classified against `table`, and so tell which keys are new."""
     new = classified.where("change_kind = 'insert'").selectExpr(*table.columns)

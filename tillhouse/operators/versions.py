@@ -6,7 +6,7 @@ A version holds from `from_dt` (null: since always) up to but excluding `to_dt`
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import ARRIVAL
+from tillhouse.operators.changes import POSITION
 from tillhouse.operators.joins import not_matching
 from tillhouse.operators.merge import Update, merge_rows
 from tillhouse.session import checkpoint
@@ -41,10 +41,12 @@ def _spells(steps: DataFrame, key: list[str]) -> DataFrame:
     """The first step of each stretch in which a key keeps one `state`: a hash, or null while deleted.
 
     Steps are already netted, so a key's window holds one row per batch however often it changed.
+    A step that takes effect only after a newer change has is stale, and left out.
     """
-    in_order = Window.partitionBy(*key).orderBy(*ARRIVAL)
+    in_order = Window.partitionBy(*key).orderBy("effective_ts")
+    steps = steps.withColumn("newest", F.max(F.expr(POSITION)).over(in_order)).where(f"newest = {POSITION}")
     state = F.when(~F.col("is_deleted"), F.col("attribute_hash"))
-    marked = steps.withColumns(
+    marked = steps.drop("newest").withColumns(
         {"state": state, "previous": F.lag(state).over(in_order), "is_first": F.row_number().over(in_order) == 1}
     )
     starts = marked.where("is_first OR state IS DISTINCT FROM previous")

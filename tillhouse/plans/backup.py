@@ -7,8 +7,9 @@ def copy_table(origin: Table, destination: Table) -> None:
     """Replace `destination` by a full copy of `origin` that shares no files with it.
 
     This makes a backup and, the other way around, restores one. The consumed positions travel with
-    the rows, so a restored table catches up on what it has missed.
+    the rows, so a table restored into the same load catches up on what it has missed. Positions
+    name their load, so in any other they are ignored.
     """
     if not origin.exists():
         raise FileNotFoundError(f"There is no table at {origin.path}.")
-    destination.replace(origin.read(), origin.marks, size=origin.planned_size, clustered=True)
+    destination.replace(origin.read(), origin.marks, clustered=True)

@@ -12,6 +12,7 @@ from tillhouse.operators.changes import snapshot_changes
 from tillhouse.operators.joins import flag_matching
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans.layers import Loaded
+from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.warehouse import Warehouse
 
 # Each version of a bronze table has this many values of `change_seq` to itself.
@@ -21,7 +22,7 @@ _CHANGES_PER_COMMIT = 2**40
 def capture_changes(warehouse: Warehouse, entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
     """Store and return the row changes that lead from one extract of `entity` to the next."""
     schema = declare(f"{entity.name}_captured", change_action=STRING, is_update=FLAG, **entity.source.fields)
-    log = warehouse.table("ops", schema)
+    log = warehouse.table("ops", schema, key_runs(entity.bronze_key[0]))
     log.replace(snapshot_changes(entity.source.conform(before), entity.source.conform(after), entity.bronze_key))
     return log.read()
 
@@ -36,7 +37,7 @@ def sync_bronze(warehouse: Warehouse, newer: Loaded, entity: Entity, as_of: date
     changes = changes.where("change_action = 'INSERT' OR is_update OR NOT key_remains").distinct()
     numbered, _ = number_rows(changes, ["change_action", *key, F.xxhash64(*entity.bronze.columns)], "position")
     record_changes(warehouse, entity, numbered.withColumn("batch_ts", timestamp_literal(as_of)))
-    bronze.replace(rows, bronze.marks, size=newer.inputs.size(entity.source))
+    bronze.replace(rows, bronze.marks)
 
 
 def record_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
 from tillhouse.model.schemas import EXTRACTS
 from tillhouse.operators.sampling import sample_by_key, sample_percent
-from tillhouse.operators.soft_delete import live
+from tillhouse.plans.journal import silver_as_loaded
 from tillhouse.plans.layers import (
     UNCHECKED_IN_BRONZE,
     Loaded,
@@ -23,16 +23,12 @@ from tillhouse.plans.layers import (
     to_dimension,
     to_fact,
     to_silver,
-    with_parents,
 )
 from tillhouse.plans.summaries import row_counts
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
-
-# The list of waiting lines is partitioned for one line in this many lacking a parent.
-_LINES_PER_WAITING = 20
+from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 
 
 @dataclass(frozen=True)
@@ -52,18 +48,32 @@ def load_warehouse(warehouse: Warehouse, inputs: Inputs, sample: Sample | None =
         load_bronze(warehouse, inputs, SALES, sample)
         load_silver(warehouse, SALES)
 
-    def refine_dimension(entity: Entity) -> None:
-        load_silver(warehouse, entity)
-        load_dimension(warehouse, entity)
-
     spark = warehouse.spark
     with warehouse.loading():
         # The stored customers decide which sales are extracted, so the dimensions go first.
         concurrently(spark, (partial(load_bronze, warehouse, inputs, entity, sample) for entity in DIMENSIONS))
-        concurrently(spark, (refine_sales, *(partial(refine_dimension, entity) for entity in DIMENSIONS)))
+        concurrently(spark, (refine_sales, *(partial(_refine, warehouse, entity) for entity in DIMENSIONS)))
         load_fact(warehouse, UNCHECKED_IN_BRONZE)
 
 
+def rebuild_warehouse(warehouse: Warehouse) -> None:
+    """Replace silver and gold from stored bronze, without extracting again. Version history starts afresh.
+
+    Later refreshes skip the changes that were mirrored into bronze, and served requests stay served.
+    """
+    if missing := [entity.name for entity in ENTITIES if not warehouse.bronze(entity).exists()]:
+        raise WarehouseNotLoaded(f"{warehouse.root} has no bronze table for {', '.join(missing)}.")
+    with warehouse.loading(keep_bronze=True):
+        concurrently(warehouse.spark, (partial(_refine, warehouse, entity) for entity in ENTITIES))
+        load_fact(warehouse)
+
+
+def _refine(warehouse: Warehouse, entity: Entity) -> None:
+    load_silver(warehouse, entity)
+    if entity in DIMENSIONS:
+        load_dimension(warehouse, entity)
+
+
 def create_warehouse(warehouse: Warehouse) -> None:
     """Start with twelve empty tables, for a warehouse that its change logs alone will fill."""
     tables = [table for layer in warehouse.layers().values() for table in layer]
@@ -74,7 +84,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
 def ensure_silver(warehouse: Warehouse, loaded: Loaded, entity: Entity) -> None:
     """Load one silver table straight from the extracts, unless the warehouse has it already."""
     if not warehouse.silver(entity).exists():
-        warehouse.silver(entity).replace(loaded.silver(entity), size=loaded.inputs.size(entity.source))
+        warehouse.silver(entity).replace(loaded.silver(entity))
 
 
 def ensure_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
@@ -85,44 +95,34 @@ def ensure_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
 
 def load_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity, sample: Sample | None = None) -> None:
     """Build a bronze table from its extract. Of the sales, only those of the stored customers are taken."""
-    rows, size = inputs.read(entity.source), inputs.size(entity.source)
+    rows = inputs.read(entity.source)
     if sample and entity is CUSTOMER:
         rows = sample_by_key(rows, "c_customer_sk", sample.customer_percent, sample.seed)
-        size *= sample.customer_percent / 100
     if sample and entity is SALES:
         # Lines are drawn independently, so drawing before the joins gives the same sample for far less work.
         rows = sample_percent(rows, sample.sales_percent)
-        size *= sample.customer_percent / 100 * sample.sales_percent / 100
     if entity is SALES:
         rows = sales_of(warehouse.bronze(CUSTOMER).read(), rows)
-    warehouse.bronze(entity).replace(to_bronze(entity, rows, inputs), size=int(size))
+    warehouse.bronze(entity).replace(to_bronze(entity, rows, inputs))
 
 
 def load_silver(warehouse: Warehouse, entity: Entity) -> None:
-    """Build a silver table from stored bronze. Rows keep their partition, so nothing is shuffled."""
+    """Build a silver table from stored bronze, noting which changes that reflects. Nothing is shuffled."""
     bronze = warehouse.bronze(entity)
-    warehouse.silver(entity).replace(to_silver(entity, bronze.read()), size=bronze.planned_size, clustered=True)
+    warehouse.silver(entity).replace(to_silver(entity, bronze.read()), bronze.marks, clustered=True)
 
 
 def load_dimension(warehouse: Warehouse, entity: Entity) -> None:
-    """Build a dimension from stored silver. It inherits silver's place in the journal."""
-    silver = warehouse.silver(entity)
-    rows = to_dimension(entity, silver.read())
-    warehouse.gold(entity).replace(rows, silver.marks, size=silver.planned_size, clustered=True)
+    """Build a dimension from stored silver as it was loaded. The next merge adds what has changed since."""
+    warehouse.gold(entity).replace(to_dimension(entity, silver_as_loaded(warehouse, entity)), clustered=True)
 
 
 def load_fact(warehouse: Warehouse, check: Sequence[Entity] = DIMENSIONS) -> None:
-    """Build the fact from stored silver, and note the lines that have to wait for one of the parents to `check`."""
-    lines, size = live(warehouse.silver(SALES).read()), warehouse.silver(SALES).planned_size
+    """Build the fact from stored silver, and in the same pass the list of lines that lack a parent to `check`."""
     parents = {entity: warehouse.silver(entity).read() for entity in check}
-    waiting = warehouse.waiting_lines()
+    lines = flag_parents(to_fact(warehouse.silver(SALES).read()), parents)
     marks = {name: mark for entity in ENTITIES for name, mark in warehouse.silver(entity).marks.items()}
-    marks[waiting.schema.name] = waiting.version + 1
-    writes = (
-        lambda: waiting.replace(flag_parents(lines, parents).where("NOT has_parents"), size=size // _LINES_PER_WAITING),
-        lambda: warehouse.gold(SALES).replace(to_fact(with_parents(lines, parents)), marks, size=size),
-    )
-    concurrently(warehouse.spark, writes)
+    warehouse.gold(SALES).replace_split(lines, "has_parents", warehouse.waiting_lines(), marks)
 
 
 def full_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -212,5 +212,5 @@ def gold_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None =
 
 def _load_table(table: Table, data_dir: str, layer: Callable[[Loaded, Entity], DataFrame], entity: Entity) -> DataFrame:
     loaded = Loaded(table.spark, data_dir)
-    table.replace(layer(loaded, entity), size=loaded.inputs.size(entity.source))
+    table.replace(layer(loaded, entity))
     return table.read()

@@ -1,132 +1,152 @@
 """Merging changes into stored tables.
 
-Changes are netted, compared with silver and appended to the entity's journal. Silver and gold then
-each take the journal entries that they have not seen, and commit their place together with their
-rows. Any step can therefore fail or be repeated without losing a change or applying one twice.
-Only the partitions that hold a changed key are read and rewritten.
+Changes are appended to the entity's journal. Silver and gold then each replay the keys that have entries
+they have not seen, and commit their place together with the rows of those keys. Any step can therefore fail
+or be repeated without losing a change or applying one twice, and what is written follows the size of the
+change, not that of the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ENTITIES, ITEM, SALES, STORE, Entity
-from tillhouse.operators.changes import mirror_changes, newer_than
-from tillhouse.operators.joins import matching, not_matching, union_all
-from tillhouse.operators.soft_delete import apply_classified, classify_steps, effective, surviving_rows, to_steps
+from tillhouse.model.schemas import BIGINT, STRING, TIMESTAMP, declare
+from tillhouse.operators.changes import last_change, mirror_changes, newer_than, usable
+from tillhouse.operators.joins import lookup, matching, matching_nulls_too, union_all
+from tillhouse.operators.soft_delete import classify_steps, effective
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.layers import Loaded, Parents, flag_parents, to_dimension, to_fact, to_silver_changes
+from tillhouse.plans.journal import History, history_after, journal_changes, key_span, unread_history
+from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import checkpoint, concurrently, staging
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import Table, is_behind, unread
+from tillhouse.sources.layouts import days
+from tillhouse.sources.tables import Table, caught_up, is_behind, unread
 from tillhouse.sources.warehouse import Warehouse
 
+CUSTOMER_FEED = declare(
+    "customer_feed",
+    customer_id=BIGINT,
+    batch_ts=TIMESTAMP,
+    change_kind=STRING,
+    customer_ext_id=STRING,
+    attribute_hash=STRING,
+)
+
 
 def merge_bronze(warehouse: Warehouse, entity: Entity, log: DataFrame) -> None:
     """Keep a bronze table equal to the system it mirrors. Each key's last change decides."""
-    table = warehouse.bronze(entity)
-    parts = table.parts_touched(log)
-    table.rewrite(parts, mirror_changes(table.read(parts), log, entity.bronze_key))
+    bronze, mirrored, key = warehouse.bronze(entity), warehouse.mirrored(entity), entity.bronze_key
+    mirrored.append(last_change(newer_than(usable(log, key), mirrored.read(), key), key))
+    if is_behind(bronze, mirrored):
+        changes, marks = unread(bronze, mirrored)
+        bronze.upsert(mirror_changes(matching(bronze.read(), changes, key), changes, key), changes, marks)
 
 
 def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
     """Journal the `changes` (see `to_silver_changes`) that are new, and apply them to silver."""
-    _catch_up_silver(warehouse, entity)
-    earliest, latest = changes.agg(F.min("batch_ts"), F.max("batch_ts")).first()
-    if earliest is None:
-        return
-    silver, journal = warehouse.silver(entity), warehouse.journal(entity)
-    stored = silver.read(silver.parts_touched(changes))
-    reached = journal.marks.get("batch_ts", "")
-    if earliest.isoformat() <= reached:
-        overlap = journal.read().where(F.col("batch_ts") >= timestamp_literal(earliest))
-        changes = newer_than(changes, overlap, entity.key)
-    entries = classify_steps(stored, to_steps(changes, entity.key), entity.key)
-    journal.append(entries, {"batch_ts": max(reached, latest.isoformat())}, clustered=True)
+    journal_changes(warehouse, entity, changes)
     _catch_up_silver(warehouse, entity)
 
 
 def merge_dimension(warehouse: Warehouse, entity: Entity) -> None:
-    """Carry what changed in silver into a dimension: as new versions if it keeps history, else in place."""
-    _catch_up_silver(warehouse, entity)
+    """Carry the journal into a dimension: as new versions if it keeps history, else in place."""
     dimension, journal = warehouse.gold(entity), warehouse.journal(entity)
     if not is_behind(dimension, journal):
         return
-    entries, marks = unread(dimension, journal)
-    steps = effective(entries)
-    parts = dimension.parts_touched(_altering_stored_rows(entries))
+    history = unread_history(warehouse, entity, dimension)
     if entity.valid_from:
-        rows = merge_versions(dimension.read(parts), steps, entity.key)
+        rows, outdated = _unsettled_versions(history)
     else:
-        changed = to_dimension(entity, surviving_rows(steps, entity.key))
-        rows = not_matching(dimension.read(parts), steps, entity.key).unionByName(changed)
-    dimension.rewrite(parts, rows, marks)
+        rows, outdated = to_dimension(entity, history.silver()), history.as_read().entries
+    dimension.upsert(rows, outdated, caught_up(journal))
 
 
 def merge_fact(warehouse: Warehouse) -> None:
-    """Replace the fact rows of changed lines, and admit waiting lines whose parents have arrived.
+    """Take from silver again the lines that have changed, or whose parents have.
 
     A parent counts from the moment it enters silver, even if it is deleted later.
     """
-    fact, waiting = warehouse.gold(SALES), warehouse.waiting_lines()
-    if not any(is_behind(fact, warehouse.journal(entity)) for entity in ENTITIES):
+    fact, waiting, journals = warehouse.gold(SALES), warehouse.waiting_lines(), list(map(warehouse.journal, ENTITIES))
+    if not any(is_behind(fact, journal) for journal in journals):
         return
-    steps, marks = {}, {}
     for entity in ENTITIES:
         _catch_up_silver(warehouse, entity)
-        entries, taken = unread(fact, warehouse.journal(entity))
-        steps[entity] = effective(entries)
-        marks |= taken
-
-    # The fact's commit names the version of the waiting list that goes with it. A later one is a failed attempt.
-    waiting.roll_back(fact.marks.get(waiting.schema.name, 0))
-    changed = steps[SALES]
-    fact_parts = fact.parts_touched(_altering_stored_rows(changed))
-    waiting_parts = _waiting_parts_affected(waiting, steps)
-    revisited = waiting.read(waiting_parts)
-    parents = _parents_of(warehouse, union_all([changed, revisited], pad=True))
-    lines = SALES.silver.conform(surviving_rows(changed, SALES.key)).union(not_matching(revisited, changed, SALES.key))
-    lines = checkpoint(flag_parents(lines, parents))
-
-    waiting.rewrite(waiting_parts, lines.where("NOT has_parents"))
-    rows = not_matching(fact.read(fact_parts), changed, SALES.key).unionByName(to_fact(lines.where("has_parents")))
-    fact.rewrite(fact_parts, rows, marks | {waiting.schema.name: waiting.version})
-
-
-def _waiting_parts_affected(waiting: Table, steps: Mapping[Entity, DataFrame]) -> set[int]:
-    """The partitions of the waiting list with a line that has changed or whose parent has just arrived."""
-    arrivals = {entity: steps[entity].where("change_kind = 'insert'") for entity in DIMENSIONS}
-    woken = (matching(waiting.read(), new, entity.key) for entity, new in arrivals.items())
-    return waiting.parts_touched(union_all(lines.select("ticket_number") for lines in (steps[SALES], *woken)))
-
-
-def _parents_of(warehouse: Warehouse, lines: DataFrame) -> Parents:
-    """Enough of each silver dimension to check `lines` against. A large one is narrowed before it is shuffled."""
-
-    def rows(entity: Entity) -> DataFrame:
-        silver = warehouse.silver(entity)
-        if len(silver.parts) <= 1:
-            return silver.read()
-        return matching(silver.read(silver.parts_touched(lines)), lines, entity.key)
-
-    return {entity: rows(entity) for entity in DIMENSIONS}
+    if any(fact.position_in(journal) < waiting.position_in(journal) for journal in journals):
+        # The fact was restored from a backup, and the list no longer holds the lines that were waiting then.
+        load_fact(warehouse)
+        return
+    with staging(warehouse.spark) as stage:
+        keys = stage(_lines_to_revisit(warehouse, stage))
+        if (near := key_span(keys, SALES.key[0])) is None:
+            fact.append(fact.schema.empty(fact.spark), caught_up(*journals))
+            return
+        lines = stage(to_fact(matching_nulls_too(warehouse.silver(SALES).read().where(near), keys, SALES.key)))
+        parents = {entity: matching(warehouse.silver(entity).read(), lines, entity.key) for entity in DIMENSIONS}
+        lines = stage(flag_parents(lines, parents))
+        # The list says where to look when a parent arrives. An entry too many does no harm, so lines are
+        # added to it before the fact is written, and taken off only afterwards.
+        lacking = lines.where("NOT has_parents")
+        waiting.append(lacking)
+        fact.upsert(lines.where("has_parents"), keys.where("may_be_stored"), caught_up(*journals))
+        waiting.upsert(lacking, matching_nulls_too(waiting.read().where(near), keys, SALES.key), caught_up(*journals))
+
+
+def update_customer_feed(warehouse: Warehouse) -> Table:
+    """Bring up to date, and return, the table that says what each batch did to each silver customer."""
+    feed = warehouse.table(warehouse.state_area(), CUSTOMER_FEED, days("batch_ts"), CUSTOMER.key)
+    journal = warehouse.journal(CUSTOMER)
+    if is_behind(feed, journal):
+        history = unread_history(warehouse, CUSTOMER, feed)
+        steps = effective(classify_steps(history.loaded(), history.steps(), CUSTOMER.key))
+        values = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in ("customer_ext_id", "attribute_hash")}
+        feed.upsert(steps.withColumns(values), history.as_read().entries, caught_up(journal))
+    return feed
 
 
 def _catch_up_silver(warehouse: Warehouse, entity: Entity) -> None:
     silver, journal = warehouse.silver(entity), warehouse.journal(entity)
     if is_behind(silver, journal):
-        entries, marks = unread(silver, journal)
-        parts = silver.parts_touched(_altering_stored_rows(entries))
-        silver.rewrite(parts, apply_classified(silver.read(parts), entries, entity.key), marks)
+        history = unread_history(warehouse, entity, silver)
+        silver.upsert(history.silver(), history.as_read().entries, caught_up(journal))
 
 
-def _altering_stored_rows(entries: DataFrame) -> DataFrame:
-    """The journal entries that force a rewrite. The rows of new keys are simply appended."""
-    return entries.where("change_kind <> 'insert'")
+def _unsettled_versions(history: History) -> tuple[DataFrame, DataFrame]:
+    """The versions to write, and the stored ones that they replace, by key and `from_dt`.
+
+    A version that was closed before its key's first unread change is settled, and left alone.
+    """
+    entity, key = history.entity, history.entity.key
+    versions = checkpoint(merge_versions(to_dimension(entity, history.loaded()), history.steps(), key))
+    restarts = history.entries.where("is_unread").groupBy(*key).agg(F.min("effective_ts").alias("restart"))
+    # Any change that was read before may have opened a version that a late change now undoes.
+    opened = history.entries.where("NOT is_unread AND effective_ts IS NOT NULL")
+    opened = opened.selectExpr(*key, "effective_ts AS from_dt", "effective_ts AS to_dt")
+    periods = lookup(versions.select(*opened.columns).union(opened), restarts, key)
+    outdated = periods.where("to_dt IS NULL OR to_dt >= restart")
+    return matching_nulls_too(versions, outdated, [*key, "from_dt"]), outdated
+
+
+def _lines_to_revisit(warehouse: Warehouse, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The keys of changed lines, of waiting lines whose parent has come, and of fact lines whose parent has gone."""
+    fact = warehouse.gold(SALES)
+    changed = unread_history(warehouse, SALES, fact).entries
+    found = [changed.selectExpr(*SALES.key, "effective_ts IS NULL OR NOT is_unread AS may_be_stored")]
+    if moved := [entity for entity in DIMENSIONS if is_behind(fact, warehouse.journal(entity))]:
+        turns = stage(union_all((unread_history(warehouse, entity, fact).turns() for entity in moved), pad=True))
+        counts = turns.groupBy("has_entered").agg(*(F.count(*entity.key) for entity in moved))
+        for has_entered, *per_entity in counts.collect():
+            lines = (warehouse.waiting_lines() if has_entered else fact).read()
+            parents = turns.where(F.col("has_entered") == has_entered)
+            found += [
+                matching(lines, parents, entity.key).selectExpr(*SALES.key, "true AS may_be_stored")
+                for entity, count in zip(moved, per_entity, strict=True)
+                if count
+            ]
+    return union_all(found)
 
 
 # Each job below loads the tables it needs if the warehouse lacks them, merges whole change logs into
@@ -188,10 +208,8 @@ def merge_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None
 
 
 def cascade_silver_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish what the silver customer merge really altered, which is the feed that gold consumes."""
-    feed = effective(_replay_to_silver(spark, data_dir, root, CUSTOMER).journal(CUSTOMER).read())
-    new_values = (f"IF(is_deleted, NULL, {name}) AS {name}" for name in ("customer_ext_id", "attribute_hash"))
-    return feed.selectExpr("customer_id", "batch_ts", "change_kind", *new_values)
+    """Publish what the silver customer merge really altered, as a feed for later steps."""
+    return update_customer_feed(_replay_to_silver(spark, data_dir, root, CUSTOMER)).read()
 
 
 def _replay_to_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> Warehouse:

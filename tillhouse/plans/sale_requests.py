@@ -6,7 +6,8 @@ logs are filled from that record, so an interrupted run neither loses a ticket n
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import date_number, padded_time, timestamp_literal, utc_now
 from tillhouse.functions.hashing import uniform_int
-from tillhouse.model.entities import CUSTOMER, ITEM, SALES, STORE, Entity
-from tillhouse.model.schemas import BIGINT, FLAG, SALE_REQUESTS, STRING, TIMESTAMP, declare
+from tillhouse.functions.totals import money_total
+from tillhouse.model.entities import CUSTOMER, ENTITIES, ITEM, SALES, STORE, Entity
+from tillhouse.model.schemas import BIGINT, FLAG, MONEY_TOTAL, SALE_REQUESTS, STRING, TIMESTAMP, declare
+from tillhouse.operators.changes import UPSERTS, mirror_changes
 from tillhouse.operators.joins import flag_matching, not_matching, union_all
 from tillhouse.operators.numbering import repeat_rows, running_totals
 from tillhouse.operators.sampling import KeyPool
@@ -23,7 +26,8 @@ from tillhouse.plans.capture import record_changes
 from tillhouse.plans.load import ensure_bronze
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import Marks, Table, is_behind, unread
+from tillhouse.sources.layouts import key_runs
+from tillhouse.sources.tables import VERSION, Table, is_behind, unread
 from tillhouse.sources.warehouse import Warehouse
 
 DEFAULT_SALES_PER_REQUEST = 10
@@ -55,18 +59,22 @@ DRAWN_RANGES = {
     "ss_net_profit": (1, 300),
 }
 
-ISSUED_SALES = declare(
-    "issued_sales", request_id=BIGINT, requested_at=TIMESTAMP, create_new_customer=FLAG, **SALES.bronze.fields
-)
+_ANSWER = {"request_id": BIGINT, "requested_at": TIMESTAMP, "served_at": TIMESTAMP}
+ISSUED_SALES = declare("issued_sales", **_ANSWER, create_new_customer=FLAG, **SALES.bronze.fields)
+REGISTERED_CUSTOMERS = declare("registered_customers", **_ANSWER, customer_id=BIGINT)
 REJECTED_REQUESTS = declare("rejected_requests", **SALE_REQUESTS.fields, reason=STRING)
 
 
 def issued_sales(warehouse: Warehouse) -> Table:
-    return warehouse.table(warehouse.state_area(), ISSUED_SALES)
+    return warehouse.table(warehouse.bronze_state_area(), ISSUED_SALES, key_runs("ss_ticket_number"))
+
+
+def registered_customers(warehouse: Warehouse) -> Table:
+    return warehouse.table(warehouse.bronze_state_area(), REGISTERED_CUSTOMERS, key_runs("customer_id"))
 
 
 def rejected_requests(warehouse: Warehouse) -> Table:
-    return warehouse.table(warehouse.state_area(), REJECTED_REQUESTS)
+    return warehouse.table(warehouse.bronze_state_area(), REJECTED_REQUESTS, key_runs("request_id"))
 
 
 def single_request(spark: SparkSession, count: int, new_customers: bool, customer_id: int | None = None) -> DataFrame:
@@ -104,64 +112,97 @@ def placeholder_customers(rows: DataFrame, key: Column) -> DataFrame:
     created = F.col("requested_at").cast("date")
     names = [F.concat(F.lit(prefix), key.cast("string")).alias(name) for name, prefix in PLACEHOLDER_PREFIXES.items()]
     dates = [created.alias("c_created_date"), date_number(created).alias("c_first_sales_date_sk")]
-    return rows.select("requested_at", key.alias("c_customer_sk"), *names, *dates)
+    return rows.select("served_at", key.alias("c_customer_sk"), *names, *dates)
 
 
-def next_key(warehouse: Warehouse, extracts: Inputs | None, entity: Entity) -> int:
-    """The first key (for sales: ticket) above all that bronze, silver or the extracts have used."""
+def next_key(warehouse: Warehouse, entity: Entity, extracts: Inputs | None, logs: Inputs | None) -> int:
+    """The first key (for sales: ticket) above all that bronze, silver, the extracts or the change logs have used."""
     raw_key = entity.bronze_key[0]
     used = [warehouse.bronze(entity).read(), warehouse.silver(entity).read().withColumnRenamed(entity.key[0], raw_key)]
     if extracts:
         used.append(extracts.read(entity.source))
+    if logs:
+        used.append(logs.read_if_present(entity.log).where(F.col("change_action").isin(*UPSERTS)))
     return (union_all(rows.select(raw_key) for rows in used).agg(F.max(raw_key)).first()[0] or 0) + 1
 
 
-def register_customers(warehouse: Warehouse, requests: DataFrame, extracts: Inputs | None = None) -> DataFrame:
-    """Append the placeholder customers that the waiting requests ask for, without any sales, and return them."""
-    _post_issued_sales(warehouse)
-    requests = waiting_requests(requests).where("create_new_customer")
+def existing_customers(warehouse: Warehouse, logs: Inputs | None = None) -> DataFrame:
+    """The `c_customer_sk` of bronze, as the consumed and the pending changes in `logs` leave them."""
+    keys = warehouse.bronze(CUSTOMER).read().select("c_customer_sk", "c_customer_id")
+    return mirror_changes(keys, logs.read_if_present(CUSTOMER.log), CUSTOMER.bronze_key) if logs else keys
+
+
+def register_customers(
+    warehouse: Warehouse, requests: DataFrame, extracts: Inputs | None = None, logs: Inputs | None = None
+) -> DataFrame:
+    """Append the placeholder customers that unanswered requests ask for, without any sales, and return them."""
+    registered = registered_customers(warehouse)
+    _post_to_bronze(warehouse)
+    requests = _unanswered(requests, registered, issued_sales(warehouse)).where("create_new_customer")
     numbered, _ = running_totals(requests, ["request_id"], {"earlier": F.col("no_of_records")})
-    key = F.col("earlier") + F.col("customer") + next_key(warehouse, extracts, CUSTOMER)
-    customers = placeholder_customers(repeat_rows(numbered, F.col("no_of_records"), "customer"), key)
+    key = F.col("earlier") + F.col("customer") + next_key(warehouse, CUSTOMER, extracts, logs)
+    customers = repeat_rows(numbered, F.col("no_of_records"), "customer")
 
-    version_before = warehouse.bronze(CUSTOMER).version
-    _insert(warehouse, CUSTOMER, customers)
-    return warehouse.bronze(CUSTOMER).changes_since(version_before).added
+    version_before = registered.version
+    registered.append(customers.withColumns({"customer_id": key, "served_at": timestamp_literal(_serving_time(logs))}))
+    _post_to_bronze(warehouse)
+    return CUSTOMER.bronze.pad(placeholder_customers(registered.read_after(version_before), F.col("customer_id")))
 
 
 def serve_requests(
-    warehouse: Warehouse, requests: DataFrame, extracts: Inputs | None = None, seed: int = 0, real_stores: bool = False
+    warehouse: Warehouse,
+    requests: DataFrame,
+    extracts: Inputs | None = None,
+    seed: int = 0,
+    real_stores: bool = False,
+    logs: Inputs | None = None,
 ) -> DataFrame:
     """Serve the waiting requests that this warehouse has not answered yet, and return the sales issued.
 
-    Pass the `extracts` to keep new keys clear of rows that the load left out. Store keys are drawn
-    blindly, so most lines will wait for their store, unless `real_stores` is set.
+    Pass the `extracts` to keep new keys clear of rows that the load left out. Pass the `logs` that the
+    refresh follows to keep them clear of those too, and to turn away customers who are deleted there.
+    Store keys are drawn blindly, so most lines will wait for their store, unless `real_stores` is set.
     """
     issued, rejected = issued_sales(warehouse), rejected_requests(warehouse)
-    _post_issued_sales(warehouse)
-    requests = waiting_requests(requests)
-    for answered in (issued, rejected):
-        if answered.exists():
-            requests = not_matching(requests, answered.read(), ["request_id"])
-
-    picked = {"any_customer": CUSTOMER, "ss_item_sk": ITEM} | ({"ss_store_sk": STORE} if real_stores else {})
-    checked, first_ticket, first_customer, *pools = concurrently(
+    _post_to_bronze(warehouse)
+    customers = existing_customers(warehouse, logs)
+    choices = {"any_customer": (customers, "c_customer_sk"), "ss_item_sk": (warehouse.bronze(ITEM).read(), "i_item_sk")}
+    if real_stores:
+        choices["ss_store_sk"] = (warehouse.bronze(STORE).read(), "s_store_sk")
+    checked, first_ticket, first_customer, served_at, *pools = concurrently(
         warehouse.spark,
         (
-            lambda: checkpoint(check_requests(requests, warehouse.bronze(CUSTOMER).read())),
-            partial(next_key, warehouse, extracts, SALES),
-            partial(next_key, warehouse, extracts, CUSTOMER),
-            *(partial(KeyPool, warehouse.bronze(entity).read(), entity.bronze_key[0]) for entity in picked.values()),
+            lambda: checkpoint(check_requests(_unanswered(requests, issued, rejected), customers)),
+            partial(next_key, warehouse, SALES, extracts, logs),
+            partial(next_key, warehouse, CUSTOMER, extracts, logs),
+            partial(_serving_time, logs),
+            *(partial(KeyPool, *choice) for choice in choices.values()),
         ),
     )
     sales = _number_sales(checked.where("reason IS NULL"), first_ticket, first_customer)
-    sales = _draw_lines(sales, dict(zip(picked, pools, strict=True)), seed)
+    sales = _draw_lines(sales, dict(zip(choices, pools, strict=True)), seed)
+    sales = sales.withColumn("served_at", timestamp_literal(served_at))
 
     version_before = issued.version
     writes = (partial(issued.append, sales), partial(rejected.append, checked.where("reason IS NOT NULL")))
     concurrently(warehouse.spark, writes)
-    _post_issued_sales(warehouse)
-    return issued.changes_since(version_before).added
+    _post_to_bronze(warehouse)
+    return issued.read_after(version_before).drop(VERSION)
+
+
+def _unanswered(requests: DataFrame, *answers: Table) -> DataFrame:
+    answered = union_all(table.read().select("request_id") for table in answers)
+    return not_matching(waiting_requests(requests), answered, ["request_id"])
+
+
+def _serving_time(logs: Inputs | None) -> datetime:
+    """Now, but in any case after every logged change: a logged delete must not undo a row that is added later."""
+    now = utc_now()
+    if logs is None:
+        return now
+    batches = union_all(logs.read_if_present(entity.log).select("batch_ts") for entity in ENTITIES)
+    latest = batches.agg(F.max("batch_ts")).first()[0]
+    return max(now, latest + timedelta(seconds=1)) if latest else now
 
 
 def _number_sales(requests: DataFrame, first_ticket: int, first_customer: int) -> DataFrame:
@@ -192,27 +233,29 @@ def _draw_lines(sales: DataFrame, pools: Mapping[str, KeyPool], seed: int) -> Da
     return sales.withColumns(columns)
 
 
-def _post_issued_sales(warehouse: Warehouse) -> None:
-    """Append the issued customers and lines that bronze still lacks."""
+def _post_to_bronze(warehouse: Warehouse) -> None:
+    """Append the registered customers, and the issued customers and lines, that bronze still lacks."""
     issued = issued_sales(warehouse)
 
-    def post(entity: Entity) -> None:
-        bronze = warehouse.bronze(entity)
-        if not is_behind(bronze, issued):
-            return
-        rows, marks = unread(bronze, issued)
-        if entity is CUSTOMER:
-            rows = placeholder_customers(rows.where("create_new_customer"), F.col("ss_customer_sk"))
-        _insert(warehouse, entity, rows, marks)
+    def buyers(sales: DataFrame) -> DataFrame:
+        return placeholder_customers(sales.where("create_new_customer"), F.col("ss_customer_sk"))
 
-    concurrently(warehouse.spark, (partial(post, entity) for entity in (CUSTOMER, SALES)))
+    def post_customers() -> None:
+        registered = registered_customers(warehouse)
+        _post(warehouse, CUSTOMER, registered, partial(placeholder_customers, key=F.col("customer_id")))
+        _post(warehouse, CUSTOMER, issued, buyers)
 
+    concurrently(warehouse.spark, (post_customers, partial(_post, warehouse, SALES, issued, lambda sales: sales)))
 
-def _insert(warehouse: Warehouse, entity: Entity, rows: DataFrame, marks: Marks | None = None) -> None:
-    """Append rows to bronze, and record them for the refresh as inserted at their `requested_at`."""
-    header = (f"{entity.bronze_key[0]} AS position", "'INSERT' AS change_action", "requested_at AS batch_ts")
-    record_changes(warehouse, entity, rows.selectExpr(*header, "*"))
-    warehouse.bronze(entity).append(entity.bronze.pad(rows), marks)
+
+def _post(warehouse: Warehouse, entity: Entity, record: Table, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what is new in `record` to bronze, and log it for the refresh as inserted at its `served_at`."""
+    bronze = warehouse.bronze(entity)
+    if is_behind(bronze, record):
+        new, marks = unread(bronze, record)
+        header = (f"{entity.bronze_key[0]} AS position", "'INSERT' AS change_action", "served_at AS batch_ts")
+        record_changes(warehouse, entity, to_rows(new).selectExpr(*header, "*"))
+        bronze.append(entity.bronze.pad(to_rows(new)), marks)
 
 
 def sale_request_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +292,16 @@ def tickets(issued: DataFrame) -> DataFrame:
     )
 
 
+def ticket_origins(warehouse: Warehouse) -> DataFrame:
+    """Each ticket of the fact: its lines, the request and new customer that it was issued for, or what else paid."""
+    fact = warehouse.gold(SALES).read().groupBy("ticket_number")
+    totals = fact.agg(F.count("*").alias("line_count"), money_total("paid_amount").alias("paid"))
+    new_customer = "IF(create_new_customer, ss_customer_sk, NULL) AS new_customer_id"
+    issued = issued_sales(warehouse).read().selectExpr("ss_ticket_number AS ticket_number", "request_id", new_customer)
+    outside_paid = F.when(F.isnull("request_id"), F.col("paid")).otherwise(0).cast(MONEY_TOTAL)
+    return totals.join(issued, "ticket_number", "left").withColumn("outside_paid", outside_paid).drop("paid")
+
+
 def _load_and_serve(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     warehouse, inputs = Warehouse(spark, root), Inputs(spark, data_dir)
     ensure_bronze(warehouse, inputs, CUSTOMER)

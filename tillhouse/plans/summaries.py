@@ -1,9 +1,11 @@
 """One-row-per-table summaries of a stored warehouse."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.totals import money_total
+from tillhouse.functions.totals import money_total, total
 from tillhouse.model.schemas import MONEY_TOTAL
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.tables import Table
@@ -25,6 +27,37 @@ def live_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(_live_total(layer, table) for layer in ("silver", "gold") for table in layers[layer])
 
 
+def load_totals(warehouse: Warehouse) -> DataFrame:
+    """For all twelve tables: the rows, what was paid for those that are sales, and how many lack their time."""
+
+    def describe(layer: str, table: Table) -> DataFrame:
+        fields = table.schema.fields
+        paid = next((money_total(name) for name in ("ss_net_paid", "paid_amount") if name in fields), F.lit(None))
+        undated = next((F.count_if(F.isnull(name)) for name in ("sold_at", "from_dt") if name in fields), F.lit(None))
+        measures = [paid.cast(MONEY_TOTAL).alias("paid_total"), undated.cast("bigint").alias("undated_rows")]
+        return table.read().select(*_label(layer, table), F.count("*").alias("row_count"), *measures)
+
+    return union_all(describe(layer, table) for layer, tables in warehouse.layers().items() for table in tables)
+
+
+def effect_of(warehouse: Warehouse, run: Callable[[], object]) -> DataFrame:
+    """Call `run`, and return `live_totals` with the rows that it added and removed. An altered row is both."""
+    before = {(layer, table): table.read() for layer in ("silver", "gold") for table in warehouse.layers()[layer]}
+    run()
+
+    def difference(layer: str, table: Table) -> DataFrame:
+        signed = before[layer, table].withColumn("gain", F.lit(-1)).union(table.read().withColumn("gain", F.lit(1)))
+        net = signed.groupBy(*table.schema.columns).agg(F.sum("gain").alias("gain"))
+        added, removed = (total(F.greatest(sign * F.col("gain"), F.lit(0))) for sign in (1, -1))
+        return net.select(*_label(layer, table), added.alias("rows_added"), removed.alias("rows_removed"))
+
+    return live_totals(warehouse).join(union_all(difference(*place) for place in before), ["layer", "table_name"])
+
+
+def _label(layer: str, table: Table) -> list[Column]:
+    return [F.lit(layer).alias("layer"), F.lit(table.schema.name).alias("table_name")]
+
+
 def _live_total(layer: str, table: Table) -> DataFrame:
     columns = table.schema.columns
     in_force = F.lit(True)
@@ -34,8 +67,7 @@ def _live_total(layer: str, table: Table) -> DataFrame:
         in_force = F.col("current_flag")
     paid = money_total(F.when(in_force, F.col("paid_amount"))) if "paid_amount" in columns else F.lit(None)
     return table.read().select(
-        F.lit(layer).alias("layer"),
-        F.lit(table.schema.name).alias("table_name"),
+        *_label(layer, table),
         F.count("*").alias("row_count"),
         F.count_if(in_force).alias("live_count"),
         paid.cast(MONEY_TOTAL).alias("paid_total"),

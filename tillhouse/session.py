@@ -6,12 +6,15 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,8 +72,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: slower to write, while readers can prune columns and see the true size."""
-    path = scratch_folder(rows.sparkSession, "stage")
+    """Like `checkpoint`, but as Parquet: slower to write, while readers can prune columns and see the true size.
+
+    The files last until the application ends.
+    """
+    shared, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"stage-{uuid.uuid4().hex}"
+    staged = _write_and_reread(rows, f"{shared.path}/{name}")
+    shared.discard_at_exit(name)
+    return staged
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `stage` whose files last only for the `with` block, as a recurring step needs."""
+    shared, name = Folder(spark, shared_folder(spark)), f"stage-{uuid.uuid4().hex}"
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{shared.path}/{name}/{uuid.uuid4().hex}")
+    finally:
+        shared.discard(name)
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -17,12 +17,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._files.listStatus(self._entry(subfolder))]
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def names(self) -> list[str]:
+        """The entries of the folder; none if it does not exist."""
+        entries = self._files.listStatus(self._entry("")) if self.exists() else []
+        return [status.getPath().getName() for status in entries]
 
     def make_subfolder(self, name: str) -> str:
         self._files.mkdirs(self._entry(name))
@@ -37,14 +35,28 @@ class Folder:
 
     def create_json(self, name: str, content: dict) -> None:
         """Make a new file appear whole or not at all."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, path: str) -> None:
+        """Rename an entry to a `path` on the same file system that is not taken yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._entry(name), target):
+            raise FileExistsError(f"Another writer has created {path}.")
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller has itself just made, if it is still there."""
+        self._files.delete(self._entry(name), True)
+
+    def discard_at_exit(self, name: str) -> None:
+        """Like `discard`, when the application ends."""
+        self._files.deleteOnExit(self._entry(name))
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -8,6 +8,9 @@ from tillhouse.model.schemas import TableSchema
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 
+# A stream works off a larger backlog in several micro-batches, each of which is cached while it is handled.
+MAX_BYTES_PER_BATCH = 32 * 2**30
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it under another type."""
@@ -23,20 +26,21 @@ class Inputs:
     def path(self, table: TableSchema) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
-    def size(self, table: TableSchema) -> int:
-        return Folder(self.spark, self.folder).size(f"{table.name}.parquet")
-
     def read(self, table: TableSchema) -> DataFrame:
         return self.spark.read.schema(table.struct).parquet(self.path(table))
 
+    def read_if_present(self, table: TableSchema) -> DataFrame:
+        """Like `read`, for a log that may have had no delivery yet."""
+        is_present = self._existing_folder().exists(f"{table.name}.parquet")
+        return self.read(table) if is_present else table.empty(self.spark)
+
     def stream(self, table: TableSchema) -> DataFrame:
         """Follow a table as files are added to it. A table that does not exist yet is merely empty."""
-        if not Folder(self.spark, self.folder).exists():
-            raise FileNotFoundError(f"There is no input folder {self.folder}.")
         # By default Spark skips a file that is dated a week before the newest one, as a copied file may be.
         reader = self.spark.readStream.schema(table.struct).option("maxFileAge", "36500d")
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A file stream accepts a single file, or a path that appears later, only in the form of a glob.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self._existing_folder().path}/{{{table.name}.parquet}}")
 
     def deliver(self, table: TableSchema, rows: DataFrame) -> None:
         """Add rows to a table as new files, for the streams that follow it."""
@@ -48,6 +52,12 @@ class Inputs:
         if problems := [problem for found in findings for problem in found]:
             raise SchemaMismatch("; ".join(problems))
 
+    def _existing_folder(self) -> Folder:
+        folder = Folder(self.spark, self.folder)
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no input folder {self.folder}.")
+        return folder
+
     def _mismatches(self, table: TableSchema) -> list[str]:
         files = self.spark.read.parquet(self.path(table), mergeSchema=True)
         stored = {name.lower(): kind for name, kind in files.dtypes}

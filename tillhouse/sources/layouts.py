@@ -1,55 +1,25 @@
-"""Ways to partition a table."""
+"""How the rows of a table are arranged in its files. One rule holds at every size."""
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-SINGLE_PART = "0"
-
-# Rows whose layout column is null share one partition, which comes after all the others.
-_NULL_PART = 2**31 - 1
+_KEYS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged.
+    """Rows with the same value of the SQL expression `run` are written together, sorted by `column`.
 
-    Attributes:
-        column: Decides a row's partition. Files are sorted by it, so filters on it skip row groups.
-        part_expression: Given the table's expected size in bytes, the SQL for a row's partition number.
+    A filter on the column then skips most of the table by Parquet's statistics. Spark sizes the files.
     """
 
-    column: str | None
-    part_expression: Callable[[int], str]
-
-
-UNPARTITIONED = Layout(None, lambda _size: SINGLE_PART)
-
-
-def time_ranges(column: str, days: int) -> Layout:
-    """Periods of `days` days, numbered in time order."""
-    return Layout(column, lambda _size: f"coalesce(int(unix_date(date({column})) div {days}), {_NULL_PART})")
+    column: str
+    run: str
 
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """Runs of `width` consecutive keys, dealt out in turn over as many partitions as the size calls for.
-
-    New tickets and customers take the next keys, so most of a refresh lands in a few partitions.
-    Dealing the runs out keeps the partitions few and even when keys are sparse. A table too small for
-    `min_partitions` stays in one: a refresh would touch all of them anyway.
-    """
-
-    width: int = 100_000
-    partition_bytes: int = 256 * 2**20
-    min_partitions: int = 8
-    max_partitions: int = 16_384
+def key_runs(column: str) -> Layout:
+    """Runs of consecutive keys. New tickets and customers take the next keys, so they stay apart from old ones."""
+    return Layout(column, f"{column} div {_KEYS_PER_RUN}")
 
-    def of(self, column: str) -> Layout:
-        def expression(size: int) -> str:
-            wanted = math.ceil(size / self.partition_bytes)
-            if wanted < self.min_partitions:
-                return SINGLE_PART
-            return f"coalesce(int(pmod({column} div {self.width}, {min(wanted, self.max_partitions)})), {_NULL_PART})"
 
-        return Layout(column, expression)
+def days(column: str) -> Layout:
+    return Layout(column, f"date({column})")

@@ -1,234 +1,217 @@
-"""Partitioned Parquet tables that change in one step.
+"""Stored tables: a base and the changes since, each an ordinary Parquet dataset.
 
-Spark cannot overwrite files that the same job reads, and an overwrite that fails halfway loses the
-table. So every write goes to a new folder, and a numbered commit file then says which folders make
-up each partition. Nothing is deleted: readers and running jobs keep the version they started with.
+    <table>/<generation>/base/
+    <table>/<generation>/changes/version=<n>/
 
-    <table>/_commits/0000000002.json
-    <table>/<write id>/part=<n>/*.parquet
+Spark cannot overwrite files that the same job reads, and an overwrite that fails halfway loses the table. So
+each write goes to a draft folder, which one rename publishes. The folder also says how far the table has
+consumed its inputs. Rows and progress thus appear together, and an interrupted job can simply be run again.
 
+Replacing or compacting a table starts a new generation, after which only running jobs need the older ones.
 A table takes one writer at a time.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.model.schemas import TableSchema
+from tillhouse.model.schemas import BIGINT, FLAG, TableSchema, declare
 from tillhouse.sources.files import Folder
-from tillhouse.sources.layouts import SINGLE_PART, UNPARTITIONED, Layout
+from tillhouse.sources.layouts import Layout
 
 type Marks = Mapping[str, int | str]
 
-_PART = "part"
-# Rewriting this little takes less time than finding out whether it is necessary.
-_TRIVIAL_BYTES = 16 * 2**20
+# The version that wrote a row, and whether the row only says that earlier rows of its key no longer count.
+VERSION, REMOVED = "_version", "_removed"
 
+_PROGRESS_FILE = "_progress.json"
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table.
-
-    Attributes:
-        part_expression: SQL that gives a row's partition number.
-        planned_size: The size in bytes that the partitions were chosen for.
-        folders: The folders that hold the rows, as `<write id>/part=<n>`.
-        marks: How far the table has consumed its inputs. Progress moves together with the rows,
-            which is what lets an interrupted job be run again.
-        is_compaction: The rows are those of the version before, in other files.
-    """
 
-    version: int
-    part_expression: str
-    planned_size: int = 0
-    folders: list[str] = field(default_factory=list)
+@dataclass(frozen=True)
+class _Progress:
+    generation: int = 0
+    base_version: int = 0
+    version: int = 0
     marks: Marks = field(default_factory=dict)
-    is_compaction: bool = False
-
 
-class Difference(NamedTuple):
-    """The rows taken out of a table (None if it was only appended to) and those put in."""
 
-    removed: DataFrame | None
-    added: DataFrame
+class Table:
+    """A stored table. One that was never written reads as empty and has version 0.
 
+    With a `key`, rows can be replaced by key. Without one, the table is a feed that others can consume.
+    """
 
-class Table:
-    """A stored table. One that was never written reads as empty and has version 0."""
+    # A table compacts itself when it has this many change folders: once a day under a refresh every minute.
+    max_change_folders = 1440
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout = UNPARTITIONED):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout, key: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
-        self._layout = layout
+        self.layout = layout
+        self.key = list(key)
+        self._stored = declare(schema.name, **schema.fields, **{VERSION: BIGINT, REMOVED: FLAG})
         self._folder = Folder(spark, path)
-        self._last_seen = self._commit(0)
+        self._last_seen = _Progress()
 
     @property
     def path(self) -> str:
         return self._folder.path
 
     @property
-    def version(self) -> int:
-        return self._latest().version
-
-    @property
-    def marks(self) -> Marks:
-        return self._latest().marks
+    def mark_name(self) -> str:
+        """The name under which consumers note their place. It includes the area, and with it the load."""
+        return "/".join(self.path.split("/")[-2:])
 
     @property
-    def planned_size(self) -> int:
-        return self._latest().planned_size
+    def version(self) -> int:
+        return self._progress().version
 
     @property
-    def parts(self) -> set[int]:
-        return {_part_of(folder) for folder in self._latest().folders}
+    def marks(self) -> Marks:
+        return self._progress().marks
 
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, parts: set[int] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
-        return self._scan(folder for folder in self._latest().folders if parts is None or _part_of(folder) in parts)
-
-    def parts_touched(self, rows: DataFrame) -> set[int]:
-        """The stored partitions that could hold one of `rows`, which need only the layout's column."""
-        stored = self.parts
-        if len(stored) <= 1 and self.planned_size < _TRIVIAL_BYTES:
-            return stored
-        return stored & self._parts_of(rows)
-
-    def parts_onward(self, rows: DataFrame) -> set[int]:
-        """In a table laid out by time, the stored partitions from the earliest of `rows` on."""
-        stored = self.parts
-        first = min(self._parts_of(rows) if len(stored) > 1 else stored, default=None)
-        return {part for part in stored if first is not None and part >= first}
-
-    def parts_changed_since(self, version: int) -> set[int]:
-        return {_part_of(folder) for folder in set(self._commit(version).folders) ^ set(self._latest().folders)}
-
-    def changes_since(self, version: int) -> Difference:
-        """What happened after `version`. Rows that a rewrite merely carried over are on both sides."""
-        while version < self.version and self._commit(version + 1).is_compaction:
-            version += 1
-        before, after = set(self._commit(version).folders), set(self._latest().folders)
-        return Difference(self._scan(before - after) if before - after else None, self._scan(after - before))
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None, *, size: int = 0, clustered: bool = False) -> None:
-        """Make `rows` the whole table, partitioned for about `size` bytes.
-
-        Set `clustered` to save the shuffle when each task already holds rows of only a few partitions.
-        """
-        version, expression = self.version, self._layout.part_expression(size)
-        folders = self._write(rows, expression, clustered) or [self._write_empty()]
-        self._publish(Commit(version + 1, expression, size, folders, marks or {}))
+    def position_in(self, feed: "Table") -> int:
+        """The last version of `feed` that this table has consumed."""
+        return self.marks.get(feed.mark_name, 0)
+
+    def past_marks(self) -> Iterator[tuple[int, Marks]]:
+        """Each version since the base was written with its marks, the newest first."""
+        now = self._progress()
+        for version in range(now.version, max(now.base_version, 1) - 1, -1):
+            yield version, self._read_progress(self._folder_of(now, version)).marks
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        now = self._progress()
+        rows = self._scan(now, after=0)
+        if self.key and now.version > now.base_version:
+            removals = self._scan(now, after=now.base_version).where(REMOVED).groupBy(*self.key).agg(F.max(VERSION))
+            removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
+            same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
+            rows = rows.where(F.isnull(REMOVED)).join(removals, superseded, "left_anti")
+        return rows.drop(VERSION, REMOVED)
+
+    def read_after(self, version: int) -> DataFrame:
+        """The rows appended to a feed after `version`, each with its own version in the column `VERSION`."""
+        return self._scan(self._progress(), version).where(F.col(VERSION) > version).drop(REMOVED)
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
+        """Make `rows` the whole table. Set `clustered` to save the shuffle if they come from a like-arranged table."""
+        with self._draft() as draft:
+            self._arrange(self.schema.conform(rows), clustered).write.parquet(f"{self.path}/{draft}/base")
+            self._publish_base(draft, self.version + 1, marks or {})
+
+    def replace_split(self, rows: DataFrame, flag: str, others: "Table", marks: Marks) -> None:
+        """In one pass, make the rows whose column `flag` is true this table, and the rest the table `others`."""
+        with self._draft() as draft:
+            arranged = self._arrange(rows.select(flag, *self.schema.columns), False, flag)
+            arranged.write.partitionBy(flag).parquet(f"{self.path}/{draft}")
+            for table, side, own_marks in ((others, f"{flag}=false", {}), (self, f"{flag}=true", marks)):
+                if not self._folder.exists(f"{draft}/{side}"):
+                    table.replace(table.schema.empty(self.spark), own_marks)
+                    continue
+                with table._draft() as own:
+                    self._folder.move(f"{draft}/{side}", f"{table.path}/{own}/base")
+                    table._publish_base(own, table.version + 1, own_marks)
 
     def clear(self) -> None:
         """Make the table exist and be empty."""
-        self._publish(Commit(self.version + 1, self._layout.part_expression(0), folders=[self._write_empty()]))
-
-    def rewrite(self, parts: set[int], rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
-        """Swap the partitions `parts` for `rows`. Rows that belong to other partitions are added to those."""
-        base = self._latest()
-        folders = _outside(base.folders, parts) + self._write(rows, base.part_expression, clustered)
-        marks = {**base.marks, **(marks or {})}
-        if (folders, marks) != (base.folders, base.marks):
-            self._publish(Commit(base.version + 1, base.part_expression, base.planned_size, folders, marks))
-
-    def append(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
-        self.rewrite(set(), rows, marks, clustered=clustered)
-
-    def compact(self) -> None:
-        """Gather the partitions that appends have scattered, or partition anew a table that has outgrown its plan."""
-        base = self._latest()
-        size = sum(map(self._folder.size, base.folders))
-        expression, parts = self._layout.part_expression(size), self.parts
-        if size <= 2 * base.planned_size or expression == base.part_expression:
-            expression, size = base.part_expression, base.planned_size
-            parts = {part for part, folders in Counter(map(_part_of, base.folders)).items() if folders > 1}
-        if parts:
-            folders = _outside(base.folders, parts) + self._write(self.read(parts), expression, clustered=False)
-            self._publish(Commit(base.version + 1, expression, size, folders, base.marks, is_compaction=True))
-
-    def roll_back(self, version: int) -> None:
-        """Make an earlier version current again, without copying any rows."""
-        if version != self.version:
-            self._publish(replace(self._commit(version), version=self.version + 1, is_compaction=False))
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The paths that only versions before the last `keep_versions` use, for the storage's own cleanup."""
-        first_kept = max(self.version - keep_versions + 1, 1)
-        old, kept = (
-            {folder for version in versions for folder in self._commit(version).folders}
-            for versions in (range(1, first_kept), range(first_kept, self.version + 1))
-        )
-        return [f"{self.path}/{folder}" for folder in sorted(old - kept - set(self._latest().folders))]
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.schema(self.schema.struct).parquet(*paths) if paths else self.schema.empty(self.spark)
-
-    def _parts_of(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.selectExpr(self._latest().part_expression).distinct().collect()}
-
-    def _write(self, rows: DataFrame, part_expression: str, clustered: bool) -> list[str]:
-        write_id = uuid.uuid4().hex
-        rows = self.schema.conform(rows).selectExpr("*", f"{part_expression} AS {_PART}")
-        if not clustered and part_expression != SINGLE_PART:
-            # Unlike a repartition, a rebalance spreads an oversized partition over several tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self._layout.column)
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{write_id}")
-        return [f"{write_id}/{name}" for name in self._folder.names(write_id) if name.startswith(f"{_PART}=")]
-
-    def _write_empty(self) -> str:
-        """A file without rows, so that an empty table still shows its schema to any Parquet reader."""
-        folder = f"{uuid.uuid4().hex}/{_PART}=0"
-        self.schema.empty(self.spark).write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _publish(self, commit: Commit) -> None:
-        self._folder.create_json(_commit_file(commit.version), asdict(commit))
-        self._last_seen = commit
-
-    def _commit(self, version: int) -> Commit:
-        if version == 0:
-            return Commit(0, self._layout.part_expression(0))
-        return Commit(**self._folder.read_json(_commit_file(version)))
-
-    def _latest(self) -> Commit:
-        """Versions have no gaps, so a doubling search finds the last one without listing them all."""
-        version, stride = self._last_seen.version, 1
-        while stride:
-            if self._folder.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version > self._last_seen.version:
-            self._last_seen = self._commit(version)
+        self.replace(self.schema.empty(self.spark))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        self._add_changes(self._stored.pad(self.schema.conform(rows)), marks or {})
+
+    def upsert(self, rows: DataFrame, outdated: DataFrame, marks: Marks | None = None) -> None:
+        """Take out all rows whose key occurs in `outdated`, null matching null, and add `rows`."""
+        removals = outdated.selectExpr(*self.key, f"true AS {REMOVED}").distinct()
+        self._add_changes(self._stored.pad(self.schema.conform(rows)).union(self._stored.pad(removals)), marks or {})
+
+    def compact(self) -> str:
+        """Fold the changes into a new base. Returns its path, which any Parquet reader can take as the table."""
+        now = self._progress()
+        if now.version > now.base_version:
+            with self._draft() as draft:
+                rows = self.read() if self.key else self._scan(now, after=0).drop(REMOVED)
+                self._arrange(rows).write.parquet(f"{self.path}/{draft}/base")
+                self._publish_base(draft, now.version, now.marks)
+        return f"{self.path}/{self._progress().generation}/base"
+
+    def _add_changes(self, changes: DataFrame, marks: Marks) -> None:
+        if self.version - self._progress().base_version >= self.max_change_folders:
+            self.compact()
+        now = self._progress()
+        new = _Progress(now.generation, now.base_version, now.version + 1, {**now.marks, **marks})
+        stamped = changes.withColumn(VERSION, F.lit(new.version).cast(BIGINT))
+        with self._draft() as draft:
+            self._arrange(stamped).write.parquet(f"{self.path}/{draft}")
+            if new.marks != now.marks or not self._read_folders([draft]).isEmpty():
+                self._folder.create_json(f"{draft}/{_PROGRESS_FILE}", asdict(new))
+                self._folder.move(draft, f"{self.path}/{self._folder_of(new, new.version)}")
+
+    def _publish_base(self, draft: str, version: int, marks: Marks) -> None:
+        new = _Progress(self._progress().generation + 1, version, version, marks)
+        self._folder.create_json(f"{draft}/base/{_PROGRESS_FILE}", asdict(new))
+        self._folder.move(draft, f"{self.path}/{new.generation}")
+
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        """A new folder name. Whatever is still under it afterwards was never published, and is discarded."""
+        name = f"_drafts/{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._folder.discard(name)
+
+    def _arrange(self, rows: DataFrame, clustered: bool = False, *leading: str) -> DataFrame:
+        if not clustered:
+            # Unlike a repartition, a rebalance spreads an oversized run over several tasks.
+            rows = rows.selectExpr("*", f"{self.layout.run} AS _run").hint("rebalance", "_run").drop("_run")
+        return rows.sortWithinPartitions(*leading, self.layout.column)
+
+    def _scan(self, now: _Progress, after: int) -> DataFrame:
+        versions = range(max(after + 1, now.base_version), now.version + 1)
+        return self._read_folders([self._folder_of(now, version) for version in versions])
+
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored.struct)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)) if names else self._stored.empty(self.spark)
+
+    @staticmethod
+    def _folder_of(now: _Progress, version: int) -> str:
+        return f"{now.generation}/{'base' if version == now.base_version else f'changes/version={version}'}"
+
+    def _read_progress(self, folder: str) -> _Progress:
+        return _Progress(**self._folder.read_json(f"{folder}/{_PROGRESS_FILE}"))
+
+    def _progress(self) -> _Progress:
+        now = self._last_seen
+        generation = max((int(name) for name in self._folder.names() if name.isdecimal()), default=0)
+        if generation > now.generation:
+            now = self._read_progress(f"{generation}/base")
+        version = now.version
+        while self._folder.exists(self._folder_of(now, version + 1)):
+            version += 1
+        self._last_seen = self._read_progress(self._folder_of(now, version)) if version > now.version else now
         return self._last_seen
 
 
 def is_behind(consumer: Table, feed: Table) -> bool:
-    return consumer.marks.get(feed.schema.name, 0) < feed.version
-
-
-def unread(consumer: Table, feed: Table) -> tuple[DataFrame, Marks]:
-    """The rows appended to `feed` that `consumer` has not taken yet, and the marks to commit once it has."""
-    marks = {feed.schema.name: feed.version}
-    compacted, added = feed.changes_since(consumer.marks.get(feed.schema.name, 0))
-    return added if compacted is None else added.exceptAll(compacted), marks
-
+    return consumer.position_in(feed) < feed.version
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
 
+def caught_up(*feeds: Table) -> Marks:
+    """The marks of a consumer that has taken all that `feeds` hold now."""
+    return {feed.mark_name: feed.version for feed in feeds}
 
-def _part_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
 
-
-def _outside(folders: list[str], parts: set[int]) -> list[str]:
-    return [folder for folder in folders if _part_of(folder) not in parts]
+def unread(consumer: Table, feed: Table) -> tuple[DataFrame, Marks]:
+    """The rows appended to `feed` that `consumer` has not taken yet, and the marks to commit once it has."""
+    return feed.read_after(consumer.position_in(feed)).drop(VERSION), caught_up(feed)

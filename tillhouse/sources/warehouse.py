@@ -4,11 +4,15 @@
     <root>/marts/<table>                  results that streams keep current
     <root>/quarantine/<table>             rejected rows
     <root>/ops/<table>                    the run log and landed streams
-    <root>/state/<load>/...               journals and stream positions, which a new load starts afresh
+    <root>/state/<load id>/...            journals and stream positions, which a new load starts afresh
+
+A load's id is unique across warehouses, so a table restored from another load brings no position that counts here.
 """
 
 import hashlib
-from collections.abc import Iterator
+import threading
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,10 +22,12 @@ from tillhouse.model.schemas import TASK_RUNS, TableSchema, declare
 from tillhouse.session import scratch_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import UNPARTITIONED, KeyRanges, Layout, time_ranges
+from tillhouse.sources.layouts import Layout, days, key_runs
 from tillhouse.sources.tables import Table
 
-WAITING_LINES = declare("waiting_lines", **SALES.silver.fields)
+WAITING_LINES = declare("waiting_lines", **SALES.gold.fields)
+
+_naming_first_state = threading.Lock()
 
 
 class WarehouseNotLoaded(RuntimeError):
@@ -29,50 +35,52 @@ class WarehouseNotLoaded(RuntimeError):
 
 
 class Warehouse:
-    """The tables under `root`. Without a root, they go to a new folder in shared scratch storage.
+    """The tables under `root`. Without a root, they go to a new folder in shared scratch storage."""
 
-    `key_ranges` sets the partitions of tables as they are loaded; stored tables remember theirs.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, key_ranges: KeyRanges | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.key_ranges = key_ranges or KeyRanges()
         self._folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self._tables: dict[str, Table] = {}
+        self._load_ids: dict[int, dict[str, str]] = {}
 
     @property
     def root(self) -> str:
         return self._folder.path
 
-    def table(self, area: str, schema: TableSchema, layout: Layout = UNPARTITIONED) -> Table:
+    def table(self, area: str, schema: TableSchema, layout: Layout, key: Sequence[str] = ()) -> Table:
         path = f"{self.root}/{area}/{schema.name}"
         if path not in self._tables:
-            self._tables[path] = Table(self.spark, path, schema, layout)
+            self._tables[path] = Table(self.spark, path, schema, layout, key)
         return self._tables[path]
 
     def bronze(self, entity: Entity) -> Table:
-        return self.table("bronze", entity.bronze, self.key_ranges.of(entity.bronze_key[0]))
+        return self.table("bronze", entity.bronze, key_runs(entity.bronze_key[0]), entity.bronze_key)
 
     def silver(self, entity: Entity) -> Table:
-        return self.table("silver", entity.silver, self.key_ranges.of(entity.key[0]))
+        return self.table("silver", entity.silver, key_runs(entity.key[0]), entity.key)
 
     def gold(self, entity: Entity) -> Table:
-        return self.table("gold", entity.gold, self.key_ranges.of(entity.key[0]))
+        key = [*entity.key, "from_dt"] if entity.valid_from else entity.key
+        return self.table("gold", entity.gold, key_runs(entity.key[0]), key)
 
     def layers(self) -> dict[str, list[Table]]:
         openers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
         return {layer: [table_of(entity) for entity in ENTITIES] for layer, table_of in openers.items()}
 
     def journal(self, entity: Entity) -> Table:
-        """The change feed from silver to gold."""
-        return self.table(self.state_area(), entity.journal, time_ranges("batch_ts", days=91))
+        """The history of every key that has changed since the load, from which silver and gold follow."""
+        return self.table(self.state_area(), entity.journal, key_runs(entity.key[0]))
+
+    def mirrored(self, entity: Entity) -> Table:
+        """The logged changes that were replayed onto bronze."""
+        return self.table(self.bronze_state_area(), entity.log, key_runs(entity.bronze_key[0]))
 
     def waiting_lines(self) -> Table:
         """An index of the live silver sales that are not in the fact because a parent is missing."""
-        return self.table(self.state_area(), WAITING_LINES, self.key_ranges.of("ticket_number"))
+        return self.table(self.state_area(), WAITING_LINES, key_runs("ticket_number"), SALES.key)
 
     def run_log(self) -> Table:
-        return self.table("ops", TASK_RUNS, time_ranges("scheduled_time", days=28))
+        return self.table("ops", TASK_RUNS, days("scheduled_time"))
 
     def register_views(self) -> None:
         """Let SQL read the tables as they stand now: as `<layer>_<table>`, and the run log as `task_runs`."""
@@ -90,14 +98,18 @@ class Warehouse:
         return f"{self.root}/{area}/_positions/{reader}-{hashlib.sha256(inputs.folder.encode()).hexdigest()[:16]}"
 
     def state_area(self) -> str:
-        """The area for whatever is true only of the current load."""
-        return f"state/{self._loads_started()}"
+        """The area for whatever is true only of the current silver and gold."""
+        return f"state/{self._current_load()['load']}"
+
+    def bronze_state_area(self) -> str:
+        """The area for whatever is true of the current bronze. It outlasts a rebuild of the later layers."""
+        return f"state/{self._current_load()['extraction']}"
 
     @contextmanager
-    def loading(self) -> Iterator[None]:
+    def loading(self, *, keep_bronze: bool = False) -> Iterator[None]:
         """Bracket a load. It leaves earlier refresh state behind, and counts only once it has finished."""
         number = self._loads_started() + 1
-        self._folder.create_json(f"_loads/{number}.started", {})
+        self._start_load(number, self._current_load()["extraction"] if keep_bronze else None)
         yield
         self._folder.create_json(f"_loads/{number}.finished", {})
 
@@ -108,8 +120,22 @@ class Warehouse:
         if not self.is_loaded():
             raise WarehouseNotLoaded(f"{self.root} holds no finished load.")
 
+    def _start_load(self, number: int, extraction: str | None = None) -> None:
+        load = uuid.uuid4().hex
+        self._folder.create_json(f"_loads/{number}.started", {"load": load, "extraction": extraction or load})
+
+    def _current_load(self) -> dict[str, str]:
+        """The ids of the last load. Tables that are filled one by one, before any load, count as load 0."""
+        number = self._loads_started()
+        with _naming_first_state:
+            if number not in self._load_ids:
+                if not self._folder.exists(f"_loads/{number}.started"):
+                    self._start_load(number)
+                self._load_ids[number] = self._folder.read_json(f"_loads/{number}.started")
+        return self._load_ids[number]
+
     def _loads_started(self) -> int:
-        number = 0
+        number = max(self._load_ids, default=0)
         while self._folder.exists(f"_loads/{number + 1}.started"):
             number += 1
         return number

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 None may drop a row for being late, and redeliveries can come at any time, so there is no watermark
-that would let a state store forget anything. Their state lives in partitioned tables instead, of
-which a micro-batch reads only the partitions it touches.
+that would let a state store forget anything. Their state lives in tables instead, of which a
+micro-batch reads the times that it touches and rewrites only the rows that it alters.
 """

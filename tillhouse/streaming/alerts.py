@@ -9,11 +9,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.streaks import failure_streaks
 from tillhouse.session import checkpoint
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import time_ranges
+from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import Table, unread
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
-from tillhouse.streaming.landing import land
+from tillhouse.streaming.landing import land, landed_between, time_span
 
 ALERT_AFTER_FAILURES = 3
 
@@ -33,19 +33,18 @@ ALERTS = declare(
 )
 # Streaks of any length, since a late run can turn a short one into an alert.
 STREAKS = declare("failure_streaks", **ALERTS.fields, recovered_run_id=BIGINT)
-_BY_RECOVERY = time_ranges("recovered_at", days=91)
 
 
 def run_outcomes(warehouse: Warehouse) -> Table:
-    return warehouse.table("ops", OUTCOMES, time_ranges("scheduled_time", days=28))
+    return warehouse.table("ops", OUTCOMES, days("scheduled_time"))
 
 
 def stored_streaks(warehouse: Warehouse) -> Table:
-    return warehouse.table("ops", STREAKS, _BY_RECOVERY)
+    return warehouse.table("ops", STREAKS, days("recovered_at"), ["first_run_id"])
 
 
 def failure_alerts(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts", ALERTS, _BY_RECOVERY)
+    return warehouse.table("marts", ALERTS, days("recovered_at"), ["first_run_id"])
 
 
 def follow_failures(warehouse: Warehouse, history: Inputs, every: str | None = None) -> StreamingQuery:
@@ -54,28 +53,28 @@ def follow_failures(warehouse: Warehouse, history: Inputs, every: str | None = N
 
     def handle(batch: DataFrame) -> None:
         land(outcomes, batch, ["run_id"])
-        _update_streaks(streaks, outcomes)
-        _publish_alerts(failure_alerts(warehouse), streaks)
+        _update_streaks(streaks, failure_alerts(warehouse), outcomes)
 
     runs = history.stream(TASK_RUNS).where("task_state IN ('FAILED', 'SUCCEEDED')")
     runs = runs.withColumns({"task_name": F.lower("task_name"), "failed": F.col("task_state") == "FAILED"})
     return follow(runs.select(*OUTCOMES.columns), warehouse.stream_position("ops", ALERTS.name, history), handle, every)
 
 
-def _update_streaks(streaks: Table, outcomes: Table) -> None:
+def _update_streaks(streaks: Table, alerts: Table, outcomes: Table) -> None:
     """Work out each task's streaks again from the first one that a new run could affect."""
     new, marks = unread(streaks, outcomes)
     run, first_failure = _position("scheduled_time", "run_id"), _position("first_failed_at", "first_run_id")
-    parts = streaks.parts_onward(new.selectExpr("scheduled_time AS recovered_at"))
-    stored = streaks.read(parts)
+    stored = streaks.read()
 
     earliest = new.groupBy(*_TASK).agg(F.min(run).alias("restart"))
     ends_later = F.isnull("recovered_at") | (_position("recovered_at", "recovered_run_id") > F.col("restart"))
     reopened = lookup(stored, earliest, _TASK, "inner").where(ends_later).select(*_TASK, first_failure.alias("restart"))
     restarts = checkpoint(earliest.unionByName(reopened).groupBy(*_TASK).agg(F.min("restart").alias("restart")))
 
-    recent = outcomes.read(outcomes.parts_onward(restarts.selectExpr("restart.time AS scheduled_time")))
-    replayed = lookup(recent, restarts, _TASK, "inner").where(run >= F.col("restart"))
+    first_restart, _ = time_span(restarts, "restart.time")
+    if first_restart is None:
+        return
+    replayed = lookup(landed_between(outcomes, first_restart), restarts, _TASK, "inner").where(run >= F.col("restart"))
     hour = F.struct(F.col("scheduled_time").cast("date"), F.hour("scheduled_time"))
     found = failure_streaks(replayed, _TASK, run, hour, F.col("failed")).selectExpr(
         *_TASK,
@@ -86,14 +85,14 @@ def _update_streaks(streaks: Table, outcomes: Table) -> None:
         "recovered.time AS recovered_at",
         "recovered.run AS recovered_run_id",
     )
-    kept = lookup(stored, restarts, _TASK).where(F.isnull("restart") | (first_failure < F.col("restart")))
-    streaks.rewrite(parts, kept.drop("restart").unionByName(found), marks)
+    found = checkpoint(found)
 
+    def outdated(table: Table) -> DataFrame:
+        return lookup(table.read(), restarts, _TASK, "inner").where(first_failure >= F.col("restart"))
 
-def _publish_alerts(alerts: Table, streaks: Table) -> None:
-    parts = streaks.parts_changed_since(alerts.marks.get(STREAKS.name, 0))
-    long_enough = streaks.read(parts).where(F.col("failure_count") >= ALERT_AFTER_FAILURES)
-    alerts.rewrite(parts, long_enough, {STREAKS.name: streaks.version}, clustered=True)
+    # The streaks carry the progress, so they go last. Writing the alerts again after a failure changes nothing.
+    alerts.upsert(found.where(F.col("failure_count") >= ALERT_AFTER_FAILURES), outdated(alerts))
+    streaks.upsert(found, outdated(streaks), marks)
 
 
 def _position(time: str, run: str) -> Column:

@@ -8,8 +8,9 @@ from tillhouse.functions.clock import hour_start, seconds_between, time_of_day,
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, CHANGE_HEADER, TIMESTAMP, declare
 from tillhouse.operators.changes import CHANGE_ID
+from tillhouse.operators.joins import matching_nulls_too
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import time_ranges
+from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import Table, unread
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
@@ -23,11 +24,11 @@ HOURLY_LAG = declare("hourly_feed_lag", **_GROUP, change_count=BIGINT, late_coun
 
 
 def sale_arrivals(warehouse: Warehouse) -> Table:
-    return warehouse.table("ops", SALE_ARRIVALS, time_ranges("batch_ts", days=14))
+    return warehouse.table("ops", SALE_ARRIVALS, days("batch_ts"))
 
 
 def hourly_lag(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts", HOURLY_LAG, time_ranges("sale_hour_start", days=364))
+    return warehouse.table("marts", HOURLY_LAG, days("sale_hour_start"), list(_GROUP))
 
 
 def follow_feed_lag(warehouse: Warehouse, logs: Inputs, every: str | None = None) -> StreamingQuery:
@@ -37,11 +38,11 @@ def follow_feed_lag(warehouse: Warehouse, logs: Inputs, every: str | None = None
     def handle(batch: DataFrame) -> None:
         land(arrivals, batch, CHANGE_ID)
         new, marks = unread(hours, arrivals)
-        parts = hours.parts_touched(new)
+        stored = matching_nulls_too(hours.read(), new, hours.key)
         is_late = (F.col("lag_seconds") > LATE_AFTER_SECONDS).cast("bigint")
-        counted = hours.read(parts).union(new.select(*_GROUP, F.lit(1), is_late, "lag_seconds"))
+        counted = stored.union(new.select(*_GROUP, F.lit(1), is_late, "lag_seconds"))
         summed = counted.groupBy(*_GROUP).agg(F.sum("change_count"), F.sum("late_count"), F.max("max_lag_seconds"))
-        hours.rewrite(parts, summed.toDF(*HOURLY_LAG.columns), marks)
+        hours.upsert(summed.toDF(*HOURLY_LAG.columns), stored, marks)
 
     changes = logs.stream(SALES.log).withColumn("sold_at", timestamp_at("ss_sold_date", time_of_day("ss_sold_time")))
     stream = changes.where("sold_at IS NOT NULL").select(

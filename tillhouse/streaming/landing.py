@@ -1,28 +1,51 @@
 """Landing an at-least-once stream in a table, each row exactly once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import Entity
 from tillhouse.operators.changes import CHANGE_ID
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import time_ranges
-from tillhouse.sources.tables import Table
+from tillhouse.sources.layouts import days
+from tillhouse.sources.tables import VERSION, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
 
+# The mark that holds the latest time landed so far.
+_LATEST = "latest_time"
+
 
 def land(table: Table, batch: DataFrame, identity: list[str]) -> None:
-    """Append the rows of `batch` that the table does not hold yet, which also makes a replayed batch harmless."""
-    rows = batch.dropDuplicates(identity)
-    if parts := table.parts_touched(batch):
-        rows = not_matching(rows, matching(table.read(parts), batch, identity), identity)
-    table.append(rows)
+    """Append the rows of `batch` that the table does not hold yet, which also makes a replayed batch harmless.
+
+    The table is laid out by a time that copies of a row share, so only the batch's own times are searched.
+    """
+    earliest, latest = time_span(batch, table.layout.column)
+    if earliest is None:
+        return
+    held = matching(landed_between(table, earliest, latest), batch, identity)
+    reached = max(table.marks.get(_LATEST, ""), latest.isoformat())
+    table.append(not_matching(batch.dropDuplicates(identity), held, identity), {_LATEST: reached})
+
+
+def landed_between(table: Table, earliest: datetime, latest: datetime = datetime.max) -> DataFrame:
+    """The landed rows of a span of time. Nothing is opened that was written before the span was first reached."""
+    before = next((version for version, marks in table.past_marks() if marks[_LATEST] < earliest.isoformat()), 0)
+    within = F.col(table.layout.column).between(timestamp_literal(earliest), timestamp_literal(latest))
+    return table.read_after(before).drop(VERSION).where(within)
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[datetime | None, datetime | None]:
+    return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
 def landed_changes(warehouse: Warehouse, entity: Entity) -> Table:
-    return warehouse.table("ops", entity.log, time_ranges("batch_ts", days=14))
+    return warehouse.table("ops", entity.log, days("batch_ts"))
 
 
 def land_changes(warehouse: Warehouse, logs: Inputs, entity: Entity, every: str | None = None) -> StreamingQuery:

@@ -34,10 +34,9 @@ class RefreshStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class Refresh:
-    """Keeps a loaded warehouse current with the change logs in `logs`.
+    """Keeps a loaded warehouse current with its own appends and, if given, with the change logs in `logs`.
 
-    Log files should hold whole batches and appear in `batch_ts` order. A change that comes again,
-    or after a later one for its key, has no effect.
+    Changes may be cut into files anywhere, and come in any order and any number of times.
 
     Attributes:
         since: Leave out changes of earlier batches, which the load already reflects.
@@ -47,7 +46,7 @@ class Refresh:
     """
 
     warehouse: Warehouse
-    logs: Inputs
+    logs: Inputs | None = None
     since: datetime | None = None
     processing_clock: bool = False
     should_stop: Callable[[str], bool] | None = None
@@ -55,13 +54,14 @@ class Refresh:
     def run(self, every: str | None = None) -> StreamingQuery:
         """Apply all pending changes and stop or, given an interval, start applying them without end."""
         self.warehouse.require_loaded()
-        stream = union_all((self._changes(entity) for entity in ENTITIES), pad=True)
-        position = self.warehouse.stream_position(self.warehouse.state_area(), "refresh", self.logs)
+        folders = [folder for folder in (self.logs, self.warehouse.own_logs()) if folder]
+        stream = union_all((self._changes(entity, folders) for entity in ENTITIES), pad=True)
+        position = self.warehouse.stream_position(self.warehouse.state_area(), "refresh", folders[0])
         return follow(stream, position, self._cycle, every)
 
-    def _changes(self, entity: Entity) -> DataFrame:
-        """One log as a stream with a single struct column, named after its entity."""
-        log = self.logs.stream(entity.log)
+    def _changes(self, entity: Entity, folders: list[Inputs]) -> DataFrame:
+        """An entity's logs as a stream with a single struct column, named after the entity."""
+        log = union_all(folder.stream(entity.log) for folder in folders)
         if self.since:
             log = log.where(F.col("batch_ts") >= timestamp_literal(self.since))
         return to_silver_changes(entity, log).select(F.struct("*").alias(entity.name))
@@ -128,5 +128,5 @@ def append_and_refresh(spark: SparkSession, data_dir: str, root: str | None = No
     # These counts stay those of the loaded versions, whenever they are computed.
     before = row_counts(warehouse).withColumnRenamed("row_count", "rows_before")
     serve_requests(warehouse, inputs.read(SALE_REQUESTS), inputs, real_stores=True)
-    Refresh(warehouse, warehouse.own_logs()).run()
+    Refresh(warehouse).run()
     return before.join(row_counts(warehouse).withColumnRenamed("row_count", "rows_after"), ["layer", "table_name"])

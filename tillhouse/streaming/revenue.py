@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.totals import total
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, DATE, MONEY_TOTAL, declare
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import matching_nulls_too, union_all
 from tillhouse.operators.soft_delete import live
+from tillhouse.plans.journal import unread_history
 from tillhouse.plans.layers import Loaded, to_silver_changes
 from tillhouse.plans.load import ensure_silver
 from tillhouse.plans.merges import merge_silver
+from tillhouse.session import checkpoint
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import Table, is_behind
+from tillhouse.sources.layouts import days
+from tillhouse.sources.tables import Table, caught_up, is_behind
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
 
@@ -25,26 +28,30 @@ _MEASURES = {"line_count": "1", "units": "quantity", "paid_total": "paid_amount"
 
 
 def daily_revenue(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts", DAILY_REVENUE)
+    return warehouse.table("marts", DAILY_REVENUE, days("ss_sold_date"), _GROUP)
 
 
 def update_daily_revenue(warehouse: Warehouse) -> None:
-    """Bring the totals up to stored silver by taking back replaced partitions and adding their successors.
+    """Bring the totals up to the sales journal: take back what the changed lines were, and add what they are.
 
-    Lines are only ever summed where they are read; no line is joined or shuffled.
+    Only the first run after a load reads silver.
     """
-    totals, silver = daily_revenue(warehouse), warehouse.silver(SALES)
-    if not is_behind(totals, silver):
-        return
-    marks = {silver.schema.name: silver.version}
-    removed, added = silver.changes_since(totals.marks.get(silver.schema.name, 0))
-    signed = [
-        live(lines).selectExpr(*_GROUP, *(f"{sign} * {value} AS {name}" for name, value in _MEASURES.items()))
-        for sign, lines in ((-1, removed), (1, added))
-        if lines is not None
-    ]
-    summed = union_all([totals.read(), *signed]).groupBy(*_GROUP).agg(*(total(name).alias(name) for name in _MEASURES))
-    totals.replace(summed.where(F.col("line_count") > 0), marks)
+    totals, silver, journal = daily_revenue(warehouse), warehouse.silver(SALES), warehouse.journal(SALES)
+    if journal.mark_name not in totals.marks:
+        totals.replace(_summed(_amounts(silver.read(), 1)), {journal.mark_name: silver.position_in(journal)})
+    if is_behind(totals, journal):
+        history = unread_history(warehouse, SALES, totals)
+        moved = checkpoint(_summed(_amounts(history.as_read().silver(), -1), _amounts(history.silver(), 1)))
+        summed = _summed(matching_nulls_too(totals.read(), moved, _GROUP), moved)
+        totals.upsert(summed.where(F.col("line_count") > 0), moved, caught_up(journal))
+
+
+def _amounts(lines: DataFrame, sign: int) -> DataFrame:
+    return live(lines).selectExpr(*_GROUP, *(f"{sign} * {value} AS {name}" for name, value in _MEASURES.items()))
+
+
+def _summed(*amounts: DataFrame) -> DataFrame:
+    return union_all(amounts).groupBy(*_GROUP).agg(*(total(name).alias(name) for name in _MEASURES))
 
 
 def follow_daily_revenue(warehouse: Warehouse, logs: Inputs, every: str | None = None) -> StreamingQuery:

@@ -70,5 +70,4 @@ class Cycle:
         numbered = enumerate(self._runs.values(), start=log.marks.get("run_id", 0) + 1)
         rows = [{"run_id": run_id, **cycle, **run} for run_id, run in numbered]
         runs = pa.Table.from_pylist(rows, to_arrow_schema(log.schema.struct))
-        frame = log.spark.createDataFrame(runs, log.schema.struct).coalesce(1)
-        log.append(frame, {"run_id": rows[-1]["run_id"]}, clustered=True)
+        log.append(log.spark.createDataFrame(runs, log.schema.struct), {"run_id": rows[-1]["run_id"]})

@@ -11,11 +11,11 @@ from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import BIGINT, FLAG, MONEY, TIMESTAMP, declare
 from tillhouse.operators.joins import not_matching
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import time_ranges
+from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import Table, unread
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
-from tillhouse.streaming.landing import land
+from tillhouse.streaming.landing import land, landed_between, time_span
 
 # A sale belongs to a sign-up if it arrives at most this long before or after it.
 BEFORE = timedelta(hours=2)
@@ -36,11 +36,11 @@ SIGNUP_SALES = declare(
 
 
 def signup_events(warehouse: Warehouse) -> Table:
-    return warehouse.table("ops", EVENTS, time_ranges("batch_ts", days=14))
+    return warehouse.table("ops", EVENTS, days("batch_ts"))
 
 
 def signup_sales(warehouse: Warehouse) -> Table:
-    return warehouse.table("marts", SIGNUP_SALES, time_ranges("sale_ts", days=91))
+    return warehouse.table("marts", SIGNUP_SALES, days("sale_ts"))
 
 
 def pair_up(signups: DataFrame, sales: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def follow_signup_sales(warehouse: Warehouse, logs: Inputs, every: str | None =
     def handle(batch: DataFrame) -> None:
         land(events, batch, _EVENT_ID)
         new, marks = unread(pairs, events)
-        reach = interval(max(BEFORE, AFTER))
-        ends = F.explode(F.array(F.col("batch_ts") - reach, F.col("batch_ts") + reach))
-        nearby = events.read(events.parts_touched(new.select(ends.alias("batch_ts"))))
+        earliest, latest = time_span(new, "batch_ts")
+        if earliest is None:
+            return
+        nearby = landed_between(events, earliest - max(BEFORE, AFTER), latest + max(BEFORE, AFTER))
         earlier = not_matching(nearby.where("is_signup"), new.where("is_signup"), ["change_seq"])
         pairs.append(pair_up(new, nearby).unionByName(pair_up(earlier, new)), marks)
 
