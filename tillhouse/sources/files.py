@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,11 @@ class Folder:
         entries = self._files.listStatus(self._entry("")) if self.exists() else []
         return [status.getPath().getName() for status in entries]
 
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def make_subfolder(self, name: str) -> str:
         self._files.mkdirs(self._entry(name))
         return f"{self.path}/{name}"

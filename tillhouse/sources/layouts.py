@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 _KEYS_PER_RUN = 10_000
 
 
@@ -15,6 +17,10 @@ class Layout:
     column: str
     run: str
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each run together. Unlike a repartition, a rebalance spreads an oversized run over several tasks."""
+        return rows.selectExpr("*", f"{self.run} AS _run").hint("rebalance", "_run").drop("_run")
+
 
 def key_runs(column: str) -> Layout:
     """Runs of consecutive keys. New tickets and customers take the next keys, so they stay apart from old ones."""

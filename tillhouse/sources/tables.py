@@ -1,20 +1,9 @@
 """Stored tables: a base and the changes since, each an ordinary Parquet dataset.
 
-    <table>/<generation>/base/
-    <table>/<generation>/changes/version=<n>/
-
-Spark cannot overwrite files that the same job reads, and an overwrite that fails halfway loses the table. So
-each write goes to a draft folder, which one rename publishes. The folder also says how far the table has
-consumed its inputs. Rows and progress thus appear together, and an interrupted job can simply be run again.
-
 Replacing or compacting a table starts a new generation, after which only running jobs need the older ones.
-A table takes one writer at a time.
 """
 
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.model.schemas import BIGINT, FLAG, TableSchema, declare
 from tillhouse.sources.files import Folder
 from tillhouse.sources.layouts import Layout
-
-type Marks = Mapping[str, int | str]
+from tillhouse.sources.publishing import Marks, Progress, Publisher
 
 # The version that wrote a row, and whether the row only says that earlier rows of its key no longer count.
-VERSION, REMOVED = "_version", "_removed"
-
-_PROGRESS_FILE = "_progress.json"
-
-
-@dataclass(frozen=True)
-class _Progress:
-    generation: int = 0
-    base_version: int = 0
-    version: int = 0
-    marks: Marks = field(default_factory=dict)
+VERSION, _REMOVED = "_version", "_removed"
 
 
 class Table:
@@ -50,16 +28,12 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout, key: Sequence[str] = ()):
         self.spark = spark
+        self.path = path.rstrip("/")
         self.schema = schema
         self.layout = layout
         self.key = list(key)
-        self._stored = declare(schema.name, **schema.fields, **{VERSION: BIGINT, REMOVED: FLAG})
-        self._folder = Folder(spark, path)
-        self._last_seen = _Progress()
-
-    @property
-    def path(self) -> str:
-        return self._folder.path
+        self._stored = declare(schema.name, **schema.fields, **{VERSION: BIGINT, _REMOVED: FLAG})
+        self._publisher = Publisher(Folder(spark, path))
 
     @property
     def mark_name(self) -> str:
@@ -68,11 +42,11 @@ class Table:
 
     @property
     def version(self) -> int:
-        return self._progress().version
+        return self._publisher.latest().version
 
     @property
     def marks(self) -> Marks:
-        return self._progress().marks
+        return self._publisher.latest().marks
 
     def exists(self) -> bool:
         return self.version > 0
@@ -83,124 +57,82 @@ class Table:
 
     def past_marks(self) -> Iterator[tuple[int, Marks]]:
         """Each version since the base was written with its marks, the newest first."""
-        now = self._progress()
-        for version in range(now.version, max(now.base_version, 1) - 1, -1):
-            yield version, self._read_progress(self._folder_of(now, version)).marks
+        now = self._publisher.latest()
+        for version in reversed(range(max(now.base_version, 1), now.version + 1)):
+            yield version, self._publisher.progress_in(now.folder(version)).marks
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the result."""
-        now = self._progress()
+        now = self._publisher.latest()
         rows = self._scan(now, after=0)
         if self.key and now.version > now.base_version:
-            removals = self._scan(now, after=now.base_version).where(REMOVED).groupBy(*self.key).agg(F.max(VERSION))
+            removals = self._scan(now, after=now.base_version).where(_REMOVED).groupBy(*self.key).agg(F.max(VERSION))
             removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
             same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
             superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
-            rows = rows.where(F.isnull(REMOVED)).join(removals, superseded, "left_anti")
-        return rows.drop(VERSION, REMOVED)
+            rows = rows.where(F.isnull(_REMOVED)).join(removals, superseded, "left_anti")
+        return rows.drop(VERSION, _REMOVED)
 
     def read_after(self, version: int) -> DataFrame:
         """The rows appended to a feed after `version`, each with its own version in the column `VERSION`."""
-        return self._scan(self._progress(), version).where(F.col(VERSION) > version).drop(REMOVED)
+        return self._scan(self._publisher.latest(), version).where(F.col(VERSION) > version).drop(_REMOVED)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
         """Make `rows` the whole table. Set `clustered` to save the shuffle if they come from a like-arranged table."""
-        with self._draft() as draft:
-            self._arrange(self.schema.conform(rows), clustered).write.parquet(f"{self.path}/{draft}/base")
-            self._publish_base(draft, self.version + 1, marks or {})
+        now, rows = self._publisher.latest(), self.schema.conform(rows)
+        self._write(rows if clustered else self.layout.cluster(rows), now.with_new_base(now.version + 1, marks or {}))
 
     def replace_split(self, rows: DataFrame, flag: str, others: "Table", marks: Marks) -> None:
         """In one pass, make the rows whose column `flag` is true this table, and the rest the table `others`."""
-        with self._draft() as draft:
-            arranged = self._arrange(rows.select(flag, *self.schema.columns), False, flag)
-            arranged.write.partitionBy(flag).parquet(f"{self.path}/{draft}")
-            for table, side, own_marks in ((others, f"{flag}=false", {}), (self, f"{flag}=true", marks)):
-                if not self._folder.exists(f"{draft}/{side}"):
-                    table.replace(table.schema.empty(self.spark), own_marks)
-                    continue
-                with table._draft() as own:
-                    self._folder.move(f"{draft}/{side}", f"{table.path}/{own}/base")
-                    table._publish_base(own, table.version + 1, own_marks)
+        rows = self.layout.cluster(rows.select(flag, *self.schema.columns))
+        with self._publisher.draft() as draft:
+            rows.sortWithinPartitions(flag, self.layout.column).write.partitionBy(flag).parquet(draft.path)
+            for table, side in ((others, f"{flag}=false"), (self, f"{flag}=true")):
+                now = table._publisher.latest()
+                if draft.exists(side):
+                    table._publisher.publish(draft.subfolder(side), now.with_new_base(now.version + 1, marks))
+                else:
+                    table.replace(table.schema.empty(self.spark), marks)
 
     def clear(self) -> None:
         """Make the table exist and be empty."""
         self.replace(self.schema.empty(self.spark))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._add_changes(self._stored.pad(self.schema.conform(rows)), marks or {})
+        self._add_changes(self._stored.pad(self.schema.conform(rows)), marks)
 
     def upsert(self, rows: DataFrame, outdated: DataFrame, marks: Marks | None = None) -> None:
         """Take out all rows whose key occurs in `outdated`, null matching null, and add `rows`."""
-        removals = outdated.selectExpr(*self.key, f"true AS {REMOVED}").distinct()
-        self._add_changes(self._stored.pad(self.schema.conform(rows)).union(self._stored.pad(removals)), marks or {})
+        removals = outdated.selectExpr(*self.key, f"true AS {_REMOVED}").distinct()
+        self._add_changes(self._stored.pad(self.schema.conform(rows)).union(self._stored.pad(removals)), marks)
 
     def compact(self) -> str:
         """Fold the changes into a new base. Returns its path, which any Parquet reader can take as the table."""
-        now = self._progress()
+        now = self._publisher.latest()
         if now.version > now.base_version:
-            with self._draft() as draft:
-                rows = self.read() if self.key else self._scan(now, after=0).drop(REMOVED)
-                self._arrange(rows).write.parquet(f"{self.path}/{draft}/base")
-                self._publish_base(draft, now.version, now.marks)
-        return f"{self.path}/{self._progress().generation}/base"
-
-    def _add_changes(self, changes: DataFrame, marks: Marks) -> None:
-        if self.version - self._progress().base_version >= self.max_change_folders:
+            rows = self.read() if self.key else self._scan(now, after=0).drop(_REMOVED)
+            now = now.with_new_base(now.version, now.marks)
+            self._write(self.layout.cluster(rows), now)
+        return f"{self.path}/{now.folder(now.version)}"
+
+    def _add_changes(self, changes: DataFrame, marks: Marks | None) -> None:
+        now = self._publisher.latest()
+        if now.version - now.base_version >= self.max_change_folders:
             self.compact()
-        now = self._progress()
-        new = _Progress(now.generation, now.base_version, now.version + 1, {**now.marks, **marks})
+        new = self._publisher.latest().with_changes(marks or {})
         stamped = changes.withColumn(VERSION, F.lit(new.version).cast(BIGINT))
-        with self._draft() as draft:
-            self._arrange(stamped).write.parquet(f"{self.path}/{draft}")
-            if new.marks != now.marks or not self._read_folders([draft]).isEmpty():
-                self._folder.create_json(f"{draft}/{_PROGRESS_FILE}", asdict(new))
-                self._folder.move(draft, f"{self.path}/{self._folder_of(new, new.version)}")
-
-    def _publish_base(self, draft: str, version: int, marks: Marks) -> None:
-        new = _Progress(self._progress().generation + 1, version, version, marks)
-        self._folder.create_json(f"{draft}/base/{_PROGRESS_FILE}", asdict(new))
-        self._folder.move(draft, f"{self.path}/{new.generation}")
-
-    @contextmanager
-    def _draft(self) -> Iterator[str]:
-        """A new folder name. Whatever is still under it afterwards was never published, and is discarded."""
-        name = f"_drafts/{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._folder.discard(name)
-
-    def _arrange(self, rows: DataFrame, clustered: bool = False, *leading: str) -> DataFrame:
-        if not clustered:
-            # Unlike a repartition, a rebalance spreads an oversized run over several tasks.
-            rows = rows.selectExpr("*", f"{self.layout.run} AS _run").hint("rebalance", "_run").drop("_run")
-        return rows.sortWithinPartitions(*leading, self.layout.column)
-
-    def _scan(self, now: _Progress, after: int) -> DataFrame:
+        self._write(self.layout.cluster(stamped), new, unless_empty=new.marks == now.marks)
+
+    def _write(self, rows: DataFrame, progress: Progress, unless_empty: bool = False) -> None:
+        with self._publisher.draft() as draft:
+            rows.sortWithinPartitions(self.layout.column).write.parquet(draft.path)
+            if not (unless_empty and self.spark.read.schema(rows.schema).parquet(draft.path).isEmpty()):
+                self._publisher.publish(draft, progress)
+
+    def _scan(self, now: Progress, after: int) -> DataFrame:
         versions = range(max(after + 1, now.base_version), now.version + 1)
-        return self._read_folders([self._folder_of(now, version) for version in versions])
-
-    def _read_folders(self, names: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored.struct)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names)) if names else self._stored.empty(self.spark)
-
-    @staticmethod
-    def _folder_of(now: _Progress, version: int) -> str:
-        return f"{now.generation}/{'base' if version == now.base_version else f'changes/version={version}'}"
-
-    def _read_progress(self, folder: str) -> _Progress:
-        return _Progress(**self._folder.read_json(f"{folder}/{_PROGRESS_FILE}"))
-
-    def _progress(self) -> _Progress:
-        now = self._last_seen
-        generation = max((int(name) for name in self._folder.names() if name.isdecimal()), default=0)
-        if generation > now.generation:
-            now = self._read_progress(f"{generation}/base")
-        version = now.version
-        while self._folder.exists(self._folder_of(now, version + 1)):
-            version += 1
-        self._last_seen = self._read_progress(self._folder_of(now, version)) if version > now.version else now
-        return self._last_seen
+        paths = [f"{self.path}/{now.folder(version)}" for version in versions]
+        return self.spark.read.schema(self._stored.struct).parquet(*paths) if paths else self._stored.empty(self.spark)
 
 
 def is_behind(consumer: Table, feed: Table) -> bool:
