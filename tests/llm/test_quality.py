@@ -76,4 +76,4 @@ def test_verdicts_agree_with_the_quality_labels(spark, data_dir):
 def test_a_text_is_measured_once_without_python_or_a_shuffle(spark, data_dir, capsys, operator):
     operator(spark.read.parquet(f"{data_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count(r"\G(?=") == 1
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("UTF-32") == 1

@@ -5,6 +5,7 @@ step is worse than n log n in the length of a text.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import let, whole_text
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the blank and U+0009 to U+000D.
+_WORD = r"\S+"
+_WORD_WITH_ITS_ENDS = r"(?=(\S))\S*(\S)\s*|\s+"
+# A word's first and last character in UTF-32.
+_OUTLINE_BYTES = 8
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = r"[#*$%&|<>!?]"
 # A short exclamation or a price is no noise, whatever share of its line it takes.
 _HARMLESS_NOISE = 2
 # Full stops, question marks and the like, in Latin, Chinese, Arabic and Devanagari writing.
 _SENTENCE_MARK = "[.!?:…。！？؟।]"
-_MENU_SEPARATORS = ("|", ">", "»", "›", "·", "•", "/", "::")
+_MENU_SEPARATOR = " [|>»›·•/] "
 
 # Links that stand on a line of their own.
 NAVIGATION_LABELS = (
@@ -89,7 +94,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 
     Only `text` is read. Columns with one of these names are replaced, and an empty table stays empty.
     """
-    measures = let(whole_text(), lambda text: let(_words(text), lambda words: _measures(text, words, rules)))
+    measures = let(whole_text(), lambda text: let(_outline(text), lambda outline: _measures(text, outline, rules)))
     added = documents.select(measures.alias("measures")).select("measures.*").columns
     # Filters are not pushed through a generator, so a filter on the verdict does not measure a text again.
     measured = documents.drop(*added).select("*", F.inline(F.array(measures)))
@@ -125,17 +130,17 @@ def _is_menu(line: Column, rules: QualityRules) -> Column:
     def has_short_items(separators: Column) -> Column:
         return (separators > 0) & (F.size(_words(line)) - separators <= rules.max_menu_item_words * (separators + 1))
 
-    return let(F.regexp_count(line, F.lit(f" (?:{_any_of(_MENU_SEPARATORS)})(?= )")), has_short_items)
+    return let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), has_short_items)
 
 
-def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
+def _measures(text: Column, outline: Column, rules: QualityRules) -> Column:
     def describe(lines: Column, good_lines: Column) -> Column:
         counts = {
-            "n_words": F.size(words),
-            "word_chars": _characters(words),
+            "n_words": _word_count(outline),
+            "word_chars": F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"\s", "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(F.filter(lines, lambda line: line.rlike(_WORD)), _surplus),
-            "n_repeat_words": _repeated_words(words, rules.repeat_window),
+            "n_repeat_words": _repeated_words(text, outline, rules.repeat_window),
             "n_failed_lines": F.size(lines) - F.size(good_lines),
         }
         kept_share = F.coalesce(F.try_divide(_characters(good_lines), _characters(lines)), F.lit(1.0))
@@ -152,27 +157,49 @@ def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
     return let(F.split(text, "\n"), clean)
 
 
-def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that occurs more than once."""
+def _repeated_words(text: Column, outline: Column, width: int) -> Column:
+    """How many words lie in a window of `width` words that occurs more than once.
 
-    def repeated_starts(ranked: Column) -> Column:
+    Equal windows have equal outlines, which are far cheaper to cut. So only windows whose outline repeats are
+    compared word by word, and most texts are never split into words at all.
+    """
+
+    def outline_at(start: Column) -> Column:
+        return F.substring(outline, start * _OUTLINE_BYTES + 1, width * _OUTLINE_BYTES).cast("string")
+
+    def confirmed(words: Column) -> Column:
+        return _with_twins(_with_twins(starts, outline_at), lambda at: F.array_join(F.slice(words, at + 1, width), " "))
+
+    def covered(repeats: Column) -> Column:
+        added = F.transform(repeats, lambda start, rank: F.least(start - F.get(repeats, rank - 1), F.lit(width)))
+        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+
+    starts = F.sequence(F.lit(0), _word_count(outline) - width)
+    may_repeat = (_word_count(outline) > width) & (let(F.transform(starts, outline_at), _surplus) > 0)
+    return F.when(may_repeat, let(F.sort_array(let(_words(text), confirmed)), covered)).otherwise(0)
+
+
+def _with_twins(starts: Column, content_at: Callable[[Column], Column]) -> Column:
+    """Those of `starts` whose content is also that of another."""
+
+    def with_equal_neighbour(ranked: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(ranked, rank - 1)["text"], F.get(ranked, rank + 1)["text"]
-            return window["text"].eqNullSafe(before) | window["text"].eqNullSafe(after)
+            before, after = F.get(ranked, rank - 1)["content"], F.get(ranked, rank + 1)["content"]
+            return window["content"].eqNullSafe(before) | window["content"].eqNullSafe(after)
+
+        return F.filter(ranked, has_twin)["start"]
+
+    windows = F.transform(starts, lambda start: F.struct(content_at(start).alias("content"), start.alias("start")))
+    return let(F.sort_array(windows), with_equal_neighbour)
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        newly_covered = F.transform(starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(width)))
-        return F.aggregate(newly_covered, F.lit(0), lambda total, count: total + count)
+def _outline(text: Column) -> Column:
+    """The first and last character of every word, at a fixed number of bytes per word."""
+    return F.encode(F.regexp_replace(text, _WORD_WITH_ITS_ENDS, "$1$2"), "UTF-32")
 
-    def count_in(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-        return F.when(_surplus(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    # Each match steps over one word and captures the window that begins with it.
-    window_ahead = rf"\G(?=((?:[^ ]++ ){{{width - 1}}}[^ ]++))[^ ]++ ?"
-    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(window_ahead), 1), count_in)
+def _word_count(outline: Column) -> Column:
+    return (F.octet_length(outline) / _OUTLINE_BYTES).cast("int")
 
 
 def _words(text: Column) -> Column:
