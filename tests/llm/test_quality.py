@@ -17,6 +17,7 @@ FAULTS = {
     "It costs $5 at most, or 10% less on Sundays.": None,
     "The sentence ended. Then came an address": None,
     "今日は晴れです。": None,
+    "これが私の home です。": None,
     "We found that a > b holds in all of the many cases we tried.": None,
     " \t": None,
     "Home | Products | About us | Contact.": "navigation",

@@ -113,7 +113,7 @@ def clean_documents(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -
 def line_fault(line: Column, rules: QualityRules = DEFAULT_RULES) -> Column:
     """Why a line should go: "navigation", "boilerplate" or "punctuation". Null for a good line or a blank one."""
     is_short = F.length(line) <= rules.max_notice_length
-    is_label = is_short & line.rlike(rf"(?i)^\W*(?:{_any_of(rules.navigation_labels)})\W*$")
+    is_label = is_short & line.rlike(rf"(?iU)^\W*(?:{_any_of(rules.navigation_labels)})\W*$")
     phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
     is_notice = is_short & let(F.lower(line), lambda lower: F.exists(phrases, lambda phrase: lower.contains(phrase)))
     most_noise = F.greatest(rules.max_noise_share * F.length(line), F.lit(_HARMLESS_NOISE))
