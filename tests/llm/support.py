@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "\r\n\t\x0b\x0c",
     "word",
     "Two  words\n",
-    "It's THEIR'S, we'RE sure; 'tis 3.14e+10!\n\n\nNext  line 　 here\x85x\x1cy.",
-    "ΟΔΟΣ İstanbul ǅ STRAẞE Été ≠ ạ́ Привет, МИР",
-    "日本語のテキスト。한한 👩‍👩‍👧 \x00 ﻿�",
+    "It's THEIR'S, we'RE sure; 'tis 3.14e+10!\n\n\nNext\u00a0 line \u3000 here\x85x\x1cy.",
+    "ΟΔΟΣ İstanbul ǅ STRAẞE Éte\u0301 =\u0338 a\u0301\u0323 Привет, МИР",
+    "日本語のテキスト。한\u1112\u1161\u11ab 👩\u200d👩\u200d👧 \x00 \ufeff\ufffd",
     "a<|endoftext|>b \n\n<|endoftext|> <|ENDOFTEXT|><|startoftext|>.<|endoftext",
 ]
 

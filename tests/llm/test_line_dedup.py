@@ -33,7 +33,7 @@ def brute_force(rows, choose) -> Counter:
 def rows():
     chance = random.Random(1)
     footer, in_four = prose(chance, 12), prose(chance, 12)
-    spellings = [footer, f" \t{footer}\r", footer.encode().upper().decode(), f" {footer}"]
+    spellings = [footer, f" \t{footer}\r", footer.encode().upper().decode(), f"\u00a0{footer}"]
     rows = [(n, f"{prose(chance, 9)}\n{spellings[n % 4]}\n\n{footer}") for n in range(60)]
     rows += [(100 + n, f"{in_four}\n{in_four}") for n in range(4)] * 2
     rows += [(200 + n, f"{'é' * 39}\n{'é' * 40}\n{'É' * 40 if n else ''}") for n in range(5)]

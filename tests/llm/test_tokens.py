@@ -23,7 +23,7 @@ from tillhouse.llm.token_counts import TokenCounter, count_tokens, prove_whole_t
 from tillhouse.llm.transducer import Transducer
 from tillhouse.llm.vocabulary import BYTE_SPELLINGS, UnsupportedTokenizer, Vocabulary, load_vocabulary
 
-FRAGMENTS = [*" \n\t'.,|<>!019aAsStZéΣİß́  ᠎\x1c\x85日😀", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.,|<>!019aAsStZéΣİß\u0301\u00a0\u2003\u180e\x1c\x85日😀", "  ", "'ll", "the", "<|endoftext|>"]
 texts = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.characters(codec="utf-8")), max_size=40).map("".join)
 
 
