@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import ITEM, SALES
+from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators.joins import flag_matching, matching, not_matching
 from tillhouse.operators.merge import Update, merge_rows
 from tillhouse.plans.layers import Loaded, Refreshed
@@ -14,6 +15,7 @@ from tillhouse.plans.load import load_fact, load_warehouse
 from tillhouse.reports.lookups import newest_customers, ticket_lookup
 from tillhouse.reports.sales import best_sellers, sales_calendar_rollup, store_hourly_traffic
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -97,3 +99,12 @@ def test_the_fact_and_its_waiting_list_come_from_one_scan_of_silver(spark, awkwa
         monkeypatch.setattr(Table, method, lambda table, rows, *_: written.append(plan(rows)))
     load_fact(warehouse)
     assert [text.count("ReadSchema: struct<ticket_number") for text in written] == [1]
+
+
+def test_reading_a_few_keys_shuffles_only_their_rows_however_many_were_replaced(spark, tmp_path, configure, plan):
+    table = Table(spark, str(tmp_path), declare("numbers", id=BIGINT), key_runs("id"), ["id"])
+    table.replace(spark.range(50_000))
+    table.upsert(spark.range(20_000), spark.range(30_000))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    text = plan(table.read(spark.range(5)).where("id < 5"), "simple")
+    assert re.search(r"Exchange .*\n.*BroadcastHashJoin .*LeftSemi", text) and "LessThan(id,5)" in text

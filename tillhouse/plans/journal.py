@@ -70,28 +70,17 @@ def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
         reflected = mirrored.read_after(0).where(F.col(VERSION) <= position).select(*entity.bronze_key, *ARRIVAL)
         changes = newer_than(changes, matching(reflected.toDF(*key, *ARRIVAL).where(near), changes, key), key)
     known = matching(journal.read().where(near), changes, key)
-    loaded = matching(silver.read().where(near), not_matching(changes, known, key), key)
+    loaded = silver.read(not_matching(changes, known, key)).where(near)
     journal.append(union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True))
 
 
-def history_after(warehouse: Warehouse, entity: Entity, position: int) -> History:
-    """The history of the keys that have entries after the journal version `position`."""
-    journal = warehouse.journal(entity)
-    entries = journal.read_after(0)
-    if position:
-        new = journal.read_after(position)
-        near = key_span(new, entity.key[0])
-        entries = new if near is None else matching(entries.where(near), new, entity.key)
-    return History(entity, entries.withColumn("is_unread", F.col(VERSION) > position))
-
-
 def unread_history(warehouse: Warehouse, entity: Entity, consumer: Table) -> History:
-    return history_after(warehouse, entity, consumer.position_in(warehouse.journal(entity)))
+    return _history_after(warehouse, entity, consumer.position_in(warehouse.journal(entity)))
 
 
 def silver_as_loaded(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """A stored silver table as it was before its first change."""
-    history = history_after(warehouse, entity, 0)
+    history = _history_after(warehouse, entity, 0)
     return not_matching(warehouse.silver(entity).read(), history.entries, entity.key).unionByName(history.loaded())
 
 
@@ -102,3 +91,14 @@ def key_span(rows: DataFrame, column: str) -> Column | None:
         return None
     within = F.col(column).between(F.lit(low), F.lit(high))
     return within | F.isnull(column) if has_null else within
+
+
+def _history_after(warehouse: Warehouse, entity: Entity, position: int) -> History:
+    """The history of the keys that have entries after the journal version `position`."""
+    journal = warehouse.journal(entity)
+    entries = journal.read_after(0)
+    if position:
+        new = journal.read_after(position)
+        near = key_span(new, entity.key[0])
+        entries = new if near is None else matching(entries.where(near), new, entity.key)
+    return History(entity, entries.withColumn("is_unread", F.col(VERSION) > position))

@@ -18,7 +18,7 @@ from tillhouse.operators.changes import last_change, mirror_changes, newer_than,
 from tillhouse.operators.joins import lookup, matching, matching_nulls_too, union_all
 from tillhouse.operators.soft_delete import classify_steps, effective
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.journal import History, history_after, journal_changes, key_span, unread_history
+from tillhouse.plans.journal import History, journal_changes, key_span, unread_history
 from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
 from tillhouse.session import checkpoint, concurrently, staging
@@ -43,7 +43,7 @@ def merge_bronze(warehouse: Warehouse, entity: Entity, log: DataFrame) -> None:
     mirrored.append(last_change(newer_than(usable(log, key), mirrored.read(), key), key))
     if is_behind(bronze, mirrored):
         changes, marks = unread(bronze, mirrored)
-        bronze.upsert(mirror_changes(matching(bronze.read(), changes, key), changes, key), changes, marks)
+        bronze.upsert(mirror_changes(bronze.read(changes), changes, key), changes, marks)
 
 
 def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
@@ -84,15 +84,14 @@ def merge_fact(warehouse: Warehouse) -> None:
         if (near := key_span(keys, SALES.key[0])) is None:
             fact.append(fact.schema.empty(fact.spark), caught_up(*journals))
             return
-        lines = stage(to_fact(matching_nulls_too(warehouse.silver(SALES).read().where(near), keys, SALES.key)))
-        parents = {entity: matching(warehouse.silver(entity).read(), lines, entity.key) for entity in DIMENSIONS}
-        lines = stage(flag_parents(lines, parents))
+        lines = stage(to_fact(warehouse.silver(SALES).read(keys).where(near)))
+        lines = stage(flag_parents(lines, {entity: warehouse.silver(entity).read(lines) for entity in DIMENSIONS}))
         # The list says where to look when a parent arrives. An entry too many does no harm, so lines are
         # added to it before the fact is written, and taken off only afterwards.
         lacking = lines.where("NOT has_parents")
         waiting.append(lacking)
         fact.upsert(lines.where("has_parents"), keys.where("may_be_stored"), caught_up(*journals))
-        waiting.upsert(lacking, matching_nulls_too(waiting.read().where(near), keys, SALES.key), caught_up(*journals))
+        waiting.upsert(lacking, waiting.read(keys).where(near), caught_up(*journals))
 
 
 def update_customer_feed(warehouse: Warehouse) -> Table:

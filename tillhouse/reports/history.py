@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import timestamp_literal
 from tillhouse.functions.totals import money_total
-from tillhouse.model.entities import CUSTOMER, SALES, STORE, Entity
+from tillhouse.model.entities import CUSTOMER, STORE, Entity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import attach_as_of
 from tillhouse.operators.versions import valid_at

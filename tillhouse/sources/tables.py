@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.schemas import BIGINT, FLAG, TableSchema, declare
+from tillhouse.operators.joins import matching_nulls_too
 from tillhouse.sources.files import Folder
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.publishing import Marks, Progress, Publisher
@@ -61,10 +62,13 @@ class Table:
         for version in reversed(range(max(now.base_version, 1), now.version + 1)):
             yield version, self._publisher.progress_in(now.folder(version)).marks
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the result."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key occurs in `keys`. Later writes do not affect the result."""
         now = self._publisher.latest()
         rows = self._scan(now, after=0)
+        if keys is not None:
+            # Narrowing comes first, so that a day's removals never cause a shuffle of the whole base.
+            rows = matching_nulls_too(rows, keys, self.key)
         if self.key and now.version > now.base_version:
             removals = self._scan(now, after=now.base_version).where(_REMOVED).groupBy(*self.key).agg(F.max(VERSION))
             removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")

@@ -8,7 +8,6 @@ from tillhouse.functions.clock import hour_start, seconds_between, time_of_day,
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, CHANGE_HEADER, TIMESTAMP, declare
 from tillhouse.operators.changes import CHANGE_ID
-from tillhouse.operators.joins import matching_nulls_too
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import Table, unread
@@ -38,7 +37,7 @@ def follow_feed_lag(warehouse: Warehouse, logs: Inputs, every: str | None = None
     def handle(batch: DataFrame) -> None:
         land(arrivals, batch, CHANGE_ID)
         new, marks = unread(hours, arrivals)
-        stored = matching_nulls_too(hours.read(), new, hours.key)
+        stored = hours.read(new)
         is_late = (F.col("lag_seconds") > LATE_AFTER_SECONDS).cast("bigint")
         counted = stored.union(new.select(*_GROUP, F.lit(1), is_late, "lag_seconds"))
         summed = counted.groupBy(*_GROUP).agg(F.sum("change_count"), F.sum("late_count"), F.max("max_lag_seconds"))

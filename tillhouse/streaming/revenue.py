@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.totals import total
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, DATE, MONEY_TOTAL, declare
-from tillhouse.operators.joins import matching_nulls_too, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.soft_delete import live
 from tillhouse.plans.journal import unread_history
 from tillhouse.plans.layers import Loaded, to_silver_changes
@@ -42,7 +42,7 @@ def update_daily_revenue(warehouse: Warehouse) -> None:
     if is_behind(totals, journal):
         history = unread_history(warehouse, SALES, totals)
         moved = checkpoint(_summed(_amounts(history.as_read().silver(), -1), _amounts(history.silver(), 1)))
-        summed = _summed(matching_nulls_too(totals.read(), moved, _GROUP), moved)
+        summed = _summed(totals.read(moved), moved)
         totals.upsert(summed.where(F.col("line_count") > 0), moved, caught_up(journal))
 
 
