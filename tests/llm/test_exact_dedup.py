@@ -6,8 +6,9 @@ import pytest
 
 from tests.llm.support import ascii_lower, best_id, documents, odd_rows, prose
 from tests.support import bag
-from tillhouse.llm.corpus import Keep
+from tillhouse.llm.corpus import Keep, retain, texts_of
 from tillhouse.llm.exact_dedup import drop_exact_copies, group_equal_texts
+from tillhouse.session import stage
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +43,10 @@ def test_one_unaltered_row_of_each_group_stays(spark, rows):
     assert Counter((row[0], ascii_lower(row[1])) for row in kept.elements()) == Counter(
         (best_id(ids), content) for content, ids in groups_of(rows).items()
     )
+
+
+def test_keeping_the_chosen_rows_shuffles_each_side_once(spark, data_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    given = spark.read.parquet(f"{data_dir}/documents.parquet")
+    retain(given, stage(texts_of(given).drop("text"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
+
 
 class Keep(Enum):
     """Which of several documents stays."""
@@ -37,24 +39,24 @@ def whole_text() -> Column:
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """`(doc_id, text_hash, text)`. The hash tells apart rows that share an id or have none."""
-    return documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-        whole_text().alias("text"),
-    )
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return documents.select(doc_id, _text_hash().alias("text_hash"), whole_text().alias("text"))
 
 
-def row_key() -> Column:
+def row_key(text_hash: ColumnOrName = "text_hash") -> Column:
     """A join key for rows of `texts_of`. Unlike plain columns, structs match where both ids are null."""
-    return F.struct("doc_id", "text_hash").alias("row_key")
+    # With one type on both sides, a join adds no cast that would hide its partitioning from the next step.
+    return F.struct("doc_id", text_hash).cast("struct<doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def retain(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `documents`, with all its columns, for each `(doc_id, text_hash)` in `chosen`."""
+    """One row of `documents`, with all its columns, for each `(doc_id, text_hash)` in `chosen`.
+
+    The documents are shuffled once.
+    """
     key = unused_name(documents, "row_key")
-    own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    matched = documents.withColumn(key, own_key).join(chosen.select(row_key().alias(key)), key, "left_semi")
-    return matched.dropDuplicates([key]).drop(key)
+    keyed = documents.withColumn(key, row_key(_text_hash()))
+    return keyed.join(chosen.select(row_key().alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -77,3 +79,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     The optimizer may inline a named column into a lambda, which would compute it again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
