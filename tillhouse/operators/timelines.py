@@ -125,9 +125,3 @@ def _undominated_pieces(versions: DataFrame, key: list[str], value: str) -> Data
     best_before = F.min(value).over(nested.rowsBetween(Window.unboundedPreceding, -1))
     winners = spans.withColumn("_best", best_before).where(f"_best IS NULL OR {value} < _best")
     return winners.select(*key, "_since", F.coalesce(F.lead("_since").over(nested), "_until").alias("_end"), value)
-
-
-def _slot(moment: str) -> Column:
-    """The time slot of `moment` on the row's grid. Slot 0 is all time before the grid, or all time without one."""
-    elapsed = (F.least(moment, "_grid.end") - F.col("_grid.start")).cast("bigint")
-    return F.when(F.col(moment) >= F.col("_grid.start"), F.floor(elapsed / F.col("_grid.step")) + 1).otherwise(0)
