@@ -17,7 +17,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.alerts import stream_failure_alerts
 from tillhouse.streaming.feed_lag import stream_hourly_feed_lag
-from tillhouse.streaming.landing import land_changes, landed_between, landed_changes
+from tillhouse.streaming.landing import land_changes, landed_between
 from tillhouse.streaming.revenue import stream_daily_store_revenue
 from tillhouse.streaming.signups import stream_signup_sales
 
@@ -54,7 +54,7 @@ def test_landing_keeps_each_whole_change_once_and_reads_only_new_files(spark, aw
         write_input(tmp_path, SALES.log, portion)
         query = land_changes(warehouse, Inputs(spark, str(tmp_path)), SALES)
         assert query.lastProgress.numInputRows == len(portion)
-    Sql(awkward_dir).assert_equal(landed_changes(warehouse, SALES).read(), "SELECT DISTINCT * FROM store_sales_changes")
+    Sql(awkward_dir).assert_equal(warehouse.landed(SALES).read(), "SELECT DISTINCT * FROM store_sales_changes")
 
 
 def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
         if day == 2:
             os.utime(file, (1, 1))
         land_changes(warehouse, Inputs(spark, str(tmp_path)), SALES)
-    assert landed_changes(warehouse, SALES).read().count() == 2
+    assert warehouse.landed(SALES).read().count() == 2
 
 
 def test_landing_searches_only_what_was_written_since_its_own_times(spark, tmp_path):
@@ -72,7 +72,7 @@ def test_landing_searches_only_what_was_written_since_its_own_times(spark, tmp_p
     for day in (1, 2, 3):
         write_input(tmp_path, SALES.log, [insert(day)])
         land_changes(warehouse, Inputs(spark, str(tmp_path)), SALES)
-    searched = [landed_between(landed_changes(warehouse, SALES), datetime(2025, 1, day)) for day in (1, 3, 4)]
+    searched = [landed_between(warehouse.landed(SALES), datetime(2025, 1, day)) for day in (1, 3, 4)]
     assert [(len(rows.inputFiles()), rows.count()) for rows in searched] == [(3, 3), (1, 1), (0, 0)]
 
 

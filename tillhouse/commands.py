@@ -11,9 +11,10 @@ from tillhouse.model.entities import ENTITIES
 from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.plans.backup import copy_table
 from tillhouse.plans.capture import sync_bronze
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.layers import Loaded
 from tillhouse.plans.load import Sample, create_warehouse, load_warehouse, rebuild_warehouse
-from tillhouse.plans.merges import merge_bronze
+from tillhouse.plans.merges import customer_feed, merge_bronze
 from tillhouse.plans.sale_requests import (
     DEFAULT_SALES_PER_REQUEST,
     check_requests,
@@ -30,13 +31,13 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.stored_reports import stored_reports
 from tillhouse.streaming import alerts, feed_lag, revenue, signups, wide_sales
-from tillhouse.streaming.landing import landed_changes
 from tillhouse.streaming.refresh import Refresh
 
-_ENTITY_FEEDS = (Warehouse.journal, Warehouse.mirrored, landed_changes)
+_ENTITY_FEEDS = (Warehouse.journal, Warehouse.mirrored, Warehouse.landed)
 _STREAM_TABLES = (
     Warehouse.run_log,
     Warehouse.waiting_lines,
+    customer_feed,
     alerts.run_outcomes,
     alerts.stored_streaks,
     alerts.failure_alerts,
@@ -168,6 +169,12 @@ def compact(warehouse: Warehouse) -> None:
     print(*concurrently(warehouse.spark, (table.compact for table in tables)), sep="\n")
 
 
+def erase(warehouse: Warehouse) -> None:
+    """Erase deleted customers' personal data, and print the folders of older copies that remain to be removed."""
+    for path in erase_customers(warehouse):
+        print(path)
+
+
 def publish(warehouse: Warehouse) -> None:
     """Bring the flat sales table for outside readers up to date, and print its path."""
     print(wide_sales.publish(warehouse))
@@ -190,6 +197,7 @@ COMMANDS = (
     backup,
     restore,
     compact,
+    erase,
     publish,
 )
 

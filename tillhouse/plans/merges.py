@@ -94,10 +94,14 @@ def merge_fact(warehouse: Warehouse) -> None:
         waiting.upsert(lacking, waiting.read(keys).where(near), caught_up(*journals))
 
 
+def customer_feed(warehouse: Warehouse) -> Table:
+    """The table that says what each batch did to each silver customer."""
+    return warehouse.table(warehouse.state_area(), CUSTOMER_FEED, days("batch_ts"), CUSTOMER.key)
+
+
 def update_customer_feed(warehouse: Warehouse) -> Table:
-    """Bring up to date, and return, the table that says what each batch did to each silver customer."""
-    feed = warehouse.table(warehouse.state_area(), CUSTOMER_FEED, days("batch_ts"), CUSTOMER.key)
-    journal = warehouse.journal(CUSTOMER)
+    """Bring the `customer_feed` up to date, and return it."""
+    feed, journal = customer_feed(warehouse), warehouse.journal(CUSTOMER)
     if is_behind(feed, journal):
         history = unread_history(warehouse, CUSTOMER, feed)
         steps = effective(classify_steps(history.loaded(), history.steps(), CUSTOMER.key))

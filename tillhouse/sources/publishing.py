@@ -44,6 +44,8 @@ class Publisher:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._last_seen = Progress()
+        # For each generation that this publisher began, how far it went on without another writer in between.
+        self._written_alone: dict[int, Progress] = {}
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
@@ -57,6 +59,20 @@ class Publisher:
     def publish(self, draft: Folder, progress: Progress) -> None:
         draft.create_json(_NOTE, asdict(progress))
         draft.move("", f"{self._folder.path}/{progress.folder(progress.version)}")
+        alone = self._written_alone.get(progress.generation)
+        if progress.version == (alone.version + 1 if alone else max(progress.base_version, 1)):
+            self._written_alone[progress.generation] = progress
+
+    def release_superseded(self) -> list[str]:
+        """Discard the old generations that this publisher alone wrote. Returns what other writers left behind."""
+        current = self.latest().generation
+        for generation, last in list(self._written_alone.items()):
+            if generation < current and not self._folder.exists(last.folder(last.version + 1)):
+                self._folder.discard(str(generation))
+                del self._written_alone[generation]
+        older = sorted(int(name) for name in self._folder.names() if name.isdecimal() and int(name) < current)
+        drafts = [f"_drafts/{name}" for name in self._folder.subfolder("_drafts").names()]
+        return [f"{self._folder.path}/{name}" for name in (*older, *drafts)]
 
     def latest(self) -> Progress:
         now = self._last_seen

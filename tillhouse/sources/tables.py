@@ -3,7 +3,7 @@
 Replacing or compacting a table starts a new generation, after which only running jobs need the older ones.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,10 @@ class Table:
         """The rows appended to a feed after `version`, each with its own version in the column `VERSION`."""
         return self._scan(self._publisher.latest(), version).where(F.col(VERSION) > version).drop(_REMOVED)
 
+    def read_with_outdated(self) -> DataFrame:
+        """Every row in the files of the current generation, also those that later changes have taken out."""
+        return self._scan(self._publisher.latest(), after=0).where(F.isnull(_REMOVED)).drop(VERSION, _REMOVED)
+
     def replace(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
         """Make `rows` the whole table. Set `clustered` to save the shuffle if they come from a like-arranged table."""
         now, rows = self._publisher.latest(), self.schema.conform(rows)
@@ -114,10 +118,18 @@ class Table:
         """Fold the changes into a new base. Returns its path, which any Parquet reader can take as the table."""
         now = self._publisher.latest()
         if now.version > now.base_version:
-            rows = self.read() if self.key else self._scan(now, after=0).drop(_REMOVED)
-            now = now.with_new_base(now.version, now.marks)
-            self._write(self.layout.cluster(rows), now)
-        return f"{self.path}/{now.folder(now.version)}"
+            self.rewrite(lambda rows: rows)
+        return f"{self.path}/{self._publisher.latest().folder(now.version)}"
+
+    def rewrite(self, alter: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass all rows through `alter` into a new base. Versions and marks stay, so consumers keep their places."""
+        now = self._publisher.latest()
+        rows = self.read() if self.key else self._scan(now, after=0).drop(_REMOVED)
+        self._write(self.layout.cluster(alter(rows)), now.with_new_base(now.version, now.marks))
+
+    def release_superseded(self) -> list[str]:
+        """Remove the old generations that this object wrote, and return the paths of all other leftover copies."""
+        return self._publisher.release_superseded()
 
     def _add_changes(self, changes: DataFrame, marks: Marks | None) -> None:
         now = self._publisher.latest()

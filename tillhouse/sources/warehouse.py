@@ -75,6 +75,10 @@ class Warehouse:
         """The logged changes that were replayed onto bronze."""
         return self.table(self.bronze_state_area(), entity.log, key_runs(entity.bronze_key[0]))
 
+    def landed(self, entity: Entity) -> Table:
+        """A copy of the entity's change log, without redeliveries."""
+        return self.table("ops", entity.log, days("batch_ts"))
+
     def waiting_lines(self) -> Table:
         """An index of the live silver sales that are not in the fact because a parent is missing."""
         return self.table(self.state_area(), WAITING_LINES, key_runs("ticket_number"), SALES.key)

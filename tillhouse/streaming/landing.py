@@ -11,7 +11,6 @@ from tillhouse.model.entities import Entity
 from tillhouse.operators.changes import CHANGE_ID
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import VERSION, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.follow import follow
@@ -44,12 +43,8 @@ def time_span(rows: DataFrame, column: str) -> tuple[datetime | None, datetime |
     return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
-def landed_changes(warehouse: Warehouse, entity: Entity) -> Table:
-    return warehouse.table("ops", entity.log, days("batch_ts"))
-
-
 def land_changes(warehouse: Warehouse, logs: Inputs, entity: Entity, every: str | None = None) -> StreamingQuery:
-    """Copy an entity's change log into `landed_changes`: whole rows, usable or not, without redeliveries."""
-    table = landed_changes(warehouse, entity)
+    """Copy an entity's change log into `Warehouse.landed`: whole rows, usable or not, without redeliveries."""
+    table = warehouse.landed(entity)
     position = warehouse.stream_position("ops", entity.log.name, logs)
     return follow(logs.stream(entity.log), position, lambda batch: land(table, batch, CHANGE_ID), every)
