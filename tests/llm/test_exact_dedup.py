@@ -27,13 +27,15 @@ def groups_of(rows) -> dict[str, list[int | None]]:
     return groups
 
 
+@pytest.mark.parametrize("ids_in_memory", [1, 3, 1000])
 @pytest.mark.parametrize(("keep", "choose"), [(Keep.SMALLEST_ID, min), (Keep.LARGEST_ID, max)])
-def test_groups_are_whole_although_they_span_ranges(spark, many_tasks, rows, keep, choose):
+def test_groups_are_whole_although_they_span_ranges(spark, many_tasks, rows, keep, choose, ids_in_memory):
     expected = Counter()
     for content, ids in groups_of(rows).items():
         keeper, digest = best_id(ids, choose), hashlib.sha256(content.encode()).hexdigest()
         expected.update((doc_id, keeper, len(ids), n == ids.index(keeper), digest) for n, doc_id in enumerate(ids))
-    assert bag(group_equal_texts(documents(spark, rows), keep).drop("text_hash")) == expected
+    groups = group_equal_texts(documents(spark, rows), keep, ids_in_memory=ids_in_memory)
+    assert bag(groups.drop("text_hash")) == expected
 
 
 def test_one_unaltered_row_of_each_group_stays(spark, rows):

@@ -6,11 +6,12 @@ equal texts side by side, best id first, and one scan compares every text in ful
 A splitter is not a whole text, because the sample is gathered in one place: it is a text's first bytes, then
 its digest, then the id. The digest spreads texts that begin alike, and the id spreads a large group of copies
 over many ranges. Only the two outermost groups of a range can continue in another, and only those are
-compared again afterwards.
+compared again afterwards. A group too large to hold is streamed, and learns its size in the same way.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import batches_of, tuples_of
 from tillhouse.llm.corpus import Keep, ascii_lower, retain, texts_of
+from tillhouse.operators.joins import lookup
 from tillhouse.session import stage
 
 _SPLITTER_BYTES = 32
 
-# A row without `content` is a document. A row with it describes a group at the edge of a range.
+# A row without `content` is a document. A row with it describes a streamed group or one at a range's edge.
 _SCANNED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,28 +41,32 @@ _SCANNED = pa.schema(
 
 
 def group_equal_texts(
-    documents: DataFrame, keep: Keep = Keep.SMALLEST_ID, normalise: Callable[[Column], Column] = ascii_lower
+    documents: DataFrame,
+    keep: Keep = Keep.SMALLEST_ID,
+    normalise: Callable[[Column], Column] = ascii_lower,
+    ids_in_memory: int = 100_000,
 ) -> DataFrame:
     """`(doc_id, keep_id, group_size, kept, text_sha256, text_hash)` for every row.
 
     Texts are equal if they are identical after `normalise`; `text_sha256` is the digest of that form.
     Exactly one row of each group is `kept`, even if several have its id. Repeated rows count in `group_size`.
     A null text equals an empty one, and a null id stays only where there is no other. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A task holds at most `ids_in_memory` members of a group at once,
+    which changes no result.
     """
     content = normalise(F.col("text")).cast("binary")
     rows = texts_of(documents).select(content.alias("content"), "doc_id", "text_hash")
     rows = rows.select("content", F.sha2("content", 256).alias("text_sha256"), "doc_id", "text_hash")
     ranges = rows.repartitionByRange(F.substring("content", 1, _SPLITTER_BYTES), "text_sha256", "doc_id")
     in_order = ranges.sortWithinPartitions("content", keep.first("doc_id"), "text_hash")
-    scanned = stage(in_order.mapInArrow(_scan_range, from_arrow_schema(_SCANNED)))
+    scanned = stage(in_order.mapInArrow(partial(_scan_range, ids_in_memory=ids_in_memory), from_arrow_schema(_SCANNED)))
 
     edges = scanned.where("content IS NOT NULL").groupBy("text_sha256", "content")
     whole_groups = edges.agg(keep.among("keep_id").alias("best_id"), F.sum("group_size").alias("whole_size"))
-    # There are at most two of these short rows for each range, whatever the ranges hold.
-    whole_groups = F.broadcast(whole_groups.drop("content"))
+    # Stored, these few short rows have a known size, from which Spark decides whether to broadcast them.
+    whole_groups = stage(whole_groups.drop("content"))
     keep_id = F.coalesce("best_id", "keep_id")
-    return scanned.where("content IS NULL").join(whole_groups, "text_sha256", "left").select(
+    return lookup(scanned.where("content IS NULL"), whole_groups, ["text_sha256"]).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("whole_size", "group_size").alias("group_size"),
@@ -75,17 +81,22 @@ def drop_exact_copies(documents: DataFrame, keep: Keep = Keep.SMALLEST_ID) -> Da
     return retain(documents, group_equal_texts(documents, keep).where("kept"))
 
 
-def _scan_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return batches_of(_compare_neighbours(tuples_of(batches)), _SCANNED)
+def _scan_range(batches: Iterator[pa.RecordBatch], ids_in_memory: int) -> Iterator[pa.RecordBatch]:
+    return batches_of(_compare_neighbours(tuples_of(batches), ids_in_memory), _SCANNED)
 
 
-def _compare_neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _compare_neighbours(rows: Iterator[tuple], ids_in_memory: int) -> Iterator[tuple]:
     edges = {}
     for (content, digest), equals in groupby(rows, key=itemgetter(0, 1)):
-        members = [row[2:] for row in equals]
-        keep_id = members[0][0]
-        for position, (doc_id, text_hash) in enumerate(members):
-            yield doc_id, text_hash, keep_id, len(members), position == 0, digest, None
-        edges[content[:_SPLITTER_BYTES], digest] = (None, None, keep_id, len(members), None, digest, content)
-        edges = {place: edges[place] for place in (min(edges), max(edges))}
+        members = (row[2:] for row in equals)
+        held = list(islice(members, ids_in_memory))
+        keep_id = held[0][0]
+        for size, (doc_id, text_hash) in enumerate(chain(held, members), start=1):
+            yield doc_id, text_hash, keep_id, len(held), size == 1, digest, None
+        summary = (None, None, keep_id, size, None, digest, content)
+        if size > len(held):
+            yield summary
+        else:
+            edges[content[:_SPLITTER_BYTES], digest] = summary
+            edges = {place: edges[place] for place in (min(edges), max(edges))}
     yield from edges.values()
