@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import POSITION, last_change
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import matching, not_matching
 from tillhouse.operators.merge import Insert, Update, from_source, merge_rows
 
 _CHANGE_KIND = """CASE
@@ -36,10 +36,7 @@ def merge_soft_delete(table: DataFrame, steps: DataFrame, key: list[str], *, ins
     with `insert`, adds a row if there is none. Columns that the steps lack are left as they are.
     """
     columns = [column for column in _value_columns(table, key) if column in steps.columns]
-    outcome = steps.groupBy(*key).agg(
-        F.expr(f"max_by(struct({', '.join(columns)}), {POSITION}) FILTER (WHERE NOT is_deleted) AS last_values"),
-        F.expr(f"max_by(is_deleted, {POSITION}) AS is_deleted"),
-    )
+    outcome = _outcome(steps, key, columns)
     upserted = "source.last_values IS NOT NULL"
     flag = from_source(["is_deleted"])
     values = {column: f"source.last_values.{column}" for column in columns} | flag
@@ -47,6 +44,13 @@ def merge_soft_delete(table: DataFrame, steps: DataFrame, key: list[str], *, ins
     return merge_rows(table, outcome, key, clauses, Insert(values, when=upserted) if insert else None)
 
 
+def replay_soft_delete(rows: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
+    """`merge_soft_delete` for `rows` of just the keys that have steps. It is one plan, with nothing stored between."""
+    new = not_matching(_outcome(steps, key, _value_columns(rows, key)), rows, key).where("last_values IS NOT NULL")
+    stored = merge_soft_delete(rows, steps, key, insert=False)
+    return stored.unionByName(new.select(*key, "last_values.*", "is_deleted"))
+
+
 def classify_steps(table: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
     """Add what each step does to `table`.
 
@@ -86,5 +90,13 @@ def apply_classified(table: DataFrame, classified: DataFrame, key: list[str]) ->
     return merge_soft_delete(table.unionByName(new), classified.where("change_kind <> 'insert'"), key, insert=False)
 
 
+def _outcome(steps: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Per key, the `last_values` that were upserted, if any, and whether it ends up deleted."""
+    return steps.groupBy(*key).agg(
+        F.expr(f"max_by(struct({', '.join(columns)}), {POSITION}) FILTER (WHERE NOT is_deleted) AS last_values"),
+        F.expr(f"max_by(is_deleted, {POSITION}) AS is_deleted"),
+    )
+
+
 def _value_columns(table: DataFrame, key: list[str]) -> list[str]:
     return [column for column in table.columns if column not in (*key, "is_deleted")]

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.operators.joins import flag_matching, lookup, matching, union_all
-from tillhouse.plans.layers import Loaded, to_silver_changes
-from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension
-from tillhouse.plans.merges import customer_feed, merge_bronze, merge_dimension, merge_silver
+from tillhouse.plans.layers import Loaded
+from tillhouse.plans.load import ensure_bronze
+from tillhouse.plans.merges import customer_feed, merge_bronze, merge_silver_and_dimension
 from tillhouse.session import concurrently, staging
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -104,7 +104,6 @@ def personal_data(warehouse: Warehouse) -> DataFrame:
 def erase_deleted_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the customer changes into all three layers, erase the deleted customers and show what is still held."""
     warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    log = loaded.inputs.read(CUSTOMER.log)
 
     def extract_sales() -> None:
         if not warehouse.bronze(SALES).exists():
@@ -112,15 +111,9 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, root: str | None
 
     def mirror_customers() -> None:
         ensure_bronze(warehouse, loaded.inputs, CUSTOMER)
-        merge_bronze(warehouse, CUSTOMER, log)
-
-    def refine_customers() -> None:
-        ensure_silver(warehouse, loaded, CUSTOMER)
-        if not warehouse.gold(CUSTOMER).exists():
-            load_dimension(warehouse, CUSTOMER)
-        merge_silver(warehouse, CUSTOMER, to_silver_changes(CUSTOMER, log))
-        merge_dimension(warehouse, CUSTOMER)
+        merge_bronze(warehouse, CUSTOMER, loaded.inputs.read(CUSTOMER.log))
 
+    refine_customers = partial(merge_silver_and_dimension, warehouse, loaded, CUSTOMER)
     concurrently(spark, (extract_sales, mirror_customers, refine_customers))
     if remaining := erase_customers(warehouse):
         _log.warning("Copies from earlier runs may still hold erased values. Remove: %s", ", ".join(remaining))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.entities import Entity
 from tillhouse.operators.changes import ARRIVAL, POSITION, newer_than
 from tillhouse.operators.joins import matching, not_matching, union_all
-from tillhouse.operators.soft_delete import merge_soft_delete, to_steps
+from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.sources.tables import VERSION, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ class History:
 
     def silver(self) -> DataFrame:
         """The silver rows that the keys have after all their changes."""
-        return merge_soft_delete(self.loaded(), self.steps(), self.entity.key)
+        return replay_soft_delete(self.loaded(), self.steps(), self.entity.key)
 
     def as_read(self) -> "History":
         """The history as the consumer knew it. A key that it lacks can have no row in the consumer yet."""

@@ -65,6 +65,15 @@ def merge_dimension(warehouse: Warehouse, entity: Entity) -> None:
     dimension.upsert(rows, outdated, caught_up(journal))
 
 
+def merge_silver_and_dimension(warehouse: Warehouse, loaded: Loaded, entity: Entity) -> None:
+    """Carry an entity's log into silver and its dimension side by side, loading either first if it is missing."""
+    ensure_silver(warehouse, loaded, entity)
+    if not warehouse.gold(entity).exists():
+        load_dimension(warehouse, entity)
+    journal_changes(warehouse, entity, to_silver_changes(entity, loaded.inputs.read(entity.log)))
+    concurrently(warehouse.spark, (partial(merge, warehouse, entity) for merge in (_catch_up_silver, merge_dimension)))
+
+
 def merge_fact(warehouse: Warehouse) -> None:
     """Take from silver again the lines that have changed, or whose parents have.
 
@@ -223,12 +232,8 @@ def _replay_to_silver(spark: SparkSession, data_dir: str, root: str | None, enti
 
 
 def _replay_to_dimension(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
-    warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    ensure_silver(warehouse, loaded, entity)
-    if not warehouse.gold(entity).exists():
-        load_dimension(warehouse, entity)
-    _merge_log(warehouse, loaded.inputs, entity)
-    merge_dimension(warehouse, entity)
+    warehouse = Warehouse(spark, root)
+    merge_silver_and_dimension(warehouse, Loaded(spark, data_dir), entity)
     return warehouse.gold(entity).read()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import attach_as_of
 from tillhouse.operators.versions import valid_at
 from tillhouse.plans.layers import Refreshed, fact_of
+from tillhouse.session import concurrently
 
 
 def with_customer_version(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -55,11 +57,14 @@ def dim_customer_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-0
 
 def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every sale the customer version that was valid when it was sold."""
-    refreshed = Refreshed(spark, data_dir)
-    return with_customer_version(fact_of(refreshed, unchecked=CUSTOMER), refreshed.gold(CUSTOMER))
+    return with_customer_version(*_sales_and_versions(spark, data_dir, CUSTOMER))
 
 
 def state_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how takings move between states when stores are counted where they are now."""
+    return restate_by_state(*_sales_and_versions(spark, data_dir, STORE))
+
+
+def _sales_and_versions(spark: SparkSession, data_dir: str, entity: Entity) -> list[DataFrame]:
     refreshed = Refreshed(spark, data_dir)
-    return restate_by_state(fact_of(refreshed, unchecked=STORE), refreshed.gold(STORE))
+    return concurrently(spark, (partial(fact_of, refreshed, unchecked=entity), partial(refreshed.gold, entity)))
