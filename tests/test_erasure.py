@@ -13,7 +13,7 @@ from tillhouse.plans.load import bronze_store_sales
 from tillhouse.plans.merges import merge_bronze_customer, scd2_dim_customer
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 
 # Names and an address key of the customer who leaves, made up for the test.
 NAMES, ADDRESS = ("Ottilie", "Odalys", "Oswin"), 987_654
@@ -100,6 +100,11 @@ def test_a_stopped_erasure_is_finished_and_names_the_copies_of_earlier_runs(
     assert all(any(map(path.is_relative_to, named)) for path in revealing_files(root))
 
 
+def test_a_wrong_root_is_not_taken_for_a_finished_erasure(spark, root):
+    with pytest.raises(WarehouseNotLoaded):
+        erase_customers(Warehouse(spark, root))
+
+
 def test_a_generation_that_another_writer_added_to_is_named_but_not_removed(spark, root):
     ours, theirs = (Table(spark, root, declare("numbers", id=BIGINT), key_runs("id")) for _ in range(2))
     ours.replace(spark.range(1))

@@ -24,7 +24,7 @@ from tillhouse.plans.load import ensure_bronze
 from tillhouse.plans.merges import customer_feed, merge_bronze, merge_silver_and_dimension
 from tillhouse.session import concurrently, staging
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 
 IDENTIFYING = (
     "customer_ext_id",
@@ -83,6 +83,8 @@ def erase_customers(warehouse: Warehouse) -> list[str]:
     Superseded copies that were written through this `warehouse` object are removed. Those of earlier runs are
     never deleted here: their paths are returned, and the erasure is complete once their owner has removed them.
     """
+    if not warehouse.silver(CUSTOMER).exists():
+        raise WarehouseNotLoaded(f"{warehouse.root} has no silver customers to tell who was deleted.")
     holdings = [holding for holding in _holdings(warehouse) if holding.table.exists()]
     with staging(warehouse.spark) as stage:
         deleted = stage(warehouse.silver(CUSTOMER).read().where("is_deleted").select(*CUSTOMER.key).distinct())
