@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, ids_of, library, odd_rows, p
 from tests.support import bag, frame
 from tillhouse.llm import queries
 from tillhouse.llm.bpe import Decoder, Encoder, decode_texts, encode_texts
+from tillhouse.llm.pretokens import PreTokenizer
 from tillhouse.llm.token_counts import TokenCounter, count_tokens, prove_whole_tokens
 from tillhouse.llm.transducer import Transducer
 from tillhouse.llm.vocabulary import BYTE_SPELLINGS, UnsupportedTokenizer, Vocabulary, load_vocabulary
@@ -67,6 +68,26 @@ def test_every_neighbourhood_of_a_cut_encodes_as_in_the_library(tokenizer, vocab
     assert Encoder(vocabulary).encode(pa.array(batch)).to_pylist() == [packed(ids_of(tokenizer, t)) for t in batch]
 
 
+def test_cuts_at_digits_and_clause_marks_change_no_token(tokenizer, vocabulary):
+    chance, fragments = random.Random(17), [*"07aZt' =<|日龥かカー䷀。，、！²\u3099\u0338\u20e3\u3000", "<|endoftext|>"]
+    batch = ["".join(chance.choices(fragments, k=chance.randint(0, 12))) for _ in range(10_000)]
+    assert Encoder(vocabulary).encode(pa.array(batch)).to_pylist() == [packed(ids_of(tokenizer, t)) for t in batch]
+
+
+@pytest.mark.parametrize("unit", ["1024,-7.5;", "9f86d081", "今天天气很好，我们去散步。", "これはペンです。"])
+def test_a_text_without_spaces_is_read_in_bounded_blocks(tokenizer, vocabulary, unit):
+    text, block_bytes = unit * 500, 256
+    blocks = list(PreTokenizer(vocabulary, block_bytes).blocks(pa.array([text])))
+    assert len(blocks) >= len(text.encode()) / block_bytes
+    assert Encoder(vocabulary, block_bytes).encode(pa.array([text])).to_pylist() == [packed(ids_of(tokenizer, text))]
+
+
+@pytest.mark.parametrize("special", ["<slot12b>", "[完。]"])
+def test_a_special_token_is_never_cut(tokenizer, vocabulary, special):
+    encoded = Encoder(replace(vocabulary, special_ids={special: 60_000})).encode(pa.array([f"a1{special}2"]))
+    assert encoded.to_pylist() == [packed([*ids_of(tokenizer, "a1"), 60_000, *ids_of(tokenizer, "2")])]
+
+
 def test_words_far_longer_than_the_window_are_streamed(tokenizer, vocabulary):
     length, chance = 4 * Transducer(vocabulary).window, random.Random(7)
     batch = ["a" * length, "".join(chance.choices("etaoinshré", k=length)), "=-" * length, " " * length + "x"]

@@ -2,13 +2,15 @@
 
 A corpus repeats its words, so texts are first cut into *pieces* at places where the tokenizer is sure to split
 too, and each distinct piece of a block is looked at once. A piece of plain letters is one pre-token. Any other
-goes through the tokenizer's own normaliser and pattern, so the result follows its Unicode tables exactly.
+goes through the tokenizer's own normaliser and pattern, so the result follows its Unicode tables exactly. That
+takes hundreds of bytes per character, so lists of numbers, hex dumps and Chinese are cut too, spaces or not.
 """
 
 import json
 import re
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,10 @@ _SPECIAL_MARK = b"\xff"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Latin, Greek and Cyrillic end here. None of their letters combines with a neighbouring letter.
 _SIMPLE_SCRIPTS_END = 0x530
+# The first and last of hiragana, katakana and the common ideographs, and the marks that end a clause of them.
+# Each takes three bytes in UTF-8.
+_UNSPACED_LETTERS = [("\u3041", "\u3093"), ("\u30a1", "\u30f3"), ("\u4e00", "\u9fa5")]
+_CLAUSE_MARKS = "、。，；：！？"
 
 
 class Block(NamedTuple):
@@ -58,11 +64,10 @@ class PreTokenizer:
         self._marked_specials = pa.array([_SPECIAL_MARK + text.encode() for text in specials], pa.large_binary())
         self._special_ids = np.array([*(vocabulary.special_ids[text] for text in specials), -1], np.int32)
 
-        in_specials = set("".join(specials).encode())
         special_starts = {text.encode()[0] for text in specials}
         self._is_space = _byte_table(string.whitespace.encode())
-        self._is_letter = _byte_table(string.ascii_letters.encode())
-        self._ends_word = _byte_table(set(string.punctuation.encode()) - in_specials)
+        self._splits_between = self._splitting_pairs(specials)
+        self._clause_marks = [_as_number(mark) for mark in _CLAUSE_MARKS if mark not in "".join(specials)]
         self._ends_space = _byte_table(set(range(0x21, 0x100)) - set(_WIDE_SPACE_LEADS) - special_starts)
 
         [probe] = self._by_own_rules(" A")
@@ -88,15 +93,40 @@ class PreTokenizer:
             start, reach = start + cuts[-1], self._block_bytes
 
     def _sure_cuts(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        """Cut before the last space of a run, after it too unless it is a blank, and before a word's punctuation."""
+        """Cut before the last space of a run, after it too unless it is a blank, and where a word or number ends."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_edges] = True
         before, after = data[:-1], data[1:]
         last_space = self._is_space[before] & self._ends_space[after] & ~is_cut[1:-1]
         is_cut[:-2] |= last_space
-        is_cut[1:-1] |= last_space & (before != ord(" ")) | self._is_letter[before] & self._ends_word[after]
+        is_cut[1:-1] |= last_space & (before != ord(" ")) | self._splits_between[before, after]
+        is_cut[self._clause_ends(data)] = True
         return np.flatnonzero(is_cut)
 
+    def _splitting_pairs(self, specials: list[str]) -> np.ndarray:
+        """For two bytes, whether the first is an ASCII letter or digit that never shares a token with the second."""
+        letters, digits = _byte_table(string.ascii_letters.encode()), _byte_table(string.digits.encode())
+        marks = _byte_table(string.punctuation.encode())
+        splits = np.outer(letters, digits | marks) | np.outer(digits, letters | marks)
+        if self._by_own_rules("12") == [b"1", b"2"]:
+            splits |= np.outer(digits, digits)
+        for special in specials:
+            for pair in pairwise(special.encode()):
+                splits[pair] = False
+        return splits
+
+    def _clause_ends(self, data: np.ndarray) -> np.ndarray:
+        """Where a clause mark follows a letter of a script that is written without spaces."""
+
+        def three_bytes(at: np.ndarray) -> np.ndarray:
+            return data[at].astype(np.int32) << 16 | data[at + 1].astype(np.int32) << 8 | data[at + 2]
+
+        wide = np.flatnonzero(data[3:-2] >= 0xE0) + 3
+        marks = wide[np.isin(three_bytes(wide), self._clause_marks)]
+        before = three_bytes(marks - 3)
+        in_script = [(_as_number(first) <= before) & (before <= _as_number(last)) for first, last in _UNSPACED_LETTERS]
+        return marks[np.any(in_script, axis=0)]
+
     def _split_pieces(self, pieces: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray, pa.LargeListArray]:
         strings = pieces.view(pa.large_string())
         is_plain = pc.match_substring_regex(strings, self._plain_piece).to_numpy(zero_copy_only=False)
@@ -132,5 +162,10 @@ class PreTokenizer:
         return "".join(letter for letter, probe, plain in trials if self._by_own_rules(probe) == [plain])
 
 
+def _as_number(character: str) -> int:
+    """The UTF-8 bytes as one number. These sort as the characters do."""
+    return int.from_bytes(character.encode())
+
+
 def _byte_table(members: bytes | set[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
