@@ -58,6 +58,13 @@ def test_base_measures_match_a_plain_count(spark):
     assert bag(measured) == Counter((doc_id, *base_measures(text)) for doc_id, text in rows)
 
 
+def test_windows_that_differ_only_inside_their_words_are_told_apart(spark):
+    chance = random.Random(18)
+    rows = [(n, " ".join(chance.choices(["cat", "cot"], [1 + n % 4, 1], k=chance.randrange(90)))) for n in range(200)]
+    measured = judge_quality(documents(spark, rows)).select("doc_id", "n_repeat_words")
+    assert dict(measured.collect()) == {doc_id: base_measures(text)[4] for doc_id, text in rows}
+
+
 def test_failing_lines_go_and_so_do_documents_that_lose_too_much(spark):
     body, menu = prose(random.Random(12), 25), " | ".join(f"Item {n}" for n in range(40))
     rows = [(1, body), (3, f"Home\n{body}\n\nAll rights reserved."), (4, f"{body}\n{menu}"), (5, "Short."), (6, None)]

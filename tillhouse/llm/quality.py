@@ -18,6 +18,7 @@ _WORD = r"\S+"
 _WORD_WITH_ITS_ENDS = r"(?=(\S))\S*(\S)\s*|\s+"
 # A word's first and last character in UTF-32.
 _OUTLINE_BYTES = 8
+_LOWER_HALF = 2**32 - 1
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = r"[#*$%&|<>!?]"
 # A short exclamation or a price is no noise, whatever share of its line it takes.
@@ -160,37 +161,66 @@ def _measures(text: Column, outline: Column, rules: QualityRules) -> Column:
 def _repeated_words(text: Column, outline: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that occurs more than once.
 
-    Equal windows have equal outlines, which are far cheaper to cut. So only windows whose outline repeats are
-    compared word by word, and most texts are never split into words at all.
+    Equal windows have equal outlines, which are far cheaper to cut. So only windows whose outline's hash repeats
+    are compared word by word, and most texts are never split into words at all.
     """
 
-    def outline_at(start: Column) -> Column:
-        return F.substring(outline, start * _OUTLINE_BYTES + 1, width * _OUTLINE_BYTES).cast("string")
+    def hash_at(start: Column) -> Column:
+        return F.xxhash64(F.substring(outline, start * _OUTLINE_BYTES + 1, width * _OUTLINE_BYTES))
 
-    def confirmed(words: Column) -> Column:
-        return _with_twins(_with_twins(starts, outline_at), lambda at: F.array_join(F.slice(words, at + 1, width), " "))
+    def confirmed(suspects: Column, words: Column) -> Column:
+        return _with_twins(suspects, lambda at: F.concat_ws(" ", *(words[at + shift] for shift in range(width))))
 
     def covered(repeats: Column) -> Column:
         added = F.transform(repeats, lambda start, rank: F.least(start - F.get(repeats, rank - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
+    def count(hashes: Column) -> Column:
+        repeats = let(_words(text), lambda words: let(_alike(hashes), lambda suspects: confirmed(suspects, words)))
+        return F.when(_surplus(hashes) > 0, let(F.sort_array(repeats), covered)).otherwise(0)
+
     starts = F.sequence(F.lit(0), _word_count(outline) - width)
-    may_repeat = (_word_count(outline) > width) & (let(F.transform(starts, outline_at), _surplus) > 0)
-    return F.when(may_repeat, let(F.sort_array(let(_words(text), confirmed)), covered)).otherwise(0)
+    return F.when(_word_count(outline) > width, let(F.transform(starts, hash_at), count)).otherwise(0)
+
+
+def _alike(hashes: Column) -> Column:
+    """The positions of the `hashes` whose upper half occurs more than once, those that share it side by side."""
+    packed = F.transform(hashes, lambda value, position: value.bitwiseAND(~_LOWER_HALF) + position)
+    alike = _with_equal_neighbour(F.sort_array(packed), lambda value: value.bitwiseAND(~_LOWER_HALF))
+    return F.transform(alike, lambda value: value.bitwiseAND(_LOWER_HALF).cast("int"))
 
 
 def _with_twins(starts: Column, content_at: Callable[[Column], Column]) -> Column:
-    """Those of `starts` whose content is also that of another."""
+    """Those of `starts` whose content is also that of another; some of them twice.
+
+    A run of equal neighbours is settled at once, and only its first is sorted among the others. So the windows
+    of a text that repeats one phrase a million times are never all held together.
+    """
+
+    def twins(follows: Column) -> Column:
+        in_runs = F.filter(starts, lambda _, rank: follows[rank] | F.get(follows, rank + 1))
+        firsts = F.filter(starts, lambda _, rank: ~follows[rank])
+        windows = F.transform(firsts, lambda start: F.struct(content_at(start).alias("content"), start.alias("start")))
+        apart = _with_equal_neighbour(F.sort_array(windows), lambda window: window["content"])
+        return F.concat(in_runs, apart["start"])
+
+    def follows_its_twin(start: Column, rank: Column) -> Column:
+        return F.when(rank > 0, content_at(start) == content_at(starts[rank - 1])).otherwise(False)
+
+    return let(F.transform(starts, follows_its_twin), twins)
+
+
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of `values` whose `key` is also that of the one before or after."""
 
-    def with_equal_neighbour(ranked: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(ranked, rank - 1)["content"], F.get(ranked, rank + 1)["content"]
-            return window["content"].eqNullSafe(before) | window["content"].eqNullSafe(after)
+    def choose(ranked: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = key(F.get(ranked, rank - 1)), key(F.get(ranked, rank + 1))
+            return key(value).eqNullSafe(before) | key(value).eqNullSafe(after)
 
-        return F.filter(ranked, has_twin)["start"]
+        return F.filter(ranked, has_twin)
 
-    windows = F.transform(starts, lambda start: F.struct(content_at(start).alias("content"), start.alias("start")))
-    return let(F.sort_array(windows), with_equal_neighbour)
+    return let(values, choose)
 
 
 def _outline(text: Column) -> Column:
@@ -210,9 +240,9 @@ def _characters(strings: Column) -> Column:
     return F.length(F.array_join(strings, ""))
 
 
-def _surplus(strings: Column) -> Column:
-    """How many of `strings` equal an earlier one."""
-    return F.size(strings) - F.size(F.array_distinct(strings))
+def _surplus(values: Column) -> Column:
+    """How many of `values` equal an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
 def _any_of(literals: tuple[str, ...]) -> str:
