@@ -1,6 +1,7 @@
 """Joins in the shapes that adaptive execution can broadcast when small and split when skewed.
 
-No side is ever hinted for broadcast: Spark checks its size and otherwise shuffles.
+No table is ever hinted for broadcast: Spark checks its size and otherwise shuffles. Only the filter of `sift` is,
+whose size has a fixed bound.
 """
 
 from collections.abc import Iterable
@@ -9,6 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Words of 64 bits in the filter of `sift`. It lets about 1 in 200 other keys pass at 3 million keys, and 1 in 5 at 18.
+_FILTER_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join `rows`, where one key may be very common, to a `table` that has one row per key.
@@ -42,6 +46,25 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: list[str], flag: str) -
     return lookup(rows, present, on).selectExpr(*rows.columns, f"{flag} IS TRUE AS {flag}")
 
 
+def unknown_keys(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """The keys of `rows` that are not null and do not occur in `other`, once each. Only keys are shuffled."""
+    return not_matching(rows.select(*on).dropna().distinct(), other, on)
+
+
+def sift(rows: DataFrame, other: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose key may occur in `other` and those whose key does not.
+
+    Null equals null. The test is a Bloom filter, so the first part still needs an exact join.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    word = f"pmod({digest}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52))
+    keys = other.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+    words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """Stack frames by column name. With `pad`, a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import time_from_parts, unpadded_time
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ITEM, SALES, STORE, Entity
 from tillhouse.model.schemas import DATE_DIM, TIME_DIM
-from tillhouse.operators.changes import ARRIVAL, usable
-from tillhouse.operators.joins import flag_matching, matching
+from tillhouse.operators.changes import ARRIVAL, has_key, usable
+from tillhouse.operators.joins import flag_matching, matching, not_matching, union_all, unknown_keys
 from tillhouse.operators.soft_delete import live, merge_soft_delete, to_steps
 from tillhouse.operators.versions import merge_versions
+from tillhouse.session import Stage
 from tillhouse.sources.inputs import Inputs
 
 type Parents = Mapping[Entity, DataFrame]
@@ -30,9 +31,16 @@ _DATE_KEYS = {
 }
 
 
-def sales_of(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """The raw sale lines that belong to one of the raw `customers`."""
-    return matching(sales, customers.selectExpr("c_customer_sk AS ss_customer_sk"), ["ss_customer_sk"])
+def sales_of(customers: DataFrame, sales: DataFrame, stage: Stage | None = None) -> DataFrame:
+    """The raw sale lines that belong to one of the raw `customers`.
+
+    Pass `stage` when most lines are wanted. The unknown customers are then found first, from the keys alone, and the
+    lines are joined to those. They are not shuffled as long as these can be broadcast, however many are known.
+    """
+    key, known = ["ss_customer_sk"], customers.selectExpr("c_customer_sk AS ss_customer_sk")
+    if stage is None:
+        return matching(sales, known, key)
+    return not_matching(sales.where(has_key(key)), stage(unknown_keys(sales, known, key)), key)
 
 
 def resolve_calendar(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
@@ -92,13 +100,20 @@ def with_parents(lines: DataFrame, parents: Parents) -> DataFrame:
     return lines
 
 
-def flag_parents(lines: DataFrame, parents: Parents) -> DataFrame:
-    """All silver lines, with `has_parents` telling whether `with_parents` would keep them."""
-    flagged = lines
+def flag_parents(lines: DataFrame, parents: Parents, stage: Stage | None = None) -> DataFrame:
+    """All silver lines, with `has_parents` telling whether `with_parents` would keep them.
+
+    With `stage`, the lines are joined to their unknown keys instead of all the known ones, as in `sales_of`.
+    """
+    if stage:
+        unknown = (unknown_keys(lines, table, entity.key) for entity, table in parents.items())
+        parents = dict.fromkeys(parents, stage(union_all(unknown, pad=True)))
+    flagged, has_all = lines, F.lit(True)
     for entity, table in parents.items():
-        flagged = flag_matching(flagged, table, entity.key, f"has_{entity.name}")
-    has_all = " AND ".join(f"has_{entity.name}" for entity in parents)
-    return flagged.selectExpr(*lines.columns, f"{has_all} AS has_parents")
+        is_listed = f"lists_{entity.name}"
+        flagged = flag_matching(flagged, table, entity.key, is_listed)
+        has_all &= has_key(entity.key) & ~F.col(is_listed) if stage else F.col(is_listed)
+    return flagged.select(*lines.columns, has_all.alias("has_parents"))
 
 
 class Loaded:

@@ -25,7 +25,7 @@ from tillhouse.plans.layers import (
     to_silver,
 )
 from tillhouse.plans.summaries import row_counts
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, staging
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
@@ -101,9 +101,10 @@ def load_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity, sample: Sa
     if sample and entity is SALES:
         # Lines are drawn independently, so drawing before the joins gives the same sample for far less work.
         rows = sample_percent(rows, sample.sales_percent)
-    if entity is SALES:
-        rows = sales_of(warehouse.bronze(CUSTOMER).read(), rows)
-    warehouse.bronze(entity).replace(to_bronze(entity, rows, inputs))
+    with staging(warehouse.spark) as stage:
+        if entity is SALES:
+            rows = sales_of(warehouse.bronze(CUSTOMER).read(), rows, None if sample else stage)
+        warehouse.bronze(entity).replace(to_bronze(entity, rows, inputs), clustered=not sample)
 
 
 def load_silver(warehouse: Warehouse, entity: Entity) -> None:
@@ -120,9 +121,10 @@ def load_dimension(warehouse: Warehouse, entity: Entity) -> None:
 def load_fact(warehouse: Warehouse, check: Sequence[Entity] = DIMENSIONS) -> None:
     """Build the fact from stored silver, and in the same pass the list of lines that lack a parent to `check`."""
     parents = {entity: warehouse.silver(entity).read() for entity in check}
-    lines = flag_parents(to_fact(warehouse.silver(SALES).read()), parents)
     marks = {name: mark for entity in ENTITIES for name, mark in warehouse.silver(entity).marks.items()}
-    warehouse.gold(SALES).replace_split(lines, "has_parents", warehouse.waiting_lines(), marks)
+    with staging(warehouse.spark) as stage:
+        lines = flag_parents(to_fact(warehouse.silver(SALES).read()), parents, stage)
+        warehouse.gold(SALES).replace_split(lines, "has_parents", warehouse.waiting_lines(), marks)
 
 
 def full_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.timelines import attach_as_of
 from tillhouse.operators.versions import valid_at
 from tillhouse.plans.layers import Refreshed, fact_of
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, stage
 
 
 def with_customer_version(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def with_version_counts(fact: DataFrame, dimensions: Mapping[Entity, DataFrame])
     lines = fact.select("ticket_number", "item_id", "customer_id", "store_id", "quantity", "paid_amount", "sold_at")
     for entity, versions in dimensions.items():
         counts = versions.groupBy(*entity.key).agg(F.count("*").alias(f"{entity.name}_versions"))
-        lines = lookup(lines, counts, entity.key)
+        # Staged, the counts show their true size, and the sales are shuffled only if that is too much to broadcast.
+        lines = lookup(lines, stage(counts), entity.key)
     return lines
 
 

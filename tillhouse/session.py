@@ -34,6 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+type Stage = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -85,7 +87,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like `stage` whose files last only for the `with` block, as a recurring step needs."""
     shared, name = Folder(spark, shared_folder(spark)), f"stage-{uuid.uuid4().hex}"
     try:

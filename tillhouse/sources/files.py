@@ -23,6 +23,10 @@ class Folder:
         entries = self._files.listStatus(self._entry("")) if self.exists() else []
         return [status.getPath().getName() for status in entries]
 
+    def size(self, name: str) -> int:
+        """The bytes in and under an entry; 0 if it does not exist."""
+        return self._files.getContentSummary(self._entry(name)).getLength() if self.exists(name) else 0
+
     def subfolder(self, name: str) -> "Folder":
         inner = copy(self)
         inner.path = f"{self.path}/{name}"

@@ -87,5 +87,8 @@ class Publisher:
         self._last_seen = now
         return now
 
+    def size(self, generation: int) -> int:
+        return self._folder.size(str(generation))
+
     def progress_in(self, folder: str) -> Progress:
         return Progress(**self._folder.read_json(f"{folder}/{_NOTE}"))

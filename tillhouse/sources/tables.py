@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.schemas import BIGINT, FLAG, TableSchema, declare
-from tillhouse.operators.joins import matching_nulls_too
+from tillhouse.operators.joins import matching_nulls_too, sift
 from tillhouse.sources.files import Folder
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.publishing import Marks, Progress, Publisher
@@ -26,6 +26,8 @@ class Table:
 
     # A table compacts itself when it has this many change folders: once a day under a refresh every minute.
     max_change_folders = 1440
+    # For a smaller table, building a filter costs more than the shuffle that it could save.
+    min_bytes_to_sift = 8 * 2**20
 
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema, layout: Layout, key: Sequence[str] = ()):
         self.spark = spark
@@ -64,18 +66,7 @@ class Table:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in `keys`. Later writes do not affect the result."""
-        now = self._publisher.latest()
-        rows = self._scan(now, after=0)
-        if keys is not None:
-            # Narrowing comes first, so that a day's removals never cause a shuffle of the whole base.
-            rows = matching_nulls_too(rows, keys, self.key)
-        if self.key and now.version > now.base_version:
-            removals = self._scan(now, after=now.base_version).where(_REMOVED).groupBy(*self.key).agg(F.max(VERSION))
-            removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
-            same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
-            rows = rows.where(F.isnull(_REMOVED)).join(removals, superseded, "left_anti")
-        return rows.drop(VERSION, _REMOVED)
+        return self._rows(self._publisher.latest(), keys)
 
     def read_after(self, version: int) -> DataFrame:
         """The rows appended to a feed after `version`, each with its own version in the column `VERSION`."""
@@ -85,14 +76,25 @@ class Table:
         """Every row in the files of the current generation, also those that later changes have taken out."""
         return self._scan(self._publisher.latest(), after=0).where(F.isnull(_REMOVED)).drop(VERSION, _REMOVED)
 
+    def narrow(self, rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        """Ahead of a join, leave out most of those `rows` of this table whose key does not occur in `other`."""
+        return sift(rows, other, on)[0] if self._is_large() else rows
+
     def replace(self, rows: DataFrame, marks: Marks | None = None, *, clustered: bool = False) -> None:
-        """Make `rows` the whole table. Set `clustered` to save the shuffle if they come from a like-arranged table."""
+        """Make `rows` the whole table.
+
+        Set `clustered` to save the shuffle if they are in file-sized parts already, as the rows of another table
+        are. Each part is still sorted, so filters on the layout's column can skip most of each file.
+        """
         now, rows = self._publisher.latest(), self.schema.conform(rows)
         self._write(rows if clustered else self.layout.cluster(rows), now.with_new_base(now.version + 1, marks or {}))
 
     def replace_split(self, rows: DataFrame, flag: str, others: "Table", marks: Marks) -> None:
-        """In one pass, make the rows whose column `flag` is true this table, and the rest the table `others`."""
-        rows = self.layout.cluster(rows.select(flag, *self.schema.columns))
+        """In one pass, make the rows whose column `flag` is true this table, and the rest the table `others`.
+
+        The rows are taken to be `clustered` (see `replace`).
+        """
+        rows = rows.select(flag, *self.schema.columns)
         with self._publisher.draft() as draft:
             rows.sortWithinPartitions(flag, self.layout.column).write.partitionBy(flag).parquet(draft.path)
             for table, side in ((others, f"{flag}=false"), (self, f"{flag}=true")):
@@ -131,6 +133,25 @@ class Table:
         """Remove the old generations that this object wrote, and return the paths of all other leftover copies."""
         return self._publisher.release_superseded()
 
+    def _rows(self, now: Progress, keys: DataFrame | None) -> DataFrame:
+        rows, unaffected = self._scan(now, after=0), None
+        if keys is not None:
+            # Narrowing comes first, so that a day's removals never cause a shuffle of the whole base.
+            rows = matching_nulls_too(self.narrow(rows, keys, self.key), keys, self.key)
+        if self.key and now.version > now.base_version:
+            rows, removals = rows.where(F.isnull(_REMOVED)), self._scan(now, after=now.base_version).where(_REMOVED)
+            if keys is None and self._is_large():
+                rows, unaffected = sift(rows, removals, self.key)
+            removals = removals.groupBy(*self.key).agg(F.max(VERSION))
+            removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
+            same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
+            superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
+            rows = rows.join(removals, superseded, "left_anti")
+        return (rows if unaffected is None else unaffected.union(rows)).drop(VERSION, _REMOVED)
+
+    def _is_large(self) -> bool:
+        return self._publisher.size(self._publisher.latest().generation) >= self.min_bytes_to_sift
+
     def _add_changes(self, changes: DataFrame, marks: Marks | None) -> None:
         now = self._publisher.latest()
         if now.version - now.base_version >= self.max_change_folders:
