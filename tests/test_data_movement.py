@@ -81,3 +81,15 @@ def test_a_load_shuffles_keys_but_no_sale_lines(spark, awkward_dir, written, shu
     assert [shuffles(rows, "ss_net_paid") for rows in written("/bronze/store_sales/")] == [0]
     assert [shuffles(rows, "paid_amount") for rows in written("/gold/fact_store_sales/")] == [0]
     Sql(awkward_dir).assert_equal(warehouse.gold(SALES).read(), "FROM ${gold_fact_store_sales}")
+
+
+def test_a_watch_gives_only_the_written_keys_until_there_is_a_new_base(spark, tmp_path, large_tables):
+    table, loaded = Table(spark, str(tmp_path), AMOUNTS, key_runs("id"), ["id"]), [(1, 1), (2, 2), (3, 3), (None, 4)]
+    table.replace(frame(spark, AMOUNTS, loaded))
+    watch = table.watch()
+    assert [rows.count() for rows in watch()] == [0, 0]
+    table.upsert(frame(spark, AMOUNTS, [(1, 5)]), frame(spark, "id bigint", [(1,), (None,)]))
+    table.append(frame(spark, AMOUNTS, [(2, 2)]))
+    assert list(map(bag, watch())) == [Counter([(1, 1), (2, 2), (None, 4)]), Counter([(1, 5), (2, 2), (2, 2)])]
+    table.compact()
+    assert list(map(bag, watch())) == [Counter(loaded), Counter([(1, 5), (2, 2), (2, 2), (3, 3)])]

@@ -42,16 +42,17 @@ def load_totals(warehouse: Warehouse) -> DataFrame:
 
 def effect_of(warehouse: Warehouse, run: Callable[[], object]) -> DataFrame:
     """Call `run`, and return `live_totals` with the rows that it added and removed. An altered row is both."""
-    before = {(layer, table): table.read() for layer in ("silver", "gold") for table in warehouse.layers()[layer]}
+    watches = {(layer, table): table.watch() for layer in ("silver", "gold") for table in warehouse.layers()[layer]}
     run()
 
     def difference(layer: str, table: Table) -> DataFrame:
-        signed = before[layer, table].withColumn("gain", F.lit(-1)).union(table.read().withColumn("gain", F.lit(1)))
+        before, after = watches[layer, table]()
+        signed = before.withColumn("gain", F.lit(-1)).union(after.withColumn("gain", F.lit(1)))
         net = signed.groupBy(*table.schema.columns).agg(F.sum("gain").alias("gain"))
         added, removed = (total(F.greatest(sign * F.col("gain"), F.lit(0))) for sign in (1, -1))
         return net.select(*_label(layer, table), added.alias("rows_added"), removed.alias("rows_removed"))
 
-    return live_totals(warehouse).join(union_all(difference(*place) for place in before), ["layer", "table_name"])
+    return live_totals(warehouse).join(union_all(difference(*place) for place in watches), ["layer", "table_name"])
 
 
 def _label(layer: str, table: Table) -> list[Column]:

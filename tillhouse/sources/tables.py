@@ -68,6 +68,20 @@ class Table:
         """The current rows, or those whose key occurs in `keys`. Later writes do not affect the result."""
         return self._rows(self._publisher.latest(), keys)
 
+    def watch(self) -> Callable[[], tuple[DataFrame, DataFrame]]:
+        """A function that gives the keys written from now on: their rows of now, and their rows when it is called.
+
+        All other rows are the same at both times. After a new base, any key may have been written.
+        """
+        then = self._publisher.latest()
+
+        def before_and_after() -> tuple[DataFrame, DataFrame]:
+            now = self._publisher.latest()
+            keys = self._scan(now, after=then.version) if self.key and now.generation == then.generation else None
+            return self._rows(then, keys), self._rows(now, keys)
+
+        return before_and_after
+
     def read_after(self, version: int) -> DataFrame:
         """The rows appended to a feed after `version`, each with its own version in the column `VERSION`."""
         return self._scan(self._publisher.latest(), version).where(F.col(VERSION) > version).drop(_REMOVED)
