@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import Sql, bag, frame
+from tests.support import Sql, bag, frame, insert
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
 from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.merges import merge_bronze
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table
@@ -93,3 +94,13 @@ def test_a_watch_gives_only_the_written_keys_until_there_is_a_new_base(spark, tm
     assert list(map(bag, watch())) == [Counter([(1, 1), (2, 2), (None, 4)]), Counter([(1, 5), (2, 2), (2, 2)])]
     table.compact()
     assert list(map(bag, watch())) == [Counter(loaded), Counter([(1, 5), (2, 2), (2, 2), (3, 3)])]
+
+
+def test_mirroring_records_removals_for_stored_keys_only(spark):
+    warehouse = Warehouse(spark)
+    bronze, lines = warehouse.bronze(SALES), [{"ss_ticket_number": ticket, "ss_item_sk": 1} for ticket in (1, 2, 3)]
+    bronze.replace(frame(spark, SALES.bronze, lines[:2] * 2))
+    log = [insert(day, **line, ss_quantity=7) for day, line in enumerate(lines[1:], 1)]
+    merge_bronze(warehouse, SALES, frame(spark, SALES.log, log))
+    assert bag(bronze.read().select("ss_ticket_number", "ss_quantity")) == {(1, None): 2, (2, 7): 2, (3, 7): 1}
+    assert bag(spark.read.parquet(f"{bronze.path}/1/changes").where("_removed").select("ss_ticket_number")) == {(2,): 1}

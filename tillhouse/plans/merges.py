@@ -43,7 +43,10 @@ def merge_bronze(warehouse: Warehouse, entity: Entity, log: DataFrame) -> None:
     mirrored.append(last_change(newer_than(usable(log, key), mirrored.read(), key), key))
     if is_behind(bronze, mirrored):
         changes, marks = unread(bronze, mirrored)
-        bronze.upsert(mirror_changes(bronze.read(changes), changes, key), changes, marks)
+        with staging(warehouse.spark) as stage:
+            # Only stored keys are taken out, since every later read has to join the removals.
+            stored = stage(bronze.read(changes))
+            bronze.upsert(mirror_changes(stored, changes, key), stored, marks)
 
 
 def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
