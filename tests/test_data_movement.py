@@ -10,11 +10,12 @@ from tests.support import Sql, bag, frame, insert
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
+from tillhouse.plans.journal import unread_history
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.merges import merge_bronze
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, caught_up
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.wide_sales import publish
 
@@ -113,3 +114,16 @@ def test_the_finished_flat_rows_are_not_shuffled(spark, awkward_dir, configure,
     configure(NO_BROADCASTS)
     assert spark.read.parquet(publish(warehouse)).count() == warehouse.gold(SALES).read().count()
     assert [shuffles(rows, "paid_amount#.*store_name") for rows in written("/wide_sales/")] == [0]
+
+
+def test_earlier_journal_entries_are_sifted_by_the_unread_keys(spark, configure, plan, large_tables):
+    warehouse = Warehouse(spark)
+    journal, silver = warehouse.journal(SALES), warehouse.silver(SALES)
+    entries = [insert(day, ticket_number=ticket, item_id=1) for day, ticket in enumerate((1, 2, 3, 1, 4), 1)]
+    journal.append(frame(spark, SALES.journal, entries[:3]))
+    silver.replace(SALES.silver.empty(spark), caught_up(journal))
+    journal.append(frame(spark, SALES.journal, entries[3:]))
+    configure(NO_BROADCASTS)
+    history = unread_history(warehouse, SALES, silver).entries
+    assert bag(history.select("ticket_number", "is_unread")) == Counter([(1, False), (1, True), (4, True)])
+    assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", plan(history, "simple"))

@@ -69,7 +69,7 @@ def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
         # Silver was rebuilt from a bronze that these changes had reached already.
         reflected = mirrored.read_after(0).where(F.col(VERSION) <= position).select(*entity.bronze_key, *ARRIVAL)
         changes = newer_than(changes, matching(reflected.toDF(*key, *ARRIVAL).where(near), changes, key), key)
-    known = matching(journal.read().where(near), changes, key)
+    known = matching(journal.narrow(journal.read().where(near), changes, key), changes, key)
     loaded = silver.read(not_matching(changes, known, key)).where(near)
     journal.append(union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True))
 
@@ -99,6 +99,7 @@ def _history_after(warehouse: Warehouse, entity: Entity, position: int) -> Histo
     entries = journal.read_after(0)
     if position:
         new = journal.read_after(position)
-        near = key_span(new, entity.key[0])
-        entries = new if near is None else matching(entries.where(near), new, entity.key)
+        earlier, entries = entries.where(F.col(VERSION) <= position), new
+        if (near := key_span(new, entity.key[0])) is not None:
+            entries = new.union(matching(journal.narrow(earlier.where(near), new, entity.key), new, entity.key))
     return History(entity, entries.withColumn("is_unread", F.col(VERSION) > position))
