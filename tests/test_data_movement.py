@@ -10,6 +10,7 @@ from tests.support import Sql, bag, frame, insert
 from tillhouse.model.entities import SALES
 from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
+from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.plans.journal import unread_history
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.merges import merge_bronze
@@ -17,6 +18,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table, caught_up
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.refresh import incremental_refresh
 from tillhouse.streaming.wide_sales import publish
 
 AMOUNTS = declare("amounts", id=BIGINT, amount=BIGINT)
@@ -127,3 +129,22 @@ def test_earlier_journal_entries_are_sifted_by_the_unread_keys(spark, configure,
     history = unread_history(warehouse, SALES, silver).entries
     assert bag(history.select("ticket_number", "is_unread")) == Counter([(1, False), (1, True), (4, True)])
     assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", plan(history, "simple"))
+
+
+def test_a_refresh_of_large_tables_stages_its_lines_once(spark, awkward_dir, written, large_tables):
+    warehouse, sql = Warehouse(spark), Sql(awkward_dir)
+    sql.assert_equal(incremental_refresh(spark, awkward_dir, warehouse.root), "FROM ${incremental_refresh}")
+    sql.assert_equal(warehouse.gold(SALES).read(), "FROM ${merge_fact_store_sales}")
+    assert sum("paid_amount" in rows.columns for rows in written("/stage-")) == 1
+
+
+def test_a_replay_shuffles_its_changes_once_for_new_and_stored_keys(spark, configure, plan):
+    warehouse = Warehouse(spark)
+    journal, silver = warehouse.journal(SALES), warehouse.silver(SALES)
+    lines = [{"ticket_number": ticket, "item_id": 1, "is_deleted": False} for ticket in (1, 2)]
+    silver.replace(frame(spark, SALES.silver, lines[:1] * 2))
+    journal.append(frame(spark, SALES.journal, [insert(1, **line, quantity=7) for line in lines]))
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    replayed = replay_soft_delete(silver.read(), to_steps(journal.read(), SALES.key), SALES.key)
+    assert bag(replayed.select("ticket_number", "quantity")) == {(1, 7): 2, (2, 7): 1}
+    assert len(re.findall(r"- Exchange hashpartitioning.*effective_ts", plan(replayed, "simple"))) == 1

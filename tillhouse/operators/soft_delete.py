@@ -8,8 +8,8 @@ applying them one after another.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import POSITION, last_change
-from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.changes import POSITION, has_key, last_change
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.merge import Insert, Update, from_source, merge_rows
 
 _CHANGE_KIND = """CASE
@@ -46,7 +46,10 @@ def merge_soft_delete(table: DataFrame, steps: DataFrame, key: list[str], *, ins
 
 def replay_soft_delete(rows: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
     """`merge_soft_delete` for `rows` of just the keys that have steps. It is one plan, with nothing stored between."""
-    new = not_matching(_outcome(steps, key, _value_columns(rows, key)), rows, key).where("last_values IS NOT NULL")
+    outcome = _outcome(steps, key, _value_columns(rows, key))
+    # The merge reads only steps with a key. Asking the same here lets both parts share the shuffles of the outcome.
+    new = lookup(outcome, rows.select(*key).distinct(), key, "left_anti").where(has_key(key))
+    new = new.where("last_values IS NOT NULL")
     stored = merge_soft_delete(rows, steps, key, insert=False)
     return stored.unionByName(new.select(*key, "last_values.*", "is_deleted"))
 

@@ -6,7 +6,6 @@ or be repeated without losing a change or applying one twice, and what is writte
 change, not that of the table.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from tillhouse.operators.versions import merge_versions
 from tillhouse.plans.journal import History, journal_changes, key_span, unread_history
 from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
-from tillhouse.session import checkpoint, concurrently, staging
+from tillhouse.session import Stage, checkpoint, concurrently, staging
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import days
 from tillhouse.sources.tables import Table, caught_up, is_behind, unread
@@ -97,7 +96,7 @@ def merge_fact(warehouse: Warehouse) -> None:
             fact.append(fact.schema.empty(fact.spark), caught_up(*journals))
             return
         lines = stage(to_fact(warehouse.silver(SALES).read(keys).where(near)))
-        lines = stage(flag_parents(lines, {entity: warehouse.silver(entity).read(lines) for entity in DIMENSIONS}))
+        lines = flag_parents(lines, {entity: warehouse.silver(entity).read(lines) for entity in DIMENSIONS}, stage)
         # The list says where to look when a parent arrives. An entry too many does no harm, so lines are
         # added to it before the fact is written, and taken off only afterwards.
         lacking = lines.where("NOT has_parents")
@@ -145,7 +144,7 @@ def _unsettled_versions(history: History) -> tuple[DataFrame, DataFrame]:
     return matching_nulls_too(versions, outdated, [*key, "from_dt"]), outdated
 
 
-def _lines_to_revisit(warehouse: Warehouse, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _lines_to_revisit(warehouse: Warehouse, stage: Stage) -> DataFrame:
     """The keys of changed lines, of waiting lines whose parent has come, and of fact lines whose parent has gone."""
     fact = warehouse.gold(SALES)
     changed = unread_history(warehouse, SALES, fact).entries
