@@ -13,7 +13,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.plans.journal import unread_history
 from tillhouse.plans.load import load_warehouse
-from tillhouse.plans.merges import merge_bronze
+from tillhouse.plans.merges import merge_bronze, merge_fact_store_sales
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table, caught_up
@@ -148,3 +148,9 @@ def test_a_replay_shuffles_its_changes_once_for_new_and_stored_keys(spark, confi
     replayed = replay_soft_delete(silver.read(), to_steps(journal.read(), SALES.key), SALES.key)
     assert bag(replayed.select("ticket_number", "quantity")) == {(1, 7): 2, (2, 7): 1}
     assert len(re.findall(r"- Exchange hashpartitioning.*effective_ts", plan(replayed, "simple"))) == 1
+
+
+def test_the_fact_merge_loads_silver_sales_without_shuffling_them(spark, awkward_dir, written, shuffles):
+    merge_fact_store_sales(spark, awkward_dir)
+    loaded, _merged = written("/silver/store_sales/")
+    assert shuffles(loaded, "ss_net_paid") == shuffles(loaded, "paid_amount") == 0

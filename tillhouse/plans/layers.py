@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,10 +118,14 @@ def flag_parents(lines: DataFrame, parents: Parents, stage: Stage | None = None)
 
 
 class Loaded:
-    """The tables that an unsampled load of an input folder would hold. Nothing is stored."""
+    """The tables that an unsampled load of an input folder would hold. No table is stored.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A job that takes all sales with most of their columns should pass `stage` (see `sales_of`).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: Stage | None = None):
         self.inputs = Inputs(spark, data_dir)
+        self._stage = stage
 
     def bronze(self, entity: Entity) -> DataFrame:
         return to_bronze(entity, self._extracted(entity), self.inputs)
@@ -143,8 +148,11 @@ class Loaded:
         return {entity: self.keys(entity) for entity in UNCHECKED_IN_BRONZE}
 
     def _extracted(self, entity: Entity) -> DataFrame:
-        rows = self.inputs.read(entity.source)
-        return sales_of(self.inputs.read(CUSTOMER.source), rows) if entity is SALES else rows
+        return self._sales if entity is SALES else self.inputs.read(entity.source)
+
+    @cached_property
+    def _sales(self) -> DataFrame:
+        return sales_of(self.inputs.read(CUSTOMER.source), self.inputs.read(SALES.source), self._stage)
 
 
 class Refreshed:

@@ -84,7 +84,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
 def ensure_silver(warehouse: Warehouse, loaded: Loaded, entity: Entity) -> None:
     """Load one silver table straight from the extracts, unless the warehouse has it already."""
     if not warehouse.silver(entity).exists():
-        warehouse.silver(entity).replace(loaded.silver(entity))
+        warehouse.silver(entity).replace(loaded.silver(entity), clustered=entity is SALES)
 
 
 def ensure_bronze(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
@@ -213,6 +213,6 @@ def gold_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _load_table(table: Table, data_dir: str, layer: Callable[[Loaded, Entity], DataFrame], entity: Entity) -> DataFrame:
-    loaded = Loaded(table.spark, data_dir)
-    table.replace(layer(loaded, entity))
+    with staging(table.spark) as stage:
+        table.replace(layer(Loaded(table.spark, data_dir, stage), entity))
     return table.read()

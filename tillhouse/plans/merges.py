@@ -212,8 +212,9 @@ def scd1_dim_item(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def merge_fact_store_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the fact current: upsert changed lines, remove cancelled ones and admit those with late parents."""
-    warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    concurrently(spark, (partial(ensure_silver, warehouse, loaded, entity) for entity in ENTITIES))
+    with staging(spark) as stage:
+        warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir, stage)
+        concurrently(spark, (partial(ensure_silver, warehouse, loaded, entity) for entity in ENTITIES))
     if not (warehouse.gold(SALES).exists() and warehouse.waiting_lines().exists()):
         load_fact(warehouse)
     concurrently(spark, (partial(_merge_log, warehouse, loaded.inputs, entity) for entity in ENTITIES))
@@ -227,8 +228,9 @@ def cascade_silver_changes(spark: SparkSession, data_dir: str, root: str | None
 
 
 def _replay_to_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> Warehouse:
-    warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
-    ensure_silver(warehouse, loaded, entity)
+    with staging(spark) as stage:
+        warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir, stage)
+        ensure_silver(warehouse, loaded, entity)
     _merge_log(warehouse, loaded.inputs, entity)
     return warehouse
 
