@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -154,3 +155,13 @@ def test_the_fact_merge_loads_silver_sales_without_shuffling_them(spark, awkward
     merge_fact_store_sales(spark, awkward_dir)
     loaded, _merged = written("/silver/store_sales/")
     assert shuffles(loaded, "ss_net_paid") == shuffles(loaded, "paid_amount") == 0
+
+
+def test_every_write_to_a_table_is_compressed_with_zstandard(spark, tmp_path):
+    whole, low, high = (Table(spark, str(tmp_path / name), AMOUNTS, key_runs("id")) for name in ("all", "low", "high"))
+    rows = spark.range(4).selectExpr("id", "id AS amount", "id < 2 AS is_low")
+    whole.replace(rows)
+    whole.append(rows)
+    low.replace_split(rows, "is_low", high, {})
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

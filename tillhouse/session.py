@@ -34,6 +34,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For stored tables and for what `staging` writes, whatever the session's default is.
+COMPRESSION = "zstd"
+
 type Stage = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
@@ -91,13 +94,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like `stage` whose files last only for the `with` block, as a recurring step needs."""
     shared, name = Folder(spark, shared_folder(spark)), f"stage-{uuid.uuid4().hex}"
     try:
-        yield lambda rows: _write_and_reread(rows, f"{shared.path}/{name}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_reread(rows, f"{shared.path}/{name}/{uuid.uuid4().hex}", COMPRESSION)
     finally:
         shared.discard(name)
 
 
-def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_reread(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.schemas import BIGINT, FLAG, TableSchema, declare
 from tillhouse.operators.joins import matching_nulls_too, sift
+from tillhouse.session import COMPRESSION
 from tillhouse.sources.files import Folder
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.publishing import Marks, Progress, Publisher
@@ -110,7 +111,8 @@ class Table:
         """
         rows = rows.select(flag, *self.schema.columns)
         with self._publisher.draft() as draft:
-            rows.sortWithinPartitions(flag, self.layout.column).write.partitionBy(flag).parquet(draft.path)
+            writer = rows.sortWithinPartitions(flag, self.layout.column).write.partitionBy(flag)
+            writer.parquet(draft.path, compression=COMPRESSION)
             for table, side in ((others, f"{flag}=false"), (self, f"{flag}=true")):
                 now = table._publisher.latest()
                 if draft.exists(side):
@@ -176,7 +178,7 @@ class Table:
 
     def _write(self, rows: DataFrame, progress: Progress, unless_empty: bool = False) -> None:
         with self._publisher.draft() as draft:
-            rows.sortWithinPartitions(self.layout.column).write.parquet(draft.path)
+            rows.sortWithinPartitions(self.layout.column).write.parquet(draft.path, compression=COMPRESSION)
             if not (unless_empty and self.spark.read.schema(rows.schema).parquet(draft.path).isEmpty()):
                 self._publisher.publish(draft, progress)
 
