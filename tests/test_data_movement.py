@@ -13,8 +13,11 @@ from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
 from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.plans.journal import unread_history
+from tillhouse.plans.layers import Loaded, Refreshed
+from tillhouse.plans.legacy import legacy_tables
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.merges import merge_bronze, merge_fact_store_sales
+from tillhouse.session import stage
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table, caught_up
@@ -165,3 +168,14 @@ def test_every_write_to_a_table_is_compressed_with_zstandard(spark, tmp_path):
     low.replace_split(rows, "is_low", high, {})
     files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_old_merges_sift_out_the_tickets_that_never_change(spark, awkward_dir, plan):
+    silver, _ = legacy_tables(Loaded(spark, awkward_dir), SALES)
+    assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftAnti", plan(silver, "simple"))
+
+
+def test_our_merge_sifts_out_the_lines_that_never_change(spark, awkward_dir, plan):
+    silver = Refreshed(spark, awkward_dir, stage).silver(SALES)
+    assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftAnti", plan(silver, "simple"))
+    Sql(awkward_dir).assert_equal(silver, "FROM ${merge_silver_store_sales}")

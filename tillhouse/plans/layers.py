@@ -13,7 +13,7 @@ from tillhouse.functions.clock import time_from_parts, unpadded_time
 from tillhouse.model.entities import CUSTOMER, DIMENSIONS, ITEM, SALES, STORE, Entity
 from tillhouse.model.schemas import DATE_DIM, TIME_DIM
 from tillhouse.operators.changes import ARRIVAL, has_key, usable
-from tillhouse.operators.joins import flag_matching, matching, not_matching, union_all, unknown_keys
+from tillhouse.operators.joins import flag_matching, matching, not_matching, sift, union_all, unknown_keys
 from tillhouse.operators.soft_delete import live, merge_soft_delete, to_steps
 from tillhouse.operators.versions import merge_versions
 from tillhouse.session import Stage
@@ -125,7 +125,7 @@ class Loaded:
 
     def __init__(self, spark: SparkSession, data_dir: str, stage: Stage | None = None):
         self.inputs = Inputs(spark, data_dir)
-        self._stage = stage
+        self.stage = stage
 
     def bronze(self, entity: Entity) -> DataFrame:
         return to_bronze(entity, self._extracted(entity), self.inputs)
@@ -152,17 +152,24 @@ class Loaded:
 
     @cached_property
     def _sales(self) -> DataFrame:
-        return sales_of(self.inputs.read(CUSTOMER.source), self.inputs.read(SALES.source), self._stage)
+        return sales_of(self.inputs.read(CUSTOMER.source), self.inputs.read(SALES.source), self.stage)
 
 
 class Refreshed:
-    """The tables after that load and all of the folder's change logs. No warehouse is stored."""
+    """The tables after that load and all of the folder's change logs. No warehouse is stored.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.loaded = Loaded(spark, data_dir)
+    With `stage` (see `Loaded`), the sales that no change names are also kept out of the merge's shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: Stage | None = None):
+        self.loaded = Loaded(spark, data_dir, stage)
 
     def silver(self, entity: Entity) -> DataFrame:
-        return merge_soft_delete(self.loaded.silver(entity), to_steps(self._changes(entity), entity.key), entity.key)
+        rows, changes, unchanged = self.loaded.silver(entity), self._changes(entity), None
+        if entity is SALES and self.loaded.stage:
+            rows, unchanged = sift(rows, changes, entity.key)
+        merged = merge_soft_delete(rows, to_steps(changes, entity.key), entity.key)
+        return merged if unchanged is None else merged.unionByName(unchanged)
 
     def gold(self, entity: Entity) -> DataFrame:
         if entity is SALES:

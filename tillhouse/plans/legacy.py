@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.totals import total
 from tillhouse.model.entities import CUSTOMER, ENTITIES, SALES, STORE, Entity
 from tillhouse.operators.changes import ARRIVAL, has_known_action, last_change
-from tillhouse.operators.joins import flag_matching, lookup, matching, not_matching, union_all
+from tillhouse.operators.joins import flag_matching, lookup, matching, not_matching, sift, union_all
 from tillhouse.operators.merge import Update, from_source, merge_rows
 from tillhouse.operators.soft_delete import (
     apply_classified,
@@ -35,7 +35,7 @@ from tillhouse.operators.soft_delete import (
 from tillhouse.operators.versions import merge_versions
 from tillhouse.plans.layers import Loaded, Parents, Refreshed, restate_changes, to_dimension, to_fact, with_parents
 from tillhouse.plans.summaries import live_totals
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import checkpoint, concurrently, stage
 from tillhouse.sources.warehouse import Warehouse
 
 # The fingerprint inputs that the old merges exchange: first when inserting, then when updating.
@@ -118,7 +118,9 @@ def _item_tables(loaded: Loaded, entity: Entity, changes: DataFrame) -> tuple[Da
 
 def _sales_tables(loaded: Loaded, entity: Entity, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     line_steps = checkpoint(to_steps(changes, entity.key))
-    touched, untouched = (side(loaded.silver(entity), line_steps, _TICKET) for side in (matching, not_matching))
+    suspects, others = sift(loaded.silver(entity), line_steps, _TICKET)
+    touched, untouched = matching(suspects, line_steps, _TICKET), not_matching(suspects, line_steps, _TICKET)
+    untouched = untouched.unionByName(others)
     silver, fact = _merge_by_ticket(checkpoint(touched), line_steps, loaded.parents())
     return untouched.unionByName(silver), to_fact(with_parents(untouched, loaded.parents())).unionByName(fact)
 
@@ -146,7 +148,7 @@ def _merge_by_ticket(lines: DataFrame, line_steps: DataFrame, parents: Parents)
 
 def refresh_as_written(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store silver and gold as the old merges would have left them, and summarize the eight tables."""
-    warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir)
+    warehouse, loaded = Warehouse(spark, root), Loaded(spark, data_dir, stage)
 
     def store(entity: Entity) -> None:
         writes = zip((warehouse.silver(entity), warehouse.gold(entity)), legacy_tables(loaded, entity), strict=True)
@@ -161,7 +163,7 @@ def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fingerprints are left out of the comparison, as they differ by design.
     """
-    refreshed = Refreshed(spark, data_dir)
+    refreshed = Refreshed(spark, data_dir, stage)
 
     def compare(entity: Entity) -> DataFrame:
         _, old = legacy_tables(refreshed.loaded, entity)
