@@ -19,6 +19,7 @@ from tillhouse.plans.layers import Loaded
 from tillhouse.plans.load import create_warehouse, load_warehouse, rebuild_warehouse
 from tillhouse.plans.merges import merge_bronze, merge_fact, scd2_dim_store
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse, WarehouseNotLoaded
 from tillhouse.streaming.follow import suspend
 from tillhouse.streaming.refresh import Refresh, continuous_refresh
@@ -59,6 +60,11 @@ def refresh(warehouse: Warehouse, logs: Path | str, **options) -> None:
     Refresh(Warehouse(warehouse.spark, warehouse.root), Inputs(warehouse.spark, str(logs)), **options).run()
 
 
+def stop_before_gold(warehouse: Warehouse, logs: Path, **options) -> None:
+    with pytest.raises(StreamingQueryException, match="RefreshStopped"):
+        refresh(warehouse, logs, should_stop=lambda step: step in GOLD_STEPS.values(), **options)
+
+
 def assert_refreshed(warehouse: Warehouse, folder: str) -> None:
     sql = Sql(folder)
     for entity in ENTITIES:
@@ -151,6 +157,31 @@ def test_a_stop_and_its_retry_are_in_the_run_log(blank, tmp_path):
     assert skip_causes(log).select("cause_task", "hops").collect() == [(GOLD_STEPS[STORE], 1)]
 
 
+def test_a_restart_does_not_journal_its_batch_again(blank, tmp_path, monkeypatch):
+    write_input(tmp_path, ITEM.log, [insert(1, i_item_sk=1), insert(1, i_item_sk=1), insert(2, i_item_sk=None)])
+    stop_before_gold(blank, tmp_path)
+    appended, append = [], Table.append
+
+    def note_and_append(table: Table, *arguments, **options) -> None:
+        appended.append(table.path)
+        append(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    refresh(blank, tmp_path)
+    assert blank.run_log().path in appended and blank.journal(ITEM).path not in appended
+    assert bag(blank.gold(ITEM).read().select("item_id")) == {(1,): 1}
+
+
+def test_a_batch_of_the_same_number_with_other_changes_is_journaled(blank, tmp_path):
+    logs, other_logs = tmp_path / "logs", tmp_path / "other_logs"
+    write_input(logs, ITEM.log, [insert(day, i_item_sk=day) for day in (1, 2)])
+    write_input(other_logs, ITEM.log, [insert(3, i_item_sk=3)])
+    stop_before_gold(blank, logs, since=datetime(2025, 1, 2))
+    stop_before_gold(blank, logs)
+    refresh(blank, other_logs)
+    assert bag(blank.gold(ITEM).read().select("item_id")) == {(1,): 1, (2,): 1, (3,): 1}
+
+
 def test_scattered_corrections_write_only_their_own_rows(spark, data_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     load_warehouse(warehouse, Inputs(spark, data_dir))

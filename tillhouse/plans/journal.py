Do not journal a batch again when a refresh restarts

Symptom: after a stop, refresh_resume_after_stop read the failed batch again and joined it to the journals and silver, only to write nothing.
Evidence: Spark's event log at 0.1 GB shows four such journal writes of 16 to 23 stages each, shuffling 75 MB together.
Fix: each journal commits the stream's id and batch number with its entries, and a restart skips a batch that it already holds; any other delivery is still compared row by row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2202 -> 1967 s, shuffle 3.89 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 59.50 -> 35.40 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 509 -> 509 MB; at 6 GB of input CPU 6994 -> 5921 s, shuffle 31.07 -> 24.17 GB, spill 1.93 -> 2.28 GB, read 299.89 -> 193.70 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1402 -> 1402 MB; with hot keys, at 1 GB of input CPU 2224 -> 1983 s, shuffle 3.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 73.15 -> 35.49 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 509 -> 509 MB.

@@ -59,10 +59,15 @@ class History:
         return keys.where("has_entered <> earlier").drop("earlier")
 
 
-def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Append the unseen `changes` (see `to_silver_changes`), and the stored rows of keys new to the journal."""
+def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame, delivery: str | None = None) -> None:
+    """Append the unseen `changes` (see `to_silver_changes`), and the stored rows of keys new to the journal.
+
+    A `delivery` names exactly these changes. It is committed with them, so that a retry need not read them again.
+    """
     silver, journal, mirrored = warehouse.silver(entity), warehouse.journal(entity), warehouse.mirrored(entity)
     key = entity.key
+    if delivery and journal.marks.get("delivery") == delivery:
+        return
     if (near := key_span(changes, key[0])) is None:
         return
     if position := silver.position_in(mirrored):
@@ -71,7 +76,8 @@ def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) ->
         changes = newer_than(changes, matching(reflected.toDF(*key, *ARRIVAL).where(near), changes, key), key)
     known = matching(journal.narrow(journal.read().where(near), changes, key), changes, key)
     loaded = silver.read(not_matching(changes, known, key)).where(near)
-    journal.append(union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True))
+    entries = union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True)
+    journal.append(entries, {"delivery": delivery} if delivery else None, unless_empty=True)
 
 
 def unread_history(warehouse: Warehouse, entity: Entity, consumer: Table) -> History:

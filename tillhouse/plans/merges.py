@@ -48,9 +48,9 @@ def merge_bronze(warehouse: Warehouse, entity: Entity, log: DataFrame) -> None:
             bronze.upsert(mirror_changes(stored, changes, key), stored, marks)
 
 
-def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Journal the `changes` (see `to_silver_changes`) that are new, and apply them to silver."""
-    journal_changes(warehouse, entity, changes)
+def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame, delivery: str | None = None) -> None:
+    """Journal the `changes` that are new (see `journal_changes`), and apply them to silver."""
+    journal_changes(warehouse, entity, changes, delivery)
     _catch_up_silver(warehouse, entity)
 
 

@@ -124,8 +124,9 @@ class Table:
         """Make the table exist and be empty."""
         self.replace(self.schema.empty(self.spark))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._add_changes(self._stored.pad(self.schema.conform(rows)), marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, unless_empty: bool = False) -> None:
+        """Add `rows`. New `marks` make a version even without any rows, except with `unless_empty`."""
+        self._add_changes(self._stored.pad(self.schema.conform(rows)), marks, unless_empty)
 
     def upsert(self, rows: DataFrame, outdated: DataFrame, marks: Marks | None = None) -> None:
         """Take out all rows whose key occurs in `outdated`, null matching null, and add `rows`."""
@@ -168,13 +169,13 @@ class Table:
     def _is_large(self) -> bool:
         return self._publisher.size(self._publisher.latest().generation) >= self.min_bytes_to_sift
 
-    def _add_changes(self, changes: DataFrame, marks: Marks | None) -> None:
+    def _add_changes(self, changes: DataFrame, marks: Marks | None, unless_empty: bool = False) -> None:
         now = self._publisher.latest()
         if now.version - now.base_version >= self.max_change_folders:
             self.compact()
         new = self._publisher.latest().with_changes(marks or {})
         stamped = changes.withColumn(VERSION, F.lit(new.version).cast(BIGINT))
-        self._write(self.layout.cluster(stamped), new, unless_empty=new.marks == now.marks)
+        self._write(self.layout.cluster(stamped), new, unless_empty or new.marks == now.marks)
 
     def _write(self, rows: DataFrame, progress: Progress, unless_empty: bool = False) -> None:
         with self._publisher.draft() as draft:

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _POLL_SECONDS = 0.1
@@ -32,6 +32,12 @@ def follow(stream: DataFrame, position: str, handle: Callable[[DataFrame], None]
     return query
 
 
+def batch_name(spark: SparkSession) -> str | None:
+    """Within `handle`, the ids of the stream and its batch. Only a batch that is delivered again repeats them."""
+    ids = [spark.sparkContext.getLocalProperty(name) for name in ("sql.streaming.queryId", "streaming.sql.batchId")]
+    return "/".join(ids) if all(ids) else None
+
+
 def suspend(query: StreamingQuery) -> None:
     """Let a running query finish the batch in hand, then stop it. Starting it again resumes it."""
     finished = _last_finished(query)

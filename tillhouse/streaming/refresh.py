@@ -24,7 +24,7 @@ from tillhouse.plans.summaries import live_totals, row_counts
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.follow import follow, suspend
+from tillhouse.streaming.follow import batch_name, follow, suspend
 from tillhouse.streaming.run_log import GOLD_STEPS, ROOT_STEP, SILVER_STEPS, Cycle
 
 
@@ -67,16 +67,19 @@ class Refresh:
         return to_silver_changes(entity, log).select(F.struct("*").alias(entity.name))
 
     def _cycle(self, batch: DataFrame) -> None:
+        spark = self.warehouse.spark
+        # With another `since`, the same files give other changes.
+        delivery = f"{name} since {self.since}" if (name := batch_name(spark)) else None
         with Cycle(self.warehouse) as cycle:
             self._step(cycle, ROOT_STEP, Warehouse.require_loaded)
-            concurrently(self.warehouse.spark, (partial(self._branch, cycle, batch, entity) for entity in ENTITIES))
+            concurrently(spark, (partial(self._branch, cycle, batch, entity, delivery) for entity in ENTITIES))
             self._step(cycle, GOLD_STEPS[SALES], merge_fact)
 
-    def _branch(self, cycle: Cycle, batch: DataFrame, entity: Entity) -> None:
+    def _branch(self, cycle: Cycle, batch: DataFrame, entity: Entity, delivery: str | None) -> None:
         changes = batch.where(F.isnotnull(entity.name)).select(f"{entity.name}.*")
         if self.processing_clock:
             changes = changes.withColumn("effective_ts", timestamp_literal(cycle.scheduled_time))
-        self._step(cycle, SILVER_STEPS[entity], merge_silver, entity, changes)
+        self._step(cycle, SILVER_STEPS[entity], merge_silver, entity, changes, delivery)
         if entity in DIMENSIONS:
             self._step(cycle, GOLD_STEPS[entity], merge_dimension, entity)
 
