@@ -7,22 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import Sql, bag, frame, insert
-from tillhouse.model.entities import SALES
+from tests.support import Sql, bag, frame, insert, write_input
+from tillhouse.model.entities import ITEM, SALES
 from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
 from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.plans.journal import unread_history
 from tillhouse.plans.layers import Loaded, Refreshed
 from tillhouse.plans.legacy import legacy_tables
-from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.load import create_warehouse, load_warehouse
 from tillhouse.plans.merges import merge_bronze, merge_fact_store_sales
 from tillhouse.session import stage
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.layouts import key_runs
 from tillhouse.sources.tables import Table, caught_up
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.refresh import incremental_refresh
+from tillhouse.streaming.refresh import Refresh, incremental_refresh
 from tillhouse.streaming.wide_sales import publish
 
 AMOUNTS = declare("amounts", id=BIGINT, amount=BIGINT)
@@ -135,6 +135,23 @@ def test_earlier_journal_entries_are_sifted_by_the_unread_keys(spark, configure,
     assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", plan(history, "simple"))
 
 
+def test_a_cycle_searches_the_old_journal_once_to_add_to_it_and_once_to_replay(spark, tmp_path, written, large_tables):
+    warehouse = Warehouse(spark)
+    create_warehouse(warehouse)
+    refresh = Refresh(warehouse, Inputs(spark, str(tmp_path)))
+    first = [insert(day, i_item_sk=day, i_color="red") for day in (1, 2)]
+    write_input(tmp_path, ITEM.log, first)
+    refresh.run()
+    old_files, writes_before = set(warehouse.journal(ITEM).read().inputFiles()), len(written("/"))
+
+    second = [insert(3, i_item_sk=1, i_color=None), insert(4, i_item_sk=None), insert(5, i_item_sk=3, i_color="")]
+    write_input(tmp_path, ITEM.log, first + second * 2)
+    refresh.run()
+    assert sum(not old_files.isdisjoint(rows.inputFiles()) for rows in written("/")[writes_before:]) == 2
+    for table in (warehouse.silver(ITEM), warehouse.gold(ITEM)):
+        assert bag(table.read().select("item_id", "color")) == Counter([(1, None), (2, "red"), (3, "")])
+
+
 def test_a_refresh_of_large_tables_stages_its_lines_once(spark, awkward_dir, written, large_tables):
     warehouse, sql = Warehouse(spark), Sql(awkward_dir)
     sql.assert_equal(incremental_refresh(spark, awkward_dir, warehouse.root), "FROM ${incremental_refresh}")
@@ -154,6 +171,17 @@ def test_a_replay_shuffles_its_changes_once_for_new_and_stored_keys(spark, confi
     assert len(re.findall(r"- Exchange hashpartitioning.*effective_ts", plan(replayed, "simple"))) == 1
 
 
+def test_a_replay_shares_its_shuffles_also_when_the_stored_rows_are_broadcast(spark, configure, plan):
+    line = {"item_id": 1, "is_deleted": False}
+    stored = stage(frame(spark, SALES.silver, [line | {"ticket_number": ticket} for ticket in (1, 1, None)]))
+    log = [insert(1, **line, ticket_number=ticket, quantity=7) for ticket in (1, 2, 2, None)]
+    steps = to_steps(stage(frame(spark, SALES.journal, log)), SALES.key)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    replayed = replay_soft_delete(stored, steps, SALES.key)
+    assert bag(replayed.select("ticket_number", "quantity")) == {(1, 7): 2, (2, 7): 1, (None, None): 1}
+    assert len(re.findall(r"partial_max_by\(is_deleted", plan(replayed, "simple"))) == 1
+
+
 def test_the_fact_merge_loads_silver_sales_without_shuffling_them(spark, awkward_dir, written, shuffles):
     merge_fact_store_sales(spark, awkward_dir)
     loaded, _merged = written("/silver/store_sales/")

@@ -182,6 +182,16 @@ def test_a_batch_of_the_same_number_with_other_changes_is_journaled(blank, tmp_p
     assert bag(blank.gold(ITEM).read().select("item_id")) == {(1,): 1, (2,): 1, (3,): 1}
 
 
+def test_a_dimension_that_is_further_behind_than_silver_gets_all_that_it_missed(blank, tmp_path):
+    logs, other_logs = tmp_path / "logs", tmp_path / "other_logs"
+    write_input(logs, STORE.log, [insert(day, s_store_sk=day, s_zip="old") for day in (1, 2)])
+    write_input(other_logs, STORE.log, [insert(3, s_store_sk=1, s_zip="new")])
+    stop_before_gold(blank, logs)
+    refresh(blank, other_logs)
+    stored = blank.gold(STORE).read().select("store_id", "store_zip", "current_flag")
+    assert sorted(stored.collect()) == [(1, "new", True), (1, "old", False), (2, "old", True)]
+
+
 def test_scattered_corrections_write_only_their_own_rows(spark, data_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     load_warehouse(warehouse, Inputs(spark, data_dir))

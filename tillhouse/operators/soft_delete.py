Reuse the journal searches within a refresh cycle

Symptom: in refresh_resume_after_stop, silver, each dimension and the fact all searched the journal for the same earlier entries, once per branch of their plans.
Evidence: in Spark's event log at 0.1 GB, one merge of silver sales scanned the journal ten times, reading 2.3M rows of a journal that holds 0.45M.
Fix: the entries found are staged, and tables at the same place in the journal share them until the cycle ends; the replay flags new keys with a left join, so that a small staged side does not cost it a second shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2202 -> 1967 s, shuffle 3.89 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 59.50 -> 35.40 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 509 -> 509 MB; at 6 GB of input CPU 6994 -> 5921 s, shuffle 31.07 -> 24.17 GB, spill 1.93 -> 2.28 GB, read 299.89 -> 193.70 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1402 -> 1402 MB; with hot keys, at 1 GB of input CPU 2224 -> 1983 s, shuffle 3.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 73.15 -> 35.49 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 509 -> 509 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import POSITION, has_key, last_change
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import flag_matching, matching
 from tillhouse.operators.merge import Insert, Update, from_source, merge_rows
 
 _CHANGE_KIND = """CASE
@@ -48,8 +48,9 @@ def replay_soft_delete(rows: DataFrame, steps: DataFrame, key: list[str]) -> Dat
     """`merge_soft_delete` for `rows` of just the keys that have steps. It is one plan, with nothing stored between."""
     outcome = _outcome(steps, key, _value_columns(rows, key))
     # The merge reads only steps with a key. Asking the same here lets both parts share the shuffles of the outcome.
-    new = lookup(outcome, rows.select(*key).distinct(), key, "left_anti").where(has_key(key))
-    new = new.where("last_values IS NOT NULL")
+    # An anti join would not share them: Spark moves it below the aggregate when the rows are few.
+    new = flag_matching(outcome, rows, key, "_is_stored").where(has_key(key))
+    new = new.where("NOT _is_stored AND last_values IS NOT NULL")
     stored = merge_soft_delete(rows, steps, key, insert=False)
     return stored.unionByName(new.select(*key, "last_values.*", "is_deleted"))
 

@@ -5,32 +5,41 @@ replaying the keys that have unread entries, and it does not matter how changes
 order the files came, or how often.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import Entity
 from tillhouse.operators.changes import ARRIVAL, POSITION, newer_than
 from tillhouse.operators.joins import matching, not_matching, union_all
 from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
+from tillhouse.session import Stage, staging
 from tillhouse.sources.tables import VERSION, Table
 from tillhouse.sources.warehouse import Warehouse
 
 # Loaded rows are the entries that no change brought.
 _IS_LOADED = "batch_ts IS NULL"
 
+type HistoryOf = Callable[[Warehouse, Entity, Table], History]
+
 
 @dataclass(frozen=True)
 class History:
-    """All journal entries of some keys. The column `is_unread` marks those that a consumer has yet to take."""
+    """All journal entries of some keys. The column `is_unread` marks those that a consumer has yet to take.
+
+    `prior` is the part of the `entries` that the consumer starts from: the loaded rows and the changes it has read.
+    """
 
     entity: Entity
     entries: DataFrame
+    prior: DataFrame
 
     def loaded(self) -> DataFrame:
         """The silver rows that the keys had before any change."""
-        return self.entries.where(_IS_LOADED).select(*self.entity.silver.columns)
+        return self.prior.where(_IS_LOADED).select(*self.entity.silver.columns)
 
     def steps(self) -> DataFrame:
         changes = self.entries.where(f"NOT {_IS_LOADED}").select(*self.entity.journal.columns)
@@ -42,7 +51,7 @@ class History:
 
     def as_read(self) -> "History":
         """The history as the consumer knew it. A key that it lacks can have no row in the consumer yet."""
-        return History(self.entity, self.entries.where(f"{_IS_LOADED} OR NOT is_unread"))
+        return History(self.entity, self.prior, self.prior)
 
     def turns(self) -> DataFrame:
         """The keys that the unread entries bring into silver (`has_entered`), or take out of it altogether.
@@ -75,13 +84,33 @@ def journal_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame, de
         reflected = mirrored.read_after(0).where(F.col(VERSION) <= position).select(*entity.bronze_key, *ARRIVAL)
         changes = newer_than(changes, matching(reflected.toDF(*key, *ARRIVAL).where(near), changes, key), key)
     known = matching(journal.narrow(journal.read().where(near), changes, key), changes, key)
-    loaded = silver.read(not_matching(changes, known, key)).where(near)
-    entries = union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True)
-    journal.append(entries, {"delivery": delivery} if delivery else None, unless_empty=True)
+    with staging(warehouse.spark) as stage:
+        if journal.exists():
+            known = stage(known.select(*key, *ARRIVAL))
+        loaded = silver.read(not_matching(changes, known, key)).where(near)
+        entries = union_all([not_matching(changes, known, [*key, *ARRIVAL]), loaded], pad=True)
+        journal.append(entries, {"delivery": delivery} if delivery else None, unless_empty=True)
+
+
+def unread_history(warehouse: Warehouse, entity: Entity, consumer: Table, stage: Stage | None = None) -> History:
+    """The history of the keys that `consumer` is behind on. Without `stage`, each use searches the journal anew."""
+    return _history_after(warehouse, entity, consumer.position_in(warehouse.journal(entity)), stage)
+
+
+@contextmanager
+def shared_histories(spark: SparkSession) -> Iterator[HistoryOf]:
+    """Gives a function like `unread_history` that searches a journal once for all consumers at the same place in it."""
+    found = {}
 
+    def history_of(warehouse: Warehouse, entity: Entity, consumer: Table) -> History:
+        journal = warehouse.journal(entity)
+        stretch = journal.path, consumer.position_in(journal), journal.version
+        if stretch not in found:
+            found[stretch] = unread_history(warehouse, entity, consumer, stage)
+        return found[stretch]
 
-def unread_history(warehouse: Warehouse, entity: Entity, consumer: Table) -> History:
-    return _history_after(warehouse, entity, consumer.position_in(warehouse.journal(entity)))
+    with staging(spark) as stage:
+        yield history_of
 
 
 def silver_as_loaded(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -99,13 +128,16 @@ def key_span(rows: DataFrame, column: str) -> Column | None:
     return within | F.isnull(column) if has_null else within
 
 
-def _history_after(warehouse: Warehouse, entity: Entity, position: int) -> History:
+def _history_after(warehouse: Warehouse, entity: Entity, position: int, stage: Stage | None = None) -> History:
     """The history of the keys that have entries after the journal version `position`."""
-    journal = warehouse.journal(entity)
-    entries = journal.read_after(0)
-    if position:
-        new = journal.read_after(position)
-        earlier, entries = entries.where(F.col(VERSION) <= position), new
-        if (near := key_span(new, entity.key[0])) is not None:
-            entries = new.union(matching(journal.narrow(earlier.where(near), new, entity.key), new, entity.key))
-    return History(entity, entries.withColumn("is_unread", F.col(VERSION) > position))
+    journal, key = warehouse.journal(entity), entity.key
+    new = journal.read_after(position).withColumn("is_unread", F.lit(True))
+    if not position or (near := key_span(new, key[0])) is None:
+        return History(entity, new, new.where(_IS_LOADED))
+    earlier = journal.read_after(0).where(F.col(VERSION) <= position).withColumn("is_unread", F.lit(False))
+    earlier = matching(journal.narrow(earlier.where(near), new, key), new, key)
+    prior = new.where(_IS_LOADED).union(earlier)
+    if stage:
+        prior = stage(prior)
+        earlier = prior.where("NOT is_unread")
+    return History(entity, new.union(earlier), prior)

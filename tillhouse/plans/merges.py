@@ -17,7 +17,7 @@ from tillhouse.operators.changes import last_change, mirror_changes, newer_than,
 from tillhouse.operators.joins import lookup, matching, matching_nulls_too, union_all
 from tillhouse.operators.soft_delete import classify_steps, effective
 from tillhouse.operators.versions import merge_versions
-from tillhouse.plans.journal import History, journal_changes, key_span, unread_history
+from tillhouse.plans.journal import History, HistoryOf, journal_changes, key_span, unread_history
 from tillhouse.plans.layers import Loaded, flag_parents, to_dimension, to_fact, to_silver_changes
 from tillhouse.plans.load import ensure_bronze, ensure_silver, load_dimension, load_fact
 from tillhouse.session import Stage, checkpoint, concurrently, staging
@@ -48,18 +48,24 @@ def merge_bronze(warehouse: Warehouse, entity: Entity, log: DataFrame) -> None:
             bronze.upsert(mirror_changes(stored, changes, key), stored, marks)
 
 
-def merge_silver(warehouse: Warehouse, entity: Entity, changes: DataFrame, delivery: str | None = None) -> None:
+def merge_silver(
+    warehouse: Warehouse,
+    entity: Entity,
+    changes: DataFrame,
+    delivery: str | None = None,
+    history_of: HistoryOf = unread_history,
+) -> None:
     """Journal the `changes` that are new (see `journal_changes`), and apply them to silver."""
     journal_changes(warehouse, entity, changes, delivery)
-    _catch_up_silver(warehouse, entity)
+    _catch_up_silver(warehouse, entity, history_of)
 
 
-def merge_dimension(warehouse: Warehouse, entity: Entity) -> None:
+def merge_dimension(warehouse: Warehouse, entity: Entity, history_of: HistoryOf = unread_history) -> None:
     """Carry the journal into a dimension: as new versions if it keeps history, else in place."""
     dimension, journal = warehouse.gold(entity), warehouse.journal(entity)
     if not is_behind(dimension, journal):
         return
-    history = unread_history(warehouse, entity, dimension)
+    history = history_of(warehouse, entity, dimension)
     if entity.valid_from:
         rows, outdated = _unsettled_versions(history)
     else:
@@ -76,7 +82,7 @@ def merge_silver_and_dimension(warehouse: Warehouse, loaded: Loaded, entity: Ent
     concurrently(warehouse.spark, (partial(merge, warehouse, entity) for merge in (_catch_up_silver, merge_dimension)))
 
 
-def merge_fact(warehouse: Warehouse) -> None:
+def merge_fact(warehouse: Warehouse, history_of: HistoryOf = unread_history) -> None:
     """Take from silver again the lines that have changed, or whose parents have.
 
     A parent counts from the moment it enters silver, even if it is deleted later.
@@ -85,13 +91,13 @@ def merge_fact(warehouse: Warehouse) -> None:
     if not any(is_behind(fact, journal) for journal in journals):
         return
     for entity in ENTITIES:
-        _catch_up_silver(warehouse, entity)
+        _catch_up_silver(warehouse, entity, history_of)
     if any(fact.position_in(journal) < waiting.position_in(journal) for journal in journals):
         # The fact was restored from a backup, and the list no longer holds the lines that were waiting then.
         load_fact(warehouse)
         return
     with staging(warehouse.spark) as stage:
-        keys = stage(_lines_to_revisit(warehouse, stage))
+        keys = stage(_lines_to_revisit(warehouse, stage, history_of))
         if (near := key_span(keys, SALES.key[0])) is None:
             fact.append(fact.schema.empty(fact.spark), caught_up(*journals))
             return
@@ -121,10 +127,10 @@ def update_customer_feed(warehouse: Warehouse) -> Table:
     return feed
 
 
-def _catch_up_silver(warehouse: Warehouse, entity: Entity) -> None:
+def _catch_up_silver(warehouse: Warehouse, entity: Entity, history_of: HistoryOf = unread_history) -> None:
     silver, journal = warehouse.silver(entity), warehouse.journal(entity)
     if is_behind(silver, journal):
-        history = unread_history(warehouse, entity, silver)
+        history = history_of(warehouse, entity, silver)
         silver.upsert(history.silver(), history.as_read().entries, caught_up(journal))
 
 
@@ -144,13 +150,13 @@ def _unsettled_versions(history: History) -> tuple[DataFrame, DataFrame]:
     return matching_nulls_too(versions, outdated, [*key, "from_dt"]), outdated
 
 
-def _lines_to_revisit(warehouse: Warehouse, stage: Stage) -> DataFrame:
+def _lines_to_revisit(warehouse: Warehouse, stage: Stage, history_of: HistoryOf) -> DataFrame:
     """The keys of changed lines, of waiting lines whose parent has come, and of fact lines whose parent has gone."""
     fact = warehouse.gold(SALES)
-    changed = unread_history(warehouse, SALES, fact).entries
+    changed = history_of(warehouse, SALES, fact).entries
     found = [changed.selectExpr(*SALES.key, "effective_ts IS NULL OR NOT is_unread AS may_be_stored")]
     if moved := [entity for entity in DIMENSIONS if is_behind(fact, warehouse.journal(entity))]:
-        turns = stage(union_all((unread_history(warehouse, entity, fact).turns() for entity in moved), pad=True))
+        turns = stage(union_all((history_of(warehouse, entity, fact).turns() for entity in moved), pad=True))
         counts = turns.groupBy("has_entered").agg(*(F.count(*entity.key) for entity in moved))
         for has_entered, *per_entity in counts.collect():
             lines = (warehouse.waiting_lines() if has_entered else fact).read()

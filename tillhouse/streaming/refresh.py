@@ -16,6 +16,7 @@ from tillhouse.functions.clock import timestamp_literal
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, SALES, Entity
 from tillhouse.model.schemas import SALE_REQUESTS
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.journal import HistoryOf, shared_histories
 from tillhouse.plans.layers import to_silver_changes
 from tillhouse.plans.load import create_warehouse, load_warehouse
 from tillhouse.plans.merges import merge_dimension, merge_fact, merge_silver
@@ -70,18 +71,21 @@ class Refresh:
         spark = self.warehouse.spark
         # With another `since`, the same files give other changes.
         delivery = f"{name} since {self.since}" if (name := batch_name(spark)) else None
-        with Cycle(self.warehouse) as cycle:
+        with Cycle(self.warehouse) as cycle, shared_histories(spark) as history_of:
             self._step(cycle, ROOT_STEP, Warehouse.require_loaded)
-            concurrently(spark, (partial(self._branch, cycle, batch, entity, delivery) for entity in ENTITIES))
-            self._step(cycle, GOLD_STEPS[SALES], merge_fact)
+            branches = (partial(self._branch, cycle, batch, entity, delivery, history_of) for entity in ENTITIES)
+            concurrently(spark, branches)
+            self._step(cycle, GOLD_STEPS[SALES], merge_fact, history_of)
 
-    def _branch(self, cycle: Cycle, batch: DataFrame, entity: Entity, delivery: str | None) -> None:
+    def _branch(
+        self, cycle: Cycle, batch: DataFrame, entity: Entity, delivery: str | None, history_of: HistoryOf
+    ) -> None:
         changes = batch.where(F.isnotnull(entity.name)).select(f"{entity.name}.*")
         if self.processing_clock:
             changes = changes.withColumn("effective_ts", timestamp_literal(cycle.scheduled_time))
-        self._step(cycle, SILVER_STEPS[entity], merge_silver, entity, changes, delivery)
+        self._step(cycle, SILVER_STEPS[entity], merge_silver, entity, changes, delivery, history_of)
         if entity in DIMENSIONS:
-            self._step(cycle, GOLD_STEPS[entity], merge_dimension, entity)
+            self._step(cycle, GOLD_STEPS[entity], merge_dimension, entity, history_of)
 
     def _step(self, cycle: Cycle, name: str, action: Callable[..., None], *arguments) -> None:
         with cycle.step(name):
