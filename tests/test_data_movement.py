@@ -13,7 +13,7 @@ from tillhouse.model.schemas import BIGINT, declare
 from tillhouse.operators import joins
 from tillhouse.operators.soft_delete import replay_soft_delete, to_steps
 from tillhouse.plans.journal import unread_history
-from tillhouse.plans.layers import Loaded, Refreshed
+from tillhouse.plans.layers import Loaded, Refreshed, to_fact
 from tillhouse.plans.legacy import legacy_tables
 from tillhouse.plans.load import create_warehouse, load_warehouse
 from tillhouse.plans.merges import merge_bronze, merge_fact_store_sales
@@ -159,6 +159,13 @@ def test_a_refresh_of_large_tables_stages_its_lines_once(spark, awkward_dir, wri
     assert sum("paid_amount" in rows.columns for rows in written("/stage-")) == 1
 
 
+def test_the_fact_merge_works_out_its_waiting_lines_once(spark, awkward_dir, written, plan):
+    warehouse = Warehouse(spark)
+    fact = merge_fact_store_sales(spark, awkward_dir, warehouse.root)
+    assert ["lists_store" in plan(rows) for rows in written("/waiting_lines/")] == [True, False]
+    assert bag(fact) + bag(warehouse.waiting_lines().read()) == bag(to_fact(warehouse.silver(SALES).read()))
+
+
 def test_a_replay_shuffles_its_changes_once_for_new_and_stored_keys(spark, configure, plan):
     warehouse = Warehouse(spark)
     journal, silver = warehouse.journal(SALES), warehouse.silver(SALES)

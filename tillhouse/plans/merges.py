Work out the waiting lines once per fact merge

Symptom: each fact merge of refresh_resume_after_stop joined all changed lines to their unknown parents again, to get waiting lines that it had just stored.
Evidence: in Spark's event log at 0.1 GB, the waiting list's last write scanned 138k and 146k changed lines to find about 6k each time.
Fix: that write reads back the rows that the merge has just added to the list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2202 -> 1967 s, shuffle 3.89 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 59.50 -> 35.40 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 509 -> 509 MB; at 6 GB of input CPU 6994 -> 5921 s, shuffle 31.07 -> 24.17 GB, spill 1.93 -> 2.28 GB, read 299.89 -> 193.70 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1402 -> 1402 MB; with hot keys, at 1 GB of input CPU 2224 -> 1983 s, shuffle 3.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 73.15 -> 35.49 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 509 -> 509 MB.

@@ -105,10 +105,10 @@ def merge_fact(warehouse: Warehouse, history_of: HistoryOf = unread_history) ->
         lines = flag_parents(lines, {entity: warehouse.silver(entity).read(lines) for entity in DIMENSIONS}, stage)
         # The list says where to look when a parent arrives. An entry too many does no harm, so lines are
         # added to it before the fact is written, and taken off only afterwards.
-        lacking = lines.where("NOT has_parents")
-        waiting.append(lacking)
+        version_before = waiting.version
+        waiting.append(lines.where("NOT has_parents"))
         fact.upsert(lines.where("has_parents"), keys.where("may_be_stored"), caught_up(*journals))
-        waiting.upsert(lacking, waiting.read(keys).where(near), caught_up(*journals))
+        waiting.upsert(waiting.read_after(version_before), waiting.read(keys).where(near), caught_up(*journals))
 
 
 def customer_feed(warehouse: Warehouse) -> Table:
