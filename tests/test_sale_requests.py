@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import Sql, bag, write_input
+from tests.support import Sql, bag, frame, insert, write_input
 from tillhouse import commands
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import SALE_REQUESTS
@@ -12,11 +12,13 @@ from tillhouse.plans.sale_requests import (
     append_sales_batch,
     generate_store_sales,
     issued_sales,
+    next_key,
     register_new_customers,
     rejected_requests,
     tickets,
 )
 from tillhouse.reports.receipts import TICKETS_PER_PAGE, issue_receipts, receipt_entries, receipt_pages
+from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.warehouse import Warehouse
 
 # The columns of a made-up sale that are drawn at random, by their least and greatest value.
@@ -140,3 +142,37 @@ def test_sales_served_after_a_restore_into_a_new_load_are_stored_once(spark):
     returned += serve(2) + serve(1)
     stored = sorted(row.ss_ticket_number for row in warehouse.bronze(SALES).read().collect())
     assert returned == stored == [1, 2, 3, 4, 5, 6]
+
+
+def with_tickets(spark, folder, bronze, silver, extracted, logged) -> tuple[Warehouse, Inputs]:
+    warehouse = Warehouse(spark)
+    warehouse.bronze(SALES).replace(frame(spark, SALES.bronze, [{"ss_ticket_number": ticket} for ticket in bronze]))
+    warehouse.silver(SALES).replace(frame(spark, SALES.silver, [{"ticket_number": ticket} for ticket in silver]))
+    write_input(folder, SALES.source, [{"ss_ticket_number": ticket} for ticket in extracted])
+    write_input(folder, SALES.log, [insert(day, ss_ticket_number=ticket) for day, ticket in enumerate(logged, 1)])
+    return warehouse, Inputs(spark, str(folder))
+
+
+@pytest.mark.parametrize(
+    ("used", "expected"),
+    [
+        (([9, 9], [1], [2], [3, None]), 10),
+        (([1], [9, None], [2], [3]), 10),
+        (([1], [2], [9], [None]), 10),
+        (([1], [2], [3], [9, 9]), 10),
+        (([-3], [], [None], [-5]), -2),
+        (([], [], [], []), 1),
+    ],
+)
+def test_the_next_ticket_follows_the_highest_wherever_that_is(spark, tmp_path, used, expected):
+    warehouse, inputs = with_tickets(spark, tmp_path, *used)
+    assert next_key(warehouse, SALES, inputs, inputs) == expected
+
+
+def test_the_search_for_the_next_ticket_skips_what_lies_below_the_logged_ones(spark, tmp_path, monkeypatch, capsys):
+    warehouse, inputs = with_tickets(spark, tmp_path, [1], [1], [1], [7])
+    frame_type = type(spark.range(0))
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda rows: rows.explain("formatted") or first(rows))
+    assert next_key(warehouse, SALES, inputs, inputs) == 8
+    assert capsys.readouterr().out.count("ticket_number,7)") == 3

@@ -123,7 +123,11 @@ def next_key(warehouse: Warehouse, entity: Entity, extracts: Inputs | None, logs
         used.append(extracts.read(entity.source))
     if logs:
         used.append(logs.read_if_present(entity.log).where(F.col("change_action").isin(*UPSERTS)))
-    return (union_all(rows.select(raw_key) for rows in used).agg(F.max(raw_key)).first()[0] or 0) + 1
+    # The last of these tends to have the newest keys. Its highest lets the scans of the others skip what lies below.
+    *others, last = (rows.select(raw_key) for rows in used)
+    floor = F.lit(last.agg(F.max(raw_key)).first()[0])
+    above = union_all(others).where(floor.isNull() | (F.col(raw_key) > floor))
+    return (above.agg(F.coalesce(F.max(raw_key), floor)).first()[0] or 0) + 1
 
 
 def existing_customers(warehouse: Warehouse, logs: Inputs | None = None) -> DataFrame:
