@@ -8,13 +8,16 @@ from tests.support import Sql, bag, frame, insert, write_input
 from tillhouse import commands
 from tillhouse.model.entities import CUSTOMER, SALES
 from tillhouse.model.schemas import SALE_REQUESTS
+from tillhouse.plans import sale_requests
 from tillhouse.plans.sale_requests import (
     append_sales_batch,
+    check_requests,
     generate_store_sales,
     issued_sales,
     next_key,
     register_new_customers,
     rejected_requests,
+    serve_requests,
     tickets,
 )
 from tillhouse.reports.receipts import TICKETS_PER_PAGE, issue_receipts, receipt_entries, receipt_pages
@@ -176,3 +179,21 @@ def test_the_search_for_the_next_ticket_skips_what_lies_below_the_logged_ones(sp
     monkeypatch.setattr(frame_type, "first", lambda rows: rows.explain("formatted") or first(rows))
     assert next_key(warehouse, SALES, inputs, inputs) == 8
     assert capsys.readouterr().out.count("ticket_number,7)") == 3
+
+
+def test_requests_are_checked_against_customers_that_were_worked_out_once(spark, tmp_path, monkeypatch):
+    warehouse, files_to_read = Warehouse(spark), []
+    warehouse.bronze(CUSTOMER).replace(frame(spark, CUSTOMER.bronze, [{"c_customer_sk": n} for n in (1, 2, 2, None)]))
+    deleted = insert(1, c_customer_sk=1) | {"change_action": "DELETE"}
+    write_input(tmp_path, CUSTOMER.log, [deleted, deleted, insert(2, c_customer_sk=3), insert(3, c_customer_sk=None)])
+
+    def note_and_check(requests, customers):
+        files_to_read.append(customers.inputFiles())
+        return check_requests(requests, customers)
+
+    monkeypatch.setattr(sale_requests, "check_requests", note_and_check)
+    requests = [*(asking(n, customer_id=n) for n in (1, 2, 3)), asking(4, no_of_records=30)]
+    sales = serve_requests(warehouse, frame(spark, SALE_REQUESTS, requests), logs=Inputs(spark, str(tmp_path)))
+    assert files_to_read == [[]]
+    assert set(bag(sales.select("request_id", "ss_customer_sk"))) == {(2, 2), (3, 3), (4, 2), (4, 3)}
+    assert rejected_requests(warehouse).read().select("request_id", "reason").collect() == [(1, "unknown_customer")]

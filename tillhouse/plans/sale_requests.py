@@ -170,6 +170,9 @@ def serve_requests(
     issued, rejected = issued_sales(warehouse), rejected_requests(warehouse)
     _post_to_bronze(warehouse)
     customers = existing_customers(warehouse, logs)
+    if logs:
+        # The check and the random picks would otherwise each replay the log onto bronze.
+        customers = checkpoint(customers.select("c_customer_sk"))
     choices = {"any_customer": (customers, "c_customer_sk"), "ss_item_sk": (warehouse.bronze(ITEM).read(), "i_item_sk")}
     if real_stores:
         choices["ss_store_sk"] = (warehouse.bronze(STORE).read(), "s_store_sk")
