@@ -104,6 +104,33 @@ def test_a_watch_gives_only_the_written_keys_until_there_is_a_new_base(spark, tm
     assert list(map(bag, watch())) == [Counter(loaded), Counter([(1, 5), (2, 2), (2, 2), (3, 3)])]
 
 
+def test_a_net_watch_gives_the_same_difference_from_one_scan_of_the_older_files(spark, tmp_path, large_tables):
+    table = Table(spark, str(tmp_path), AMOUNTS, key_runs("id"), ["id"])
+
+    def replace_keys(*rows: tuple) -> None:
+        table.upsert(frame(spark, AMOUNTS, rows), frame(spark, AMOUNTS, rows))
+
+    table.replace(frame(spark, AMOUNTS, [(1, 1), (2, 2), (2, 2), (3, 3), (None, 4)]))
+    replace_keys((1, 5))
+    older_files, whole, net = set(table.read().inputFiles()), table.watch(), table.watch(net=True)
+
+    def assert_difference(removed: list, added: list) -> None:
+        for watch in (whole, net):
+            before, after = map(bag, watch())
+            assert (before - after, after - before) == (Counter(removed), Counter(added))
+
+    assert_difference([], [])
+    replace_keys((2, 2), (None, 7))
+    assert_difference([(2, 2), (None, 4)], [(None, 7)])
+    replace_keys((1, 6), (None, None), (None, None))
+    table.append(frame(spark, AMOUNTS, [(3, 3)]))
+    difference = [(1, 5), (2, 2), (None, 4)], [(1, 6), (3, 3), (None, None), (None, None)]
+    assert_difference(*difference)
+    assert [older_files.isdisjoint(rows.inputFiles()) for rows in net()] == [False, True]
+    table.compact()
+    assert_difference(*difference)
+
+
 def test_mirroring_records_removals_for_stored_keys_only(spark):
     warehouse = Warehouse(spark)
     bronze, lines = warehouse.bronze(SALES), [{"ss_ticket_number": ticket, "ss_item_sk": 1} for ticket in (1, 2, 3)]

Count what a refresh altered with one scan of each table

Symptom: to count added and removed rows, refresh_one_batch searched each of the eight tables twice, as it was before the run and as it is after.
Evidence: in Spark's event log at 0.1 GB the report read 23.2M rows, with four scans each of silver sales and the fact, two of them for this count.
Fix: take the added rows from the files that the run wrote, and search the older files only for the keys that it took out; rows that stayed would cancel anyway.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1974 -> 1834 s, shuffle 3.14 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 22.16 -> 21.13 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 509 -> 509 MB; at 6 GB of input CPU 6602 -> 5991 s, shuffle 21.86 -> 21.67 GB, spill 2.64 -> 2.28 GB, read 196.09 -> 128.48 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 1402 -> 1402 MB; with hot keys, at 1 GB of input CPU 2014 -> 1890 s, shuffle 3.16 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 22.31 -> 20.85 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 509 -> 509 MB.

@@ -42,7 +42,8 @@ def load_totals(warehouse: Warehouse) -> DataFrame:
 
 def effect_of(warehouse: Warehouse, run: Callable[[], object]) -> DataFrame:
     """Call `run`, and return `live_totals` with the rows that it added and removed. An altered row is both."""
-    watches = {(layer, table): table.watch() for layer in ("silver", "gold") for table in warehouse.layers()[layer]}
+    layers = warehouse.layers()
+    watches = {(layer, table): table.watch(net=True) for layer in ("silver", "gold") for table in layers[layer]}
     run()
 
     def difference(layer: str, table: Table) -> DataFrame:

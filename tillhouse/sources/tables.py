@@ -69,17 +69,23 @@ class Table:
         """The current rows, or those whose key occurs in `keys`. Later writes do not affect the result."""
         return self._rows(self._publisher.latest(), keys)
 
-    def watch(self) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    def watch(self, *, net: bool = False) -> Callable[[], tuple[DataFrame, DataFrame]]:
         """A function that gives the keys written from now on: their rows of now, and their rows when it is called.
 
         All other rows are the same at both times. After a new base, any key may have been written.
+        With `net`, rows that stayed in place may be left out of both, which saves one of two scans of the table.
         """
         then = self._publisher.latest()
 
         def before_and_after() -> tuple[DataFrame, DataFrame]:
             now = self._publisher.latest()
-            keys = self._scan(now, after=then.version) if self.key and now.generation == then.generation else None
-            return self._rows(then, keys), self._rows(now, keys)
+            written = self._scan(now, after=then.version) if self.key and now.generation == then.generation else None
+            if written is None or not net:
+                return self._rows(then, written), self._rows(now, written)
+            added, removals = written.where(F.isnull(_REMOVED)), written.where(_REMOVED)
+            if now.version > then.version + 1:
+                added = self._surviving(added, removals)
+            return self._rows(then, removals), added.drop(VERSION, _REMOVED)
 
         return before_and_after
 
@@ -159,13 +165,17 @@ class Table:
             rows, removals = rows.where(F.isnull(_REMOVED)), self._scan(now, after=now.base_version).where(_REMOVED)
             if keys is None and self._is_large():
                 rows, unaffected = sift(rows, removals, self.key)
-            removals = removals.groupBy(*self.key).agg(F.max(VERSION))
-            removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
-            same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
-            superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
-            rows = rows.join(removals, superseded, "left_anti")
+            rows = self._surviving(rows, removals)
         return (rows if unaffected is None else unaffected.union(rows)).drop(VERSION, _REMOVED)
 
+    def _surviving(self, rows: DataFrame, removals: DataFrame) -> DataFrame:
+        """The `rows` whose key no later version has among the `removals`."""
+        removals = removals.groupBy(*self.key).agg(F.max(VERSION))
+        removals = removals.toDF(*(f"_{name}" for name in self.key), "_removed_at")
+        same_key = " AND ".join(f"{name} <=> _{name}" for name in self.key)
+        superseded = F.expr(f"{same_key} AND coalesce({VERSION}, 0) < _removed_at")
+        return rows.join(removals, superseded, "left_anti")
+
     def _is_large(self) -> bool:
         return self._publisher.size(self._publisher.latest().generation) >= self.min_bytes_to_sift
 
